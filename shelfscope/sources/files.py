@@ -1,0 +1,35 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read and write."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder on any file system the session is configured for."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that this path matches as a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path) or [])
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def rename(self, target: str) -> None:
+        if not self._fs.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"could not rename {self._path} to {target}")

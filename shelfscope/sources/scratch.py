@@ -1,0 +1,35 @@
+"""Working folders and intermediate tables on the cluster's shared storage."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, unused folder under ``spark.checkpoint.dir``."""
+    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back.
+
+    This cuts their lineage in a way that outlives any executor, and tells Spark their true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-"))
+    return context.getCheckpointDir()

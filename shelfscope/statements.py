@@ -1,0 +1,13 @@
+"""The DuckDB SQL that states a query's result a second time, independently of Spark."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_statement(query: Callable) -> str | None:
+    """The text of ``sql/<function name>.sql`` beside a query function, if there is one."""
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
