@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfscope.audits.history import off_by_more_than
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.readings import PRODUCT_DAY, SKU_DAY
-from shelfscope.operators.runs import run_offers
 from shelfscope.operators.series import dated, distinct_dates
 from shelfscope.operators.star import Star
 from shelfscope.sources.responses import GENERIC, RETAILER
@@ -26,7 +25,7 @@ def batch_validation(star: Star, observations: DataFrame) -> DataFrame:
     """A dry run: what would become of every row of each run, if it were the next to load."""
     known = F.col("known")
     stored = _facts_on_days_of(star, observations).select(*PRODUCT_DAY, F.lit(1).alias("stored"))
-    priced, absent = F.col("n_rows") - F.col("unpriced"), F.col("stored").isNull()
+    priced, absent = F.col("priced"), F.col("stored").isNull()
     insertable = known & absent & (priced > 0)
 
     def rows(condition: Column, count: Column) -> Column:
@@ -35,14 +34,16 @@ def batch_validation(star: Star, observations: DataFrame) -> DataFrame:
     # Unknown SKUs get a stand-in key, as their null keys would all be shuffled to one task.
     join_key = F.coalesce("product_id", F.xxhash64("sku"))
     return (
-        run_offers(observations, star.products)
+        observations.groupBy("run_id", *SKU_DAY)
+        .agg(F.count("*").alias("n_rows"), F.count("price").alias("priced"))
+        .join(star.products.select("sku", "product_id"), "sku", "left")
         .withColumns({"known": F.col("product_id").isNotNull(), "product_id": join_key})
         .join(stored, PRODUCT_DAY, "left")
         .groupBy("run_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             rows(~known, F.col("n_rows")).alias("unknown_sku"),
-            rows(known, F.col("unpriced")).alias("null_price"),
+            rows(known, F.col("n_rows") - priced).alias("null_price"),
             rows(known & ~absent, priced).alias("already_stored"),
             rows(insertable, priced - 1).alias("duplicates"),
             F.count_if(insertable).alias("insertable"),
@@ -104,11 +105,11 @@ def suspect_prices(star: Star, observations: DataFrame, factor: int = 2) -> Data
         .select(*SKU_DAY, *carried)
     )
     suspects = lookup_join(offers, measured(suspect_days), SKU_DAY).where(suspect("price"))
-    return suspects.select(*offers.columns, *carried)
+    return suspects.select(*offers.columns, *carried).distinct()
 
 
 def source_agreement(readings: DataFrame) -> DataFrame:
-    """Per day, how the two providers' first priced readings compare in coverage, price and stock."""
+    """Per day, how the providers' first priced readings compare in coverage, price and stock."""
 
     def first(source: str, name: str) -> Column:
         return F.min_by(name, F.when(F.col("source") == source, F.col("seq")))

@@ -89,5 +89,5 @@ def price_outliers(star: Star, factor: int = 2) -> DataFrame:
 
 
 def off_by_more_than(factor: int, price: Column, usual: Column) -> Column:
-    """Whether ``price`` lies strictly beyond ``factor`` times, or one ``factor``-th of, ``usual``."""
+    """Whether ``price`` is more than ``factor`` times higher or lower than ``usual``."""
     return (price * factor < usual) | (price > usual * factor)

@@ -43,9 +43,9 @@ def duplicate_listings(star: Star, catalog: DataFrame, min_similarity: float = 0
     best = first_per_key(
         _matches(measured(distinct))
         .where(F.col("similarity") >= min_similarity)
-        .withColumn("rank", F.struct(-F.col("similarity"), "matched_sku")),
+        .withColumn("distance", 1 - F.col("similarity")),
         ["words"],
-        "rank",
+        ["distance", "matched_sku"],
     )
     matched = lookup_join(word_sets.where("is_new"), stage(best, "matches"), "words")
     originals = listings.select(F.col("sku").alias("matched_sku"), F.col("listing").alias("match"))

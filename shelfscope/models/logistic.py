@@ -1,45 +1,78 @@
-"""Logistic regression on a few categorical traits, for any number of cases."""
+"""Logistic regression on a few categorical traits, for any number of cases.
+
+Spark counts the cases for each combination of trait values. Those counts are all the fit needs,
+and their number is set by the traits' ranges and not by the data.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.sources.scratch import stage
+_MAX_NEWTON_STEPS = 50
+
 
-_FEATURES = 2**14
+@dataclass(frozen=True)
+class LogisticModel:
+    """The log odds of each value of each term, and the ``share`` of true training labels."""
 
+    log_odds: dict[tuple[str, ...], dict[str, float]]
+    intercept: float
+    share: float
 
-def with_probability(
-    training: DataFrame, cases: DataFrame, label: str, terms: Sequence[Sequence[str]], output: str
-) -> tuple[DataFrame, float]:
-    """Add to ``cases`` the probability that ``label`` is true, and return its training share.
+    def probability(self) -> Column:
+        """The prediction for rows that have the traits. A value unseen in training adds nothing."""
+        total = F.lit(self.intercept)
+        for term, by_value in self.log_odds.items():
+            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,double>")
+            total += F.zeroifnull(F.try_element_at(table, _value(term)))
+        return 1 / (1 + F.exp(-total))
 
-    A term is a column or a combination of columns, with one coefficient per value. Training cases
-    are first counted per combination of values, so the optimizer iterates over those counts and
-    the cases themselves are read once.
-    """
+
+def fit_logistic(cases: DataFrame, label: str, terms: Sequence[tuple[str, ...]]) -> LogisticModel:
+    """Fit one coefficient per value of each term: one or more columns with few values each."""
     traits = sorted({trait for term in terms for trait in term})
-    labelled = training.withColumn("label", F.col(label).cast("double"))
-    cells = stage(labelled.groupBy(*traits, "label").count(), "training")
-    total, positives = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-    share = positives / total if total else 0.5
-    if not total or share in (0, 1):
-        return cases.withColumn(output, F.lit(share)), share
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        values = F.array(*(F.xxhash64(F.lit(place), *term) for place, term in enumerate(terms)))
-        hashing = HashingTF(inputCol="values", outputCol="features", numFeatures=_FEATURES)
-        return hashing.transform(rows.withColumn("values", values))
-
-    # A unit normal prior on each coefficient keeps rare values close to the overall share.
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, tol=1e-4
+    values = [_value(term).alias(" ".join(term)) for term in terms]
+    cells = (
+        cases.groupBy(*traits)
+        .agg(F.count("*").alias("cases"), F.count_if(label).alias("positives"))
+        .select("cases", "positives", *values)
+        .toArrow()
+        .sort_by([(" ".join(term), "ascending") for term in terms])
+        .to_pandas()
     )
-    scored = regression.fit(encoded(cells)).transform(encoded(cases))
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias(output)), share
+    if cells.empty:
+        return LogisticModel({}, 0.0, 0.5)
+
+    indicators = {term: pd.get_dummies(cells[" ".join(term)], dtype=float) for term in terms}
+    design = np.column_stack([np.ones(len(cells)), *indicators.values()])
+    fitted = iter(_newton(design, cells["cases"].to_numpy(), cells["positives"].to_numpy()))
+    intercept = next(fitted)
+    log_odds = {term: {value: next(fitted) for value in indicators[term]} for term in terms}
+    share = float(cells["positives"].sum() / cells["cases"].sum())
+    return LogisticModel(log_odds, intercept, share)
+
+
+def _value(term: tuple[str, ...]) -> Column:
+    return F.concat_ws("/", *(F.coalesce(F.col(trait).cast("string"), F.lit("")) for trait in term))
+
+
+def _newton(design: np.ndarray, cases: np.ndarray, positives: np.ndarray) -> list[float]:
+    """Iteratively reweighted least squares; a unit normal prior keeps rare values near zero."""
+    prior = np.eye(design.shape[1])
+    log_odds = np.log((positives + 0.5) / (cases - positives + 0.5))
+    for _ in range(_MAX_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-log_odds))
+        weight = cases * chance * (1 - chance)
+        target = design.T @ (weight * log_odds + positives - cases * chance)
+        coefficients = np.linalg.solve((design.T * weight) @ design + prior, target)
+        previous, log_odds = log_odds, design @ coefficients
+        if np.allclose(previous, log_odds, rtol=0, atol=1e-6):
+            break
+    return coefficients.tolist()

@@ -36,7 +36,7 @@ def suggest_categories(star: Star, catalog: DataFrame) -> Evaluated:
     with cached(training):
         if not training.isEmpty():
             indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
-            classifier = Pipeline(stages=[_hashing(), NaiveBayes(smoothing=0.1)])
+            classifier = Pipeline(stages=[_hashing(), NaiveBayes(smoothing=0.03)])
             new = classifier.fit(indexer.transform(training)).transform(new)
             predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
             commonest = F.lit(indexer.labels[0])
@@ -44,9 +44,10 @@ def suggest_categories(star: Star, catalog: DataFrame) -> Evaluated:
     def agreement(category: Column) -> Column:
         return F.avg((category == F.col("catalog_category")).cast("double"))
 
+    suggested = new.withColumn("predicted_category", predicted)
     return evaluate(
         "category-suggestions",
-        new.select("sku", "product_name", "catalog_category", predicted.alias("predicted_category")),
+        suggested.select("sku", "product_name", "catalog_category", "predicted_category"),
         accuracy=agreement(F.col("predicted_category")),
         baseline_accuracy=agreement(commonest),
     )
@@ -63,7 +64,7 @@ def estimate_list_prices(star: Star, catalog: DataFrame) -> Evaluated:
         .where(list_price > 0)
         .select(_listing_tokens("brand_name"), F.log(list_price).alias("label"))
     )
-    new = unseen_products(catalog, star.products).select("sku", list_price, _listing_tokens("brand"))
+    new = unseen_products(catalog, star.products).select("*", _listing_tokens("brand"))
     estimate = F.lit(None).cast("double")
     with cached(_hashing().transform(training).drop("tokens")) as examples:
         count, median = examples.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()

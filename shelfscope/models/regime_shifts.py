@@ -61,7 +61,7 @@ def regime_shifts(star: Star, span: int = 7, min_shift_pct: float = 1.0) -> Data
 def _regular_levels(facts: DataFrame) -> DataFrame:
     """The log ``level`` of each regular price without glitches, and the product's ``noise``."""
     current, previous, following = F.col("log_price"), F.col("previous"), F.col("following")
-    history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = Window.partitionBy("product_id")
     return (
         facts.where(~F.col("on_sale") & (F.col("price") > 0))
         .withColumn("log_price", F.log(cents()))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached
 from shelfscope.functions.measures import cents
 from shelfscope.models.evaluation import Evaluated, report
-from shelfscope.models.logistic import with_probability
+from shelfscope.models.logistic import fit_logistic
 from shelfscope.operators.series import by_date, latest_date
 from shelfscope.operators.star import Star
 from shelfscope.sources.scratch import stage
 
-_TERMS = [["against_list"], ["against_usual"], ["against_previous"], ["against_usual", "steady"]]
+_TERMS = [("against_list",), ("against_usual",), ("against_previous",), ("against_usual", "steady")]
 _USUAL_PRICE_FACTS = 28
 _BAND_WIDTH, _BANDS = 0.02, 30
 
@@ -24,11 +23,10 @@ def sale_scores(star: Star, test_days: int = 14) -> Evaluated:
     Only positive prices of products with a positive list price count. The metric ``auc`` is the
     chance that a fact on sale outscores one that is not.
     """
-    with cached(_cases(star, test_days)) as cases:
-        scored, _ = with_probability(
-            cases.where("NOT held_out"), cases.where("held_out"), "on_sale", _TERMS, "sale_score"
-        )
-        scores = stage(scored.select("sku", "date_id", "on_sale", "sale_score"), "sale-scores")
+    cases = stage(_cases(star, test_days), "sale-cases")
+    model = fit_logistic(cases.where("NOT held_out"), "on_sale", _TERMS)
+    tested, score = star.with_product(cases.where("held_out")), model.probability()
+    scores = stage(tested.select("sku", "date_id", "on_sale", score.alias("sale_score")), "scores")
     return report("sale-scores", scores, {"auc": _area_under_curve(scores), "baseline_auc": 0.5})
 
 
@@ -47,7 +45,7 @@ def _cases(star: Star, test_days: int) -> DataFrame:
         star.with_product(prices)
         .where(F.col("list_price") > 0)
         .select(
-            "sku",
+            "product_id",
             "date_id",
             "on_sale",
             (F.datediff(latest_date(star.facts), "date_id") < test_days).alias("held_out"),

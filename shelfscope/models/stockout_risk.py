@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached
 from shelfscope.models.evaluation import Evaluated, evaluate
-from shelfscope.models.logistic import with_probability
+from shelfscope.models.logistic import fit_logistic
 from shelfscope.operators.series import by_date, latest_date
 from shelfscope.operators.star import Star
+from shelfscope.sources.scratch import stage
 
 # Running out and staying out have different causes, so every trait is crossed with the state.
-_TERMS = [
-    ["was_out"],
-    *(["was_out", trait] for trait in ("was_on_sale", "days_in_state", "changes", "brand_id")),
-]
+_TRAITS = ("was_on_sale", "days_in_state", "change_rate", "brand")
+_TERMS = [("was_out",), *(("was_out", trait) for trait in _TRAITS)]
+_BRAND_BUCKETS = 256
 
 
 def stockout_risk(star: Star, test_days: int = 14) -> Evaluated:
@@ -24,17 +23,16 @@ def stockout_risk(star: Star, test_days: int = 14) -> Evaluated:
     Only facts that follow a fact of the previous day count. The metrics are the mean squared
     error, and that of always predicting the training share.
     """
-    with cached(_cases(star, test_days)) as cases:
-        scored, share = with_probability(
-            cases.where("NOT held_out"), cases.where("held_out"), "out_of_stock", _TERMS, "risk"
-        )
-        truth = F.col("out_of_stock").cast("double")
-        return evaluate(
-            "stockout-risk",
-            scored.select("sku", "date_id", "out_of_stock", "risk"),
-            error=F.avg((F.col("risk") - truth) ** 2),
-            baseline_error=F.avg((share - truth) ** 2),
-        )
+    cases = stage(_cases(star, test_days), "stockout-cases")
+    model = fit_logistic(cases.where("NOT held_out"), "out_of_stock", _TERMS)
+    scored = star.with_product(cases.where("held_out")).withColumn("risk", model.probability())
+    truth = F.col("out_of_stock").cast("double")
+    return evaluate(
+        "stockout-risk",
+        scored.select("sku", "date_id", "out_of_stock", "risk"),
+        error=F.avg((F.col("risk") - truth) ** 2),
+        baseline_error=F.avg((model.share - truth) ** 2),
+    )
 
 
 def _cases(star: Star, test_days: int) -> DataFrame:
@@ -56,11 +54,14 @@ def _cases(star: Star, test_days: int) -> DataFrame:
                 "days_since": F.datediff("date_id", F.lag("date_id").over(by_date())),
                 "was_on_sale": F.lag("on_sale").over(by_date()),
                 "days_in_state": F.floor(F.log2(F.datediff("date_id", state_began))),
-                "changes": F.floor(2 * F.log2(change_rate)),
+                "change_rate": F.floor(2 * F.log2(change_rate)),
             }
         )
         .where(F.col("days_since") == 1)
         .withColumn("held_out", F.datediff(latest_date(star.facts), "date_id") < test_days)
     )
-    traits = [term[-1] for term in _TERMS]
-    return star.with_product(cases).select("sku", "date_id", "out_of_stock", "held_out", *traits)
+    return (
+        star.with_product(cases)
+        .withColumn("brand", F.pmod("brand_id", F.lit(_BRAND_BUCKETS)))
+        .select("product_id", "date_id", "out_of_stock", "held_out", "was_out", *_TRAITS)
+    )

@@ -40,7 +40,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     reach = 1
     paths, open_ends = _stage_counting(direct.withColumn("steps", F.lit(1)), F.lit(True), "paths")
     while open_ends:
-        longest = paths.where(F.col("steps") == reach).select("origin", F.col("target").alias("via"))
+        longest = paths.where(F.col("steps") == reach).drop("steps").toDF("origin", "via")
         extended = (
             lookup_join(longest, paths.withColumnRenamed("origin", "via"), "via")
             .where("origin != target")

@@ -19,7 +19,7 @@ def lookup_join(
     they are. A larger one is shuffled, and each hot key is spread over several tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -30,10 +30,11 @@ def measured(lookup: DataFrame) -> DataFrame:
     Spark sizes an aggregate or a filter by what goes into it. If that rules out a broadcast, the
     lookup is written out, and `lookup_join` then decides by its true size.
     """
-    return lookup if _fits_broadcast(lookup) else stage(lookup, "lookup")
+    return lookup if fits_broadcast(lookup) else stage(lookup, "lookup")
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``frame`` is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

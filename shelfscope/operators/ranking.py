@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 _BUCKET_BITS = 12
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """The row with the lowest ``order`` for each key. Rows that tie must be copies.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """The row that comes first by ``order`` for each key. Rows that tie must be copies.
 
     This is an aggregate, so a hot key shrinks to one row per task before the shuffle.
     """
-    values = [name for name in rows.columns if name not in keys]
-    firsts = rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in values))
+    values = [name for name in rows.columns if name not in (*keys, *order)]
+    groups = rows.groupBy(*keys)
+    if len(order) > 1:
+        firsts = groups.agg(F.min(F.struct(*order, *values)).alias("row")).select(*keys, "row.*")
+    else:
+        # Column by column Spark can aggregate in a hash table; a struct would make it sort.
+        firsts = groups.agg(*(F.min_by(name, *order).alias(name) for name in (*order, *values)))
     return firsts.select(*rows.columns)
 
 

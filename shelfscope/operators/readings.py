@@ -28,9 +28,9 @@ def first_priced(readings: DataFrame, products: DataFrame) -> DataFrame:
     return with_settled_flags(firsts).join(products.select("sku", "product_id"), "sku")
 
 
-def with_product_key(readings: DataFrame, products: DataFrame) -> DataFrame:
-    """Every reading of a known SKU, with its ``product_id``."""
-    return lookup_join(readings, products.select("sku", "product_id"), "sku")
+def with_product_key(readings: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Every reading of a known SKU with its ``product_id``; a left join keeps the others too."""
+    return lookup_join(readings, products.select("sku", "product_id"), "sku", how)
 
 
 def unknown_skus(readings: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ DEFAULT_CATEGORY = "Sporting Goods"
 def search_hits(pages: DataFrame) -> DataFrame:
     """One row per product on each sound page. ``path`` lists its named categories, root first."""
     hits = pages.select("term", "seq", F.posexplode("payload.products").alias("position", "hit"))
+    names = F.coalesce("hit.categoryPath.name", F.array())
     return hits.select(
         "term",
         "seq",
@@ -29,7 +30,7 @@ def search_hits(pages: DataFrame) -> DataFrame:
         F.col("hit.salePrice").alias("sale_price"),
         F.col("hit.regularPrice").alias("regular_price"),
         F.col("hit.manufacturer").alias("manufacturer"),
-        F.filter("hit.categoryPath.name", lambda name: name != "").alias("path"),
+        F.filter(names, lambda name: name != "").alias("path"),
     )
 
 
@@ -46,8 +47,7 @@ def priced_hits(hits: DataFrame) -> DataFrame:
 
 def earliest_hits(hits: DataFrame) -> DataFrame:
     """The hit that arrived first for each SKU, across all terms."""
-    arrived = hits.withColumn("arrival", F.struct("seq", "hit_position"))
-    return first_per_key(arrived, ["sku"], "arrival").drop("arrival")
+    return first_per_key(hits, ["sku"], ["seq", "hit_position"])
 
 
 def with_hierarchy(hits: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shelfscope.execution import cached, side_by_side
 from shelfscope.functions.dates import calendar_attributes
 from shelfscope.operators import dimensions
-from shelfscope.operators.series import distinct_dates
 from shelfscope.reports.overview import dimension_counts
 from shelfscope.schemas import BRANDS, CATEGORIES, DATES, PRODUCTS, Table
 from shelfscope.sources import catalog_files
@@ -98,7 +97,8 @@ def load_products(warehouse: Warehouse, catalog: DataFrame) -> int:
 
 def load_dates(warehouse: Warehouse, dates: Iterable[dt.date]) -> list[dt.date]:
     """Add the dates that the date dimension lacks, and return them."""
-    missing = sorted(set(dates) - set(distinct_dates(warehouse.read(DATES))))
+    stored = {row.date_id for row in warehouse.read(DATES).select(DATES.key).collect()}
+    missing = sorted(set(dates) - stored)
     if missing:
         rows = warehouse.spark.createDataFrame(pa.table({"date_id": missing})).coalesce(1)
         warehouse.append(DATES, rows.withColumns(calendar_attributes(F.col("date_id"))))

@@ -75,8 +75,8 @@ def export_dashboard(spark: SparkSession, location: str, output: str) -> Dashboa
 def export_flat_history(star: Star, output: str) -> None:
     """Replace the flat export: one row per fully described fact, with flags as 1 and 0."""
     types = {"price": "double", "list_price": "double", "in_stock": "int", "on_sale": "int"}
-    flat = flat_history(star).withColumns({name: F.col(name).cast(to) for name, to in types.items()})
-    write_csv(flat, output, "flat_export")
+    casts = {name: F.col(name).cast(kind) for name, kind in types.items()}
+    write_csv(flat_history(star).withColumns(casts), output, "flat_export")
 
 
 def export_reports(star: Star, output: str) -> DashboardSummary:

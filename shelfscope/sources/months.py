@@ -18,10 +18,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.year("date_id") * 100 + F.month("date_id"))
 
 
+def months_of(dates: Sequence[dt.date]) -> list[int]:
+    """The partitions in which the given days lie."""
+    return sorted({date.year * 100 + date.month for date in dates})
+
+
 def on_days(dates: Sequence[dt.date]) -> Column:
     """A filter for the given days that also skips the folders of other months.
 
     Files that were not written in monthly folders have no month and are always considered.
     """
-    months = sorted({date.year * 100 + date.month for date in dates})
-    return (F.col(MONTH).isNull() | F.col(MONTH).isin(months)) & dated(dates)
+    return (F.col(MONTH).isNull() | F.col(MONTH).isin(months_of(dates))) & dated(dates)

@@ -27,7 +27,8 @@ class _FirstReadingsJob(ObservationJob):
         self._counted = Ledger(self.spark, f"{output}/counted_readings", schema, PRODUCT_DAY)
 
     def _new_readings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self._counted.admit(batch_id, first_priced(batch, self.warehouse.read(PRODUCTS)))
+        firsts = first_priced(batch, self.warehouse.read(PRODUCTS))
+        return self._counted.admit(batch_id, firsts, distinct_dates(batch))
 
 
 class DailyTrend(_FirstReadingsJob):

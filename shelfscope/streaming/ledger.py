@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators.series import distinct_dates
 from shelfscope.sources.months import MONTH, on_days, with_month
 from shelfscope.sources.result_tables import AppendedTable
 
@@ -19,12 +18,10 @@ class Ledger:
         self._table = AppendedTable(spark, path, f"{schema}, {MONTH} int", [MONTH])
         self._keys = list(keys)
 
-    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Record and return those ``rows``, one per key, that no earlier batch had."""
-        if batch_id > 0:
-            earlier = self._table.read_before(batch_id).where(on_days(distinct_dates(rows)))
-            rows = rows.join(earlier, self._keys, "left_anti")
-        self._table.write(batch_id, with_month(rows).sortWithinPartitions(MONTH, "date_id"))
+    def admit(self, batch_id: int, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+        """Record and return the ``rows`` that no earlier batch had: one per key, on ``dates``."""
+        earlier = self._table.read_before(batch_id).where(on_days(dates))
+        self._table.write(batch_id, with_month(rows.join(earlier, self._keys, "left_anti")))
         return self._table.read_batch(batch_id)
 
     def read_days(self, dates: Sequence[dt.date]) -> DataFrame:

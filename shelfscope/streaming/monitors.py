@@ -42,7 +42,7 @@ class FeedHealth(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            responses = self._counted.admit(batch_id, batch.distinct())
+            responses = self._counted.admit(batch_id, batch.distinct(), distinct_dates(batch))
         added = responses.groupBy("hour_start").agg(
             F.count("*").alias("responses"),
             *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
@@ -85,10 +85,11 @@ class SourceMismatches(StreamJob):
             return F.max(F.when(F.col("source") == source, F.col("price")))
 
         with cached(batch):
-            added = self._kept.admit(batch_id, first_per_key(batch, ["source", *SKU_DAY]))
+            dates = distinct_dates(batch)
+            self._kept.admit(batch_id, first_per_key(batch, ["source", *SKU_DAY]), dates)
         fetched = F.unix_micros("fetched_at")
         mismatches = (
-            self._kept.read_days(distinct_dates(added))
+            self._kept.read_days(dates)
             .groupBy(*SKU_DAY)
             .agg(
                 price_from(RETAILER.name).alias("retailer_price"),

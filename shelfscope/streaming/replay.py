@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 from itertools import pairwise
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.execution import side_by_side
+from shelfscope.schemas import Table
+from shelfscope.sources.files import StoragePath
 from shelfscope.sources.tables import read_table, table_path
 from shelfscope.streaming.job import StreamJob
 
@@ -19,20 +22,26 @@ def replay(job: StreamJob, archive: str, landing: str, deliveries: int = 2) -> N
     The job stops after each instalment and resumes from its checkpoint for the next, as it does
     under a scheduler. Afterwards it can go on with live files in the same landing folder.
     """
-    instalments = [
-        _instalments(read_table(job.spark, archive, feed), job.arrival, deliveries)
+    spark, name = job.spark, uuid.uuid4().hex
+
+    def folder(feed: Table, number: int, hidden: bool = False) -> str:
+        """Spark passes over a folder whose name starts with an underscore."""
+        return f"{table_path(landing, feed)}/{'_' if hidden else ''}{name}-{number}"
+
+    writes = (
+        partial(rows.write.parquet, folder(feed, number, hidden=True))
         for feed in job.feeds
-    ]
-    for delivery in zip(*instalments):
-        writes = (
-            partial(rows.write.mode("append").parquet, table_path(landing, feed))
-            for feed, rows in zip(job.feeds, delivery)
-        )
-        side_by_side(job.spark, *writes)
+        for number, rows in enumerate(_instalments(job, archive, feed, deliveries))
+    )
+    side_by_side(spark, *writes)
+    for number in range(deliveries):
+        for feed in job.feeds:
+            StoragePath(spark, folder(feed, number, hidden=True)).rename(folder(feed, number))
         job.catch_up(landing)
 
 
-def _instalments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+def _instalments(job: StreamJob, archive: str, feed: Table, count: int) -> list[DataFrame]:
+    rows, arrival = read_table(job.spark, archive, feed), job.arrival
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows] * count
