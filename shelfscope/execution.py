@@ -1,4 +1,4 @@
-"""Helpers for jobs that run more than one Spark action."""
+"""Sizing, caching and overlapping of Spark work. None of it changes a result."""
 
 from __future__ import annotations
 
@@ -10,6 +10,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark gives a task at least 4 MB of a file; costly rows are worth a task from far less.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 128 * 2**10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which runs no job. For a scan it is the size on storage."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row, share out an input that would leave most cores idle."""
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -6,6 +6,8 @@ row order or partitioning and floating-point noise never decides a rounding tie.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def cents(price: Column | str = "price") -> Column:
 
 def money(amount_in_cents: Column | str, precision: int = MONEY.precision) -> Column:
     """Whole cents as a decimal amount."""
-    return (_column(amount_in_cents).cast("decimal(20,0)") / 100).cast(f"decimal({precision},2)")
+    amount = _column(amount_in_cents).cast(f"decimal({precision},0)") * F.lit(Decimal("0.01"))
+    return amount.cast(f"decimal({precision},2)")
 
 
 def exact_ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -64,6 +67,11 @@ def rounded_volatility(std: Column | str, mean: Column | str) -> Column:
     return half_even(F.round(percent(std, mean), 9), 1)
 
 
+def median_of_three(first: Column, second: Column, third: Column) -> Column:
+    """The middle one of three values in the same row."""
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+
+
 def or_false(flag: Column | str) -> Column:
     """A flag for which unknown means no."""
     return F.coalesce(_column(flag), F.lit(False))

@@ -1,19 +1,19 @@
 """Forecast each product's price for the coming days.
 
-A product is expected to sell at its regular price, the median of its last three prices off sale.
-A running sale is expected to last a few more days; how many is chosen by a backtest.
+A product is expected to sell at its regular price: the latest price off sale, taken as of each of
+the last three days so that the median outvotes a glitch. A running sale is expected to last a few
+more days; how many is chosen by a backtest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.measures import median_of_three
 from shelfscope.models.evaluation import Evaluated, evaluate, log_error
 from shelfscope.operators.star import Star
 
-_REGULAR_PRICES = 3
-
 
 def price_forecast(star: Star, days: int = 7) -> Evaluated:
     """Forecast the history's last ``days`` days from the time before, beside the actual prices.
@@ -41,25 +41,27 @@ def price_forecast(star: Star, days: int = 7) -> Evaluated:
 
 def _outlook(facts: DataFrame, cutoff: Column, days: int) -> DataFrame:
     """Per product and day after ``cutoff``: what was known by then, and the ``actual_price``."""
-    known = F.col("date_id") <= cutoff
-    regular = known & ~F.col("on_sale")
-    known_on, price = F.when(known, F.col("date_id")), F.col("price").cast("double")
-    latest_first = Window.partitionBy("product_id").orderBy(F.desc("date_id"))
+    price = F.col("price").cast("double")
+    known_on = F.when(F.col("date_id") <= cutoff, F.col("date_id"))
+
+    def regular_price(days_ago: int) -> Column:
+        counts = ~F.col("on_sale") & (F.col("date_id") <= F.date_sub(cutoff, days_ago))
+        return F.max_by(price, F.when(counts, F.col("date_id")))
 
     def coming_day(ahead: int) -> Column:
         date = F.date_add(cutoff, ahead)
         actual = F.max(F.when(F.col("date_id") == date, F.col("price")))
         return F.struct(date.alias("date_id"), actual.alias("actual_price"))
 
+    regular_prices = (F.coalesce(regular_price(ago), regular_price(0)) for ago in range(3))
     return (
         facts.where(F.col("date_id") <= F.date_add(cutoff, days))
-        .withColumn("recent", regular & (F.count_if(regular).over(latest_first) <= _REGULAR_PRICES))
         .groupBy("product_id")
         .agg(
             F.max(known_on).alias("last_seen"),
             F.max_by(F.when(F.col("on_sale"), price), known_on).alias("sale_price"),
-            F.median(F.when(F.col("recent"), price)).alias("regular_price"),
-            F.avg(F.when(known, price)).alias("_mean"),
+            median_of_three(*regular_prices).alias("regular_price"),
+            F.avg(F.when(known_on.isNotNull(), price)).alias("_mean"),
             F.array(*(coming_day(ahead + 1) for ahead in range(days))).alias("coming"),
         )
         .where(F.col("last_seen").isNotNull())

@@ -1,7 +1,7 @@
-"""Logistic regression on a few categorical traits, for any number of cases.
+"""Logistic regression on a few banded traits, for any number of cases.
 
-Spark counts the cases for each combination of trait values. Those counts are all the fit needs,
-and their number is set by the traits' ranges and not by the data.
+Spark counts the cases for each combination of bands. Those counts are all the fit needs, and
+their number is set by the bands and not by the data.
 """
 
 from __future__ import annotations
@@ -11,68 +11,80 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.readings import PRODUCT_DAY
+from shelfscope.sources.scratch import stage
+
 _MAX_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """The log odds of each value of each term, and the ``share`` of true training labels."""
+    """The log odds of each band of each trait, and the ``share`` of true training labels."""
 
-    log_odds: dict[tuple[str, ...], dict[str, float]]
+    log_odds: dict[str, list[float]]
     intercept: float
     share: float
 
     def probability(self) -> Column:
-        """The prediction for rows that have the traits. A value unseen in training adds nothing."""
+        """The prediction for rows that have the traits. A band unseen in training adds nothing."""
         total = F.lit(self.intercept)
-        for term, by_value in self.log_odds.items():
-            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,double>")
-            total += F.zeroifnull(F.try_element_at(table, _value(term)))
+        for trait, by_band in self.log_odds.items():
+            coefficients = F.from_json(F.lit(json.dumps(by_band)), "array<double>")
+            total += F.zeroifnull(F.get(coefficients, F.col(trait)))
         return 1 / (1 + F.exp(-total))
 
 
-def fit_logistic(cases: DataFrame, label: str, terms: Sequence[tuple[str, ...]]) -> LogisticModel:
-    """Fit one coefficient per value of each term: one or more columns with few values each."""
-    traits = sorted({trait for term in terms for trait in term})
-    values = [_value(term).alias(" ".join(term)) for term in terms]
-    cells = (
-        cases.groupBy(*traits)
-        .agg(F.count("*").alias("cases"), F.count_if(label).alias("positives"))
-        .select("cases", "positives", *values)
-        .toArrow()
-        .sort_by([(" ".join(term), "ascending") for term in terms])
-        .to_pandas()
-    )
-    if cells.empty:
-        return LogisticModel({}, 0.0, 0.5)
-
-    indicators = {term: pd.get_dummies(cells[" ".join(term)], dtype=float) for term in terms}
-    design = np.column_stack([np.ones(len(cells)), *indicators.values()])
-    fitted = iter(_newton(design, cells["cases"].to_numpy(), cells["positives"].to_numpy()))
-    intercept = next(fitted)
-    log_odds = {term: {value: next(fitted) for value in indicators[term]} for term in terms}
-    share = float(cells["positives"].sum() / cells["cases"].sum())
-    return LogisticModel(log_odds, intercept, share)
-
-
-def _value(term: tuple[str, ...]) -> Column:
-    return F.concat_ws("/", *(F.coalesce(F.col(trait).cast("string"), F.lit("")) for trait in term))
-
-
-def _newton(design: np.ndarray, cases: np.ndarray, positives: np.ndarray) -> list[float]:
-    """Iteratively reweighted least squares; a unit normal prior keeps rare values near zero."""
-    prior = np.eye(design.shape[1])
-    log_odds = np.log((positives + 0.5) / (cases - positives + 0.5))
+def band(value: Column, lowest: int, highest: int) -> Column:
+    """A value rounded, clamped to a range and numbered from 1; null is band 0."""
+    clamped = F.greatest(F.lit(lowest), F.least(F.lit(highest), F.rint(value)))
+    return F.when(value.isNull(), 0).otherwise(clamped.cast("int") - lowest + 1)
+
+
+def crossed(bands: Column, flag: Column) -> Column:
+    """Separate bands for the two states of a flag."""
+    return bands * 2 + flag.cast("int")
+
+
+def fit_on_earlier_cases(
+    cases: DataFrame, label: str, traits: Sequence[str]
+) -> tuple[LogisticModel, DataFrame]:
+    """Fit to the product days that are not ``held_out``, and return the model and the others.
+
+    One pass serves both: it counts the training cases and keeps the held-out ones apart.
+    """
+    identity = (F.when(F.col("held_out"), F.col(name)).alias(name) for name in PRODUCT_DAY)
+    counted = stage(cases.groupBy("held_out", *identity, label, *traits).count(), "cases")
+    cells = counted.where("NOT held_out").select("count", label, *traits).toArrow()
+    if not len(cells):
+        return LogisticModel({}, 0.0, 0.5), counted
+
+    cells = cells.sort_by([(name, "ascending") for name in (*traits, label)])
+    counts, labels, *bands = (column.to_numpy() for column in cells.columns)
+    starts = np.cumsum([1, *(values.max() + 1 for values in bands)])
+    active = np.column_stack([np.zeros(len(cells), int), *map(np.add, bands, starts)])
+    intercept, *log_odds = np.split(_newton(active, labels, counts), starts[:-1])
+    by_trait = {trait: values.tolist() for trait, values in zip(traits, log_odds)}
+    model = LogisticModel(by_trait, intercept.item(), float(np.average(labels, weights=counts)))
+    return model, counted.where("held_out")
+
+
+def _newton(active: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method; a unit normal prior keeps rare bands near zero.
+
+    ``active`` lists for each cell the coefficients that apply to it.
+    """
+    coefficients = np.zeros(active.max() + 1)
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-log_odds))
-        weight = cases * chance * (1 - chance)
-        target = design.T @ (weight * log_odds + positives - cases * chance)
-        coefficients = np.linalg.solve((design.T * weight) @ design + prior, target)
-        previous, log_odds = log_odds, design @ coefficients
-        if np.allclose(previous, log_odds, rtol=0, atol=1e-6):
+        chance = 1 / (1 + np.exp(-coefficients[active].sum(axis=1)))
+        gradient, hessian = coefficients.copy(), np.eye(len(coefficients))
+        np.add.at(gradient, active, (counts * (chance - labels))[:, None])
+        curvature = (counts * chance * (1 - chance))[:, None, None]
+        np.add.at(hessian, (active[:, :, None], active[:, None, :]), curvature)
+        step = np.linalg.solve(hessian, gradient)
+        coefficients -= step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
             break
-    return coefficients.tolist()
+    return coefficients

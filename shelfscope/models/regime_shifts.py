@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.measures import cents, money
+from shelfscope.functions.measures import cents, median_of_three, money
 from shelfscope.operators.series import by_date
 from shelfscope.operators.star import Star
 
@@ -61,6 +61,7 @@ def regime_shifts(star: Star, span: int = 7, min_shift_pct: float = 1.0) -> Data
 def _regular_levels(facts: DataFrame) -> DataFrame:
     """The log ``level`` of each regular price without glitches, and the product's ``noise``."""
     current, previous, following = F.col("log_price"), F.col("previous"), F.col("following")
+    neighbours = F.coalesce(previous, following), F.coalesce(following, previous)
     history = Window.partitionBy("product_id")
     return (
         facts.where(~F.col("on_sale") & (F.col("price") > 0))
@@ -74,12 +75,7 @@ def _regular_levels(facts: DataFrame) -> DataFrame:
         .select(
             "product_id",
             "date_id",
-            _middle(F.coalesce(previous, following), current, F.coalesce(following, previous)),
+            median_of_three(current, *neighbours).alias("level"),
             (F.median(F.abs(current - previous)).over(history) / _MEDIAN_STEP).alias("noise"),
         )
     )
-
-
-def _middle(first: Column, second: Column, third: Column) -> Column:
-    lower, upper = F.least(first, second), F.greatest(first, second)
-    return F.greatest(lower, F.least(upper, third)).alias("level")

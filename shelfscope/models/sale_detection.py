@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import cents
 from shelfscope.models.evaluation import Evaluated, report
-from shelfscope.models.logistic import fit_logistic
+from shelfscope.models.logistic import band, crossed, fit_on_earlier_cases
 from shelfscope.operators.series import by_date, latest_date
 from shelfscope.operators.star import Star
 from shelfscope.sources.scratch import stage
 
-_TERMS = [("against_list",), ("against_usual",), ("against_previous",), ("against_usual", "steady")]
 _USUAL_PRICE_FACTS = 28
-_BAND_WIDTH, _BANDS = 0.02, 30
+_BAND_WIDTH, _BANDS = 0.02, 25
 
 
 def sale_scores(star: Star, test_days: int = 14) -> Evaluated:
@@ -23,43 +22,31 @@ def sale_scores(star: Star, test_days: int = 14) -> Evaluated:
     Only positive prices of products with a positive list price count. The metric ``auc`` is the
     chance that a fact on sale outscores one that is not.
     """
-    cases = stage(_cases(star, test_days), "sale-cases")
-    model = fit_logistic(cases.where("NOT held_out"), "on_sale", _TERMS)
-    tested, score = star.with_product(cases.where("held_out")), model.probability()
-    scores = stage(tested.select("sku", "date_id", "on_sale", score.alias("sale_score")), "scores")
-    return report("sale-scores", scores, {"auc": _area_under_curve(scores), "baseline_auc": 0.5})
+    price, previous = F.col("cents"), F.col("previous")
 
+    def against(other: Column) -> Column:
+        return band(F.log(price / other) / _BAND_WIDTH, -_BANDS, _BANDS)
 
-def _cases(star: Star, test_days: int) -> DataFrame:
-    """Each price against the list price, the previous price and the recent high."""
-    price, previous = F.col("cents"), F.col("previous")
-    # A high must hold for two facts in a row, so that one glitch does not set it.
+    traits = {
+        "against_list": against(cents("list_price")),
+        "against_previous": against(previous),
+        "against_usual": crossed(against(F.col("usual")), price.eqNullSafe(previous)),
+    }
+    # The usual price is the recent high. It must hold twice in a row, so a glitch cannot set it.
     usual = F.max(F.least(price, previous)).over(by_date().rowsBetween(-_USUAL_PRICE_FACTS, 0))
     prices = (
         star.facts.where(F.col("price") > 0)
         .withColumn("cents", cents())
         .withColumn("previous", F.lag(price).over(by_date()))
         .withColumn("usual", usual)
+        .withColumn("held_out", F.datediff(latest_date(star.facts), "date_id") < test_days)
     )
-    return (
-        star.with_product(prices)
-        .where(F.col("list_price") > 0)
-        .select(
-            "product_id",
-            "date_id",
-            "on_sale",
-            (F.datediff(latest_date(star.facts), "date_id") < test_days).alias("held_out"),
-            _band(price / cents("list_price")).alias("against_list"),
-            _band(price / F.col("usual")).alias("against_usual"),
-            _band(price / F.coalesce(previous, price)).alias("against_previous"),
-            price.eqNullSafe(previous).alias("steady"),
-        )
-    )
-
+    cases = star.with_product(prices).where(F.col("list_price") > 0).withColumns(traits)
+    model, tested = fit_on_earlier_cases(cases, "on_sale", list(traits))
 
-def _band(ratio: Column) -> Column:
-    band = F.rint(F.log(ratio) / _BAND_WIDTH).cast("int")
-    return F.greatest(F.lit(-_BANDS), F.least(F.lit(_BANDS), band))
+    score = model.probability().alias("sale_score")
+    scores = stage(star.with_product(tested).select("sku", "date_id", "on_sale", score), "scores")
+    return report("sale-scores", scores, {"auc": _area_under_curve(scores), "baseline_auc": 0.5})
 
 
 def _area_under_curve(scores: DataFrame) -> float | None:

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.models.evaluation import Evaluated, evaluate
-from shelfscope.models.logistic import fit_logistic
+from shelfscope.models.logistic import band, crossed, fit_on_earlier_cases
 from shelfscope.operators.series import by_date, latest_date
 from shelfscope.operators.star import Star
-from shelfscope.sources.scratch import stage
 
-# Running out and staying out have different causes, so every trait is crossed with the state.
-_TRAITS = ("was_on_sale", "days_in_state", "change_rate", "brand")
-_TERMS = [("was_out",), *(("was_out", trait) for trait in _TRAITS)]
 _BRAND_BUCKETS = 256
 
 
@@ -23,45 +19,48 @@ def stockout_risk(star: Star, test_days: int = 14) -> Evaluated:
     Only facts that follow a fact of the previous day count. The metrics are the mean squared
     error, and that of always predicting the training share.
     """
-    cases = stage(_cases(star, test_days), "stockout-cases")
-    model = fit_logistic(cases.where("NOT held_out"), "out_of_stock", _TERMS)
-    scored = star.with_product(cases.where("held_out")).withColumn("risk", model.probability())
-    truth = F.col("out_of_stock").cast("double")
+    bands = {
+        "was_on_sale": F.col("was_on_sale").cast("int"),
+        "days_in_state": band(F.log2("days_in_state"), 0, 6),
+        "change_rate": band(2 * F.log2("change_rate"), -16, 0),
+        "brand": F.pmod("brand_id", F.lit(_BRAND_BUCKETS)).cast("int"),
+    }
+    # Running out and staying out have different causes, so each state gets its own coefficients.
+    traits = {name: crossed(values, F.col("was_out")) for name, values in bands.items()}
+    held_out = F.datediff(latest_date(star.facts), "date_id") < test_days
+    cases = star.with_product(_cases(star.facts)).withColumns({**traits, "held_out": held_out})
+    model, tested = fit_on_earlier_cases(cases, "out_of_stock", list(traits))
+
+    risk, truth = model.probability().alias("risk"), F.col("out_of_stock").cast("double")
     return evaluate(
         "stockout-risk",
-        scored.select("sku", "date_id", "out_of_stock", "risk"),
+        star.with_product(tested).select("sku", "date_id", "out_of_stock", risk),
         error=F.avg((F.col("risk") - truth) ** 2),
         baseline_error=F.avg((model.share - truth) ** 2),
     )
 
 
-def _cases(star: Star, test_days: int) -> DataFrame:
-    """Each fact with traits that were known the evening before."""
+def _cases(facts: DataFrame) -> DataFrame:
+    """Each fact with what was known about its product the evening before."""
     past = by_date().rowsBetween(Window.unboundedPreceding, -1)
     out, was_out = F.col("out_of_stock"), F.col("was_out")
 
-    def past_change_rate(state: Column) -> Column:
+    def rate_of_leaving(state: Column) -> Column:
         changes = F.count_if(state & (out != was_out)).over(past)
         return (changes + 0.5) / (F.count_if(state).over(past) + 2)
 
-    change_rate = F.when(was_out, past_change_rate(was_out)).otherwise(past_change_rate(~was_out))
+    change_rate = F.when(was_out, rate_of_leaving(was_out)).otherwise(rate_of_leaving(~was_out))
     state_began = F.max(F.when(out != was_out, F.col("date_id"))).over(past)
-    cases = (
-        star.facts.withColumn("out_of_stock", ~F.col("in_stock"))
+    return (
+        facts.withColumn("out_of_stock", ~F.col("in_stock"))
         .withColumn("was_out", F.lag(out).over(by_date()))
         .withColumns(
             {
                 "days_since": F.datediff("date_id", F.lag("date_id").over(by_date())),
                 "was_on_sale": F.lag("on_sale").over(by_date()),
-                "days_in_state": F.floor(F.log2(F.datediff("date_id", state_began))),
-                "change_rate": F.floor(2 * F.log2(change_rate)),
+                "days_in_state": F.datediff("date_id", state_began),
+                "change_rate": change_rate,
             }
         )
         .where(F.col("days_since") == 1)
-        .withColumn("held_out", F.datediff(latest_date(star.facts), "date_id") < test_days)
-    )
-    return (
-        star.with_product(cases)
-        .withColumn("brand", F.pmod("brand_id", F.lit(_BRAND_BUCKETS)))
-        .select("product_id", "date_id", "out_of_stock", "held_out", "was_out", *_TRAITS)
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.execution import estimated_bytes
 from shelfscope.sources.scratch import stage
 
 
@@ -36,7 +37,7 @@ def measured(lookup: DataFrame) -> DataFrame:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached, side_by_side
+from shelfscope.execution import cached, side_by_side, spread
 from shelfscope.operators.star import Star
 from shelfscope.reports.availability import rank_stockouts
 from shelfscope.reports.history import validity_intervals
@@ -76,7 +76,8 @@ def export_flat_history(star: Star, output: str) -> None:
     """Replace the flat export: one row per fully described fact, with flags as 1 and 0."""
     types = {"price": "double", "list_price": "double", "in_stock": "int", "on_sale": "int"}
     casts = {name: F.col(name).cast(kind) for name, kind in types.items()}
-    write_csv(flat_history(star).withColumns(casts), output, "flat_export")
+    flat = flat_history(replace(star, facts=spread(star.facts, "product_id")))
+    write_csv(flat.withColumns(casts), output, "flat_export")
 
 
 def export_reports(star: Star, output: str) -> DashboardSummary:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.execution import spread
 from shelfscope.functions.parsing import json_object
 from shelfscope.operators.readings import READING, with_settled_flags
 from shelfscope.schemas import GENERIC_RESPONSES, PRICE_RESPONSES, SEARCH_RESPONSES, Table
@@ -42,7 +43,8 @@ class Provider:
             .when(F.col("payload").isNull(), BAD_JSON)
         )
         # Filters cannot move below an explode, where each of them would parse the body again.
-        return responses.withColumn("payload", F.explode(F.array(payload))).withColumns(
+        parsed = spread(responses, "seq").withColumn("payload", F.explode(F.array(payload)))
+        return parsed.withColumns(
             {"failure": failure, "body": F.when(F.col("payload").isNull(), F.col("body"))}
         )
 

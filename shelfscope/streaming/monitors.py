@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached
 from shelfscope.functions.dates import utc_hour
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.readings import SKU_DAY
@@ -31,18 +30,18 @@ class FeedHealth(StreamJob):
         self._hours = ReplacedTable(spark, f"{output}/hours", f"hour_start timestamp, {counts}")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
+        return responses.drop("run_id", "sku")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         offer = RETAILER.offer(F.col("payload"))
         content = F.when(offer.isNull(), "no_product").when(offer["price"].isNull(), "no_price")
-        return RETAILER.parse(responses).select(
+        classified = RETAILER.parse(batch).select(
             "seq",
             "date_id",
             utc_hour("fetched_at").alias("hour_start"),
             F.coalesce("failure", content.otherwise("usable")).alias("outcome"),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            responses = self._counted.admit(batch_id, batch.distinct(), distinct_dates(batch))
+        responses = self._counted.admit(batch_id, classified.distinct(), distinct_dates(batch))
         added = responses.groupBy("hour_start").agg(
             F.count("*").alias("responses"),
             *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
@@ -73,20 +72,19 @@ class SourceMismatches(StreamJob):
         self._max_micros = hours * 3600 * 10**6
 
     def prepare(self, retailer: DataFrame, generic: DataFrame) -> DataFrame:
-        return (
-            RETAILER.readings(RETAILER.parse(retailer))
-            .union(GENERIC.readings(GENERIC.parse(generic)))
-            .where(F.col("price").isNotNull())
-            .select("source", "seq", *SKU_DAY, "price", "fetched_at")
-        )
+        tagged = retailer.withColumn("source", F.lit(RETAILER.name))
+        return tagged.union(generic.withColumn("source", F.lit(GENERIC.name)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def price_from(source: str) -> Column:
             return F.max(F.when(F.col("source") == source, F.col("price")))
 
-        with cached(batch):
-            dates = distinct_dates(batch)
-            self._kept.admit(batch_id, first_per_key(batch, ["source", *SKU_DAY]), dates)
+        retailer, generic = (
+            provider.readings(provider.parse(batch.where(F.col("source") == provider.name)))
+            for provider in (RETAILER, GENERIC)
+        )
+        priced, dates = retailer.union(generic).dropna(subset="price"), distinct_dates(batch)
+        self._kept.admit(batch_id, first_per_key(priced, ["source", *SKU_DAY]), dates)
         fetched = F.unix_micros("fetched_at")
         mismatches = (
             self._kept.read_days(dates)

@@ -14,7 +14,7 @@ from shelfscope.schemas import CATALOG
 from tests.support import at, calendar_row, day, fact, listing, observation, product
 
 PRICES = [-5, 0, 0.01, 4.99, 5, 9, 10, 10, 10, 10.01, 20, 20.01, 99999999.99]
-NAMES = ["Lamp", " lamp ", "LAMP", "", "Émail", "émail", '27" wheel, red', "a\\", "two\r\nlines", "🌲"]
+NAMES = ["Lamp", " lamp ", "LAMP", "", "Émail", "émail", '27" wheel, red', "a\\", "a\r\nb", "🌲"]
 BRANDS = ["Acme", "acme", "Acme ", "", "Ørn, Ltd."]
 PAIRS = [("Home", "Lights"), ("Home", ""), ("Tools", "Lights"), ("", ""), ("🌲", "Ａ"), ("Ａ", "🌲")]
 STORED_SKUS = ["", "007", "7", " 7", "K1", *(f"k{number}" for number in range(1, 26))]
@@ -102,7 +102,8 @@ def _catalog_lines(random: Random) -> list[tuple]:
 def _csv_file(random: Random, fault: dict[str, str]) -> list[str | None]:
     text = io.StringIO()
     columns = random.sample([*CATALOG.columns, "aisle"], len(CATALOG.columns) + 1)
-    writer = csv.DictWriter(text, columns, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.DictWriter(text, columns, quoting=quoting)
     writer.writeheader()
     for overrides in [*[{}] * 6, fault]:
         record = dict(zip(CATALOG.columns, _listing(random, 0)[1:]))

@@ -9,11 +9,14 @@ from shelfscope.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone that is not a whole number of hours from UTC exposes any dependence on it.

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfscope.statements import sql_statement
-from tests.support import assert_same_rows, duck, rows, sorted_rows
+from shelfscope.registry import named_queries, sql_statement
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, duck, rows, sorted_rows
 
-PACKAGES = ("sources", "operators", "plans", "reports", "audits", "masterdata", "streaming")
+QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 SURROGATE_KEYS = {"brand_id", "category_id", "product_id", "price_obs_id"}
 RANKED = {
     "reports.brand_stockouts",
@@ -27,24 +25,36 @@ RANKED = {
     "reports.stockout_by_brand",
     "reports.worst_stocked_brands",
 }
+CASES = {
+    "sample": ("sample", {}),
+    "awkward": ("awkward", {}),
+    "shuffled": ("awkward", LARGE_TABLE_PLANS),
+    "empty": ("empty", {}),
+}
 
 
-def stated_queries() -> dict[str, Callable]:
-    modules = {name: importlib.import_module(f"shelfscope.{name}.queries") for name in PACKAGES}
-    return {
-        f"{package}.{name}": query
-        for package, module in modules.items()
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and sql_statement(query)
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A folder and the results of the selected queries on it, run together to save time."""
+    data, settings = CASES[request.param]
+    folder = request.getfixturevalue(data)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["case"] == request.param
     }
 
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
 
-QUERIES = stated_queries()
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
-def check(spark, name: str, folder: str) -> None:
-    actual = QUERIES[name](spark, folder).toArrow()
-    expected = duck(folder, sql_statement(QUERIES[name]))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(case, name):
+    folder, results = case
+    actual, expected = results[name].result(), duck(folder, sql_statement(QUERIES[name]))
     unstated = set(actual.column_names) - set(expected.column_names)
     assert unstated <= SURROGATE_KEYS
     actual = actual.drop_columns(list(unstated))
@@ -52,9 +62,3 @@ def check(spark, name: str, folder: str) -> None:
     assert actual.schema.types == expected.schema.types
     listed = rows if name in RANKED else sorted_rows
     assert_same_rows(listed(actual), listed(expected))
-
-
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, request, name, data):
-    check(spark, name, request.getfixturevalue(data))
