@@ -62,7 +62,7 @@ def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray,
                 day, log_price = (field.to_numpy() for field in chunk.flatten().flatten())
                 product, column = np.repeat(np.arange(len(chunk)), lengths), days.searchsorted(day)
                 seen = np.zeros((len(chunk), size))
-                np.add.at(seen, (product, column), 1)
+                seen[product, column] = 1
                 means = np.bincount(product, log_price) / lengths
                 sums[:, :size] += seen.T @ (seen / lengths[:, None])
                 sums[:, size] += np.bincount(column, log_price - means[product], size)

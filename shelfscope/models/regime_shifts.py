@@ -11,9 +11,9 @@ from shelfscope.functions.measures import cents, median_of_three, money
 from shelfscope.operators.series import by_date
 from shelfscope.operators.star import Star
 
-# A shift must be this many standard errors of the product's daily noise...
-_NOISE_ERRORS = 3.5
-# ...and this many times the scatter on either side, which a passing dip is not.
+# The accepted chance that daily noise alone makes a shift anywhere in one product's history.
+_FALSE_ALARM_RATE = 0.05
+# A shift must be this many times the scatter on either side, which a passing dip is not.
 _SCATTER_MULTIPLE = 2.5
 # The median absolute difference of two independent normal values, in standard deviations.
 _MEDIAN_STEP = 0.954
@@ -29,9 +29,11 @@ def regime_shifts(star: Star, span: int = 7, min_shift_pct: float = 1.0) -> Data
     before, after = by_date().rowsBetween(-span, -1), by_date().rowsBetween(0, span - 1)
     nearby = by_date().rowsBetween(1 - span, span - 1)
     size = F.abs(F.col("after") - F.col("before"))
+    # Every fact is a chance for a false alarm, so the bar rises with the length of the history.
+    standard_errors = F.sqrt(2 * F.log(2 * F.col("facts") / _FALSE_ALARM_RATE))
     threshold = F.greatest(
         F.lit(math.log1p(min_shift_pct / 100)),
-        F.col("noise") * (_NOISE_ERRORS * math.sqrt(2 / span)),
+        F.col("noise") * math.sqrt(2 / span) * standard_errors,
         F.col("scatter") * _SCATTER_MULTIPLE,
     )
     sharpness = F.when(F.col("complete") & (size >= threshold), F.struct(size, "date_id"))
@@ -77,5 +79,6 @@ def _regular_levels(facts: DataFrame) -> DataFrame:
             "date_id",
             median_of_three(current, *neighbours).alias("level"),
             (F.median(F.abs(current - previous)).over(history) / _MEDIAN_STEP).alias("noise"),
+            F.count("*").over(history).alias("facts"),
         )
     )

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from shelfscope.execution import estimated_bytes
 from shelfscope.sources.scratch import stage
 
+# A table this small is not worth a shuffle, even where automatic broadcasts are turned off.
+ALWAYS_BROADCAST_BYTES = 16 * 2**10
+# Columns that tell rows apart well. Salting by just one leaves the others free to be pruned.
+_IDENTIFIERS = ("seq", "product_id", "sku")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast and the rows stay where
-    they are. A larger one is shuffled, and each hot key is spread over several tasks.
+    A lookup that `fits_broadcast` is broadcast and the rows stay where they are. A larger one is
+    shuffled, and each hot key is spread over several tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -35,19 +40,21 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within the session's broadcast limit."""
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut each key that outweighs an average shuffle partition into slices of about that size.
 
     Fewer keys than there are partitions can be that heavy, which bounds the broadcast list.
-    The salt is a hash of the row, so a retried task routes every row as it did before.
+    The salt is a hash of the row, so a retried task routes every row as it did before. Exact
+    copies share a salt; adaptive execution splits a partition that they overfill.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    # Equal values of different types hash differently, so both sides use the rows' types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot_keys = counts.select("_key_hash", F.ceil(share * partitions).alias("_slices")).where(
@@ -58,7 +65,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         hashed = frame.withColumn("_key_hash", key_hash)
         return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").drop("_key_hash")
 
+    identifiers = [name for name in _IDENTIFIERS if name in rows.columns and name not in keys]
+    row_hash = F.xxhash64(*(identifiers[:1] or rows.columns))
     slices = F.coalesce("_slices", F.lit(1))
-    salted = with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), slices))
+    salted = with_slices(rows).withColumn("_salt", F.pmod(row_hash, slices))
     copied = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

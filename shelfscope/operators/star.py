@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import lookup_join
+from shelfscope.operators.joins import fits_broadcast, lookup_join
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,17 @@ class Star:
         self, rows: DataFrame, *, brand: bool = False, category: bool = False
     ) -> DataFrame:
         """Add the product's columns to rows with a ``product_id``, and its brand or category."""
-        joined = rows.join(self.products, "product_id")
+        products, inputs = self.products, [self.products]
         if brand:
-            joined = lookup_join(joined, self.brands, "brand_id")
+            products = lookup_join(products, self.brands, "brand_id")
+            inputs.append(self.brands)
         if category:
-            joined = lookup_join(joined, self.categories, "category_id")
-        return joined
+            products = lookup_join(products, self.categories, "category_id")
+            inputs.append(self.categories)
+        # Spark's estimate for a join multiplies its inputs' sizes, but these add no rows.
+        if len(inputs) > 1 and all(map(fits_broadcast, inputs)):
+            products = F.broadcast(products)
+        return rows.join(products, "product_id")
 
     def described(self, rows: DataFrame) -> DataFrame:
         """Add product, brand and category to rows with a ``product_id``."""

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfscope import schemas
+from shelfscope.operators import joins
 from shelfscope.sources.tables import table_path
 
 TABLES = (
@@ -29,12 +31,6 @@ TABLES = (
     schemas.GENERIC_RESPONSES,
 )
 
-# Settings under which small tables get the plans of large ones.
-LARGE_TABLE_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def day(number: int) -> dt.date:
     """Day 1 is Friday, 1 March 2024."""
@@ -147,3 +143,15 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_plans(spark: SparkSession, partitions: int = 4) -> Iterator[None]:
+    """Give small tables the plans of large ones: no broadcasts, and several tasks per stage."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    with configured(spark, settings), patch.object(joins, "ALWAYS_BROADCAST_BYTES", -1):
+        yield

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from shelfscope.registry import named_queries, sql_statement
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, duck, rows, sorted_rows
+from tests.support import assert_same_rows, duck, large_table_plans, rows, sorted_rows
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 SURROGATE_KEYS = {"brand_id", "category_id", "product_id", "price_obs_id"}
@@ -25,19 +26,14 @@ RANKED = {
     "reports.stockout_by_brand",
     "reports.worst_stocked_brands",
 }
-CASES = {
-    "sample": ("sample", {}),
-    "awkward": ("awkward", {}),
-    "shuffled": ("awkward", LARGE_TABLE_PLANS),
-    "empty": ("empty", {}),
-}
+CASES = {"sample": "sample", "awkward": "awkward", "shuffled": "awkward", "empty": "empty"}
 
 
 @pytest.fixture(scope="module", params=CASES)
 def case(request, spark):
     """A folder and the results of the selected queries on it, run together to save time."""
-    data, settings = CASES[request.param]
-    folder = request.getfixturevalue(data)
+    folder = request.getfixturevalue(CASES[request.param])
+    plans = large_table_plans(spark) if request.param == "shuffled" else nullcontext()
     selected = {
         item.callspec.params["name"]
         for item in request.session.items
@@ -47,7 +43,7 @@ def case(request, spark):
     def run(name: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+    with plans, ThreadPoolExecutor(4) as pool:
         return folder, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
