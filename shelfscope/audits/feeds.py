@@ -7,16 +7,20 @@ day before any join or window, and single rows are fetched back with a skew-proo
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.audits.history import off_by_more_than
+from shelfscope.functions.text import fold_ascii
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.readings import PRODUCT_DAY, SKU_DAY
-from shelfscope.operators.series import dated, distinct_dates
+from shelfscope.operators.series import dated, distinct_dates, latest_date
 from shelfscope.operators.star import Star
-from shelfscope.sources.responses import GENERIC, RETAILER
+from shelfscope.sources.responses import GENERIC, RETAILER, USABLE, PriceProvider
+from shelfscope.sources.scratch import stage
 
 _SKETCH_MERGERS = 256
 
@@ -79,9 +83,13 @@ def replay_conflicts(star: Star, observations: DataFrame) -> DataFrame:
 def suspect_prices(star: Star, observations: DataFrame, factor: int = 2) -> DataFrame:
     """The readings more than ``factor`` times off the product's last earlier positive price.
 
-    The as-of lookup sorts facts and offered days into one timeline per product.
+    The as-of lookup sorts facts and offered days into one timeline per product. All days after
+    the end of the history have the same answer and are looked up as one.
     """
-    offers = observations.where(F.col("price").isNotNull()).select("seq", *SKU_DAY, "price")
+    as_of = F.least("date_id", F.date_add(latest_date(star.facts), 1))
+    offers = observations.where(F.col("price").isNotNull()).select(
+        "seq", "sku", as_of.alias("date_id"), F.col("date_id").alias("own_date"), "price"
+    )
     facts = star.facts.where(F.col("price") > 0).select(
         *PRODUCT_DAY,
         F.col("date_id").alias("reference_date"),
@@ -105,7 +113,8 @@ def suspect_prices(star: Star, observations: DataFrame, factor: int = 2) -> Data
         .select(*SKU_DAY, *carried)
     )
     suspects = lookup_join(offers, measured(suspect_days), SKU_DAY).where(suspect("price"))
-    return suspects.select(*offers.columns, *carried).distinct()
+    own_date = F.col("own_date").alias("date_id")
+    return suspects.select("seq", "sku", own_date, "price", *carried).distinct()
 
 
 def source_agreement(readings: DataFrame) -> DataFrame:
@@ -135,6 +144,55 @@ def source_agreement(readings: DataFrame) -> DataFrame:
     )
 
 
+def sku_aliases(star: Star, observations: DataFrame) -> DataFrame:
+    """The unknown SKUs that are one stored SKU but for outer spaces, case or leading zeros.
+
+    Loads skip their ``readings``, so each row is a spelling worth fixing at the source.
+    """
+    plain = F.regexp_replace(fold_ascii("sku"), r"\A0+", "").alias("plain")
+    unambiguous = (
+        star.products.groupBy(plain)
+        .agg(F.min("sku").alias("stored_sku"), F.count("*").alias("products"))
+        .where((F.col("products") == 1) & (F.col("plain") != ""))
+    )
+    return (
+        observations.groupBy("sku")
+        .agg(F.count("*").alias("readings"), F.max("date_id").alias("last_date"))
+        .join(star.products, "sku", "left_anti")
+        .select("*", plain)
+        .join(unambiguous, "plain")
+        .select("sku", "stored_sku", "readings", "last_date")
+    )
+
+
+def refetch_list(star: Star, responses: Mapping[PriceProvider, DataFrame]) -> DataFrame:
+    """The product days that were asked for, but that no provider priced and no fact covers.
+
+    ``responses`` holds each provider's parsed responses. Every row has the number of ``attempts``
+    and the outcome of the last one.
+    """
+    attempts = (
+        parsed.select(F.lit(provider.name), "seq", *SKU_DAY, "fetched_at", provider.outcome())
+        for provider, parsed in responses.items()
+    )
+    unanswered = (
+        reduce(DataFrame.union, attempts)
+        .distinct()
+        .groupBy(*SKU_DAY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max(F.struct("fetched_at", "outcome"))["outcome"].alias("last_outcome"),
+            F.bool_or(F.col("outcome") == USABLE).alias("answered"),
+        )
+        .where("NOT answered")
+        .join(star.products, "sku")
+        .select("product_id", *SKU_DAY, "attempts", "last_outcome")
+        .transform(stage, "unanswered")
+    )
+    stored = _facts_on_days_of(star, unanswered)
+    return unanswered.join(stored, PRODUCT_DAY, "left_anti").select(*unanswered.columns[1:])
+
+
 def heavy_skus(observations: DataFrame, share: float = 0.001) -> DataFrame:
     """The SKUs that make up at least ``share`` of a feed, found without shuffling its SKUs.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import cents
 from shelfscope.operators.readings import SKU_DAY
+from shelfscope.operators.series import latest_date
 from shelfscope.operators.star import Star
 
 
@@ -20,26 +21,22 @@ def snapshot_coverage(star: Star) -> DataFrame:
     def change(date: Column, products: int) -> Column:
         return F.struct(date.alias("date_id"), F.lit(products).alias("change"))
 
-    facts = star.facts
-    first, last = F.min("date_id"), F.max("date_id")
-    changes = (
-        facts.groupBy("product_id")
-        .agg(F.array(change(first, 1), change(F.date_add(last, 1), -1)).alias("changes"))
-        .select(F.inline("changes"))
-        .groupBy("date_id")
-        .agg(F.sum("change").alias("change"))
-    )
-    observed = facts.groupBy("date_id").agg(F.count("*").alias("observed"))
-    calendar = facts.agg(F.sequence(first, last).alias("days")).select(F.explode("days"))
+    arrival, departure = change(F.min("date_id"), 1), change(F.date_add(F.max("date_id"), 1), -1)
+    spans = star.facts.groupBy("product_id").agg(F.array(arrival, departure).alias("changes"))
+    observed = star.facts.select("date_id", F.lit(1).alias("observed"))
+    timeline = Window.orderBy("date_id")
+    until_next = F.sequence("date_id", F.date_sub(F.lead("date_id").over(timeline), 1))
     return (
-        calendar.toDF("date_id")
-        .join(changes, "date_id", "left")
-        .join(observed, "date_id", "left")
-        .join(star.dates.select("date_id", F.lit(True).alias("has_date_row")), "date_id", "left")
-        .fillna({"observed": 0, "has_date_row": False})
-        .withColumn("expected", F.sum("change").over(Window.orderBy("date_id")))
+        observed.unionByName(spans.select(F.inline("changes")), allowMissingColumns=True)
+        .groupBy("date_id")
+        .agg(F.count("observed").alias("observed"), F.sum("change").alias("change"))
+        .withColumns({"expected": F.sum("change").over(timeline), "days": until_next})
+        .select(F.posexplode("days").alias("days_later", "date_id"), "expected", "observed")
+        .withColumn("observed", F.when(F.col("days_later") == 0, F.col("observed")).otherwise(0))
         .withColumn("missing", F.col("expected") - F.col("observed"))
-        .select("date_id", "expected", "observed", "missing", "has_date_row")
+        .join(star.dates.select("date_id", F.lit(True).alias("has_date_row")), "date_id", "left")
+        .fillna({"has_date_row": False})
+        .drop("days_later")
     )
 
 
@@ -50,6 +47,7 @@ def history_gaps(star: Star, observations: DataFrame) -> DataFrame:
     """
     offered = (
         observations.where(F.col("price").isNotNull())
+        .where(F.col("date_id") < latest_date(star.facts))
         .select(*SKU_DAY)
         .distinct()
         .join(star.products, "sku")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.audits import constraints, feeds, history
 from shelfscope.schemas import OBSERVATIONS, STAR_TABLES
-from shelfscope.sources.responses import read_provider_readings
+from shelfscope.sources.responses import PRICE_PROVIDERS, read_provider_readings
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import Warehouse, read_star
 
@@ -55,6 +55,17 @@ def source_agreement(spark: SparkSession, location: str) -> DataFrame:
     return feeds.source_agreement(read_provider_readings(spark, location))
 
 
+def sku_aliases(spark: SparkSession, location: str) -> DataFrame:
+    """The feed's unknown SKUs that are only a misspelling of a stored one."""
+    return feeds.sku_aliases(read_star(spark, location), _feed(spark, location))
+
+
+def refetch_list(spark: SparkSession, location: str) -> DataFrame:
+    """The product days for which every request failed and that the history still lacks."""
+    responses = {provider: provider.read(spark, location) for provider in PRICE_PROVIDERS.values()}
+    return feeds.refetch_list(read_star(spark, location), responses)
+
+
 def heavy_skus(spark: SparkSession, location: str) -> DataFrame:
     """The SKUs that are polled so often that each makes up 0.1% of the feed."""
     return feeds.heavy_skus(_feed(spark, location))

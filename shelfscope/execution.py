@@ -1,10 +1,9 @@
-"""Sizing, caching and overlapping of Spark work. None of it changes a result."""
+"""Sizing and overlapping of Spark work. None of it changes a result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,16 +28,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that a small one does not idle the cluster."""
     in_this_session = inheritable_thread_target(spark)

@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached
 from shelfscope.functions.text import fold_ascii, words
 from shelfscope.models.evaluation import Evaluated, evaluate, log_error
 from shelfscope.operators.dimensions import unseen_products
@@ -33,13 +32,12 @@ def suggest_categories(star: Star, catalog: DataFrame) -> Evaluated:
         "sku", "product_name", F.col("category").alias("catalog_category"), tokens
     )
     predicted = commonest = F.lit(None).cast("string")
-    with cached(training):
-        if not training.isEmpty():
-            indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
-            classifier = Pipeline(stages=[_hashing(), NaiveBayes(smoothing=0.03)])
-            new = classifier.fit(indexer.transform(training)).transform(new)
-            predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-            commonest = F.lit(indexer.labels[0])
+    if not training.isEmpty():
+        indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
+        classifier = Pipeline(stages=[_hashing(), NaiveBayes(smoothing=0.03)])
+        new = classifier.fit(indexer.transform(training)).transform(new)
+        predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
+        commonest = F.lit(indexer.labels[0])
 
     def agreement(category: Column) -> Column:
         return F.avg((category == F.col("catalog_category")).cast("double"))
@@ -66,14 +64,13 @@ def estimate_list_prices(star: Star, catalog: DataFrame) -> Evaluated:
     )
     new = unseen_products(catalog, star.products).select("*", _listing_tokens("brand"))
     estimate = F.lit(None).cast("double")
-    with cached(_hashing().transform(training).drop("tokens")) as examples:
-        count, median = examples.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
-        if count:
-            ridge = LinearRegression(
-                regParam=0.5 / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
-            )
-            new = ridge.fit(examples).transform(_hashing().transform(new))
-            estimate = F.exp("prediction")
+    count, median = training.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
+    if count:
+        ridge = LinearRegression(
+            regParam=0.5 / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
+        )
+        new = Pipeline(stages=[_hashing(), ridge]).fit(training).transform(new)
+        estimate = F.exp("prediction")
     return evaluate(
         "list-price-estimates",
         new.select("sku", list_price, estimate.alias("estimated_price")),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup_join
-from shelfscope.sources.scratch import stage
+from shelfscope.sources.scratch import Stages
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al. (2014), which never add edges and never gather a node's neighbours.
     """
     high, low = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    links = stage(edges.select(high, low).where("node != root").distinct(), "links")
+    stages = Stages(edges.sparkSession, "links")
+    links = stages.advance(edges.select(high, low).where("node != root").distinct())
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:
         relinked = next(steps)(links).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        links, moved = _stage_counting(relinked, F.col("moved"), "links")
+        links, moved = _advance(stages, relinked, F.col("moved"))
         idle_steps = 0 if moved else idle_steps + 1
     return links.select("node", "root")
 
@@ -37,8 +38,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     by any known path, and so doubles the length up to which all paths are known.
     """
     direct = edges.toDF("origin", "target").where("origin != target").distinct()
-    reach = 1
-    paths, open_ends = _stage_counting(direct.withColumn("steps", F.lit(1)), F.lit(True), "paths")
+    stages, reach = Stages(edges.sparkSession, "paths"), 1
+    paths, open_ends = _advance(stages, direct.withColumn("steps", F.lit(1)), F.lit(True))
     while open_ends:
         longest = paths.where(F.col("steps") == reach).drop("steps").toDF("origin", "via")
         extended = (
@@ -48,7 +49,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         known = paths.union(extended).groupBy("origin", "target").agg(F.min("steps").alias("steps"))
         reach *= 2
-        paths, open_ends = _stage_counting(known, F.col("steps") == reach, "paths")
+        paths, open_ends = _advance(stages, known, F.col("steps") == reach)
     return paths
 
 
@@ -71,7 +72,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _stage_counting(rows: DataFrame, condition: Column, label: str) -> tuple[DataFrame, int]:
+def _advance(stages: Stages, rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """The next state, and the number of its rows for which ``counted`` holds."""
     tally = Observation()
-    staged = stage(rows.observe(tally, F.count_if(condition).alias("rows")), label)
-    return staged, tally.get["rows"]
+    written = stages.advance(rows.observe(tally, F.count_if(counted).alias("rows")))
+    return written, tally.get["rows"]

@@ -46,18 +46,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Cut each key that outweighs an average shuffle partition into slices of about that size.
+    """Cut each key that outweighs a quarter of a shuffle partition into slices of that size.
 
-    Fewer keys than there are partitions can be that heavy, which bounds the broadcast list.
+    Fewer than four keys per partition can be that heavy, which bounds the broadcast list.
     The salt is a hash of the row, so a retried task routes every row as it did before. Exact
     copies share a salt; adaptive execution splits a partition that they overfill.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal values of different types hash differently, so both sides use the rows' types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot_keys = counts.select("_key_hash", F.ceil(share * partitions).alias("_slices")).where(
+    hot_keys = counts.select("_key_hash", F.ceil(share * all_slices).alias("_slices")).where(
         F.col("_slices") > 1
     )
 

@@ -6,8 +6,6 @@ folder states the results again in DuckDB SQL, for the tests to compare with.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def hit_hierarchy(spark: SparkSession, location: str) -> DataFrame:
 def hit_listings(spark: SparkSession, location: str) -> DataFrame:
     """How each priced search hit would be listed in the catalog."""
     priced = search.priced_hits(_hits(spark, location))
-    return search.with_catalog_columns(priced, dt.date.today()).select(
+    return search.with_catalog_columns(priced).select(
         *_HIT, "product_name", "brand", "category", "subcategory", "list_price"
     )
 

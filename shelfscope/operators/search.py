@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +55,12 @@ def with_hierarchy(hits: DataFrame) -> DataFrame:
     return hits.withColumns({"category": category, "subcategory": subcategory})
 
 
-def with_catalog_columns(hits: DataFrame, first_seen: dt.date) -> DataFrame:
-    """Add the catalog's columns to each hit. Empty text and a zero price count as missing."""
+def with_catalog_columns(hits: DataFrame) -> DataFrame:
+    """Describe each hit as the catalog does. Empty text and a zero price count as missing."""
     return with_hierarchy(hits).withColumns(
         {
             "product_name": F.coalesce(F.substring("name", 1, NAME_LENGTH), F.lit("")),
             "brand": F.coalesce(F.nullif("manufacturer", F.lit("")), F.lit(DEFAULT_BRAND)),
             "list_price": F.coalesce(F.nullifzero("regular_price"), "sale_price"),
-            "first_seen": F.lit(first_seen),
         }
     )

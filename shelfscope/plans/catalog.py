@@ -7,13 +7,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.execution import cached
 from shelfscope.functions.dates import parse_date
 from shelfscope.operators import search
 from shelfscope.schemas import CATALOG
 from shelfscope.sources.csv_files import write_csv
 from shelfscope.sources.responses import read_search_pages
+from shelfscope.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +40,19 @@ def build_catalog(
     passed over.
     """
     first_seen = parse_date(run_date or dt.date.today())
-    with cached(read_search_pages(spark, landing)) as pages:
+    with staged(read_search_pages(spark, landing), "pages") as pages:
         failed = dict(pages.select("failure").dropna().groupBy("failure").count().collect())
         for reason, responses in sorted(failed.items()):
             log.warning("passed over %d search responses: %s", responses, reason)
         hits = search.priced_hits(search.dearest_hits(search.search_hits(pages), per_term))
-        catalog = search.with_catalog_columns(search.earliest_hits(hits), first_seen)
+        listings = search.with_catalog_columns(search.earliest_hits(hits))
+        catalog = listings.withColumn("first_seen", F.lit(first_seen))
         return CatalogBuild(write_catalog(catalog, output), failed)
 
 
 def write_catalog(catalog: DataFrame, output: str) -> int:
     """Replace ``output/catalog`` and return the row count. No rows leave it as it is."""
-    with cached(catalog.select(*CATALOG.columns)) as rows:
+    with staged(catalog.select(*CATALOG.columns), "catalog") as rows:
         count = rows.count()
         if count:
             write_csv(rows, output, CATALOG.name)

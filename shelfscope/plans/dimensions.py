@@ -9,19 +9,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable
+from contextlib import closing
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached, side_by_side
+from shelfscope.execution import side_by_side
 from shelfscope.functions.dates import calendar_attributes
 from shelfscope.operators import dimensions
-from shelfscope.reports.overview import dimension_counts
+from shelfscope.reports.overview import row_counts
 from shelfscope.schemas import BRANDS, CATEGORIES, DATES, PRODUCTS, Table
 from shelfscope.sources import catalog_files
-from shelfscope.sources.scratch import stage
+from shelfscope.sources.scratch import Stages, stage, staged
 from shelfscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def set_up_warehouse(spark: SparkSession, catalog: str, location: str) -> Setup:
     A file with any faulty line is refused whole; a missing catalog raises `FileNotFoundError`.
     """
     lines = catalog_files.read_catalog_lines(spark, catalog)
-    with cached(catalog_files.check_lines(lines).drop("line")) as checked:
+    with staged(catalog_files.check_lines(lines).drop("line"), "records") as checked:
         refused = stage(catalog_files.refused_files(checked), "refused-files")
         for file in refused.toLocalIterator():
             log.warning("refused %s: %d faulty lines, the first with %s", *file)
@@ -67,9 +68,10 @@ def load_catalog(warehouse: Warehouse, catalog: DataFrame) -> CatalogLoad:
         lambda: load_categories(warehouse, catalog),
     )
     products_above = load_products(warehouse, catalog)
-    row_counts = dict(dimension_counts(warehouse.star()).collect())
-    log.info("dimension rows: %s", row_counts)
-    return CatalogLoad(row_counts, products_above)
+    loaded = {table: warehouse.read(table) for table in (BRANDS, CATEGORIES, PRODUCTS)}
+    sizes = dict(row_counts(loaded).collect())
+    log.info("dimension rows: %s", sizes)
+    return CatalogLoad(sizes, products_above)
 
 
 def load_brands(warehouse: Warehouse, catalog: DataFrame) -> int:
@@ -106,6 +108,10 @@ def load_dates(warehouse: Warehouse, dates: Iterable[dt.date]) -> list[dt.date]:
 
 
 def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    above = warehouse.highest_key(table)
-    warehouse.append(table, dimensions.with_surrogate_keys(rows, table, above))
+    with closing(Stages(warehouse.spark, table.name)) as stages:
+        unseen, above = side_by_side(
+            warehouse.spark, lambda: stages.advance(rows), lambda: warehouse.highest_key(table)
+        )
+        if not unseen.isEmpty():
+            warehouse.append(table, dimensions.with_surrogate_keys(unseen, table, above))
     return above

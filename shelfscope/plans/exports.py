@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached, side_by_side, spread
+from shelfscope.execution import side_by_side, spread
 from shelfscope.operators.star import Star
 from shelfscope.reports.availability import rank_stockouts
 from shelfscope.reports.history import validity_intervals
@@ -19,6 +19,7 @@ from shelfscope.reports.totals import product_totals
 from shelfscope.reports.trends import price_trend, trend_endpoints
 from shelfscope.reports.volatility import rank_volatility
 from shelfscope.sources.csv_files import read_csv, write_csv
+from shelfscope.sources.scratch import staged
 from shelfscope.sources.warehouse import read_star
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def export_reports(star: Star, output: str) -> DashboardSummary:
         return trend.count(), trend_endpoints(trend).collect()
 
     spark = star.facts.sparkSession
-    with cached(star.described(product_totals(star.facts))) as products:
+    with staged(star.described(product_totals(star.facts)), "totals") as products:
         (observations, n_products), (days, endpoints), *heads = side_by_side(
             spark,
             products.agg(F.zeroifnull(F.sum("observations")), F.count("*")).first,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.measures import half_even, half_up
-from shelfscope.operators.series import by_stretch, stretches
+from shelfscope.functions.measures import half_even, half_up, percent
+from shelfscope.operators.series import by_date, by_stretch, stretches
 from shelfscope.operators.star import Star
 from shelfscope.reports.totals import exact_stockout_percent, product_totals, summed_totals
 
@@ -43,6 +43,29 @@ def worst_stocked_brands(star: Star, count: int = 5) -> DataFrame:
     return stockout_by_brand(star).limit(count)
 
 
+def promo_stockouts(star: Star) -> DataFrame:
+    """Per brand, how often a stocked product is out the next day, on sale and off.
+
+    ``lift`` is the ratio of the two rates. Well above 1, sales start without the stock for them.
+    """
+    next_day = F.datediff(F.lead("date_id").over(by_date()), "date_id") == 1
+    stocked = star.facts.withColumns(
+        {"followed": next_day, "ran_out": ~F.lead("in_stock").over(by_date())}
+    ).where("in_stock AND followed")
+    on_sale, ran_out = F.col("on_sale"), F.col("ran_out")
+    return (
+        star.with_product(stocked, brand=True)
+        .groupBy("brand_name")
+        .agg(
+            F.count_if(on_sale).alias("sale_days"),
+            percent(F.count_if(on_sale & ran_out), F.count_if(on_sale)).alias("sale_out_pct"),
+            F.count_if(~on_sale).alias("regular_days"),
+            percent(F.count_if(~on_sale & ran_out), F.count_if(~on_sale)).alias("regular_out_pct"),
+        )
+        .withColumn("lift", F.try_divide("sale_out_pct", "regular_out_pct"))
+    )
+
+
 def repeat_stockouts(star: Star, min_outages: int = 2) -> DataFrame:
     """The products that went out of stock at least ``min_outages`` separate times."""
     out = ~F.col("in_stock")

@@ -59,6 +59,37 @@ def price_changes(star: Star) -> DataFrame:
     )
 
 
+def price_stickiness(star: Star) -> DataFrame:
+    """Per subcategory, how often and how far regular prices change.
+
+    Each positive price off sale is compared with the product's previous one. Unlike volatility,
+    this tells constant repricing from frequent promotions.
+    """
+    previous, price = F.col("previous"), cents()
+    steps = (
+        star.facts.where(~F.col("on_sale") & (F.col("price") > 0))
+        .withColumns(
+            {
+                "previous": F.lag(price).over(by_date()),
+                "days": F.datediff("date_id", F.lag("date_id").over(by_date())),
+            }
+        )
+        .where(previous.isNotNull())
+    )
+    change = F.when(price != previous, F.abs(percent(price - previous, previous)))
+    return (
+        star.with_product(steps, category=True)
+        .groupBy("category", "subcategory")
+        .agg(
+            F.count("*").alias("comparisons"),
+            F.count_if(price > previous).alias("rises"),
+            F.count_if(price < previous).alias("cuts"),
+            F.try_divide(F.sum("days"), F.count(change)).alias("days_per_change"),
+            F.avg(change).alias("avg_change_pct"),
+        )
+    )
+
+
 def _moves(facts: DataFrame, *periods: Column) -> DataFrame:
     endpoints = facts.groupBy("product_id", *periods).agg(*endpoint_prices())
     return endpoints.withColumn("abs_change", F.col("last_price") - F.col("first_price"))

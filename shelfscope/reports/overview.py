@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.series import latest_date
@@ -45,6 +45,32 @@ def current_prices(star: Star) -> DataFrame:
     )
 
 
+def assortment_churn(star: Star, quiet_days: int = 30) -> DataFrame:
+    """Per category and week, the products first observed and those observed for the last time.
+
+    Products of the history's first day did not enter, and a product has only left once it has been
+    absent for the history's last ``quiet_days`` days.
+    """
+
+    def event(date: str, happened: Column, entered: bool) -> Column:
+        week_start = F.trunc(date, "week").alias("week_start")
+        return F.when(happened, F.struct(week_start, F.lit(entered).alias("is_entry")))
+
+    spans = star.facts.groupBy("product_id").agg(
+        F.min("date_id").alias("first"), F.max("date_id").alias("last")
+    )
+    events = F.array(
+        event("first", F.col("first") > star.facts.agg(F.min("date_id")).scalar(), True),
+        event("last", F.datediff(latest_date(star.facts), "last") >= quiet_days, False),
+    )
+    return (
+        star.with_product(spans.withColumn("events", F.array_compact(events)), category=True)
+        .select("category", F.inline("events"))
+        .groupBy("category", "week_start")
+        .agg(F.count_if("is_entry").alias("entries"), F.count_if(~F.col("is_entry")).alias("exits"))
+    )
+
+
 def history_profile(star: Star) -> DataFrame:
     """One row with the exact number of usable facts and of their products and days."""
     return star.described(star.facts).agg(

@@ -37,6 +37,11 @@ def current_prices(spark: SparkSession, location: str) -> DataFrame:
     return overview.current_prices(read_star(spark, location))
 
 
+def assortment_churn(spark: SparkSession, location: str) -> DataFrame:
+    """The products that entered and left each category, week by week."""
+    return overview.assortment_churn(read_star(spark, location))
+
+
 def history_profile(spark: SparkSession, location: str) -> DataFrame:
     """The number of usable facts, products and days."""
     return overview.history_profile(read_star(spark, location))
@@ -72,6 +77,11 @@ def price_changes(spark: SparkSession, location: str) -> DataFrame:
     return movers.price_changes(read_star(spark, location))
 
 
+def price_stickiness(spark: SparkSession, location: str) -> DataFrame:
+    """How often and how far regular prices change in each subcategory."""
+    return movers.price_stickiness(read_star(spark, location))
+
+
 def price_volatility(spark: SparkSession, location: str) -> DataFrame:
     """Price statistics per product, most volatile first."""
     return volatility.price_volatility(read_star(spark, location))
@@ -177,6 +187,11 @@ def worst_stocked_brands(spark: SparkSession, location: str) -> DataFrame:
     return availability.worst_stocked_brands(read_star(spark, location))
 
 
+def promo_stockouts(spark: SparkSession, location: str) -> DataFrame:
+    """Per brand, how much more often products run out while on sale."""
+    return availability.promo_stockouts(read_star(spark, location))
+
+
 def repeat_stockouts(spark: SparkSession, location: str) -> DataFrame:
     """The products that went out of stock more than once."""
     return availability.repeat_stockouts(read_star(spark, location))

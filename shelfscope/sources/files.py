@@ -15,6 +15,9 @@ class StoragePath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -33,3 +36,6 @@ class StoragePath:
     def rename(self, target: str) -> None:
         if not self._fs.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(target)):
             raise OSError(f"could not rename {self._path} to {target}")
+
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)

@@ -14,7 +14,9 @@ from shelfscope.operators.readings import READING, with_settled_flags
 from shelfscope.schemas import GENERIC_RESPONSES, PRICE_RESPONSES, SEARCH_RESPONSES, Table
 from shelfscope.sources.tables import read_table
 
-NO_STATUS, HTTP_ERROR, BAD_JSON = FAILURES = ("no_status", "http_error", "bad_json")
+# What can become of a request. The first three are failures.
+OUTCOMES = ("no_status", "http_error", "bad_json", "no_product", "no_price", "usable")
+NO_STATUS, HTTP_ERROR, BAD_JSON, NO_PRODUCT, NO_PRICE, USABLE = OUTCOMES
 
 # The one availability value of the generic provider that means a product can be bought.
 IN_STOCK = "InStock"
@@ -77,6 +79,12 @@ class PriceProvider(Provider):
         source = F.lit(self.name).alias("source")
         return with_settled_flags(offers).select(source, *READING, "fetched_at")
 
+    def outcome(self) -> Column:
+        """Which of the `OUTCOMES` a parsed response has."""
+        offer = self.offer(F.col("payload"))
+        content = F.when(offer.isNull(), NO_PRODUCT).when(offer["price"].isNull(), NO_PRICE)
+        return F.coalesce("failure", content.otherwise(USABLE)).alias("outcome")
+
 
 def _retailer_offer(payload: Column) -> Column:
     product = F.get(payload["products"], 0)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.sources.files import StoragePath
@@ -65,13 +64,14 @@ class AppendedTable:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of the steps before ``batch_id``."""
-        return self.read().where(F.col("batch_id") < batch_id)
-
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.read().where(F.col("batch_id") == batch_id)
+        """The rows of one step."""
+        return self._spark.read.schema(self._schema[:-1]).parquet(self._folder(batch_id))
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the rows of one step."""
         writer = rows.select(*self._schema.names[:-1]).write.partitionBy(self._partitions)
-        writer.mode("overwrite").parquet(f"{self._path}/batch_id={batch_id}")
+        writer.mode("overwrite").parquet(self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"

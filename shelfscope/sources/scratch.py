@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.sources.files import StoragePath
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder under ``spark.checkpoint.dir``."""
@@ -14,14 +18,39 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+    """Write ``rows`` to shared storage and read them back, for a result that is still to be used.
 
     This cuts their lineage in a way that outlives any executor, and tells Spark their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Stages(rows.sparkSession, label).advance(rows)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that several actions in the block share and nothing needs later."""
+    with closing(Stages(rows.sparkSession, label)) as stages:
+        yield stages.advance(rows)
+
+
+class Stages:
+    """The successive states of an iteration on shared storage, of which the latest is kept."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._written: list[str] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, remove the one before, and read the new one back."""
+        folder = scratch_folder(self._spark, self._label)
+        rows.write.parquet(folder)
+        self.close()
+        self._written.append(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def close(self) -> None:
+        """Remove what this object has written."""
+        while self._written:
+            StoragePath(self._spark, self._written.pop()).delete()
 
 
 def _shared_root(spark: SparkSession) -> str:

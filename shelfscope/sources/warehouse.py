@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfscope.execution import side_by_side
+from shelfscope.operators.series import dated
 from shelfscope.operators.star import Star
 from shelfscope.schemas import FACTS, STAR_TABLES, Table
 from shelfscope.sources.files import StoragePath
-from shelfscope.sources.months import MONTH, on_days, with_month
+from shelfscope.sources.months import MONTH, months_of, with_month
 from shelfscope.sources.scratch import scratch_folder
 from shelfscope.sources.tables import empty_frame, table_path
 
@@ -33,12 +36,15 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the tables that are absent, leaving the others as they are."""
-        for table in STAR_TABLES:
+
+        def create_table(table: Table) -> None:
             rows, partitions = empty_frame(self.spark, table.schema), []
             if table is FACTS:
                 rows, partitions = with_month(rows), [MONTH]
             rows.write.mode("ignore").partitionBy(partitions).parquet(self._path(table))
 
+        side_by_side(self.spark, *(partial(create_table, table) for table in STAR_TABLES))
+
     def clone(self, location: str | None = None) -> Warehouse:
         """A writable copy, by default in a scratch folder, that shares this warehouse's files.
 
@@ -49,15 +55,17 @@ class Warehouse:
         if StoragePath(self.spark, copy.location).exists():
             raise FileExistsError(f"cannot clone into {copy.location}: it already exists")
         for table in STAR_TABLES:
-            paths = [path for path in self._paths(table) if StoragePath(self.spark, path).exists()]
-            copy._shared_paths(table).write_text("\n".join(paths))
+            paths = (StoragePath(self.spark, path) for path in self._paths(table))
+            shared = "\n".join(path.absolute() for path in paths if path.exists())
+            copy._shared_paths(table).write_text(shared)
         return copy
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now, with the declared schema. Later appends do not show in them."""
-        return self._scan(table).select(*table.columns)
+        return self._scan(table, table.schema)
 
     def star(self) -> Star:
+        """All five tables, as the reports take them."""
         return Star(*(self.read(table) for table in STAR_TABLES))
 
     def register_views(self) -> None:
@@ -66,22 +74,29 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(table.name)
 
     def facts_on(self, dates: Sequence[dt.date]) -> DataFrame:
-        """The facts of the given days, read from their months' folders only."""
-        return self._scan(FACTS).where(on_days(dates)).select(*FACTS.columns)
+        """The facts of the given days. The folders of other months are not even listed."""
+        wanted = {f"{MONTH}={month}" for month in months_of(dates)}
+        return self._facts_in(wanted.intersection).where(dated(dates))
 
     def facts_above(self, key: int) -> DataFrame:
         """The facts added since ``key`` was the highest one, each with its ``run_id``."""
-        return self._scan(FACTS).where(F.col(FACTS.key) > key).drop(MONTH)
+        return self._scan(FACTS, FACTS.schema.add("run_id", "long")).where(F.col(FACTS.key) > key)
 
     def highest_key(self, table: Table) -> int:
         """The highest key that ``table`` holds or another table points at, and at least 0.
 
         Counting dangling pointers keeps a new row from adopting orphans that are not its own.
         """
-        holders = [table, *(child for child in STAR_TABLES if table in child.parents)]
-        keys = reduce(DataFrame.union, (self._scan(each).select(table.key) for each in holders))
-        floor = self._highest_key_of_last_month() if table is FACTS else 0
-        return keys.where(F.col(table.key) > floor).agg(F.max(table.key)).first()[0] or floor
+        # The likely maximum goes into a filter, so file statistics skip nearly all the rest.
+        if table is FACTS:
+            likely, others = self._facts_in(lambda months: months[-1:]), [FACTS]
+        else:
+            likely, others = self.read(table), [t for t in STAR_TABLES if table in t.parents]
+        highest = max(likely.agg(F.max(table.key)).first()[0] or 0, 0)
+        for other in others:
+            beyond = self.read(other).where(F.col(table.key) > highest)
+            highest = beyond.agg(F.max(table.key)).first()[0] or highest
+        return highest
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add keyed rows to a dimension."""
@@ -93,6 +108,9 @@ class Warehouse:
         Each task sorts its rows and numbers them within a key range of its own while writing, so
         the keys need no coordination and a retried task hands out the same ones again.
         """
+        # Once a folder has monthly subfolders, Spark no longer reads the files beside them.
+        if StoragePath(self.spark, f"{self._path(FACTS)}/*.parquet").matching_names():
+            raise ValueError(f"the facts in {self.location} are not stored by month; load a clone")
         written = Observation()
         keyed = (
             with_month(rows)
@@ -121,20 +139,20 @@ class Warehouse:
         shared = self._shared_paths(table)
         return [*(shared.read_text().splitlines() if shared.exists() else []), self._path(table)]
 
-    def _scan(self, table: Table) -> DataFrame:
-        schema = table.schema
-        if table is FACTS:
-            schema = schema.add("run_id", "long").add(MONTH, "integer")
+    def _scan(self, table: Table, schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        return reduce(DataFrame.union, (reader.parquet(path) for path in self._paths(table)))
-
-    def _highest_key_of_last_month(self) -> int:
-        """A cheap lower bound for the highest fact key; file statistics skip all below it."""
-        months = StoragePath(self.spark, f"{self._path(FACTS)}/{MONTH}=*").matching_names()
-        if not months:
-            return 0
-        facts = self.spark.read.schema(FACTS.schema).parquet(f"{self._path(FACTS)}/{months[-1]}")
-        return facts.agg(F.max(FACTS.key)).first()[0] or 0
+        parts = (reader.parquet(path).select(*schema.names) for path in self._paths(table))
+        return reduce(DataFrame.union, parts)
+
+    def _facts_in(self, choose: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+        """The facts in some of the monthly folders, and in any files that lie in none."""
+        paths = []
+        for path in self._paths(FACTS):
+            months = StoragePath(self.spark, f"{path}/{MONTH}=*").matching_names()
+            paths += [f"{path}/{month}" for month in choose(months)] if months else [path]
+        if not paths:
+            return empty_frame(self.spark, FACTS.schema)
+        return self.spark.read.schema(FACTS.schema).parquet(*paths)
 
 
 def read_star(spark: SparkSession, location: str) -> Star:

@@ -11,11 +11,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfscope.execution import cached, side_by_side
+from shelfscope.execution import side_by_side
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.readings import SKU_DAY, with_settled_flags
 from shelfscope.schemas import PRODUCTS
 from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
+from shelfscope.sources.scratch import staged
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.job import ObservationJob
 
@@ -50,7 +51,7 @@ class _FreshReadingsJob(ObservationJob):
             .where(~F.col("stale").eqNullSafe(True))
             .withColumn("is_last", F.lead("date_id").over(_by_arrival()).isNull())
         )
-        with cached(self._annotate(fresh).where(F.col("is_event") | F.col("is_last"))) as rows:
+        with staged(self._annotate(fresh).where("is_event OR is_last"), "fresh") as rows:
             side_by_side(
                 self.spark,
                 lambda: self._events.write(batch_id, rows.where("is_event")),

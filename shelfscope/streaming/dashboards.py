@@ -9,7 +9,7 @@ from shelfscope.operators.readings import PRODUCT_DAY, first_priced
 from shelfscope.operators.series import distinct_dates
 from shelfscope.reports.totals import TOTALS, fact_totals, stockout_percent, summed_totals
 from shelfscope.reports.trends import daily_figures
-from shelfscope.schemas import PRODUCTS
+from shelfscope.schemas import BRANDS, PRODUCTS
 from shelfscope.sources.result_tables import ReplacedTable
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.job import ObservationJob
@@ -61,11 +61,12 @@ class BrandStockouts(_FirstReadingsJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         period_ends = F.sequence("date_id", F.date_add("date_id", self._days - 1))
+        products, brands = self.warehouse.read(PRODUCTS), self.warehouse.read(BRANDS)
+        readings = self._new_readings(batch, batch_id).join(products, "product_id")
         added = (
-            self.warehouse.star()
-            .with_product(self._new_readings(batch, batch_id), brand=True)
-            .groupBy("brand_name", "date_id")
+            readings.groupBy("brand_id", "date_id")
             .agg(*fact_totals())
+            .join(brands, "brand_id")
             .select("brand_name", F.explode(period_ends).alias("period_end"), *TOTALS)
         )
         before = self._rates.read_before(batch_id).select(*added.columns)

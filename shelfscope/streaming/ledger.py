@@ -6,8 +6,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.sources.months import MONTH, on_days, with_month
+from shelfscope.operators.series import dated
+from shelfscope.sources.months import MONTH, months_of, with_month
 from shelfscope.sources.result_tables import AppendedTable
 
 
@@ -20,10 +22,10 @@ class Ledger:
 
     def admit(self, batch_id: int, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
         """Record and return the ``rows`` that no earlier batch had: one per key, on ``dates``."""
-        earlier = self._table.read_before(batch_id).where(on_days(dates))
+        earlier = self.read_days(dates).where(F.col("batch_id") < batch_id)
         self._table.write(batch_id, with_month(rows.join(earlier, self._keys, "left_anti")))
         return self._table.read_batch(batch_id)
 
     def read_days(self, dates: Sequence[dt.date]) -> DataFrame:
         """The recorded rows of the given days, each with the ``batch_id`` that brought it."""
-        return self._table.read().where(on_days(dates))
+        return self._table.read().where(F.col(MONTH).isin(months_of(dates)) & dated(dates))

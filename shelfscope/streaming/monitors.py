@@ -9,13 +9,11 @@ from shelfscope.functions.dates import utc_hour
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.readings import SKU_DAY
 from shelfscope.operators.series import distinct_dates
-from shelfscope.sources.responses import FAILURES, GENERIC, RETAILER
+from shelfscope.sources.responses import GENERIC, OUTCOMES, RETAILER
 from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
 from shelfscope.streaming.job import StreamJob
 from shelfscope.streaming.ledger import Ledger
 
-_OUTCOMES = (*FAILURES, "no_product", "no_price", "usable")
-
 
 class FeedHealth(StreamJob):
     """The retailer's responses per UTC hour, counted by what was wrong with them."""
@@ -25,7 +23,7 @@ class FeedHealth(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         response = "seq bigint, date_id date, hour_start timestamp, outcome string"
-        counts = ", ".join(f"{name} bigint" for name in ("responses", *_OUTCOMES))
+        counts = ", ".join(f"{name} bigint" for name in ("responses", *OUTCOMES))
         self._counted = Ledger(spark, f"{output}/counted_responses", response, ["seq"])
         self._hours = ReplacedTable(spark, f"{output}/hours", f"hour_start timestamp, {counts}")
 
@@ -33,20 +31,14 @@ class FeedHealth(StreamJob):
         return responses.drop("run_id", "sku")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offer = RETAILER.offer(F.col("payload"))
-        content = F.when(offer.isNull(), "no_product").when(offer["price"].isNull(), "no_price")
-        classified = RETAILER.parse(batch).select(
-            "seq",
-            "date_id",
-            utc_hour("fetched_at").alias("hour_start"),
-            F.coalesce("failure", content.otherwise("usable")).alias("outcome"),
-        )
+        hour_start = utc_hour("fetched_at").alias("hour_start")
+        classified = RETAILER.parse(batch).select("seq", "date_id", hour_start, RETAILER.outcome())
         responses = self._counted.admit(batch_id, classified.distinct(), distinct_dates(batch))
         added = responses.groupBy("hour_start").agg(
             F.count("*").alias("responses"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
         )
-        sums = (F.sum(name).alias(name) for name in ("responses", *_OUTCOMES))
+        sums = (F.sum(name).alias(name) for name in ("responses", *OUTCOMES))
         hours = self._hours.read_before(batch_id).union(added).groupBy("hour_start").agg(*sums)
         self._hours.write(batch_id, hours)
 

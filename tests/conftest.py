@@ -14,6 +14,7 @@ _SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeC
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
@@ -22,7 +23,7 @@ def spark(tmp_path_factory):
         # A zone that is not a whole number of hours from UTC exposes any dependence on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,8 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shelfscope.plans import ingest
 from shelfscope.plans.facts import merge_readings
@@ -179,6 +181,21 @@ def test_a_restart_after_a_crash_gives_the_unbroken_history(spark, awkward, monk
     assert len(dates) == len(set(dates)) and added_dates <= set(dates)
 
 
+def test_retried_tasks_write_the_same_facts_under_the_same_keys(spark, awkward, empty):
+    @F.udf("boolean")
+    def survives() -> bool:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return True
+
+    facts = read_table(spark, awkward, FACTS).withColumn("run_id", F.lit(1).cast("long"))
+    facts = facts.repartition(4, "product_id")
+    steady, shaky = Warehouse(spark, empty).clone(), Warehouse(spark, empty).clone()
+    written = shaky.append_facts(facts.where(survives.asNondeterministic()()), above=0)
+    assert written == steady.append_facts(facts, above=0)
+    assert sorted_rows(shaky.read(FACTS)) == sorted_rows(steady.read(FACTS))
+
+
 def test_days_merge_in_any_order_under_ever_higher_keys(spark, awkward):
     feed = read_table(spark, awkward, OBSERVATIONS)
     at_once, in_parts = Warehouse(spark, awkward).clone(), Warehouse(spark, awkward).clone()

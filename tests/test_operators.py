@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import graphs
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.ranking import first_per_key, shuffled_positions
+from shelfscope.sources.scratch import Stages
 from tests.support import configured, large_table_plans, rows, sorted_rows
 
 
@@ -88,8 +89,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch)
     for left, right in edges:
         group.update(dict.fromkeys(group[left] | group[right], group[left] | group[right]))
 
-    passes, stage = [], graphs.stage
-    monkeypatch.setattr(graphs, "stage", lambda *args: passes.append(args) or stage(*args))
+    passes, advance = [], Stages.advance
+    monkeypatch.setattr(Stages, "advance", lambda *args: passes.append(args) or advance(*args))
     found = sorted_rows(graphs.connected_components(edge_frame(spark, edges)))
     assert found == sorted((node, min(group[node])) for node in group if node != min(group[node]))
     assert len(passes) < 30

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,8 @@ from shelfscope.plans.dimensions import load_dates
 from shelfscope.plans.facts import merge_readings
 from shelfscope.schemas import DATES, OBSERVATIONS, PRODUCTS, STAR_TABLES
 from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
-from shelfscope.sources.scratch import scratch_folder
-from shelfscope.sources.tables import read_table
+from shelfscope.sources.scratch import Stages, scratch_folder, staged
+from shelfscope.sources.tables import read_table, table_path
 from shelfscope.sources.warehouse import Warehouse
 from tests.support import day, files_in, observation, product, rows, shop, sorted_rows
 
@@ -67,10 +68,28 @@ def test_reading_some_days_opens_no_other_month(spark, tables, tmp_path):
     assert rows(warehouse.facts_on([day(2)]).select("date_id")) == [(day(2),)]
 
 
+def test_facts_are_never_appended_where_they_would_hide_stored_ones(spark, awkward, tmp_path):
+    for table in STAR_TABLES:
+        read_table(spark, awkward, table).write.parquet(table_path(str(tmp_path), table))
+    with pytest.raises(ValueError, match="not stored by month"):
+        merge_readings(Warehouse(spark, str(tmp_path)), read_table(spark, awkward, OBSERVATIONS))
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staged_rows_and_superseded_states_are_removed(spark):
+    def folders() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tidy-*")))
+
+    with staged(spark.range(3), "tidy") as numbers:
+        stages = Stages(spark, "tidy")
+        doubled = stages.advance(stages.advance(numbers).selectExpr("id * 2 AS id"))
+        assert folders() == 2
+    assert folders() == 1 and sorted_rows(doubled) == [(0,), (2,), (4,)]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -95,4 +114,4 @@ def test_an_appended_table_keeps_one_copy_of_a_repeated_step(spark, tmp_path):
     for batch_id in (0, 1, 1):
         table.write(batch_id, spark.range(7, 8))
     assert sorted_rows(table.read()) == [(7, 0), (7, 1)]
-    assert rows(table.read_before(1)) == [(7, 0)]
+    assert rows(table.read_batch(1)) == [(7,)]
