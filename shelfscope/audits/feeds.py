@@ -19,8 +19,8 @@ from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.readings import PRODUCT_DAY, SKU_DAY
 from shelfscope.operators.series import dated, distinct_dates, latest_date
 from shelfscope.operators.star import Star
+from shelfscope.scratch import stage
 from shelfscope.sources.responses import GENERIC, RETAILER, USABLE, PriceProvider
-from shelfscope.sources.scratch import stage
 
 _SKETCH_MERGERS = 256
 

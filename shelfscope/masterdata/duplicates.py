@@ -16,7 +16,7 @@ from shelfscope.operators.dimensions import unseen_products
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.star import Star
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 # Words that come and go between spellings of one brand or name.
 _FILLER = ["and", "co", "corp", "gmbh", "inc", "llc", "ltd", "the"]

@@ -9,7 +9,7 @@ from shelfscope.functions.text import fold_ascii
 from shelfscope.operators.graphs import connected_components
 from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.star import Star
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 _LISTING = ["brand", "product_name"]
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 log = logging.getLogger(__name__)
 

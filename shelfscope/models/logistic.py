@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.readings import PRODUCT_DAY
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 _MAX_NEWTON_STEPS = 50
 

@@ -27,7 +27,7 @@ def regime_shifts(star: Star, span: int = 7, min_shift_pct: float = 1.0) -> Data
     a shift is the sharpest of the nearby splits whose two levels clearly differ.
     """
     before, after = by_date().rowsBetween(-span, -1), by_date().rowsBetween(0, span - 1)
-    nearby = by_date().rowsBetween(1 - span, span - 1)
+    nearby = by_date().rowsBetween(-(span // 2), span // 2)
     size = F.abs(F.col("after") - F.col("before"))
     # Every fact is a chance for a false alarm, so the bar rises with the length of the history.
     standard_errors = F.sqrt(2 * F.log(2 * F.col("facts") / _FALSE_ALARM_RATE))

@@ -10,7 +10,7 @@ from shelfscope.models.evaluation import Evaluated, report
 from shelfscope.models.logistic import band, crossed, fit_on_earlier_cases
 from shelfscope.operators.series import by_date, latest_date
 from shelfscope.operators.star import Star
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 _USUAL_PRICE_FACTS = 28
 _BAND_WIDTH, _BANDS = 0.02, 25

@@ -11,7 +11,7 @@ from shelfscope.functions.measures import percent
 from shelfscope.models.evaluation import Evaluated, report
 from shelfscope.operators.star import Star
 from shelfscope.reports.totals import product_totals, sale_percent, stockout_percent
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 _FEATURES = ("volatility_pct", "pct_on_sale", "stockout_rate_pct")
 _STARTS = 10

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup_join
-from shelfscope.sources.scratch import Stages
+from shelfscope.scratch import Stages
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al. (2014), which never add edges and never gather a node's neighbours.
     """
     high, low = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    stages = Stages(edges.sparkSession, "links")
+    stages = Stages("links")
     links = stages.advance(edges.select(high, low).where("node != root").distinct())
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:
@@ -38,7 +38,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     by any known path, and so doubles the length up to which all paths are known.
     """
     direct = edges.toDF("origin", "target").where("origin != target").distinct()
-    stages, reach = Stages(edges.sparkSession, "paths"), 1
+    stages, reach = Stages("paths"), 1
     paths, open_ends = _advance(stages, direct.withColumn("steps", F.lit(1)), F.lit(True))
     while open_ends:
         longest = paths.where(F.col("steps") == reach).drop("steps").toDF("origin", "via")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.execution import estimated_bytes
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 
 # A table this small is not worth a shuffle, even where automatic broadcasts are turned off.
 ALWAYS_BROADCAST_BYTES = 16 * 2**10

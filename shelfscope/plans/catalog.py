@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions.dates import parse_date
 from shelfscope.operators import search
 from shelfscope.schemas import CATALOG
+from shelfscope.scratch import staged
 from shelfscope.sources.csv_files import write_csv
 from shelfscope.sources.responses import read_search_pages
-from shelfscope.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 

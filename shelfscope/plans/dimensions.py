@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable
-from contextlib import closing
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,8 +21,8 @@ from shelfscope.functions.dates import calendar_attributes
 from shelfscope.operators import dimensions
 from shelfscope.reports.overview import row_counts
 from shelfscope.schemas import BRANDS, CATEGORIES, DATES, PRODUCTS, Table
+from shelfscope.scratch import stage, staged
 from shelfscope.sources import catalog_files
-from shelfscope.sources.scratch import Stages, stage, staged
 from shelfscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,9 +108,11 @@ def load_dates(warehouse: Warehouse, dates: Iterable[dt.date]) -> list[dt.date]:
 
 
 def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    with closing(Stages(warehouse.spark, table.name)) as stages:
+    with ExitStack() as stack:
         unseen, above = side_by_side(
-            warehouse.spark, lambda: stages.advance(rows), lambda: warehouse.highest_key(table)
+            warehouse.spark,
+            lambda: stack.enter_context(staged(rows, table.name)),
+            lambda: warehouse.highest_key(table),
         )
         if not unseen.isEmpty():
             warehouse.append(table, dimensions.with_surrogate_keys(unseen, table, above))

@@ -18,8 +18,8 @@ from shelfscope.reports.sampling import product_sample
 from shelfscope.reports.totals import product_totals
 from shelfscope.reports.trends import price_trend, trend_endpoints
 from shelfscope.reports.volatility import rank_volatility
+from shelfscope.scratch import staged
 from shelfscope.sources.csv_files import read_csv, write_csv
-from shelfscope.sources.scratch import staged
 from shelfscope.sources.warehouse import read_star
 
 log = logging.getLogger(__name__)

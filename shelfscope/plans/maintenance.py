@@ -11,9 +11,9 @@ from shelfscope.operators.series import latest_date
 from shelfscope.plans.dimensions import load_catalog
 from shelfscope.plans.facts import merge_readings
 from shelfscope.schemas import FACTS, PRODUCTS
-from shelfscope.sources.files import StoragePath
-from shelfscope.sources.scratch import stage
+from shelfscope.scratch import stage
 from shelfscope.sources.warehouse import Warehouse
+from shelfscope.storage import StoragePath
 
 
 def recover_unknown_skus(
@@ -68,5 +68,6 @@ def update_activity(warehouse: Warehouse, days: int = 30) -> DataFrame:
         .withColumns({"was_active": F.col("is_active"), "is_active": recent})
     )
     products = stage(products, "activity")
-    warehouse.replace(PRODUCTS, products)
+    if not products.where("was_active != is_active").isEmpty():
+        warehouse.replace(PRODUCTS, products)
     return products.select("sku", "last_seen", "was_active", "is_active")

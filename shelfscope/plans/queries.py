@@ -35,9 +35,9 @@ from shelfscope.schemas import (
     STAR_TABLES,
     Table,
 )
+from shelfscope.scratch import scratch_folder
 from shelfscope.sources.csv_files import read_csv
 from shelfscope.sources.responses import GENERIC, RETAILER
-from shelfscope.sources.scratch import scratch_folder
 from shelfscope.sources.tables import empty_frame, read_table, table_path
 from shelfscope.sources.warehouse import Warehouse, read_star
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.sources.files import StoragePath
+from shelfscope.storage import StoragePath
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -17,40 +17,51 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed after the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        StoragePath(spark, folder).delete()
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, for a result that is still to be used.
 
     This cuts their lineage in a way that outlives any executor, and tells Spark their true size.
     """
-    return Stages(rows.sparkSession, label).advance(rows)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `stage`, for rows that several actions in the block share and nothing needs later."""
-    with closing(Stages(rows.sparkSession, label)) as stages:
-        yield stages.advance(rows)
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _written(rows, folder)
 
 
 class Stages:
     """The successive states of an iteration on shared storage, of which the latest is kept."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark, self._label = spark, label
-        self._written: list[str] = []
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Write the next state, remove the one before, and read the new one back."""
-        folder = scratch_folder(self._spark, self._label)
-        rows.write.parquet(folder)
-        self.close()
-        self._written.append(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
-
-    def close(self) -> None:
-        """Remove what this object has written."""
-        while self._written:
-            StoragePath(self._spark, self._written.pop()).delete()
+        """Stage the next state and remove the one before."""
+        folder = scratch_folder(rows.sparkSession, self._label)
+        state = _written(rows, folder)
+        if self._latest:
+            StoragePath(rows.sparkSession, self._latest).delete()
+        self._latest = folder
+        return state
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from shelfscope.functions.parsing import csv_fields, csv_records, try_money
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.schemas import CATALOG, CATALOG_LINES, CATALOG_ROWS
-from shelfscope.sources.files import StoragePath
+from shelfscope.storage import StoragePath
 
 WHOLE_FILE_BYTES = 128 * 2**20
 

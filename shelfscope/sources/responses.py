@@ -105,6 +105,7 @@ def _generic_offer(payload: Column) -> Column:
     return F.when(payload.isNotNull(), offer)
 
 
+# The body fields carry the names that the providers give them.
 SEARCH = Provider(
     "search",
     SEARCH_RESPONSES,

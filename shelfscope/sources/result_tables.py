@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfscope.sources.files import StoragePath
 from shelfscope.sources.tables import empty_frame
+from shelfscope.storage import StoragePath
 
 _MARKER = "_version_"
 

@@ -15,10 +15,10 @@ from shelfscope.execution import side_by_side
 from shelfscope.operators.series import dated
 from shelfscope.operators.star import Star
 from shelfscope.schemas import FACTS, STAR_TABLES, Table
-from shelfscope.sources.files import StoragePath
+from shelfscope.scratch import scratch_folder
 from shelfscope.sources.months import MONTH, months_of, with_month
-from shelfscope.sources.scratch import scratch_folder
 from shelfscope.sources.tables import empty_frame, table_path
+from shelfscope.storage import StoragePath
 
 _SHARED_PATHS = "_shared_paths"
 

@@ -15,8 +15,8 @@ from shelfscope.execution import side_by_side
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.readings import SKU_DAY, with_settled_flags
 from shelfscope.schemas import PRODUCTS
+from shelfscope.scratch import staged
 from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
-from shelfscope.sources.scratch import staged
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.job import ObservationJob
 

@@ -41,7 +41,8 @@ class StreamJob(ABC):
         self, landing: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Resume from the checkpoint: every ``interval``, or else until all that landed is done."""
-        options = {"recursiveFileLookup": True}
+        # By default Spark ignores a file that was written a week before the newest one it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         streams = (

@@ -12,8 +12,9 @@ from shelfscope.streaming.job import ObservationJob
 class SnapshotLoader(ObservationJob):
     """Loads each run into the warehouse as it lands. A refused run is logged and passed over.
 
-    A run must land whole, as one file or one folder moved into place. The fact table is the only
-    state: since a load adds just what is absent, replays and retried batches add nothing.
+    A run must land whole: as one file, or, unless the files per batch are limited, as one folder
+    moved into place. The fact table is the only state. Since a load adds just what is absent,
+    replays and retried batches add nothing.
     """
 
     arrival = "run_id"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.schemas import FACTS
-from shelfscope.sources.scratch import scratch_folder
+from shelfscope.scratch import scratch_folder, temporary_folder
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.alerts import PriceDropAlerts, RestockEvents
 from shelfscope.streaming.dashboards import BrandStockouts, CurrentPrices, DailyTrend
@@ -67,5 +67,6 @@ def _output(spark: SparkSession) -> str:
 
 
 def _replayed(job: StreamJob, archive: str) -> DataFrame:
-    replay(job, archive, scratch_folder(job.spark, "landing"))
+    with temporary_folder(job.spark, "landing") as landing:
+        replay(job, archive, landing)
     return job.result()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.execution import side_by_side
 from shelfscope.schemas import Table
-from shelfscope.sources.files import StoragePath
 from shelfscope.sources.tables import read_table, table_path
+from shelfscope.storage import StoragePath
 from shelfscope.streaming.job import StreamJob
 
 

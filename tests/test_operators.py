@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import graphs
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.ranking import first_per_key, shuffled_positions
-from shelfscope.sources.scratch import Stages
+from shelfscope.scratch import Stages
 from tests.support import configured, large_table_plans, rows, sorted_rows
 
 

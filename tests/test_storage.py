@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfscope.plans.dimensions import load_dates
 from shelfscope.plans.facts import merge_readings
 from shelfscope.schemas import DATES, OBSERVATIONS, PRODUCTS, STAR_TABLES
+from shelfscope.scratch import Stages, scratch_folder, staged
 from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
-from shelfscope.sources.scratch import Stages, scratch_folder, staged
 from shelfscope.sources.tables import read_table, table_path
 from shelfscope.sources.warehouse import Warehouse
 from tests.support import day, files_in, observation, product, rows, shop, sorted_rows
@@ -84,7 +84,7 @@ def test_staged_rows_and_superseded_states_are_removed(spark):
         return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tidy-*")))
 
     with staged(spark.range(3), "tidy") as numbers:
-        stages = Stages(spark, "tidy")
+        stages = Stages("tidy")
         doubled = stages.advance(stages.advance(numbers).selectExpr("id * 2 AS id"))
         assert folders() == 2
     assert folders() == 1 and sorted_rows(doubled) == [(0,), (2,), (4,)]

@@ -45,13 +45,14 @@ JOBS = {
 }
 
 
-def land(landing: Path, feed, values: list[tuple]) -> None:
+def land(landing: Path, feed, values: list[tuple]) -> Path:
     """Add a file that is clearly newer than the ones before it."""
     folder = Path(table_path(str(landing), feed))
     number = len(list(folder.glob("*")))
     path = folder / f"{number}.parquet"
     write_rows(path, feed, values)
     os.utime(path, (path.stat().st_mtime + number,) * 2)
+    return path
 
 
 def thirds(feed, arrival: str) -> list[list[tuple]]:
@@ -114,6 +115,15 @@ def test_only_a_fresh_drop_of_a_full_tenth_raises_an_alert(spark, tables, tmp_pa
     assert rows(job.result()) == [("k1", day(9), 90, day(5), 100)]
 
 
+def test_a_file_that_lands_long_after_it_was_written_still_counts(spark, tables, tmp_path):
+    job = CurrentPrices(Warehouse(spark, tables(**shop(product(1)))), str(tmp_path / "output"))
+    land(tmp_path, OBSERVATIONS, [observation(1, 1, "k1", 1, 5)])
+    job.catch_up(str(tmp_path))
+    os.utime(land(tmp_path, OBSERVATIONS, [observation(2, 2, "k1", 2, 6)]), (10**9, 10**9))
+    job.catch_up(str(tmp_path))
+    assert rows(job.result().select("price")) == [(6,)]
+
+
 def test_a_running_stream_sees_products_that_were_added_meanwhile(spark, tables, tmp_path):
     location = tables(catalog_rows=[listing(1, "late")])
     warehouse = Warehouse(spark, location).clone()
