@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.schemas import Table
+from shelfscope.operators.star import Star
+from shelfscope.schemas import STAR_TABLES, Table
 
 
-def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The number of ``violations`` of every rule of the given tables, also where it is 0."""
-    checks = [_column_rules(table, rows) for table, rows in tables.items()]
+def constraint_violations(star: Star) -> DataFrame:
+    """The number of ``violations`` of every rule of the five tables, also where it is 0."""
+    checks = [_column_rules(table, star.table(table)) for table in STAR_TABLES]
     checks += [
-        _foreign_key(table, rows, parent.key, tables[parent])
-        for table, rows in tables.items()
+        _foreign_key(table, star.table(table), parent.key, star.table(parent))
+        for table in STAR_TABLES
         for parent in table.parents
     ]
     return reduce(DataFrame.union, checks).select(F.inline("findings"))

@@ -8,16 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.audits import constraints, feeds, history
-from shelfscope.schemas import OBSERVATIONS, STAR_TABLES
+from shelfscope.schemas import OBSERVATIONS
 from shelfscope.sources.responses import PRICE_PROVIDERS, read_provider_readings
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.warehouse import Warehouse, read_star
+from shelfscope.sources.warehouse import read_star
 
 
 def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
     """How often each not-null, unique and foreign-key rule of the warehouse is broken."""
-    warehouse = Warehouse(spark, location)
-    return constraints.constraint_violations({each: warehouse.read(each) for each in STAR_TABLES})
+    return constraints.constraint_violations(read_star(spark, location))
 
 
 def snapshot_coverage(spark: SparkSession, location: str) -> DataFrame:

@@ -30,7 +30,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that a small one does not idle the cluster."""
-    in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_this_session(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

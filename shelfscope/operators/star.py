@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import fits_broadcast, lookup_join
+from shelfscope.schemas import BRANDS, CATEGORIES, DATES, FACTS, PRODUCTS, Table
 
 
-@dataclass(frozen=True)
 class Star:
-    """What reports, audits and models read. The frames may come from any Spark source.
+    """What reports, audits and models read.
 
-    All joins are inner: a row whose product, brand, category or date is missing drops out.
+    ``read`` fetches a table from any Spark source when it is first needed. Unless a method says
+    otherwise, a row whose product, brand, category or date is missing drops out of its join.
     """
 
-    brands: DataFrame
-    categories: DataFrame
-    products: DataFrame
-    dates: DataFrame
-    facts: DataFrame
+    def __init__(self, read: Callable[[Table], DataFrame]):
+        self.table = cache(read)
+
+    @property
+    def brands(self) -> DataFrame:
+        return self.table(BRANDS)
+
+    @property
+    def categories(self) -> DataFrame:
+        return self.table(CATEGORIES)
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table(PRODUCTS)
+
+    @property
+    def dates(self) -> DataFrame:
+        return self.table(DATES)
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.table(FACTS)
+
+    def replacing(self, tables: Mapping[Table, DataFrame]) -> Star:
+        """This star with other rows in some tables, such as the facts of one year only."""
+        return Star(lambda table: tables[table] if table in tables else self.table(table))
 
     def with_product(
         self, rows: DataFrame, *, brand: bool = False, category: bool = False

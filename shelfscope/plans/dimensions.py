@@ -68,8 +68,7 @@ def load_catalog(warehouse: Warehouse, catalog: DataFrame) -> CatalogLoad:
         lambda: load_categories(warehouse, catalog),
     )
     products_above = load_products(warehouse, catalog)
-    loaded = {table: warehouse.read(table) for table in (BRANDS, CATEGORIES, PRODUCTS)}
-    sizes = dict(row_counts(loaded).collect())
+    sizes = dict(row_counts(warehouse.star()).collect())
     log.info("dimension rows: %s", sizes)
     return CatalogLoad(sizes, products_above)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from shelfscope.reports.sampling import product_sample
 from shelfscope.reports.totals import product_totals
 from shelfscope.reports.trends import price_trend, trend_endpoints
 from shelfscope.reports.volatility import rank_volatility
+from shelfscope.schemas import FACTS
 from shelfscope.scratch import staged
 from shelfscope.sources.csv_files import read_csv, write_csv
 from shelfscope.sources.warehouse import read_star
@@ -77,7 +78,7 @@ def export_flat_history(star: Star, output: str) -> None:
     """Replace the flat export: one row per fully described fact, with flags as 1 and 0."""
     types = {"price": "double", "list_price": "double", "in_stock": "int", "on_sale": "int"}
     casts = {name: F.col(name).cast(kind) for name, kind in types.items()}
-    flat = flat_history(replace(star, facts=spread(star.facts, "product_id")))
+    flat = flat_history(star.replacing({FACTS: spread(star.facts, "product_id")}))
     write_csv(flat.withColumns(casts), output, "flat_export")
 
 

@@ -25,7 +25,7 @@ def recover_unknown_skus(
     warehouse says which products are new, so a restart still recovers those already added.
     """
     note = StoragePath(warehouse.spark, f"{warehouse.location}/_recovering_above")
-    unfinished = note.read_text() if note.exists() else ""
+    unfinished = note.read_text()
     products_above = int(unfinished) if unfinished else warehouse.highest_key(PRODUCTS)
     note.write_text(str(products_above))
 

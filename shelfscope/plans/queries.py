@@ -66,7 +66,7 @@ def tables_after_create(spark: SparkSession, location: str) -> DataFrame:
     """The size of each table after creating the schema again, which must leave them all intact."""
     warehouse = Warehouse(spark, location).clone()
     warehouse.create()
-    return row_counts({table: warehouse.read(table) for table in STAR_TABLES})
+    return row_counts(warehouse.star(), STAR_TABLES)
 
 
 def warehouse_setup(spark: SparkSession, location: str) -> DataFrame:

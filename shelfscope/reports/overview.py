@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -80,15 +80,10 @@ def history_profile(star: Star) -> DataFrame:
     )
 
 
-def dimension_counts(star: Star) -> DataFrame:
-    """The number of rows in the brand, category and product dimensions."""
-    return row_counts({BRANDS: star.brands, CATEGORIES: star.categories, PRODUCTS: star.products})
-
-
-def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The ``table_name`` and ``n_rows`` of each table."""
+def row_counts(star: Star, tables: Sequence[Table] = (BRANDS, CATEGORIES, PRODUCTS)) -> DataFrame:
+    """The number of rows in each table, by default in the three that a catalog fills."""
     counts = (
-        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
-        for table, rows in tables.items()
+        star.table(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+        for table in tables
     )
     return reduce(DataFrame.union, counts)

@@ -49,7 +49,7 @@ def history_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, location: str) -> DataFrame:
     """The sizes of the brand, category and product dimensions."""
-    return overview.dimension_counts(read_star(spark, location))
+    return overview.row_counts(read_star(spark, location))
 
 
 def findings_summary(spark: SparkSession, location: str) -> DataFrame:

@@ -66,7 +66,7 @@ class Warehouse:
 
     def star(self) -> Star:
         """All five tables, as the reports take them."""
-        return Star(*(self.read(table) for table in STAR_TABLES))
+        return Star(self.read)
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
@@ -136,8 +136,7 @@ class Warehouse:
         return StoragePath(self.spark, f"{self._path(table)}/{_SHARED_PATHS}")
 
     def _paths(self, table: Table) -> list[str]:
-        shared = self._shared_paths(table)
-        return [*(shared.read_text().splitlines() if shared.exists() else []), self._path(table)]
+        return [*self._shared_paths(table).read_text().splitlines(), self._path(table)]
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)

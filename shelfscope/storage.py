@@ -16,6 +16,7 @@ class StoragePath:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
+        """The full URI, which means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
@@ -26,6 +27,9 @@ class StoragePath:
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path) or [])
 
     def read_text(self) -> str:
+        """The content of a small file, or '' if there is none."""
+        if not self.exists():
+            return ""
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -38,4 +42,5 @@ class StoragePath:
             raise OSError(f"could not rename {self._path} to {target}")
 
     def delete(self) -> None:
+        """Remove the path with all below it. Only for scratch folders made in the same run."""
         self._fs.delete(self._path, True)

@@ -9,7 +9,10 @@ from shelfscope.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-_SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_SHORT_LIVED_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +21,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone that is not a whole number of hours from UTC exposes any dependence on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -5,9 +5,9 @@ from __future__ import annotations
 import csv
 import math
 from collections import Counter
-from dataclasses import replace
 from pathlib import Path
 
+from shelfscope.operators.star import Star
 from shelfscope.plans import exports
 from shelfscope.reports import queries as reports
 from shelfscope.reports.overview import flat_history
@@ -89,7 +89,7 @@ def test_the_sample_has_whole_histories_of_a_tenth_of_each_subcategory(spark, sa
 
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, awkward):
     star = read_star(spark, awkward)
-    shuffled = replace(star, facts=star.facts.repartition(7), products=star.products.repartition(3))
+    shuffled = Star(lambda table: star.table(table).repartition(7))
     drawn = sorted_rows(product_sample(star))
     assert sorted_rows(product_sample(shuffled)) == drawn
     assert sorted_rows(product_sample(star, seed=1)) != drawn

@@ -1,4 +1,4 @@
-"""Recovery of late products, activity flags and the incremental volatility report."""
+"""Recovery of late products, activity flags, and the tables that follow each load."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ import statistics
 import pytest
 
 from shelfscope.plans import maintenance
+from shelfscope.plans.bucketing import bucketed_star
 from shelfscope.plans.facts import merge_readings
 from shelfscope.plans.volatility_table import refresh_volatility
+from shelfscope.reports.promotions import promo_spells
 from shelfscope.schemas import CATALOG_ROWS, DATES, FACTS, OBSERVATIONS, PRODUCTS
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import Warehouse
+from shelfscope.storage import StoragePath
 from tests.support import (
     amount,
     assert_same_rows,
     day,
     fact,
+    large_table_plans,
     listing,
     observation,
     product,
@@ -92,3 +96,20 @@ def test_the_volatility_table_follows_each_load_and_ignores_a_repeat(spark, tabl
         ("k2", 1, 7.0, None, 7.0, 7.0),
         ("k3", 4, 0.1, 0.0, 0.1, 0.1),
     ]
+
+
+def test_the_bucketed_copy_follows_each_load_and_spares_the_shuffle(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, awkward).clone()
+    bucketed_star(warehouse, str(tmp_path), buckets=3)
+    note = StoragePath(spark, f"{tmp_path}/3-buckets/_copied_up_to")
+    note_before_load = note.read_text()
+    merge_readings(warehouse, read_table(spark, awkward, OBSERVATIONS))
+    bucketed_star(warehouse, str(tmp_path), buckets=3)
+
+    note.write_text(note_before_load)
+    star = bucketed_star(warehouse, str(tmp_path), buckets=3)
+    assert sorted_rows(star.facts) == sorted_rows(warehouse.read(FACTS))
+    with large_table_plans(spark):
+        spells = promo_spells(star)
+        assert "Exchange" not in spells._jdf.queryExecution().executedPlan().toString()
+        assert sorted_rows(spells) == sorted_rows(promo_spells(warehouse.star()))

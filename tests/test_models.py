@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -18,7 +17,7 @@ from shelfscope.models.sale_detection import sale_scores
 from shelfscope.models.segments import pricing_segments
 from shelfscope.models.stockout_risk import stockout_risk
 from shelfscope.registry import named_queries
-from shelfscope.schemas import CATALOG_ROWS
+from shelfscope.schemas import CATALOG_ROWS, FACTS
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import read_star
 from tests.support import (
@@ -50,7 +49,7 @@ def altered(star, after: int, **columns):
     """The star with other values in the facts after a day."""
     later = F.col("date_id") > day(after)
     changes = {name: F.when(later, value).otherwise(F.col(name)) for name, value in columns.items()}
-    return replace(star, facts=star.facts.withColumns(changes))
+    return star.replacing({FACTS: star.facts.withColumns(changes)})
 
 
 def mean_log_error(pairs) -> float:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.audits.feeds import heavy_skus
 from shelfscope.reports import sketches
-from shelfscope.schemas import OBSERVATIONS
+from shelfscope.schemas import FACTS, OBSERVATIONS, PRODUCTS
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import read_star
 from tests.support import day, duck, rows, shop, sorted_rows
@@ -51,14 +50,11 @@ def test_distinct_counts_beyond_the_sketch_size_are_close_and_repeatable(spark,
     count, key = 200_000, F.col("product_id")
     products = spark.range(count).toDF("product_id")
     values = {"date_id": F.lit(day(1)), "price": key / 100, "in_stock": key % 2 == 0}
-    star = replace(
-        read_star(spark, tables(**shop())),
-        products=products.withColumn("category_id", F.lit(1)),
-        facts=products.withColumns(values),
-    )
+    facts, products = products.withColumns(values), products.withColumn("category_id", F.lit(1))
+    star = read_star(spark, tables(**shop())).replacing({PRODUCTS: products, FACTS: facts})
     profile = sorted_rows(sketches.distinct_profile(star))
     assert [row[2:] for row in profile] == [(count, about(count), about(count))] * 2
-    reordered = replace(star, facts=star.facts.repartition(3))
+    reordered = star.replacing({FACTS: facts.repartition(3)})
     assert sorted_rows(sketches.distinct_profile(reordered)) == profile
     reach = rows(sketches.stockout_reach(star))
     assert reach == [("Home", day(1), about(count), about(count // 2))]
