@@ -1,6 +1,6 @@
 """The command line: ``python -m shelfscope <command>``, or the same under ``spark-submit``.
 
-The exit code is 0 on success, 1 if a job failed or refused any input, and 2 for bad arguments.
+The exit code is 1 if a job failed or a batch job refused any input, and 2 for bad arguments.
 """
 
 from __future__ import annotations

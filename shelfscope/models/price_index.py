@@ -1,7 +1,7 @@
 """A daily price index from a regression of log price on product and date effects.
 
 The product effects are eliminated inside the tasks, which leaves normal equations with one
-unknown per date. Only those are brought together, so their size depends on the calendar alone.
+unknown per date. Only sums per date or pair of dates are ever brought together.
 """
 
 from __future__ import annotations
@@ -10,38 +10,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import cents
+from shelfscope.operators.graphs import connected_components
+from shelfscope.operators.joins import lookup_join
+from shelfscope.operators.series import by_date
 from shelfscope.operators.star import Star
 
-# Over 16 years of daily facts, for which the equations take up 288 MB.
-MAX_DATES = 6000
+_PRODUCTS_PER_CHUNK = 1024
+_TOLERANCE = 1e-13
 
 
-def fixed_effects_index(star: Star) -> DataFrame:
-    """The exact least-squares index for each date with a positive price, starting at 100.
+def fixed_effects_index(star: Star, max_direct_dates: int = 4096) -> DataFrame:
+    """The least-squares index for each date with a positive price, starting at 100.
 
-    A date that no chain of products links to the first one has a null index.
+    A date that no chain of products links to the first one has a null index. Up to
+    ``max_direct_dates`` (11 years, a 128 MB matrix) one pass builds the equations. Longer histories
+    are solved without a matrix, in a pass per step of conjugate gradients.
     """
-    facts = star.facts.where(F.col("price") > 0)
+    facts = star.facts.where(F.col("price") > 0).select(
+        "product_id", "date_id", F.log(cents()).alias("log_price")
+    )
     counts = facts.groupBy("date_id").agg(F.count("*").alias("observations"))
     dates = counts.toArrow().sort_by("date_id")
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"{len(dates)} dates are too many; index at most {MAX_DATES} at a time")
     if not len(dates):
         return counts.withColumn("price_index", F.lit(None).cast("double"))
 
-    days = dates["date_id"].cast(pa.int32()).to_numpy()
-    overlap, residuals = _sums_over_products(facts, days)
+    solve = _solve_directly if len(dates) <= max_direct_dates else _solve_iteratively
+    effects, linked = solve(facts, dates)
+    index = pa.array(100 * np.exp(effects - effects[0]), mask=~linked)
+    return facts.sparkSession.createDataFrame(dates.append_column("price_index", index))
+
+
+def _solve_directly(facts: DataFrame, dates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each date's effect, and whether it is linked to the first date."""
+    overlap, residuals = _sums_over_products(facts, dates["date_id"].cast(pa.int32()).to_numpy())
+    linked = frontier = np.arange(len(dates)) == 0
+    while frontier.any():
+        frontier = overlap[frontier].any(axis=0) & ~linked
+        linked = linked | frontier
+
     normal = np.diag(dates["observations"].to_numpy()) - overlap
-    free = _linked_to_first(overlap)[1:]
-    effects = np.full(len(days), np.nan)
-    effects[0] = 0
+    effects, free = np.zeros(len(dates)), np.flatnonzero(linked)[1:]
     effects[free] = np.linalg.solve(normal[np.ix_(free, free)], residuals[free])
-    index = pa.array(100 * np.exp(effects), mask=np.isnan(effects))
-    return facts.sparkSession.createDataFrame(dates.append_column("price_index", index))
+    return effects, linked
 
 
 def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +69,8 @@ def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray,
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size + 1))
         for batch in batches:
-            histories = batch.column("history")
-            for start in range(0, len(histories), 1024):
-                chunk = histories.slice(start, 1024)
+            for start in range(0, len(batch), _PRODUCTS_PER_CHUNK):
+                chunk = batch.column("history").slice(start, _PRODUCTS_PER_CHUNK)
                 lengths = chunk.value_lengths().to_numpy()
                 day, log_price = (field.to_numpy() for field in chunk.flatten().flatten())
                 product, column = np.repeat(np.arange(len(chunk)), lengths), days.searchsorted(day)
@@ -71,7 +84,7 @@ def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray,
 
     cells = (
         facts.groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.unix_date("date_id"), F.log(cents()))).alias("history"))
+        .agg(F.collect_list(F.struct(F.unix_date("date_id"), "log_price")).alias("history"))
         .mapInArrow(partial_sums, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
@@ -83,9 +96,30 @@ def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray,
     return upper + np.triu(upper, 1).T, sums[:, size]
 
 
-def _linked_to_first(overlap: np.ndarray) -> np.ndarray:
-    linked = frontier = np.arange(len(overlap)) == 0
-    while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
-    return np.flatnonzero(linked)
+def _solve_iteratively(facts: DataFrame, dates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_solve_directly`, by conjugate gradients scaled with each date's number of facts."""
+    first, *later = dates["date_id"].to_pylist()
+    successive = facts.select("date_id", F.lag("date_id").over(by_date()).alias("previous"))
+    members = connected_components(successive).where(F.col("root") == first).toArrow()
+    reachable = set(members["node"].to_pylist())
+    free = np.array([False, *(date in reachable for date in later)])
+
+    # A scale of 0 holds the effects of the first date and of unlinked ones at 0.
+    scale = free / dates["observations"].to_numpy()
+    effects, residuals = np.zeros(len(dates)), _centred_sums(facts, F.col("log_price"))
+    direction = scale * residuals
+    while np.abs(scale * residuals).max() > _TOLERANCE:
+        trial = facts.sparkSession.createDataFrame(dates.append_column("trial", [direction]))
+        response = _centred_sums(lookup_join(facts, trial, "date_id"), F.col("trial"))
+        error = scale @ residuals**2
+        step = error / (direction @ response)
+        effects, residuals = effects + step * direction, residuals - step * response
+        direction = scale * residuals + direction * (scale @ residuals**2) / error
+    return effects, np.array([True, *free[1:]])
+
+
+def _centred_sums(facts: DataFrame, value: Column) -> np.ndarray:
+    """For each date in order, the sum of ``value`` less its mean over the product."""
+    centred = (value - F.avg(value).over(Window.partitionBy("product_id"))).alias("centred")
+    sums = facts.select("date_id", centred).groupBy("date_id").agg(F.sum("centred").alias("sum"))
+    return sums.toArrow().sort_by("date_id")["sum"].to_numpy()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import dimensions, readings, search
 from shelfscope.schemas import CATALOG_ROWS, OBSERVATIONS, PRODUCTS
-from shelfscope.sources.responses import read_search_pages
+from shelfscope.sources.responses import SEARCH, read_search_pages
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import Warehouse, read_star
 
@@ -79,4 +79,4 @@ def unknown_skus(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, location: str) -> DataFrame:
-    return search.search_hits(read_search_pages(spark, location))
+    return search.search_hits(SEARCH.parse(read_search_pages(spark, location)))

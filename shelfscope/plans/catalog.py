@@ -14,7 +14,7 @@ from shelfscope.operators import search
 from shelfscope.schemas import CATALOG
 from shelfscope.scratch import staged
 from shelfscope.sources.csv_files import write_csv
-from shelfscope.sources.responses import read_search_pages
+from shelfscope.sources.responses import SEARCH, read_search_pages
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +40,7 @@ def build_catalog(
     passed over.
     """
     first_seen = parse_date(run_date or dt.date.today())
-    with staged(read_search_pages(spark, landing), "pages") as pages:
-        failed = dict(pages.select("failure").dropna().groupBy("failure").count().collect())
-        for reason, responses in sorted(failed.items()):
-            log.warning("passed over %d search responses: %s", responses, reason)
+    with SEARCH.parse_once(read_search_pages(spark, landing)) as (pages, failed):
         hits = search.priced_hits(search.dearest_hits(search.search_hits(pages), per_term))
         listings = search.with_catalog_columns(search.earliest_hits(hits))
         catalog = listings.withColumn("first_seen", F.lit(first_seen))

@@ -59,6 +59,7 @@ def update_activity(warehouse: Warehouse, days: int = 30) -> DataFrame:
 
     Returns each SKU with the date it was ``last_seen`` and its old and new flag.
     """
+    warehouse.finish_replace(PRODUCTS)
     facts = warehouse.read(FACTS)
     last_seen = facts.groupBy("product_id").agg(F.max("date_id").alias("last_seen"))
     recent = or_false(F.datediff(latest_date(facts), "last_seen") < days)

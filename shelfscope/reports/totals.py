@@ -46,24 +46,30 @@ def settled_std(std: Column) -> Column:
 
 
 def mean_price() -> Column:
+    """The unrounded mean price of a row of totals."""
     return F.col("price_cents") / (F.col("observations") * 100)
 
 
 def sale_percent() -> Column:
+    """The unrounded percent of facts on sale."""
     return percent("on_sale_count", "observations")
 
 
 def stockout_percent() -> Column:
+    """The unrounded percent of facts out of stock."""
     return percent("out_of_stock", "observations")
 
 
 def exact_mean_price() -> Column:
+    """`mean_price` as a decimal, for rounding."""
     return exact_ratio("price_cents", F.col("observations") * 100)
 
 
 def exact_sale_percent() -> Column:
+    """`sale_percent` as a decimal, for rounding."""
     return exact_percent("on_sale_count", "observations")
 
 
 def exact_stockout_percent() -> Column:
+    """`stockout_percent` as a decimal, for rounding."""
     return exact_percent("out_of_stock", "observations")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.execution import spread
 from shelfscope.functions.parsing import json_object
 from shelfscope.operators.readings import READING, with_settled_flags
 from shelfscope.schemas import GENERIC_RESPONSES, PRICE_RESPONSES, SEARCH_RESPONSES, Table
+from shelfscope.scratch import staged
 from shelfscope.sources.tables import read_table
 
-# What can become of a request. The first three are failures.
-OUTCOMES = ("no_status", "http_error", "bad_json", "no_product", "no_price", "usable")
+log = logging.getLogger(__name__)
+
+# What can become of a request.
+FAILURES = ("no_status", "http_error", "bad_json")
+OUTCOMES = (*FAILURES, "no_product", "no_price", "usable")
 NO_STATUS, HTTP_ERROR, BAD_JSON, NO_PRODUCT, NO_PRICE, USABLE = OUTCOMES
 
 # The one availability value of the generic provider that means a product can be bought.
@@ -50,6 +56,17 @@ class Provider:
             {"failure": failure, "body": F.when(F.col("payload").isNull(), F.col("body"))}
         )
 
+    @contextmanager
+    def parse_once(self, responses: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+        """The parsed responses for a job with several passes, and the failures it goes without."""
+        tally = Observation()
+        counts = (F.count_if(F.col("failure") == reason).alias(reason) for reason in FAILURES)
+        with staged(self.parse(responses).observe(tally, *counts), self.name) as parsed:
+            failed = {reason: count for reason, count in tally.get.items() if count}
+            if failed:
+                log.warning("passed over failed %s responses: %s", self.name, failed)
+            yield parsed, failed
+
     def rejects(self, parsed: DataFrame) -> DataFrame:
         """The failed responses with their reasons, once each, in a shape all providers share."""
         failed = parsed.where(F.col("failure").isNotNull())
@@ -136,8 +153,8 @@ PRICE_PROVIDERS = {provider.name: provider for provider in (RETAILER, GENERIC)}
 
 
 def read_search_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """The parsed search responses of a landing folder, once each."""
-    return SEARCH.parse(read_table(spark, landing, SEARCH.table).dropDuplicates(["seq"]))
+    """The search responses of a landing folder, once each."""
+    return read_table(spark, landing, SEARCH.table).dropDuplicates(["seq"])
 
 
 def read_provider_readings(spark: SparkSession, landing: str) -> DataFrame:

@@ -24,6 +24,7 @@ class ReplacedTable:
         self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
 
     def next_version(self) -> int:
+        """The version after the latest complete one, counting from 0."""
         return max(self._versions(), default=-1) + 1
 
     def read(self) -> DataFrame:
@@ -39,6 +40,7 @@ class ReplacedTable:
         return self._spark.read.schema(self._schema).parquet(self._folder(version - 1))
 
     def write(self, version: int, rows: DataFrame) -> None:
+        """Store a version in place of the one before last, and then mark it complete."""
         folder = self._folder(version)
         rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
         StoragePath(self._spark, f"{folder}/{_MARKER}{version}").write_text("")

@@ -38,6 +38,7 @@ class Warehouse:
         """Create the tables that are absent, leaving the others as they are."""
 
         def create_table(table: Table) -> None:
+            self.finish_replace(table)
             rows, partitions = empty_frame(self.spark, table.schema), []
             if table is FACTS:
                 rows, partitions = with_month(rows), [MONTH]
@@ -51,6 +52,8 @@ class Warehouse:
         Nothing is rewritten, whatever the size, and the copy's own writes never reach this
         warehouse. Do not load this warehouse while the copy is in use.
         """
+        if not StoragePath(self.spark, self.location).exists():
+            raise FileNotFoundError(f"no warehouse at {self.location}")
         copy = Warehouse(self.spark, location or scratch_folder(self.spark, "warehouse"))
         if StoragePath(self.spark, copy.location).exists():
             raise FileExistsError(f"cannot clone into {copy.location}: it already exists")
@@ -91,7 +94,8 @@ class Warehouse:
         if table is FACTS:
             likely, others = self._facts_in(lambda months: months[-1:]), [FACTS]
         else:
-            likely, others = self.read(table), [t for t in STAR_TABLES if table in t.parents]
+            likely = self.read(table)
+            others = [child for child in STAR_TABLES if table in child.parents]
         highest = max(likely.agg(F.max(table.key)).first()[0] or 0, 0)
         for other in others:
             beyond = self.read(other).where(F.col(table.key) > highest)
@@ -124,10 +128,17 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in a rewritten dimension once it is complete, keeping the old one beside it."""
-        stem = f"{self.location}/{table.name}-{uuid.uuid4().hex}"
-        rows.select(*table.columns).write.parquet(f"{stem}.new")
-        StoragePath(self.spark, self._path(table)).rename(f"{stem}.old")
-        StoragePath(self.spark, f"{stem}.new").rename(self._path(table))
+        path, version = self._path(table), uuid.uuid4().hex
+        rows.select(*table.columns).write.parquet(f"{path}.{version}.new")
+        StoragePath(self.spark, path).rename(f"{path}.{version}.old")
+        self.finish_replace(table)
+
+    def finish_replace(self, table: Table) -> None:
+        """Complete a `replace` that has moved the old table aside, if there is one."""
+        for name in StoragePath(self.spark, f"{self._path(table)}.*.new").matching_names():
+            stem = f"{self.location}/{name.removesuffix('.new')}"
+            if StoragePath(self.spark, f"{stem}.old").exists():
+                StoragePath(self.spark, f"{stem}.new").rename(self._path(table))
 
     def _path(self, table: Table) -> str:
         return table_path(self.location, table)

@@ -38,6 +38,8 @@ KNOWN_FACTS = "fact_price_history JOIN dim_product USING (product_id)"
 NEW_PRODUCTS = """catalog_rows ANTI JOIN dim_product USING (sku)
     QUALIFY row_number() OVER (PARTITION BY sku ORDER BY seq) = 1"""
 
+both_solvers = pytest.mark.parametrize("limit", [4096, 0], ids=["direct", "iterative"])
+
 
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request) -> str:
@@ -202,21 +204,23 @@ def test_few_kinds_of_product_get_a_segment_each(spark, tables, kinds):
     assert sorted(segment for segment, _ in found) == list(range(kinds))
 
 
-def test_the_price_index_is_the_least_squares_solution(spark, awkward):
+@both_solvers
+def test_the_price_index_is_the_least_squares_solution(spark, awkward, limit):
     positive = "SELECT product_id, date_id, ln(price) FROM fact_price_history WHERE price > 0"
     keys, dates, logs = map(np.array, zip(*rows(duck(awkward, positive))))
     days, counts = np.unique(dates, return_counts=True)
     design = np.hstack([dates[:, None] == days[1:], keys[:, None] == np.unique(keys)])
     effects = np.linalg.lstsq(design.astype(float), logs)[0][: len(days) - 1]
     expected = list(zip(days, counts, 100 * np.exp([0, *effects])))
-    assert_same_rows(sorted_rows(fixed_effects_index(read_star(spark, awkward))), expected)
+    assert_same_rows(sorted_rows(fixed_effects_index(read_star(spark, awkward), limit)), expected)
 
 
-def test_the_price_index_follows_chains_and_leaves_unlinked_dates_null(spark, tables):
+@both_solvers
+def test_the_price_index_follows_chains_and_leaves_unlinked_dates_null(spark, tables, limit):
     prices = [(1, 1, 10), (1, 3, 20), (2, 3, 100), (2, 900, 50), (3, 2, 7), (3, 4, 8), (3, 1, 0)]
     star = read_star(spark, tables(fact_price_history=[fact(*each) for each in prices]))
     expected = [(1, 1, 100.0), (2, 1, None), (3, 2, 200.0), (4, 1, None), (900, 1, 100.0)]
-    index = sorted_rows(fixed_effects_index(star))
+    index = sorted_rows(fixed_effects_index(star, limit))
     assert_same_rows(index, [(day(number), *rest) for number, *rest in expected])
 
 

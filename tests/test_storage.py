@@ -49,6 +49,8 @@ def test_a_clone_sees_its_origin_but_never_writes_to_it(spark, tables):
     assert skus == [[("k1",)], [("renamed",)]]
     with pytest.raises(FileExistsError):
         first.clone(origin)
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, f"{origin}/absent").clone()
 
 
 def test_a_failed_rewrite_leaves_the_dimension_intact(spark, tables):
@@ -58,6 +60,15 @@ def test_a_failed_rewrite_leaves_the_dimension_intact(spark, tables):
     assert rows(warehouse.read(PRODUCTS)) == [product(1)]
 
 
+def test_a_rewrite_that_stopped_between_its_renames_is_completed(spark, tables, monkeypatch):
+    stopped = Warehouse(spark, tables(**shop(product(1), product(2))))
+    monkeypatch.setattr(stopped, "finish_replace", lambda table: None)
+    stopped.replace(PRODUCTS, stopped.read(PRODUCTS).where("product_id = 2"))
+    reopened = Warehouse(spark, stopped.location)
+    reopened.create()
+    assert rows(reopened.read(PRODUCTS)) == [product(2)]
+
+
 def test_reading_some_days_opens_no_other_month(spark, tables, tmp_path):
     feed = [observation(number, 1, "k1", number, 5) for number in (1, 2, 40)]
     landing = tables(**shop(product(1)), observations=feed)
