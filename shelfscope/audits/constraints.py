@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,41 +14,41 @@ from shelfscope.schemas import STAR_TABLES, Table
 
 def constraint_violations(star: Star) -> DataFrame:
     """The number of ``violations`` of every rule of the five tables, also where it is 0."""
-    checks = [_column_rules(table, star.table(table)) for table in STAR_TABLES]
-    checks += [
-        _foreign_key(table, star.table(table), parent.key, star.table(parent))
-        for table in STAR_TABLES
-        for parent in table.parents
-    ]
-    return reduce(DataFrame.union, checks).select(F.inline("findings"))
+    findings = (part for table in STAR_TABLES for part in _findings(star, table))
+    return (
+        reduce(DataFrame.union, findings)
+        .groupBy("finding.table_name", "finding.rule", "finding.column_name")
+        .agg(F.sum("finding.violations").alias("violations"))
+    )
 
 
-def _column_rules(table: Table, rows: DataFrame) -> DataFrame:
+def _findings(star: Star, table: Table) -> Iterator[DataFrame]:
+    """Partial counts for a table's rules. Each key is counted per value and shuffled on its own."""
+    rows = star.table(table)
     required = [name for name in table.columns if name not in table.optional]
     unique = [columns for columns in ((table.key,), table.natural_key) if columns]
-    findings = [
-        *(_finding(table, "not_null", name, F.count_if(F.isnull(name))) for name in required),
-        *(_finding(table, "unique", ",".join(columns), _repeats(columns)) for columns in unique),
-    ]
-    return rows.agg(F.array(*findings).alias("findings"))
-
-
-def _foreign_key(table: Table, rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Rows are counted per value before the join, so that a hot value is looked up once."""
-    dangling = rows.dropna(subset=key).groupBy(key).count().join(parent, key, "left_anti")
-    finding = _finding(table, "foreign_key", key, F.zeroifnull(F.sum("count")))
-    return dangling.agg(F.array(finding).alias("findings"))
-
-
-def _repeats(columns: Sequence[str]) -> Column:
-    filled = reduce(and_, (F.isnotnull(name) for name in columns))
-    return F.count_if(filled) - F.count_distinct(*columns)
-
 
-def _finding(table: Table, rule: str, column_name: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column_name).alias("column_name"),
-        violations.alias("violations"),
+    def finding(rule: str, columns: Sequence[str], violations: Column) -> Column:
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(",".join(columns)).alias("column_name"),
+            violations.cast("long").alias("violations"),
+        ).alias("finding")
+
+    def per_value(columns: Sequence[str]) -> DataFrame:
+        return rows.dropna(subset=columns).groupBy(*columns).count()
+
+    every_rule = F.array(
+        *(finding("not_null", [name], F.count_if(F.isnull(name))) for name in required),
+        *(finding("unique", columns, F.lit(0)) for columns in unique),
+        *(finding("foreign_key", [parent.key], F.lit(0)) for parent in table.parents),
     )
+    yield rows.agg(every_rule.alias("rules")).select(F.explode("rules").alias("finding"))
+
+    count = F.col("count")
+    for columns in unique:
+        yield per_value(columns).where(count > 1).select(finding("unique", columns, count - 1))
+    for parent in table.parents:
+        dangling = per_value([parent.key]).join(star.table(parent), parent.key, "left_anti")
+        yield dangling.select(finding("foreign_key", [parent.key], count))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.joins import measured
 from shelfscope.operators.ranking import shuffled_positions
 from shelfscope.operators.star import Star
 
@@ -20,7 +21,8 @@ def product_sample(star: Star, one_in: int = 10, seed: int = 42) -> DataFrame:
     observed = star.described(star.facts.select("product_id").distinct())
     drawn = shuffled_positions(observed.select("product_id", "sku", *_PAIR), ["sku"], _PAIR, seed)
     quota = F.ceil(F.col("group_size") / one_in)
-    chosen = drawn.where(F.col("position") <= quota)
-    return star.facts.join(
-        chosen.withColumn("weight", F.col("group_size") / quota), "product_id"
-    ).select("sku", "date_id", *_PAIR, "price", "in_stock", "on_sale", "weight")
+    weight = (F.col("group_size") / quota).alias("weight")
+    chosen = drawn.where(F.col("position") <= quota).select("product_id", "sku", *_PAIR, weight)
+    return star.facts.join(measured(chosen), "product_id").select(
+        "sku", "date_id", *_PAIR, "price", "in_stock", "on_sale", "weight"
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.execution import spread
 from shelfscope.functions.dates import try_iso_date
 from shelfscope.functions.parsing import csv_fields, csv_records, try_money
 from shelfscope.operators.joins import lookup_join, measured
@@ -69,7 +70,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     # Filters cannot move below the explode, where each of them would split the line again.
     return (
-        lookup_join(lines, measured(headers), "file_name")
+        lookup_join(spread(lines, "seq"), measured(headers), "file_name")
         .where(F.col("complete") != (F.col("seq") == F.col("header_seq")))
         .withColumn("fields", F.explode(F.array(csv_fields("line"))))
         .withColumns({**text, "list_price": price, "first_seen": first_seen, "reason": reason})
