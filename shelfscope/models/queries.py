@@ -1,6 +1,7 @@
 """Every model's output as a function of a session and a folder with warehouse and landed input.
 
-The metrics go to the log; call a model's own function to get them as values.
+The metrics go to the log; call a model's own function to get them as values. The ``sql`` folder
+states in DuckDB SQL which rows each model must cover, for the tests to compare with.
 """
 
 from __future__ import annotations

@@ -27,6 +27,10 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statement(query: Query) -> str | None:
     """The text of ``sql/<function name>.sql`` beside a query function, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    return read_statement(query.__module__.split(".")[1], query.__name__)
+
+
+def read_statement(package: str, name: str) -> str | None:
+    """The text of ``sql/<name>.sql`` in one of the packages, if there is one."""
+    statement = files(f"shelfscope.{package}") / "sql" / f"{name}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

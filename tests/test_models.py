@@ -16,7 +16,7 @@ from shelfscope.models.regime_shifts import regime_shifts
 from shelfscope.models.sale_detection import sale_scores
 from shelfscope.models.segments import pricing_segments
 from shelfscope.models.stockout_risk import stockout_risk
-from shelfscope.registry import named_queries
+from shelfscope.registry import named_queries, read_statement
 from shelfscope.schemas import CATALOG_ROWS, FACTS
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import read_star
@@ -33,10 +33,6 @@ from tests.support import (
 )
 
 LAST_AWKWARD_DAY = 44
-DAYS_AGO = "(SELECT max(date_id) FROM fact_price_history) - date_id"
-KNOWN_FACTS = "fact_price_history JOIN dim_product USING (product_id)"
-NEW_PRODUCTS = """catalog_rows ANTI JOIN dim_product USING (sku)
-    QUALIFY row_number() OVER (PARTITION BY sku ORDER BY seq) = 1"""
 
 both_solvers = pytest.mark.parametrize("limit", [4096, 0], ids=["direct", "iterative"])
 
@@ -47,6 +43,10 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def stated(folder: str, name: str):
+    return duck(folder, read_statement("models", name))
+
+
 def altered(star, after: int, **columns):
     """The star with other values in the facts after a day."""
     later = F.col("date_id") > day(after)
@@ -70,9 +70,7 @@ def test_empty_tables_give_no_rows(spark, empty, name):
 def test_stockout_risk(spark, folder, sample):
     result = stockout_risk(read_star(spark, folder))
     found = sorted_rows(result.predictions)
-    cases = f"""SELECT sku, date_id, NOT in_stock FROM {KNOWN_FACTS} WHERE {DAYS_AGO} < 14
-        AND (product_id, date_id - 1) IN (SELECT (product_id, date_id) FROM fact_price_history)"""
-    assert [row[:3] for row in found] == sorted_rows(duck(folder, cases))
+    assert [row[:3] for row in found] == sorted_rows(stated(folder, "stockout_cases"))
     assert all(0 <= risk <= 1 for *_, risk in found)
     error = np.mean([(risk - out) ** 2 for *_, out, risk in found])
     assert result.metrics["error"] == pytest.approx(error)
@@ -89,9 +87,7 @@ def test_a_risk_does_not_see_its_own_day(spark, awkward):
 def test_sale_scores(spark, folder, sample):
     result = sale_scores(read_star(spark, folder))
     found = sorted_rows(result.predictions)
-    cases = f"""SELECT sku, date_id, on_sale FROM {KNOWN_FACTS}
-        WHERE price > 0 AND list_price > 0 AND {DAYS_AGO} < 14"""
-    assert [row[:3] for row in found] == sorted_rows(duck(folder, cases))
+    assert [row[:3] for row in found] == sorted_rows(stated(folder, "sale_cases"))
     assert all(0 <= score <= 1 for *_, score in found)
     on, off = (np.array([row[3] for row in found if row[2] == flag]) for flag in (True, False))
     auc = (np.sign(on[:, None] - off).mean() + 1) / 2
@@ -117,13 +113,7 @@ def test_probabilities_from_no_training_cases_or_one_label(spark, tables, model,
 def test_price_forecast(spark, folder, sample):
     result = price_forecast(read_star(spark, folder))
     found = sorted_rows(result.predictions)
-    week = f"""WITH priced AS (SELECT *, {DAYS_AGO} AS age FROM {KNOWN_FACTS} WHERE price > 0)
-        SELECT sku, date_id, price
-        FROM (
-            SELECT DISTINCT sku, date_id + (age - unnest(range(7)))::INT AS date_id
-            FROM priced WHERE age >= 7
-        ) LEFT JOIN priced USING (sku, date_id)"""
-    assert [row[:3] for row in found] == sorted_rows(duck(folder, week))
+    assert [row[:3] for row in found] == sorted_rows(stated(folder, "forecast_days"))
     assert all(forecast > 0 for *_, forecast in found)
     error = mean_log_error(row[2:] for row in found)
     assert result.metrics["error"] == pytest.approx(error)
@@ -140,9 +130,9 @@ def test_a_forecast_does_not_see_past_the_cutoff(spark, awkward):
 def test_category_suggestions(spark, folder, sample):
     result = with_catalog(suggest_categories, spark, folder)
     found = sorted_rows(result.predictions)
-    new = duck(folder, f"SELECT sku, product_name, category FROM {NEW_PRODUCTS}")
+    new = stated(folder, "unseen_products").drop_columns("list_price")
     assert [row[:3] for row in found] == sorted_rows(new)
-    learned = duck(folder, "SELECT category FROM dim_product JOIN dim_category USING (category_id)")
+    learned = read_star(spark, folder).listed_products().select("category").dropna()
     assert {row[3:] for row in found} <= set(rows(learned))
     by_name = {(name.lower(), predicted) for _, name, _, predicted in found}
     assert len(by_name) == len(dict(by_name))
@@ -154,7 +144,7 @@ def test_category_suggestions(spark, folder, sample):
 def test_list_price_estimates(spark, folder, sample):
     result = with_catalog(estimate_list_prices, spark, folder)
     found = sorted_rows(result.predictions)
-    new = duck(folder, f"SELECT sku, list_price FROM {NEW_PRODUCTS}")
+    new = stated(folder, "unseen_products").select(["sku", "list_price"])
     assert [row[:2] for row in found] == sorted_rows(new)
     assert all(estimate > 0 for *_, estimate in found)
     error = mean_log_error(row[1:] for row in found)
@@ -181,10 +171,7 @@ def test_an_unfamiliar_product_with_next_to_nothing_stored(spark, tables, model,
 def test_every_product_lies_nearest_to_its_own_segment(spark, folder):
     result = pricing_segments(read_star(spark, folder))
     found = sorted_rows(result.predictions)
-    features = f"""SELECT sku, 100 * stddev_samp(price) / avg(price), avg(100 * on_sale::INT),
-        avg(100 - 100 * in_stock::INT)
-        FROM {KNOWN_FACTS} GROUP BY sku HAVING count(*) > 1 AND avg(price) > 0"""
-    assert_same_rows([row[:4] for row in found], sorted_rows(duck(folder, features)))
+    assert_same_rows([row[:4] for row in found], sorted_rows(stated(folder, "segment_features")))
 
     points, segments = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -206,8 +193,7 @@ def test_few_kinds_of_product_get_a_segment_each(spark, tables, kinds):
 
 @both_solvers
 def test_the_price_index_is_the_least_squares_solution(spark, awkward, limit):
-    positive = "SELECT product_id, date_id, ln(price) FROM fact_price_history WHERE price > 0"
-    keys, dates, logs = map(np.array, zip(*rows(duck(awkward, positive))))
+    keys, dates, logs = map(np.array, zip(*rows(stated(awkward, "log_prices"))))
     days, counts = np.unique(dates, return_counts=True)
     design = np.hstack([dates[:, None] == days[1:], keys[:, None] == np.unique(keys)])
     effects = np.linalg.lstsq(design.astype(float), logs)[0][: len(days) - 1]

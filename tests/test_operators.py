@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.operators import graphs
-from shelfscope.operators.joins import lookup_join, measured
+from shelfscope.operators.joins import fits_broadcast, lookup_join, measured
 from shelfscope.operators.ranking import first_per_key, shuffled_positions
 from shelfscope.scratch import Stages
 from tests.support import configured, large_table_plans, rows, sorted_rows
@@ -54,6 +54,11 @@ def test_a_lookup_is_broadcast_by_its_true_size(spark, skewed):
         assert not is_salted(measured(few))
 
 
+def test_a_size_estimate_beyond_64_bits_rules_out_a_broadcast(spark):
+    huge = spark.range(10**15)
+    assert not fits_broadcast(huge.join(huge, "id").join(huge, "id"))
+
+
 @pytest.mark.parametrize(
     ("order", "expected"), [(["seq"], ("a", 2, 1, None)), (["run", "seq"], ("a", 1, 5, "y"))]
 )

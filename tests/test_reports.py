@@ -6,6 +6,7 @@ import pytest
 
 from shelfscope.reports import availability, findings, movers, overview, promotions, trends
 from shelfscope.reports.volatility import price_volatility
+from shelfscope.schemas import FACTS
 from shelfscope.sources.warehouse import read_star
 from tests.support import amount, day, fact, product, rows, shop, sorted_rows
 
@@ -88,3 +89,11 @@ def test_an_unfinished_outage_counts_as_at_risk_only_while_it_was_seen(spark, ta
     star = read_star(spark, tables(**shop(*map(product, states)), fact_price_history=facts))
     curve = sorted_rows(availability.restock_curve(star))
     assert curve == [("Acme", 1, 3, 1, pytest.approx(2 / 3)), ("Acme", 3, 1, 1, 0.0)]
+
+
+def test_equal_prices_give_exact_zeros_however_they_are_partitioned(spark, tables):
+    facts = [fact(1, number, 99999999.99) for number in range(49)]
+    star = read_star(spark, tables(**shop(product(1)), fact_price_history=facts))
+    star = star.replacing({FACTS: star.facts.repartition(11)})
+    assert rows(price_volatility(star).select("std", "volatility_pct")) == [(0.0, 0.0)]
+    assert rows(trends.price_slopes(star)) == [("k1", 49, 0.0, 99999999.99)]

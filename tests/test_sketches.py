@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.audits.feeds import heavy_skus
+from shelfscope.registry import read_statement
 from shelfscope.reports import sketches
 from shelfscope.schemas import FACTS, OBSERVATIONS, PRODUCTS
 from shelfscope.sources.tables import read_table
@@ -24,8 +25,7 @@ def folder(request) -> str:
 
 
 def categorised_facts(folder: str) -> list[dict]:
-    joins = "JOIN dim_product USING (product_id) JOIN dim_category USING (category_id)"
-    return duck(folder, f"FROM fact_price_history {joins}").to_pylist()
+    return duck(folder, read_statement("reports", "categorised_facts")).to_pylist()
 
 
 def about(count: int):
