@@ -66,14 +66,14 @@ def group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
     return np.concatenate([[0], np.flatnonzero(changed) + 1, [len(rows)]])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator:
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Recut batches that are sorted by ``keys`` so that no group lies in two of them."""
-    held = None
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
+        rows = pa.Table.from_batches([*held, batch])
         last = int(group_bounds(rows, keys)[-2])
         if last:
             yield rows[:last]
-        held = rows[last:]
-    if held is not None and len(held):
-        yield held
+        held = rows[last:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

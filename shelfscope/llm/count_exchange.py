@@ -1,0 +1,119 @@
+"""Telling each block of a corpus the corpus-wide counts of the keys that it holds.
+
+This is a ``groupBy(key).sum()`` joined back to its input, for more keys than are worth a row each.
+A block cuts its sorted keys by hash into at most `FAN_OUT` compressed packets. A task merges the
+packets of at most `FAN_OUT` blocks, which is one block's worth, and so becomes a block of the next
+level. Where one block is left its counts are the totals, and they travel back the same way. Three
+levels serve a hundred million blocks, and a hot key reaches no task more than `FAN_OUT` times.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.llm.batches import bounds_of
+from shelfscope.llm.words import salted
+
+FAN_OUT = 512
+_PACKETS = "shard long, block long, sender long, payload binary"
+_REPLIES = "shard long, block long, part long, payload binary"
+
+
+class Tally(NamedTuple):
+    """Sorted distinct ``keys``, a row of ``counts`` per measure, and the key of each occurrence."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    numbers: np.ndarray
+
+
+Counting = Callable[[pa.Table], Tally]
+Using = Callable[[pa.Table, Tally], pa.Table]
+
+
+def tally(keys: np.ndarray, weights: np.ndarray) -> Tally:
+    """Sum each row of ``weights`` per distinct key."""
+    known, numbers = np.unique(keys, return_inverse=True)
+    counts = [np.bincount(numbers, row, len(known)) for row in weights]
+    return Tally(known, np.array(counts, np.int64), numbers)
+
+
+def with_totals(
+    blocks: DataFrame, n_blocks: int, count: Counting, use: Using, schema: str
+) -> DataFrame:
+    """``use(rows, tally)`` for each block, where the tally's counts are summed over all blocks.
+
+    ``blocks`` has a column ``block`` from 0 to before ``n_blocks``, and must give the same rows
+    whenever it is read. ``count(rows)`` is one block's own tally.
+    """
+    return _level(blocks.withColumn("shard", F.lit(0).cast("long")), n_blocks, count, use, schema)
+
+
+def pack(rows: np.ndarray) -> bytes:
+    """Rows of 64-bit integers, compressed byte plane by byte plane so small values cost little."""
+    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(-1, 8).T
+    shape = np.array(rows.shape, "<u4").tobytes()
+    return shape + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(payload: bytes) -> np.ndarray:
+    height, width = np.frombuffer(payload, "<u4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(payload[8:], 8 * height * width, "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.copy().view("<i8").reshape(height, width)
+
+
+def _level(units: DataFrame, n_blocks: int, count: Counting, use: Using, schema: str) -> DataFrame:
+    """One level of the exchange. Each ``shard`` of the keys has its own ``n_blocks`` blocks."""
+    grouped, fan = units.groupBy("shard", "block"), min(n_blocks, FAN_OUT)
+    if n_blocks <= 1:
+        return grouped.applyInArrow(lambda rows: use(rows, count(rows)), schema)
+
+    def routes(keys: np.ndarray) -> list[np.ndarray]:
+        parts = (salted(keys, n_blocks) % fan).astype(np.uint16)
+        ends = np.cumsum(np.bincount(parts, minlength=fan))
+        return np.split(np.argsort(parts, kind="stable"), ends[:-1])
+
+    def send(rows: pa.Table) -> pa.Table:
+        shard, block, own = rows["shard"][0].as_py(), rows["block"][0].as_py(), count(rows)
+        payloads = {
+            part: pack(np.vstack([np.diff(own.keys[route], prepend=0), own.counts[:, route]]))
+            for part, route in enumerate(routes(own.keys))
+            if len(route)
+        }
+        return pa.table(
+            {
+                "shard": [shard * fan + part for part in payloads],
+                "block": [block // fan] * len(payloads),
+                "sender": [block] * len(payloads),
+                "payload": list(payloads.values()),
+            }
+        )
+
+    def merge(packets: pa.Table) -> Tally:
+        parts = [unpack(payload) for payload in packets["payload"].to_pylist()]
+        keys = np.concatenate([np.cumsum(part[0]) for part in parts])
+        return tally(keys, np.hstack([part[1:] for part in parts]))
+
+    def answer(packets: pa.Table, totals: Tally) -> pa.Table:
+        shard, part = np.divmod(packets["shard"].to_numpy(), fan)
+        sizes = [np.frombuffer(payload, "<u4", 2)[1] for payload in packets["payload"].to_pylist()]
+        asked = np.hsplit(totals.counts[:, totals.numbers], bounds_of(sizes)[1:-1])
+        payloads = [pack(counts) for counts in asked]
+        return pa.table(
+            {"shard": shard, "block": packets["sender"], "part": part, "payload": payloads}
+        )
+
+    def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        own, payloads = count(rows), replies.sort_by("part")["payload"].to_pylist()
+        own.counts[:, np.concatenate(routes(own.keys))] = np.hstack(list(map(unpack, payloads)))
+        return use(rows, own)
+
+    packets = grouped.applyInArrow(send, _PACKETS)
+    replies = _level(packets, -(-n_blocks // fan), merge, answer, _REPLIES)
+    return grouped.cogroup(replies.groupBy("shard", "block")).applyInArrow(receive, schema)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.decontamination import find_contamination
+from shelfscope.llm.html_extraction import extract_main_text
+from shelfscope.llm.jaccard_join import similarity_classes
+from shelfscope.llm.language_id import identify_languages, train_language_model
 from shelfscope.llm.line_dedup import remove_repeated_lines
+from shelfscope.llm.lm_scoring import cross_entropy_difference
+from shelfscope.llm.packing import pack_documents
+from shelfscope.llm.quality import score_quality, train_classifiers
 from shelfscope.llm.sharding import assign_shards
 from shelfscope.llm.tables import read_corpus_table
 
 SHARDS = 24
+TOKENIZER = "word_bpe_49k.json"
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +58,62 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document reads like those labelled good and harmless than like all."""
+    target = read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(read_corpus_table(spark, folder, "documents"), target)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return similarity_classes(read_corpus_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the held-out third."""
+    documents = read_corpus_table(spark, folder, "documents")
+    model = train_language_model(documents.where(~_held_out()))
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good and toxic. Its source is its host, its language its path."""
+    documents = read_corpus_table(spark, folder, "documents")
+    classifiers = train_classifiers(documents, read_corpus_table(spark, folder, "labels"))
+    return score_quality(documents, classifiers, host=F.col("source"), path=F.col("lang"))
+
+
+def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    return packed_pieces(read_corpus_table(spark, folder, "documents")).drop("ids")
+
+
+def packed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The packed pieces with their token ids. The folder defaults to ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return pack_documents(documents, tokenizer_file).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
