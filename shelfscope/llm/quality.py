@@ -22,7 +22,7 @@ from shelfscope.llm.site_priors import with_site_rates
 from shelfscope.scratch import stage, staged
 
 LABELS = ("quality", "toxic")
-_WORD_PRIOR = 8.0
+_WORD_PRIOR = 1.0
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
@@ -172,9 +172,10 @@ def _base_odds(totals: np.ndarray) -> float:
 
 
 def _word_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How far a word moves the label's log odds, shrunk towards 0 for rare words."""
+    """How far a word moves the label's log odds, less the standard error due to chance."""
     shrunk = counts + (_WORD_PRIOR * (totals + 1) / (totals.sum() + 2))[:, None]
-    return np.log(shrunk[1] / shrunk[0]) - _base_odds(totals)
+    odds = np.log(shrunk[1] / shrunk[0]) - _base_odds(totals)
+    return np.sign(odds) * np.maximum(np.abs(odds) - np.sqrt((1 / shrunk).sum(axis=0)), 0)
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 
 from shelfscope.llm.batches import owners_of
-from shelfscope.llm.words import NOT_ALPHANUMERIC, gram_hashes, lower_words
+from shelfscope.llm.words import NOT_ALPHANUMERIC, gram_hashes, hash_spans, lower_words, mix
 
 WORD_BITS = 20
-_TELLING_ODDS = 3.0
+_ODDS_LEVELS = (0.5, 1.5, 2.5)
+# Beginnings of so many bytes stand for a word's inflected and compound forms.
+_STEM_SIZES = (4, 6)
 _CHARACTER_KINDS = (
     string.ascii_uppercase.encode(),
     string.digits.encode(),
@@ -23,7 +25,7 @@ _CHARACTER_KINDS = (
 
 
 class TextFeatures(NamedTuple):
-    """A row of ``shape`` measures per text, and each text's distinct hashed ``words``."""
+    """A row of ``shape`` measures per text, and each text's distinct hashed ``words`` and stems."""
 
     shape: np.ndarray
     words: np.ndarray
@@ -31,18 +33,14 @@ class TextFeatures(NamedTuple):
 
     def with_word_odds(self, odds: np.ndarray) -> np.ndarray:
         """``shape`` and summaries of the words' log odds, in which one telling word stands out."""
-        count = len(self.shape)
-        highest, lowest = np.zeros(count), np.zeros(count)
-        np.maximum.at(highest, self.owners, odds)
-        np.minimum.at(lowest, self.owners, odds)
-        words, total, in_favour, against = (
-            np.bincount(self.owners, weights, count)
-            for weights in (None, odds, odds > _TELLING_ODDS, odds < -_TELLING_ODDS)
-        )
-        mean = total / np.maximum(words, 1)
-        return np.column_stack(
-            [self.shape, mean, highest, lowest, np.log1p(in_favour), np.log1p(against)]
-        )
+        count, columns = len(self.shape), [self.shape]
+        for signed in (odds, -odds):
+            telling = np.flatnonzero(signed > 0)
+            owners, strengths, strongest = self.owners[telling], signed[telling], np.zeros(count)
+            np.maximum.at(strongest, owners, strengths)
+            excesses = (np.maximum(strengths - level, 0) for level in _ODDS_LEVELS)
+            columns += [strongest, *(np.log1p(np.bincount(owners, e, count)) for e in excesses)]
+        return np.column_stack(columns)
 
 
 def text_features(texts: pa.Array) -> TextFeatures:
@@ -70,7 +68,13 @@ def text_features(texts: pa.Array) -> TextFeatures:
         per_word(owners[1:][doubled]),
         *kinds,
     ]
-    pairs = pairs[fresh]
+    terms = [pairs[fresh]]
+    for size in _STEM_SIZES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        stems = mix(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
+        pairs, fresh = _by_text(owners[longer], stems, WORD_BITS)
+        terms.append(pairs[fresh])
+    pairs = np.concatenate(terms)
     return TextFeatures(np.column_stack(shape), pairs & (2**WORD_BITS - 1), pairs >> WORD_BITS)
 
 
