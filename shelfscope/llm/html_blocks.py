@@ -75,11 +75,12 @@ def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
             element.last = len(elements) - 1
             places[element.tag].pop()
 
-    for token in _MARKUP.finditer(html.removeprefix("﻿")):
+    for token in _MARKUP.finditer(html.removeprefix("\N{BYTE ORDER MARK}")):
         (current, block), tag = stack[-1], (token["tag"] or "").lower()
-        inline = tag in _INLINE or tag in _SILENT
+        in_control = current.silent and not block.silent and not (token["end"] and tag == block.tag)
+        inline = tag in _INLINE or tag in _SILENT or in_control
         if token["text"] and not current.silent:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", token["text"]))
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", token["text"]))
             blocks[-1].parts.append(text)
             blocks[-1].link_chars += len(" ".join(text.split())) if current.in_link else 0
         elif tag in ("br", "hr"):
@@ -96,7 +97,7 @@ def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
             elements += [] if inline else [opened]
         elif places[tag] and (tag not in _INLINE or stack[places[tag][-1]][1] is block):
             close(tag)
-        if not inline:
+        if stack[-1][1] is not blocks[-1].element or not inline:
             blocks.append(Block(stack[-1][1]))
 
     for block in blocks:

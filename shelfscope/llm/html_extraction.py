@@ -57,13 +57,13 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks of one page whose paths pass the threshold."""
     elements, blocks = parse_blocks(html)
-    weights, paths = _markup_weights(elements, blocks), _paths(elements)
+    weights, paths = _markup_weights(elements, blocks), _paths(elements, blocks)
     blocks = [block for block in blocks if weights[block.element]]
     if not blocks:
         return ""
     nodes = defaultdict(list)
     for block in blocks:
-        nodes[paths[block.element]].append(block)
+        nodes[paths[block]].append(block)
     fused = {path: weights[own[0].element] * _fused_ratios(own) for path, own in nodes.items()}
     best = max(fused, key=fused.get)
     nearby = _around(nodes[best], blocks)
@@ -72,16 +72,16 @@ def main_text(html: str, threshold: float = 0.4) -> str:
         for path, own in nodes.items()
         if (fused[path] + _affinity(own, nearby) * fused[best]) / 2 > threshold * fused[best]
     }
-    return " ".join(block.text for block in blocks if paths[block.element] in content)
+    return " ".join(block.text for block in blocks if paths[block] in content)
 
 
-def _paths(elements: list[Element]) -> dict[Element, int]:
-    """A number for each element's path: its parent's path, its tag and its undigited names."""
+def _paths(elements: list[Element], blocks: list[Block]) -> dict[Block, tuple[int, bool]]:
+    """Each block's path: a number for the tags and names above it, and whether it ends in a link."""
     numbers, paths = {}, {}
     for element in elements:
         step = (paths.get(element.parent), element.tag, _words(element))
         paths[element] = numbers.setdefault(step, len(numbers))
-    return paths
+    return {block: (paths[block.element], _prose_share([block]) < 0.2) for block in blocks}
 
 
 def _fused_ratios(nodes: list[Block]) -> float:
@@ -101,8 +101,9 @@ def _prose_share(nodes: list[Block]) -> float:
 
 
 def _affinity(nodes: list[Block], nearby: set[Block]) -> float:
-    """How much of the best score a path borrows: all if it is nearby and not mostly links."""
-    return min(1.0, 2.5 * _prose_share(nodes)) * sum(node in nearby for node in nodes) / len(nodes)
+    """How much of the best score a path borrows: all if it is nearby, unless it lists links."""
+    prose = 1.0 if nodes[0].element.tag == "p" else min(1.0, 2.5 * _prose_share(nodes))
+    return prose * sum(node in nearby for node in nodes) / len(nodes)
 
 
 def _around(best: list[Block], blocks: list[Block]) -> set[Block]:
