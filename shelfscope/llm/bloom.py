@@ -6,9 +6,12 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.sharing import share
+
 MOST_CELLS = 2**22
 _BIT_FIELDS = (40, 46, 52, 58)
 
@@ -35,3 +38,16 @@ def bloom_filter(hashes: DataFrame, count: int) -> BloomFilter:
     )
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return BloomFilter(cells)
+
+
+def may_be_in(stored: DataFrame, column: str) -> Column:
+    """A filter that lets through all values of ``column`` that ``stored`` has, and few others."""
+    known = bloom_filter(stored.select(F.xxhash64(column)), stored.count())
+    shared = share(stored.sparkSession, known)
+
+    @F.arrow_udf("boolean")
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(shared.value.may_hold(hashes.to_numpy()))
+
+    # So marked, the filter stays below the shuffle and is not copied to a join's other side.
+    return may_hold.asNondeterministic()(F.xxhash64(column))

@@ -5,7 +5,8 @@
    and each pair of blocks is a *tile*, so no task ever holds a whole bucket.
 3. In a tile, MinHash values are compared a few at a time, and a pair is dropped as soon as its
    posterior probability of reaching the threshold is below the tolerance.
-4. The texts of the surviving pairs are fetched, once per tile, and compared exactly.
+4. The texts of the surviving pairs are fetched, once per tile, and compared exactly. Bloom filters
+   keep all other texts, and the nodes that are alone in their bucket, out of these joins.
 
 Pairs exist only as arrays inside a task. Between tasks travel one row per node and tile.
 """
@@ -32,6 +33,7 @@ from shelfscope.llm.batches import (
     text_slices,
     whole_groups,
 )
+from shelfscope.llm.bloom import may_be_in
 from shelfscope.llm.columns import document_key, id_of, keyed_texts, restored, set_aside
 from shelfscope.llm.minhash import SIGNATURE_TYPE, MinHash
 from shelfscope.llm.words import salted
@@ -159,7 +161,8 @@ def _tiles(nodes: DataFrame, method: MinHash) -> DataFrame:
     # Read back from storage, the sizes make a join in which adaptive execution splits hot buckets.
     shared = stage(sizes.where("nodes > 1").drop("nodes"), "buckets")
     return (
-        entries.join(shared, "bucket")
+        entries.where(may_be_in(shared, "bucket"))
+        .join(shared, "bucket")
         .join(nodes.select("key", "signature"), "key")
         .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -229,7 +232,8 @@ def _verified(
 
     with staged(_candidates(nodes, method), "candidates") as candidates:
         wanted = nodes.select("key", "copies").join(candidates, "key", "left_semi")
-        texts = keyed_texts(documents).drop("doc_id").join(wanted, "key").dropDuplicates(["key"])
+        texts = keyed_texts(documents).drop("doc_id").where(may_be_in(candidates, "key"))
+        texts = texts.join(wanted, "key").dropDuplicates(["key"])
         tiles = candidates.join(texts, "key").repartition(*_TILE)
         reports = tiles.sortWithinPartitions(*_TILE, "place").mapInArrow(verify_all, schema)
         return stage(reports, "verified")
