@@ -18,6 +18,8 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
 _FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?)?[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n]){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:[,\r]{_CLOSED_FIELD})*+\z"
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]{1,8}(\.[0-9]*)?|\.[0-9]+)\z"
 
 
@@ -25,20 +27,29 @@ def json_object(body: Column, fields: str) -> Column:
     """The declared ``fields`` of a body; null unless the body is one complete JSON object.
 
     On its own `from_json` ignores whatever follows the first value and keeps the readable part of
-    a cut-off one. Parsing the body inside an envelope that has to close properly exposes both.
+    a cut-off one. So the body is parsed between two seals that hold its hash, which it cannot
+    imitate. A body that fails only because of a field's type is read again without types and cast
+    field by field; what cannot be cast is null.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}')),
-        f"items array<struct<{fields}>>, closed boolean, malformed string",
-        _STRICT_JSON,
-    )
+    mark = F.xxhash64(body)
+    seal = F.concat(F.lit('{"_seal":'), mark.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    items = f"array<struct<{fields}, _seal bigint>>"
+
+    def between_seals(items: Column) -> Column:
+        first, middle, last = (F.get(items, place) for place in range(3))
+        intact = (F.size(items) == 3) & (first["_seal"] == last["_seal"]) & (last["_seal"] == mark)
+        return F.when(intact, middle)
 
-    def only_item(parsed: Column) -> Column:
-        sound = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(sound, F.get(parsed["items"], 0))
+    def typed(parsed: Column) -> Column:
+        return F.when(parsed["malformed"].isNull(), parsed["items"])
 
-    # The lambda binds the envelope to a variable, so the body is parsed once.
-    return F.get(F.transform(F.array(envelope), only_item), 0)
+    # Each lambda binds a parsed value to a variable, so that it is not parsed again for each use.
+    strict = F.from_json(sealed, f"items {items}, malformed string", _STRICT_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(sealed), "$.items", items)
+    parsed = F.coalesce(F.get(F.transform(F.array(strict), typed), 0), tolerant)
+    unsealed = F.transform(F.array(parsed), between_seals)
+    return F.get(F.transform(unsealed, lambda item: item.dropFields("_seal")), 0)
 
 
 def csv_fields(record: Column | str) -> Column:
@@ -56,6 +67,11 @@ def csv_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a line of a CSV file leaves a quoted field open."""
+    return ~F.concat(F.lit('"' * begins_in_quotes), line).rlike(_CLOSED_LINE)
+
+
 def try_money(text: Column) -> Column:
     """A plain decimal number rounded to cents, or null if it is anything else or too large."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(MONEY))

@@ -15,13 +15,13 @@ headed AS (
 ),
 checked AS (
     SELECT seq, file_name, line, is_header,
-        fields[list_position(names, 'sku')] AS sku,
-        fields[list_position(names, 'product_name')] AS product_name,
-        fields[list_position(names, 'brand')] AS brand,
-        fields[list_position(names, 'category')] AS category,
-        fields[list_position(names, 'subcategory')] AS subcategory,
-        fields[list_position(names, 'list_price')] AS list_price,
-        fields[list_position(names, 'first_seen')] AS first_seen,
+        fields[-list_position(list_reverse(names), 'sku')] AS sku,
+        fields[-list_position(list_reverse(names), 'product_name')] AS product_name,
+        fields[-list_position(list_reverse(names), 'brand')] AS brand,
+        fields[-list_position(list_reverse(names), 'category')] AS category,
+        fields[-list_position(list_reverse(names), 'subcategory')] AS subcategory,
+        fields[-list_position(list_reverse(names), 'list_price')] AS list_price,
+        fields[-list_position(list_reverse(names), 'first_seen')] AS first_seen,
         CASE
             WHEN NOT list_has_all(names, [
                 'sku', 'product_name', 'brand', 'category', 'subcategory', 'list_price',
@@ -30,6 +30,7 @@ checked AS (
             WHEN is_header THEN NULL
             WHEN len(fields) <> len(names) THEN 'field_count'
             WHEN NOT regexp_full_match(list_price, '([+-]?(\d{1,8}(\.\d*)?|\.\d+))?')
+                OR (list_price <> '' AND try_cast(list_price AS DECIMAL(10, 2)) IS NULL)
                 THEN 'bad_price'
             WHEN strftime(try_strptime(first_seen, '%Y-%m-%d'), '%Y-%m-%d')
                 IS DISTINCT FROM first_seen THEN 'bad_date'

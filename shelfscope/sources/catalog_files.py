@@ -11,44 +11,31 @@ from pyspark.sql import functions as F
 
 from shelfscope.execution import spread
 from shelfscope.functions.dates import try_iso_date
-from shelfscope.functions.parsing import csv_fields, csv_records, try_money
+from shelfscope.functions.parsing import csv_fields, try_money
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.schemas import CATALOG, CATALOG_LINES, CATALOG_ROWS
+from shelfscope.sources.csv_records import read_records
 from shelfscope.storage import StoragePath
 
-WHOLE_FILE_BYTES = 128 * 2**20
 
-
-def read_catalog_lines(
-    spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_catalog_lines(spark: SparkSession, location: str) -> DataFrame:
     """``seq``, ``file_name`` and ``line`` of CSV files, or of a ``.parquet`` table of their lines.
 
-    Files count in the order of their paths. One of up to ``whole_file_bytes`` may have line breaks
-    inside quotes. A larger one is split among tasks at line ends, so there a record that spans
-    lines is reported as faulty.
+    Files count in the order of their paths, and a ``line`` is a whole record.
     """
     if not StoragePath(spark, location).matching_names():
         raise FileNotFoundError(f"no catalog at {location}")
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(CATALOG_LINES.schema).parquet(location)
-
-    def numbered(text: DataFrame, line: Column) -> DataFrame:
-        lines = text.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
-        seq = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("n"))
-        return lines.select(seq.alias("seq"), F.col("file_path").alias("file_name"), "line")
-
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = F.explode(csv_records(F.regexp_replace("value", r"\A\x{FEFF}", "")))
-    whole_files = numbered(spark.read.text(location, wholetext=True).where(small), records)
-    return whole_files.union(numbered(spark.read.text(location).where(~small), F.col("value")))
+    return read_records(spark, location)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the typed catalog columns to each record, and a ``reason`` if it would stop a load.
 
     Empty lines and sound headers drop out. A header that lacks a column stands for its whole file.
+    Of columns with the same name, the last counts.
     """
     lines = lines.where(F.col("line") != "")
     names = F.col("names")
@@ -57,10 +44,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .select("file_name", F.col("seq").alias("header_seq"), csv_fields("line").alias("names"))
         .withColumn("complete", F.size(F.array_except(F.lit(CATALOG.columns), names)) == 0)
     )
-    text = {
-        column: F.get("fields", F.array_position(names, column).cast("int") - 1)
-        for column in CATALOG.columns
-    }
+    last_places = (F.size(names) - F.array_position(F.reverse(names), c) for c in CATALOG.columns)
+    headers = headers.withColumn("places", F.array(*last_places).cast("array<int>"))
+    text = {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(CATALOG.columns)}
     price, first_seen = try_money(text["list_price"]), try_iso_date(text["first_seen"])
     reason = (
         F.when(~F.col("complete"), "missing_column")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+from random import Random
 
 import pytest
 
+from shelfscope.functions.parsing import csv_fields
 from shelfscope.plans.catalog import build_catalog
 from shelfscope.plans.dimensions import load_brands, load_catalog, load_dates, set_up_warehouse
+from shelfscope.registry import sql_statement
 from shelfscope.schemas import BRANDS, CATALOG, CATALOG_ROWS, CATEGORIES, DATES, FACTS, PRODUCTS
 from shelfscope.sources import catalog_files
 from shelfscope.sources.csv_files import read_csv
+from shelfscope.sources.queries import catalog_faults
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import Warehouse, read_star
-from tests.support import amount, at, configured, day, rows, sorted_rows
+from tests.support import amount, at, configured, day, duck, rows, sorted_rows
 
 HEADER = ",".join(CATALOG.columns)
 DIMENSIONS = (BRANDS, CATEGORIES, PRODUCTS)
@@ -90,13 +96,30 @@ def test_a_missing_catalog_is_an_error_and_creates_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_line_order(spark, tmp_path):
-    lines = [HEADER, *(f"k{number},Lamp,Acme,Home,Lights,1,2024-03-01" for number in range(500))]
-    (tmp_path / "large.csv").write_text("\n".join(lines))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = catalog_files.read_catalog_lines(spark, str(tmp_path), whole_file_bytes=1000)
-        assert read.rdd.getNumPartitions() > 5
-        assert rows(read.orderBy("seq").select("line")) == [(line,) for line in lines]
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+def test_records_are_the_same_however_their_files_are_split(spark, tmp_path, split_bytes):
+    random = Random(2)
+    names = ["Lamp", '"Two\nlines"', '27" wheel', '"a\r\n\n""b"",\n"', '"' + "long\n" * 400 + '"']
+    files = [
+        "\n".join(f"k{n},{random.choices(names, [9, 9, 9, 9, 1])[0]},Acme" for n in range(150)),
+        *("".join(random.choices('a,""\n\n\r', k=1500)) for _ in range(3)),
+    ]
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        read = catalog_files.read_catalog_lines(spark, str(tmp_path))
+    expected = [(row,) for text in files for row in csv.reader(io.StringIO(text, newline="")) if row]
+    assert rows(read.orderBy("seq").select(csv_fields("line"))) == expected
+
+
+def test_the_last_of_equally_named_columns_counts_and_rounding_can_overflow(spark, tables):
+    records = [f"k,Lamp,Acme,Home,Lights,{a},2024-03-01,{b}" for a, b in ("x5", "5x")]
+    records += [records[0][:-1] + price for price in ("99999999.994", "99999999.995")]
+    lines = [(seq, "a.csv", line) for seq, line in enumerate([f"{HEADER},list_price", *records])]
+    location = tables(catalog_lines=lines)
+    faults = sorted_rows(catalog_faults(spark, location))
+    assert [(row[0], row[3]) for row in faults] == [(2, "bad_price"), (4, "bad_price")]
+    assert faults == sorted_rows(duck(location, sql_statement(catalog_faults)))
 
 
 def test_a_reload_keeps_stored_rows_and_hands_out_fresh_unique_keys(spark, awkward):

@@ -88,6 +88,15 @@ def test_only_one_complete_json_object_is_a_body(spark):
     assert evaluate(spark, parsed, body=[whole, " {\n} "]) == expected
 
 
+def test_a_body_is_judged_by_its_syntax_and_not_by_its_field_types(spark):
+    parsed = parsing.json_object(F.col("body"), "price int, onSale boolean")
+    escaping = ['{"price":5}],"x":[1', '{}],"items":[{},{"price":5}', '{"price":5},{}]}']
+    assert evaluate(spark, parsed, body=escaping) == [None] * 3
+    mistyped = ['{"price":5,"onSale":1}', '{"price":[],"onSale":false}']
+    expected = [{"price": 5, "onSale": True}, {"price": None, "onSale": False}]
+    assert evaluate(spark, parsed, body=mistyped) == expected
+
+
 def test_only_plain_decimals_that_fit_are_money(spark):
     sound = {"7": 7, "+7.": 7, "-.5": -0.5, "1.005": 1.01, "-1.005": -1.01, "99999999": 99999999}
     unsound = ["", " 7", "7\n", "1e2", "$7", "1,000", "NaN", "123456789", "99999999.995", "٧"]
