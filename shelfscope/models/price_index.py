@@ -1,125 +1,106 @@
 """A daily price index from a regression of log price on product and date effects.
 
-The product effects are eliminated inside the tasks, which leaves normal equations with one
-unknown per date. Only sums per date or pair of dates are ever brought together.
+Taking each product's mean out of its prices leaves normal equations with one unknown per date.
+Conjugate gradients solve them without their matrix. The facts are shuffled once; after that, a step
+reads only the distinct sets of days on which products were seen, and returns one sum per date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import cents
-from shelfscope.operators.graphs import connected_components
-from shelfscope.operators.joins import lookup_join
-from shelfscope.operators.series import by_date
 from shelfscope.operators.star import Star
+from shelfscope.scratch import staged
 
-_PRODUCTS_PER_CHUNK = 1024
-_TOLERANCE = 1e-13
+_RELATIVE_RESIDUAL = 1e-12
+_SPARE_STEPS = 50
 
-
-def fixed_effects_index(star: Star, max_direct_dates: int = 4096) -> DataFrame:
-    """The least-squares index for each date with a positive price, starting at 100.
-
-    A date that no chain of products links to the first one has a null index. Up to
-    ``max_direct_dates`` (11 years, a 128 MB matrix) one pass builds the equations. Longer histories
-    are solved without a matrix, in a pass per step of conjugate gradients.
-    """
-    facts = star.facts.where(F.col("price") > 0).select(
-        "product_id", "date_id", F.log(cents()).alias("log_price")
-    )
-    counts = facts.groupBy("date_id").agg(F.count("*").alias("observations"))
-    dates = counts.toArrow().sort_by("date_id")
-    if not len(dates):
-        return counts.withColumn("price_index", F.lit(None).cast("double"))
-
-    solve = _solve_directly if len(dates) <= max_direct_dates else _solve_iteratively
-    effects, linked = solve(facts, dates)
-    index = pa.array(100 * np.exp(effects - effects[0]), mask=~linked)
-    return facts.sparkSession.createDataFrame(dates.append_column("price_index", index))
+Averaging = Callable[[np.ndarray], np.ndarray]
 
 
-def _solve_directly(facts: DataFrame, dates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Each date's effect, and whether it is linked to the first date."""
-    overlap, residuals = _sums_over_products(facts, dates["date_id"].cast(pa.int32()).to_numpy())
-    linked = frontier = np.arange(len(dates)) == 0
-    while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
-
-    normal = np.diag(dates["observations"].to_numpy()) - overlap
-    effects, free = np.zeros(len(dates)), np.flatnonzero(linked)[1:]
-    effects[free] = np.linalg.solve(normal[np.ix_(free, free)], residuals[free])
-    return effects, linked
-
-
-def _sums_over_products(facts: DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two sums over products that make up the normal equations.
+def fixed_effects_index(star: Star) -> DataFrame:
+    """The least-squares index for each date with a positive price, starting at 100.
 
-    For each pair of days, 1/n of every product seen on both, n being its number of facts; and for
-    each day, the log prices less their products' means.
+    A date that no chain of products links to the first one has a null index. Raises
+    `ArithmeticError` if the solution does not converge.
     """
-    size = len(days)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size + 1))
-        for batch in batches:
-            for start in range(0, len(batch), _PRODUCTS_PER_CHUNK):
-                chunk = batch.column("history").slice(start, _PRODUCTS_PER_CHUNK)
-                lengths = chunk.value_lengths().to_numpy()
-                day, log_price = (field.to_numpy() for field in chunk.flatten().flatten())
-                product, column = np.repeat(np.arange(len(chunk)), lengths), days.searchsorted(day)
-                seen = np.zeros((len(chunk), size))
-                seen[product, column] = 1
-                means = np.bincount(product, log_price) / lengths
-                sums[:, :size] += seen.T @ (seen / lengths[:, None])
-                sums[:, size] += np.bincount(column, log_price - means[product], size)
-        row, column = np.nonzero(np.triu(sums))
-        yield pa.record_batch({"cell": row * (size + 1) + column, "value": sums[row, column]})
-
-    cells = (
-        facts.groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.unix_date("date_id"), "log_price")).alias("history"))
-        .mapInArrow(partial_sums, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    fact = F.struct(F.unix_date("date_id").alias("day"), F.log(cents()).alias("log_price"))
+    products = star.facts.where(F.col("price") > 0).groupBy("product_id")
+    histories = products.agg(
+        F.sort_array(F.collect_list(fact)).alias("facts"), F.avg(F.log(cents())).alias("mean")
     )
-    sums = np.zeros((size, size + 1))
-    sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    upper = sums[:, :size]
-    return upper + np.triu(upper, 1).T, sums[:, size]
-
-
-def _solve_iteratively(facts: DataFrame, dates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Like `_solve_directly`, by conjugate gradients scaled with each date's number of facts."""
-    first, *later = dates["date_id"].to_pylist()
-    successive = facts.select("date_id", F.lag("date_id").over(by_date()).alias("previous"))
-    members = connected_components(successive).where(F.col("root") == first).toArrow()
-    reachable = set(members["node"].to_pylist())
-    free = np.array([False, *(date in reachable for date in later)])
-
-    # A scale of 0 holds the effects of the first date and of unlinked ones at 0.
-    scale = free / dates["observations"].to_numpy()
-    effects, residuals = np.zeros(len(dates)), _centred_sums(facts, F.col("log_price"))
-    direction = scale * residuals
-    while np.abs(scale * residuals).max() > _TOLERANCE:
-        trial = facts.sparkSession.createDataFrame(dates.append_column("trial", [direction]))
-        response = _centred_sums(lookup_join(facts, trial, "date_id"), F.col("trial"))
-        error = scale @ residuals**2
+    with staged(histories.drop("product_id"), "histories") as histories:
+        centred = F.sum(F.col("log_price") - F.col("mean")).alias("centred")
+        per_day = histories.select("mean", F.inline("facts")).groupBy("day")
+        dates = per_day.agg(F.count("*").alias("observations"), centred).toArrow().sort_by("day")
+        days, counts, sums = (column.to_numpy() for column in dates.columns)
+        index, linked = np.zeros(0), np.zeros(0, bool)
+        if len(days):
+            with staged(histories.groupBy(F.col("facts.day").alias("days")).count(), "days") as sets:
+                averaging = _averaging(sets, days)
+                linked = _linked_to_first(averaging, len(days))
+                effects = _solve(averaging, counts, sums * linked, linked)
+            index = 100 * np.exp(effects - effects[0])
+    result = {
+        "date_id": dates["day"].cast(pa.date32()),
+        "observations": counts,
+        "price_index": pa.array(index, mask=~linked),
+    }
+    return star.facts.sparkSession.createDataFrame(pa.table(result))
+
+
+def _averaging(day_sets: DataFrame, days: np.ndarray) -> Averaging:
+    """Maps a value per date to, for each date, the sum of its products' means of these values."""
+
+    def apply(values: np.ndarray) -> np.ndarray:
+        calendar = np.zeros(days[-1] - days[0] + 1)
+        calendar[days - days[0]] = values
+        known = F.split(F.lit(" ".join(map(repr, calendar.tolist()))), " ").cast("array<double>")
+
+        def add(total: Column, day: Column) -> Column:
+            return total + known[day - int(days[0])]
+
+        weight = F.aggregate("days", F.lit(0.0), add) * F.col("count") / F.size("days")
+        spread = day_sets.withColumn("weight", weight).select("weight", F.explode("days").alias("day"))
+        return spread.groupBy("day").sum("weight").toArrow().sort_by("day")[1].to_numpy()
+
+    return apply
+
+
+def _linked_to_first(averaging: Averaging, size: int) -> np.ndarray:
+    linked = np.arange(size) == 0
+    while not linked.all():
+        reached = averaging(linked) > 0
+        if (reached == linked).all():
+            break
+        linked = reached
+    return linked
+
+
+def _solve(
+    averaging: Averaging, counts: np.ndarray, sums: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """The linked dates' effects, but for a constant, with steps scaled by each date's facts."""
+
+    def balanced(residuals: np.ndarray) -> np.ndarray:
+        """Residuals sum to zero; what rounding adds to that sum no step could take away."""
+        return residuals - linked * residuals[linked].mean()
+
+    effects, residuals = np.zeros(len(sums)), balanced(sums)
+    direction = residuals / counts
+    error = start = residuals @ direction
+    for _ in range(2 * len(sums) + _SPARE_STEPS):
+        if error <= start * _RELATIVE_RESIDUAL**2:
+            return effects
+        response = counts * direction - averaging(direction)
         step = error / (direction @ response)
-        effects, residuals = effects + step * direction, residuals - step * response
-        direction = scale * residuals + direction * (scale @ residuals**2) / error
-    return effects, np.array([True, *free[1:]])
-
-
-def _centred_sums(facts: DataFrame, value: Column) -> np.ndarray:
-    """For each date in order, the sum of ``value`` less its mean over the product."""
-    centred = (value - F.avg(value).over(Window.partitionBy("product_id"))).alias("centred")
-    sums = facts.select("date_id", centred).groupBy("date_id").agg(F.sum("centred").alias("sum"))
-    return sums.toArrow().sort_by("date_id")["sum"].to_numpy()
+        effects, residuals = effects + step * direction, balanced(residuals - step * response)
+        error, previous = residuals @ (residuals / counts), error
+        direction = residuals / counts + direction * error / previous
+    raise ArithmeticError(f"the index did not converge: residual {np.sqrt(error / start):.1e}")

@@ -4,81 +4,106 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import cents, median_of_three, money
+from shelfscope.models.change_points import segment_starts
 from shelfscope.operators.series import by_date
 from shelfscope.operators.star import Star
 
 # The accepted chance that daily noise alone makes a shift anywhere in one product's history.
-_FALSE_ALARM_RATE = 0.05
-# A shift must be this many times the scatter on either side, which a passing dip is not.
-_SCATTER_MULTIPLE = 2.5
+_FALSE_ALARM_RATE = 0.02
 # The median absolute difference of two independent normal values, in standard deviations.
 _MEDIAN_STEP = 0.954
+# A price this many standard deviations beyond both of its neighbours is a glitch.
+_GLITCH = 3.0
+# Fewer facts than this make no level, however far they are from the one before.
+_FEWEST_FACTS = 2
+_ROUNDING = 1e-7
 
 
-def regime_shifts(star: Star, span: int = 7, min_shift_pct: float = 1.0) -> DataFrame:
+def regime_shifts(star: Star, lasting: int = 7, min_shift_pct: float = 1.0) -> DataFrame:
     """One row per shift: its first date, the level before and after, and the change in percent.
 
-    Sales and non-positive prices are set aside and a running median of three removes glitches.
-    Every remaining fact then splits its neighbours into ``span`` before and ``span`` from it on;
-    a shift is the sharpest of the nearby splits whose two levels clearly differ.
+    Sales, non-positive prices and glitches are set aside. The rest of each history, however short,
+    is cut where it changes by more than its daily noise explains, and a level is the median price
+    of its own stretch. A stretch of fewer than ``lasting`` facts counts as a step between its
+    lasting neighbours or at either end of the history, but not as a dip or spike that passed.
     """
-    before, after = by_date().rowsBetween(-span, -1), by_date().rowsBetween(0, span - 1)
-    nearby = by_date().rowsBetween(-(span // 2), span // 2)
-    size = F.abs(F.col("after") - F.col("before"))
-    # Every fact is a chance for a false alarm, so the bar rises with the length of the history.
-    standard_errors = F.sqrt(2 * F.log(2 * F.col("facts") / _FALSE_ALARM_RATE))
-    threshold = F.greatest(
-        F.lit(math.log1p(min_shift_pct / 100)),
-        F.col("noise") * math.sqrt(2 / span) * standard_errors,
-        F.col("scatter") * _SCATTER_MULTIPLE,
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    later = by_date().rowsBetween(1, Window.unboundedFollowing)
+    level, facts, before = F.col("level"), F.col("facts"), F.col("before")
+    outermost = F.lag(level).over(by_date()).isNull() | F.lead(level).over(by_date()).isNull()
+    around = F.last("anchor", True).over(earlier), F.first("anchor", True).over(later)
+    needed = F.greatest(
+        F.lit(math.log1p(min_shift_pct / 100) - _ROUNDING),
+        F.col("limit") * F.sqrt(1 / facts + 1 / F.lag(facts).over(by_date())),
     )
-    sharpness = F.when(F.col("complete") & (size >= threshold), F.struct(size, "date_id"))
     shifts = (
-        _regular_levels(star.facts)
-        .withColumns(
-            {
-                "before": F.avg("level").over(before),
-                "after": F.avg("level").over(after),
-                "scatter": F.greatest(*(F.stddev("level").over(side) for side in (before, after))),
-                "complete": F.count("*").over(before) + F.count("*").over(after) == 2 * span,
-            }
-        )
-        .withColumn("sharpness", sharpness)
-        .withColumn("sharpest", F.max("sharpness").over(nearby))
-        .where(F.col("sharpness") == F.col("sharpest"))
+        _stretches(_regular_prices(star.facts))
+        .where(facts >= _FEWEST_FACTS)
+        .withColumn("anchor", F.when((facts >= lasting) | outermost, level))
+        .withColumn("is_step", (level > F.least(*around)) & (level < F.greatest(*around)))
+        .where(F.col("anchor").isNotNull() | F.col("is_step"))
+        .withColumns({"before": F.lag(level).over(by_date()), "needed": needed})
+        .where(F.abs(F.log(level / before)) >= F.col("needed"))
     )
     return star.with_product(shifts).select(
         "sku",
         F.col("date_id").alias("shift_date"),
-        money(F.exp("before")).alias("level_before"),
-        money(F.exp("after")).alias("level_after"),
-        F.round(100 * F.expm1(F.col("after") - F.col("before")), 2).alias("shift_pct"),
+        money(before).alias("level_before"),
+        money(level).alias("level_after"),
+        F.round(100 * (level / before - 1), 2).alias("shift_pct"),
     )
 
 
-def _regular_levels(facts: DataFrame) -> DataFrame:
-    """The log ``level`` of each regular price without glitches, and the product's ``noise``."""
-    current, previous, following = F.col("log_price"), F.col("previous"), F.col("following")
-    neighbours = F.coalesce(previous, following), F.coalesce(following, previous)
-    history = Window.partitionBy("product_id")
+def _regular_prices(facts: DataFrame) -> DataFrame:
+    """Per product, its ``history`` without glitches and the ``limit`` that a change must exceed."""
+    price, previous, following = F.col("cents"), F.col("previous"), F.col("following")
+    neighbours = F.coalesce(previous, following, price), F.coalesce(following, previous, price)
+    usual = median_of_three(price, *neighbours)
+    noise = F.median(F.abs(F.log(price / previous))).over(Window.partitionBy("product_id"))
+    sound = F.when(F.abs(F.log(price / usual)) > _GLITCH * F.col("noise"), usual).otherwise(price)
+    # Every fact is a chance for a false alarm, and few facts give only a rough idea of the noise.
+    count = F.count("*")
+    standard_errors = F.sqrt(2 * F.log(2 * count / _FALSE_ALARM_RATE)) * (1 + 8 / count)
     return (
         facts.where(~F.col("on_sale") & (F.col("price") > 0))
-        .withColumn("log_price", F.log(cents()))
-        .withColumns(
-            {
-                "previous": F.lag(current).over(by_date()),
-                "following": F.lead(current).over(by_date()),
-            }
-        )
-        .select(
-            "product_id",
-            "date_id",
-            median_of_three(current, *neighbours).alias("level"),
-            (F.median(F.abs(current - previous)).over(history) / _MEDIAN_STEP).alias("noise"),
-            F.count("*").over(history).alias("facts"),
+        .select("product_id", "date_id", cents().alias("cents"))
+        .withColumn("previous", F.lag(price).over(by_date()))
+        .withColumn("following", F.lead(price).over(by_date()))
+        .withColumn("noise", F.zeroifnull(noise) / _MEDIAN_STEP)
+        .groupBy("product_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("date_id", sound.alias("cents")))).alias("history"),
+            (F.max("noise") * standard_errors + _ROUNDING).alias("limit"),
         )
     )
+
+
+def _stretches(products: DataFrame) -> DataFrame:
+    """Per stretch between change points: its first ``date_id``, ``facts`` and median ``level``."""
+
+    @F.arrow_udf("array<struct<first: int, size: int>>")
+    def cut(prices: pa.Array, limits: pa.Array) -> pa.Array:
+        lengths, values = prices.value_lengths().to_numpy(), np.log(prices.flatten().to_numpy())
+        starts = segment_starts(values, lengths, limits.to_numpy())
+        bounds = np.searchsorted(starts, np.cumsum([0, *lengths]))
+        firsts = starts - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        parts = [part.astype(np.int32) for part in (firsts, np.diff(starts, append=len(values)))]
+        spans = pa.StructArray.from_arrays(parts, ["first", "size"])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
+
+    def described(span: Column) -> Column:
+        prices = F.sort_array(F.slice("history.cents", span["first"] + 1, span["size"]))
+        return F.struct(
+            F.col("history")[span["first"]]["date_id"].alias("date_id"),
+            span["size"].alias("facts"),
+            prices[F.shiftright(span["size"], 1)].alias("level"),
+        )
+
+    spans = cut("history.cents", "limit")
+    return products.select("product_id", "limit", F.inline(F.transform(spans, described)))

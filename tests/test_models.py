@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import statistics
+from collections import defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.models import price_index
 from shelfscope.models.forecast import price_forecast
 from shelfscope.models.new_products import estimate_list_prices, suggest_categories
 from shelfscope.models.price_index import fixed_effects_index
@@ -33,8 +36,7 @@ from tests.support import (
 )
 
 LAST_AWKWARD_DAY = 44
-
-both_solvers = pytest.mark.parametrize("limit", [4096, 0], ids=["direct", "iterative"])
+ONE_DAY = day(1) - day(0)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -47,6 +49,11 @@ def stated(folder: str, name: str):
     return duck(folder, read_statement("models", name))
 
 
+def known_facts(spark, folder: str) -> list[tuple]:
+    star = read_star(spark, folder)
+    return rows(star.with_product(star.facts).select("sku", "date_id", "price", "in_stock"))
+
+
 def altered(star, after: int, **columns):
     """The star with other values in the facts after a day."""
     later = F.col("date_id") > day(after)
@@ -74,7 +81,11 @@ def test_stockout_risk(spark, folder, sample):
     assert all(0 <= risk <= 1 for *_, risk in found)
     error = np.mean([(risk - out) ** 2 for *_, out, risk in found])
     assert result.metrics["error"] == pytest.approx(error)
-    assert folder != sample or error < 0.6 * result.metrics["baseline_error"]
+    facts = {row[:2]: row[3] for row in known_facts(spark, folder)}
+    first_tested = max(date for _, date in facts) - 13 * ONE_DAY
+    trained = [key for key in facts if key[1] < first_tested and (key[0], key[1] - ONE_DAY) in facts]
+    share = np.mean([not facts[key] for key in trained])
+    assert folder != sample or error < 0.6 * np.mean([(share - row[2]) ** 2 for row in found])
 
 
 def test_a_risk_does_not_see_its_own_day(spark, awkward):
@@ -117,7 +128,12 @@ def test_price_forecast(spark, folder, sample):
     assert all(forecast > 0 for *_, forecast in found)
     error = mean_log_error(row[2:] for row in found)
     assert result.metrics["error"] == pytest.approx(error)
-    assert folder != sample or error < 0.7 * result.metrics["baseline_error"]
+    first_forecast, earlier = min(row[1] for row in found), defaultdict(list)
+    for sku, date, price, _ in known_facts(spark, folder):
+        if date < first_forecast and price > 0:
+            earlier[sku].append(float(price))
+    baseline = mean_log_error((row[2], statistics.fmean(earlier[row[0]])) for row in found)
+    assert folder != sample or error < 0.7 * baseline
 
 
 def test_a_forecast_does_not_see_past_the_cutoff(spark, awkward):
@@ -138,7 +154,8 @@ def test_category_suggestions(spark, folder, sample):
     assert len(by_name) == len(dict(by_name))
     accuracy = np.mean([listed == predicted for *_, listed, predicted in found])
     assert result.metrics["accuracy"] == pytest.approx(accuracy)
-    assert folder != sample or accuracy > result.metrics["baseline_accuracy"] + 0.3
+    (commonest,) = statistics.mode(rows(learned))
+    assert folder != sample or accuracy > np.mean([row[2] == commonest for row in found]) + 0.3
 
 
 def test_list_price_estimates(spark, folder, sample):
@@ -149,7 +166,9 @@ def test_list_price_estimates(spark, folder, sample):
     assert all(estimate > 0 for *_, estimate in found)
     error = mean_log_error(row[1:] for row in found)
     assert result.metrics["error"] == pytest.approx(error)
-    assert folder != sample or error < 0.4 * result.metrics["baseline_error"]
+    prices = read_star(spark, folder).products.where("list_price > 0").select("list_price")
+    median = float(statistics.median(price for (price,) in rows(prices)))
+    assert folder != sample or error < 0.4 * mean_log_error((row[1], median) for row in found)
 
 
 @pytest.mark.parametrize(
@@ -191,22 +210,20 @@ def test_few_kinds_of_product_get_a_segment_each(spark, tables, kinds):
     assert sorted(segment for segment, _ in found) == list(range(kinds))
 
 
-@both_solvers
-def test_the_price_index_is_the_least_squares_solution(spark, awkward, limit):
+def test_the_price_index_is_the_least_squares_solution(spark, awkward):
     keys, dates, logs = map(np.array, zip(*rows(stated(awkward, "log_prices"))))
     days, counts = np.unique(dates, return_counts=True)
     design = np.hstack([dates[:, None] == days[1:], keys[:, None] == np.unique(keys)])
     effects = np.linalg.lstsq(design.astype(float), logs)[0][: len(days) - 1]
     expected = list(zip(days, counts, 100 * np.exp([0, *effects])))
-    assert_same_rows(sorted_rows(fixed_effects_index(read_star(spark, awkward), limit)), expected)
+    assert_same_rows(sorted_rows(fixed_effects_index(read_star(spark, awkward))), expected)
 
 
-@both_solvers
-def test_the_price_index_follows_chains_and_leaves_unlinked_dates_null(spark, tables, limit):
+def test_the_price_index_follows_chains_and_leaves_unlinked_dates_null(spark, tables):
     prices = [(1, 1, 10), (1, 3, 20), (2, 3, 100), (2, 900, 50), (3, 2, 7), (3, 4, 8), (3, 1, 0)]
     star = read_star(spark, tables(fact_price_history=[fact(*each) for each in prices]))
     expected = [(1, 1, 100.0), (2, 1, None), (3, 2, 200.0), (4, 1, None), (900, 1, 100.0)]
-    index = sorted_rows(fixed_effects_index(star, limit))
+    index = sorted_rows(fixed_effects_index(star))
     assert_same_rows(index, [(day(number), *rest) for number, *rest in expected])
 
 
@@ -233,3 +250,28 @@ def test_shifts_are_found_under_daily_noise_with_few_false_alarms(spark, tables)
     found = rows(regime_shifts(star).select("sku", "shift_date"))
     hits = {sku for sku, date in found if abs((date - day(planted.get(sku, -99))).days) <= 2}
     assert len(hits) >= 0.9 * len(planted) and len(hits) >= 0.9 * len(found)
+
+
+def test_close_steps_recent_steps_and_short_histories_give_the_prices_held(spark, tables):
+    series = {
+        1: [100] * 30 + [120] * 4 + [140] * 36,
+        2: [100] * 30 + [120] * 5 + [150] * 30,
+        3: [100] * 60 + [150] * 6,
+        4: [100] * 3 + [80] * 3,
+        5: [100] * 20 + [1000],
+        6: [100],
+    }
+    facts = [fact(key, n, price) for key, prices in series.items() for n, price in enumerate(prices)]
+    star = read_star(spark, tables(**shop(*map(product, series)), fact_price_history=facts))
+    assert [row[:4] for row in sorted_rows(regime_shifts(star))] == [
+        *(("k1", day(30), 100, 120), ("k1", day(34), 120, 140)),
+        *(("k2", day(30), 100, 120), ("k2", day(35), 120, 150)),
+        *(("k3", day(60), 100, 150), ("k4", day(3), 100, 80)),
+    ]
+
+
+def test_an_index_that_does_not_converge_is_an_error(spark, tables, monkeypatch):
+    facts = [fact(key, key + step, 5 + key * step) for key in range(4) for step in (0, 1)]
+    monkeypatch.setattr(price_index, "_SPARE_STEPS", -9)
+    with pytest.raises(ArithmeticError):
+        fixed_effects_index(read_star(spark, tables(fact_price_history=facts)))
