@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The lower-case Latin letters with an accent or a stroke, each with its plain letter.
+_PLAIN_LETTERS = {
+    letter: name[3].lower()
+    for letter in map(chr, range(0xC0, 0x250))
+    if (name := unicodedata.name(letter).split())[:3] == ["LATIN", "SMALL", "LETTER"]
+    and len(name[3]) == 1
+}
+
 
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters, also after a hyphen, and put the rest in lower case."""
@@ -19,6 +28,12 @@ def fold_ascii(text: Column | str) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def fold_accents(text: Column | str) -> Column:
+    """Lower-case a text and remove apostrophes and the accents of Latin letters."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"['\u2019\u0300-\u036F]", "")
+
+
 def words(text: Column | str) -> Column:
     """The distinct lower-cased words and numbers of a text, in order of first appearance."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

@@ -1,9 +1,8 @@
 """Find the stored product that a new listing duplicates under another SKU.
 
-A listing is the set of words in its brand and name, so case, punctuation and word order do not
-matter, and a word that no stored listing has is read as a stored word one edit away. Two listings
-match if all words of one are in the other. Extra words, as in "(new season)", only lower the
-similarity, while conflicting words, as in "Pump 100" and "Pump 720", mark different products.
+Brands must agree, apart from spelling. Names are compared as sets of normalised terms, by their
+overlap weighted by rarity. Conflicting words, another category and a far-off list price lower that
+similarity, and a different number or size marks a different product.
 """
 
 from __future__ import annotations
@@ -11,160 +10,146 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import words
+from shelfscope.masterdata.listing_terms import brand_key, name_terms, weigh_terms, with_named_brands
 from shelfscope.operators.dimensions import unseen_products
-from shelfscope.operators.joins import lookup_join, measured
+from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.star import Star
 from shelfscope.scratch import stage
 
-# Words that come and go between spellings of one brand or name.
-_FILLER = ["and", "co", "corp", "gmbh", "inc", "llc", "ltd", "the"]
-# A listing needs this many words to identify a product, and is looked up by its rarest ones.
-_KEY_WORDS = 3
-# Short words and those with digits are sizes and model numbers, where one character matters.
-_RESPELLABLE = r"\A\p{L}{5,40}\z"
+# Numbers, sizes and numerals, which tell the variants of a product apart.
+_VARIANT = r"\A(\p{N}.*|[a-z]{1,2}|iii|x+[sl])\z"
+# What is left of the similarity for each kind of evidence against a match.
+_IF_WORDS_CONFLICT, _IF_CATEGORY_DIFFERS, _IF_PRICE_IS_FAR = 0.85, 0.97, 0.85
+_FAR_PRICE_RATIO = 2
+# A word left out of a name counts for less than one added to it, which may name an accessory.
+_OMISSION = 0.6
 
 
-def duplicate_listings(star: Star, catalog: DataFrame, min_similarity: float = 0.1) -> DataFrame:
-    """One row per new SKU of ``catalog`` that matches a stored product, with its best match.
+def duplicate_listings(star: Star, catalog: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """`match_listings` for the SKUs of ``catalog`` that are not stored yet."""
+    return match_listings(star, unseen_products(catalog, star.products), min_similarity)
 
-    ``similarity`` is the share of the longer listing's words, weighted by rarity, that both have.
-    Of several ``stored_copies`` with the same words, the one with the lowest SKU is given.
+
+def match_listings(star: Star, new: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """The best stored match of each catalog row in ``new`` that has one; SKUs must not repeat.
+
+    Of several ``stored_copies`` with the same brand and terms, the one with the lowest SKU is
+    given. A listing without a brand can match any; one whose name has no term matches none.
     """
-    new = unseen_products(catalog, star.products)
     stored = star.listed_products().withColumnRenamed("brand_name", "brand")
     listings = stage(_listings(new, True).union(_listings(stored, False)), "listings")
-    word_sets = stage(_word_sets(listings), "word-sets")
-
-    distinct = word_sets.groupBy("is_new", "words", "weight").agg(
-        F.min("sku").alias("sku"), F.count("*").alias("copies")
+    weighed = weigh_terms(stage(with_named_brands(listings.drop("listing")), "words"))
+    described = weighed.join(listings.drop("brand_key", "words"), ["is_new", "sku"])
+    wording = F.sha2(F.concat_ws(" ", "brand_key", "terms.word"), 256)
+    described = stage(described.where("size(terms) > 0").withColumn("wording", wording), "terms")
+
+    # Listings with the same wording are compared only once, however many they are.
+    first = F.min(F.struct("sku", "listing", "brand_key", "terms")).alias("first")
+    wordings = described.groupBy("is_new", "wording").agg(first, F.count("*").alias("copies"))
+    wordings = stage(wordings.select("is_new", "wording", "first.*", "copies"), "wordings")
+    candidates = stage(_similar_wordings(wordings, min_similarity), "candidates")
+
+    own, match = F.col("listing"), F.col("match")
+    same_category = own["pair"].eqNullSafe(match["pair"])
+    prices = own["list_price"], match["list_price"]
+    far_price = (F.least(*prices) > 0) & (F.greatest(*prices) > _FAR_PRICE_RATIO * F.least(*prices))
+    similarity = (
+        F.col("overlap")
+        * F.when(same_category, 1.0).otherwise(_IF_CATEGORY_DIFFERS)
+        * F.when(far_price, _IF_PRICE_IS_FAR).otherwise(1.0)
     )
-    best = first_per_key(
-        _matches(measured(distinct))
-        .where(F.col("similarity") >= min_similarity)
-        .withColumn("distance", 1 - F.col("similarity")),
-        ["words"],
-        ["distance", "matched_sku"],
-    )
-    matched = lookup_join(word_sets.where("is_new"), stage(best, "matches"), "words")
-    originals = listings.select(F.col("sku").alias("matched_sku"), F.col("listing").alias("match"))
-    listing, match = F.col("listing"), F.col("match")
-    return (
-        lookup_join(matched, originals, "matched_sku")
-        .join(listings.select("sku", "listing"), "sku")
-        .select(
-            "sku",
-            "listing.product_name",
-            "listing.brand",
-            "matched_sku",
-            match["product_name"].alias("matched_name"),
-            match["brand"].alias("matched_brand"),
-            "similarity",
-            "stored_copies",
-            listing["pair"].eqNullSafe(match["pair"]).alias("same_category"),
-        )
+    offers = described.where("is_new").select("sku", "wording", "listing")
+    matches = lookup_join(offers, candidates, "wording").select(
+        "sku",
+        "listing.product_name",
+        "listing.brand",
+        "matched_sku",
+        match["product_name"].alias("matched_name"),
+        match["brand"].alias("matched_brand"),
+        similarity.alias("similarity"),
+        "stored_copies",
+        same_category.alias("same_category"),
+        (-similarity).alias("rank"),
     )
+    likely = matches.where(F.col("similarity") >= min_similarity)
+    return first_per_key(likely, ["sku"], ["rank", "matched_sku"]).drop("rank")
 
 
 def _listings(products: DataFrame, is_new: bool) -> DataFrame:
-    all_words = words(F.concat_ws(" ", "brand", "product_name"))
-    pair = F.struct("category", "subcategory").alias("pair")
-    return products.where(F.size(words("product_name")) > 0).select(
+    brand, pair = F.coalesce("brand", F.lit("")), F.struct("category", "subcategory").alias("pair")
+    return products.select(
         F.lit(is_new).alias("is_new"),
         "sku",
-        F.array_except(all_words, F.lit(_FILLER)).alias("words"),
-        F.struct("product_name", "brand", pair).alias("listing"),
+        brand_key(brand).alias("brand_key"),
+        name_terms(F.col("product_name"), brand).alias("words"),
+        F.struct("product_name", "brand", pair, "list_price").alias("listing"),
     )
 
 
-def _word_sets(listings: DataFrame) -> DataFrame:
-    """Each listing's respelled ``words``, rarest first, and the sum of their weights."""
-    uses = listings.select("is_new", "sku", F.explode("words").alias("word"))
-    vocabulary = uses.groupBy("word").agg(F.count_if(~F.col("is_new")).alias("uses"))
-    own = F.struct("uses", "word")
-    terms = vocabulary.join(_respellings(vocabulary), "word", "left").select(
-        "word", F.coalesce("respelled", own).alias("term")
-    )
-    n_listings = listings.agg(F.count("*")).scalar()
-
-    def add_weight(total: Column, term: Column) -> Column:
-        return total + F.log1p(F.col("n_listings") / (term["uses"] + 1))
+def _similar_wordings(wordings: DataFrame, min_overlap: float) -> DataFrame:
+    """Every pair of a new and a stored wording whose weighted ``overlap`` reaches the minimum.
 
+    Wordings meet on their brand and their two rarest shared terms, never because they share one
+    common word. A block that is large all the same is salted, not cut.
+    """
+    brand, unbranded = F.col("brand_key"), F.col("brand_key") == ""
+    of_stored = _OMISSION * min_overlap / (1 - min_overlap + _OMISSION * min_overlap)
+    needed = F.when(F.col("is_new"), min_overlap).otherwise(of_stored)
+    keyed = wordings.withColumn("key", F.explode(_keys(F.col("terms"), needed)))
+    # "?" pairs a new listing without brand with all stored ones, and "!" the other way round.
+    new, stored = (
+        keyed.where(F.col("is_new") == is_new).withColumn(
+            "block",
+            F.explode(F.when(unbranded, F.lit(lacking)).otherwise(F.array(brand, F.lit(offered)))),
+        )
+        for is_new, lacking, offered in ((True, ["?"], "!"), (False, ["?", "!"], "?"))
+    )
+    pairs = lookup_join(
+        stored.select("block", "key", "sku", "listing", "copies", F.col("terms").alias("theirs")),
+        new.select("block", "key", "wording", "terms"),
+        ["block", "key"],
+    )
+    added, missing = F.array_except("terms", "theirs"), F.array_except("theirs", "terms")
+    conflict = F.when((F.size(added) > 0) & (F.size(missing) > 0), _IF_WORDS_CONFLICT).otherwise(1.0)
+    shared, differing = _weight(F.array_intersect("terms", "theirs")), F.concat(added, missing)
+    overlap = conflict * shared / (shared + _weight(added) + _OMISSION * _weight(missing))
     return (
-        lookup_join(uses, stage(terms, "terms"), "word")
-        .groupBy("is_new", "sku")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        .where(F.size("terms") >= _KEY_WORDS)
-        .withColumn("n_listings", n_listings)
+        pairs.where(~F.exists(differing, lambda term: term["word"].rlike(_VARIANT)))
         .select(
-            "is_new",
-            "sku",
-            F.col("terms.word").alias("words"),
-            F.aggregate("terms", F.lit(0.0), add_weight).alias("weight"),
+            "wording",
+            F.col("sku").alias("matched_sku"),
+            F.col("listing").alias("match"),
+            F.col("copies").alias("stored_copies"),
+            overlap.alias("overlap"),
         )
+        .where(F.col("overlap") >= min_overlap)
+        .distinct()
     )
 
 
-def _respellings(vocabulary: DataFrame) -> DataFrame:
-    """For each word that is only in new listings, the commonest stored word one edit away.
+def _keys(terms: Column, needed: Column) -> Column:
+    """The pairs that can be the two rarest among terms with the ``needed`` share of the weight.
 
-    Such words are equal once at most one letter is deleted from each, which makes it an equi-join.
+    A term that suffices on its own is paired with nothing, so short names have keys too.
     """
-    word = F.col("word")
-    deletions = F.transform(
-        F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1)
-    )
-    stems = vocabulary.where(word.rlike(_RESPELLABLE)).withColumn("stem", F.explode(deletions))
-    known = stems.where(F.col("uses") > 0).select("stem", F.struct("uses", word).alias("known"))
-    other = F.col("known.word")
-    swapped_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, ""))
-    return (
-        stems.where(F.col("uses") == 0)
-        .join(known, "stem")
-        .where((F.levenshtein(word, other) == 1) | swapped_letters)
-        .groupBy(word)
-        .agg(F.max("known").alias("respelled"))
-    )
 
+    def pairs(spare: Column) -> Column:
+        def skipped(place: Column) -> Column:
+            return _weight(F.slice(terms, 1, place))
 
-def _matches(word_sets: DataFrame) -> DataFrame:
-    """Every pair of a new and a stored word set of which one contains the other.
+        def beginning_with(first: Column) -> Column:
+            allowed = spare + terms[first]["weight"]
+            seconds = F.filter(F.sequence(first + 1, F.size(terms)), lambda at: skipped(at) <= allowed)
+            return F.transform(
+                seconds, lambda at: F.xxhash64(terms[first]["word"], F.get(terms, at)["word"])
+            )
 
-    A set can only be contained in one that has its rarest words. Each set therefore grows keys
-    from its own words, one word at a time, and keeps those with which some set of the other side
-    begins. Sets are paired only on a full key, never because they share a common word.
-    """
-    item = F.struct(*word_sets.columns)
+        firsts = F.filter(F.sequence(F.lit(0), F.size(terms) - 1), lambda at: skipped(at) <= spare)
+        return F.flatten(F.transform(firsts, beginning_with))
 
-    def beginnings(length: int) -> DataFrame:
-        key = F.slice("words", 1, length).alias("key")
-        return word_sets.select((~F.col("is_new")).alias("is_new"), key, item.alias("part"))
+    return F.flatten(F.transform(F.array(_weight(terms) * (1 - needed) + 1e-9), pairs))
 
-    keys = word_sets.select(
-        "is_new", item.alias("whole"), F.slice("words", 1, 0).alias("key"), F.lit(-1).alias("last")
-    )
-    for length in range(1, _KEY_WORDS + 1):
-        grown = (
-            measured(keys)
-            .select("*", F.posexplode("whole.words").alias("place", "word"))
-            .where(F.col("place") > F.col("last"))
-            .withColumns({"key": F.array_append("key", F.col("word")), "last": F.col("place")})
-            .select(*keys.columns)
-        )
-        wanted = beginnings(length).drop("part").distinct()
-        keys = lookup_join(grown, wanted, ["is_new", "key"], "left_semi")
 
-    whole, part = F.col("whole"), F.col("part")
-    new = F.when(F.col("is_new"), whole).otherwise(part)
-    stored = F.when(F.col("is_new"), part).otherwise(whole)
-    return (
-        lookup_join(measured(keys), beginnings(_KEY_WORDS), ["is_new", "key"])
-        .where(F.size(F.array_except(part["words"], whole["words"])) == 0)
-        .select(
-            new["words"].alias("words"),
-            stored["sku"].alias("matched_sku"),
-            stored["copies"].alias("stored_copies"),
-            (part["weight"] / whole["weight"]).alias("similarity"),
-        )
-    )
+def _weight(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["weight"])

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.masterdata import category_tree, drift, duplicates, relistings
+from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.search import search_hits
-from shelfscope.schemas import CATALOG_ROWS
+from shelfscope.schemas import CATALOG_ROWS, SUPPLIER_LISTINGS
 from shelfscope.sources.responses import SEARCH
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import read_star
@@ -30,6 +31,12 @@ def duplicate_listings(spark: SparkSession, location: str) -> DataFrame:
     return duplicates.duplicate_listings(read_star(spark, location), _catalog(spark, location))
 
 
+def supplier_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The listings of another seller that offer a stored product in their own words."""
+    listings = read_table(spark, location, SUPPLIER_LISTINGS)
+    return duplicates.match_listings(read_star(spark, location), first_per_key(listings, ["sku"]))
+
+
 def category_closure(spark: SparkSession, location: str) -> DataFrame:
     """Every ancestor and descendant in the retailer's category hierarchy."""
     return category_tree.category_closure(search_hits(SEARCH.read(spark, location)))

@@ -108,6 +108,8 @@ CATALOG = Table(
 # In landed input `seq` is the arrival number, and rows that share one are copies of each other.
 CATALOG_ROWS = Table("catalog_rows", {"seq": _KEY, **CATALOG.types}, optional=CATALOG.optional)
 
+SUPPLIER_LISTINGS = Table("supplier_listings", CATALOG_ROWS.types, optional=CATALOG.optional)
+
 CATALOG_LINES = Table(
     "catalog_lines", {"seq": _KEY, "file_name": _TEXT, "line": _TEXT}, optional=("line",)
 )

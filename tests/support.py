@@ -19,10 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfscope import schemas
 from shelfscope.operators import joins
 from shelfscope.sources.tables import table_path
+from shelfscope.sources.warehouse import Warehouse
 
 TABLES = (
     *schemas.STAR_TABLES,
     schemas.CATALOG_ROWS,
+    schemas.SUPPLIER_LISTINGS,
     schemas.CATALOG_LINES,
     schemas.RUNS,
     schemas.OBSERVATIONS,
@@ -89,6 +91,18 @@ def write_tables(folder: Path, **values: list[tuple]) -> str:
     return str(folder)
 
 
+def monthly_warehouse(spark: SparkSession, folder: str, facts: list[tuple]) -> Warehouse:
+    """A warehouse inside ``folder``, with its dimensions and with one file per day of ``facts``."""
+    location = f"{folder}/warehouse"
+    for table in schemas.STAR_TABLES[:-1]:
+        stored = rows(pq.read_table(table_path(folder, table)))
+        write_rows(f"{table_path(location, table)}/all.parquet", table, stored)
+    for date in {each[2] for each in facts}:
+        path = f"{table_path(location, schemas.FACTS)}/obs_month={date:%Y%m}/{date}.parquet"
+        write_rows(path, schemas.FACTS, [each for each in facts if each[2] == date])
+    return Warehouse(spark, location)
+
+
 def duck(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -40,23 +40,66 @@ def test_the_closest_listing_wins_and_its_copies_are_counted(spark, tables):
     assert rows(found.select("matched_sku", "similarity", "stored_copies")) == [("k2", 1.0, 8)]
 
 
-def test_no_contained_listing_is_missed(spark, tables):
-    random = Random(4)
+def test_other_word_forms_units_brand_spellings_and_short_names_match(spark, tables):
+    stored = ["Trail Running Shoe Blue", "Waterproof Hiking Jacket Men", "Steel Bottle 750 ml"]
+    stored += ["Tent", "Summit Tent Duo", "Pump 100"]
+    new = {
+        "word form": ("Trail Runner Shoe Blue", "Acme", "k0"),
+        "possessive": ("Mens Waterproof Hiking Jacket", "Acme", "k1"),
+        "unit": ("Steel Bottle 750ml", "Acme", "k2"),
+        "accent": ("Summit Tent Duo", "Acmé", "k4"),
+        "hyphen": ("Summit Tent Duo", "Ac-me", "k4"),
+        "typo in brand": ("Summit Tent Duo", "Acm", "k4"),
+        "brand in name": ("Acme Summit Tent Duo", "", "k4"),
+        "one word": ("Tent", "Acme", "k3"),
+        "two words": ("Pump 100", "Acme", "k5"),
+        "accessory": ("Summit Tent Duo Footprint", "Acme", None),
+        "other number": ("Pump 101", "Acme", None),
+        "other colour": ("Trail Running Shoe Red", "Acme", None),
+    }
+    location = tables(
+        **shop(*(product(key, name=name) for key, name in enumerate(stored))),
+        catalog_rows=[listing(seq, sku, *new[sku][:2]) for seq, sku in enumerate(new)],
+    )
+    assert matches(spark, location) == {sku: match for sku, (*_, match) in new.items() if match}
 
-    def listings(prefix: str) -> dict[str, set[str]]:
-        vocabulary = [f"w{number}" for number in range(30)]
-        return {f"{prefix}{n}": set(random.sample(vocabulary, 2 + n % 6)) for n in range(90)}
 
-    stored, new = listings("k"), listings("n")
+def test_precision_and_recall_on_planted_rewordings_and_near_misses(spark, tables):
+    random = Random(4)
+    kinds, variants = ["Tent", "Bench", "Paddle", "Stove"], ["S", "XL", "200", "350", "Moss", "Dune"]
+    models = ["".join(random.choices("abdeiklmnortuv", k=9)) for _ in range(40)]
+    stored = [[model, random.choice(kinds), own] for model in models for own in variants[::2]]
+
+    def reworded(model: str, kind: str, variant: str, *more: str) -> str:
+        at = random.randrange(len(model))
+        model = random.choice([model, model.upper(), model[:at] + model[at + 1 :]])
+        words = [model, random.choice([kind, f"{kind}s"]), variant, *more, random.choice(["", "Acme"])]
+        talk = random.choice(["", " - free delivery", " (open box)", " NEW"])
+        return random.choice([" ", "/", ", "]).join(random.sample(words, len(words))) + talk
+
+    copies = {f"copy{key}": reworded(*words) for key, words in enumerate(stored)}
+    misses = [reworded(*words[:2], random.choice(variants[1::2])) for words in stored]
+    misses += [reworded(*words, random.choice(["Cover", "Wall Mount"])) for words in stored]
+    names = copies | {f"miss{number}": name for number, name in enumerate(misses)}
     location = tables(
-        **shop(*(product(key, sku, " ".join(stored[sku])) for key, sku in enumerate(stored))),
-        catalog_rows=[listing(seq, sku, " ".join(new[sku])) for seq, sku in enumerate(new)],
+        **shop(*(product(key, name=" ".join(words)) for key, words in enumerate(stored))),
+        supplier_listings=[listing(seq, *each) for seq, each in enumerate(names.items())],
     )
-    pairs = {(n, k) for n in new for k in stored if new[n] <= stored[k] or new[n] >= stored[k]}
     with large_table_plans(spark):
-        found = matches(spark, location)
-    assert set(found.items()) <= pairs
-    assert set() < found.keys() == dict(pairs).keys() < new.keys()
+        found = rows(queries.supplier_matches(spark, location).select("sku", "matched_sku"))
+    right = sum(sku == f"copy{match[1:]}" for sku, match in found)
+    assert right >= 0.97 * len(found) and right >= 0.95 * len(copies)
+
+
+def test_a_light_extra_word_on_either_side_does_not_hide_a_match(spark, tables):
+    rare = [[f"{letter * 4}{other * 4}" for letter in "abcd"] for other in "efghijklmnop"]
+    stored = [product(key, name=" ".join([*words, "outdoor"])) for key, words in enumerate(rare[1:])]
+    names = [" ".join(rare[1]), " ".join([*rare[0], "outdoor"]), " ".join(rare[2][2:] + ["outdoor"])]
+    location = tables(
+        **shop(*stored, product(99, name=" ".join(rare[0]))),
+        catalog_rows=[listing(seq, f"n{seq}", name) for seq, name in enumerate(names)],
+    )
+    assert matches(spark, location) == {"n0": "k0", "n1": "k99"}
 
 
 def test_no_listings_give_no_matches(spark, empty):
