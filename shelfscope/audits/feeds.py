@@ -17,7 +17,7 @@ from shelfscope.audits.history import off_by_more_than
 from shelfscope.functions.text import fold_ascii
 from shelfscope.operators.joins import lookup_join, measured
 from shelfscope.operators.readings import PRODUCT_DAY, SKU_DAY
-from shelfscope.operators.series import dated, distinct_dates, latest_date
+from shelfscope.operators.series import distinct_dates, latest_date
 from shelfscope.operators.star import Star
 from shelfscope.scratch import stage
 from shelfscope.sources.responses import GENERIC, RETAILER, USABLE, PriceProvider
@@ -225,4 +225,4 @@ def _price_ranges(offers: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _facts_on_days_of(star: Star, observations: DataFrame) -> DataFrame:
-    return star.facts.where(dated(distinct_dates(observations)))
+    return star.facts_on(distinct_dates(observations))

@@ -1,11 +1,13 @@
 """The command line: ``python -m shelfscope <command>``, or the same under ``spark-submit``.
 
-The exit code is 1 if a job failed or a batch job refused any input, and 2 for bad arguments.
+The exit code is 1 if a job failed, a batch job refused any input or the daily job found no run, and
+2 for bad arguments.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -17,14 +19,21 @@ from shelfscope.functions.dates import parse_date
 from shelfscope.operators.runs import FEED, SOURCE_MODES
 from shelfscope.operators.search import HITS_PER_TERM
 from shelfscope.plans import catalog, dimensions, exports, ingest, maintenance
+from shelfscope.plans.adoption import adopt_warehouse
+from shelfscope.plans.bucketing import bucketed_star
+from shelfscope.plans.compaction import TARGET_BYTES, compact_facts
 from shelfscope.plans.quarantine import quarantine_responses
 from shelfscope.plans.refresh import refresh_all
+from shelfscope.plans.repair import repair_warehouse
+from shelfscope.plans.tracking_pack import publish_pack
 from shelfscope.plans.volatility_table import refresh_volatility
 from shelfscope.registry import named_queries
 from shelfscope.schemas import CATALOG_ROWS, OBSERVATIONS
+from shelfscope.scratch import scratch_scope
 from shelfscope.session import build_session
+from shelfscope.sources.fact_files import LayoutError
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.warehouse import Warehouse, read_star
+from shelfscope.sources.warehouse import WINDOW_SETTINGS, Warehouse, read_star
 from shelfscope.streaming import alerts, dashboards, loader, monitors
 
 log = logging.getLogger(__name__)
@@ -38,9 +47,11 @@ _STREAMS = {
     "restocks": alerts.RestockEvents,
 }
 _MONITORS = {"feed-health": monitors.FeedHealth, "mismatches": monitors.SourceMismatches}
+_WHOLE_HISTORY = ("sources.", "operators.", "plans.", "streaming.")
 _FOLDERS = {
     "landing": "folder with the landed input tables",
     "warehouse": "folder of the star schema",
+    "source": "folder of the existing warehouse, which is only read",
     "output": "folder for the results",
     "catalog": "catalog CSV file, folder or glob, or a .parquet table of their lines",
 }
@@ -48,13 +59,20 @@ _FOLDERS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    first, last = getattr(args, "first", None), getattr(args, "last", None)
+    if (first or dt.date.min) > (last or dt.date.max):
+        parser.error("--first must not lie after --last")
+    if (first or last) and getattr(args, "name", "").startswith(_WHOLE_HISTORY):
+        parser.error("only reports, audits and models take a window")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscope").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        return 1 if args.run(spark, args) else 0
-    except (AnalysisException, FileNotFoundError) as error:
+        with scratch_scope(spark):
+            return 1 if args.run(spark, args) else 0
+    except (AnalysisException, LayoutError, OSError) as error:
         log.error("%s", error)
         return 1
 
@@ -71,10 +89,27 @@ def _setup(spark: SparkSession, args: Namespace) -> bool:
     return not setup.refused_files.isEmpty()
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """take over an existing warehouse as a new one that daily loads can extend"""
+    adopt_warehouse(spark, args.source, args.warehouse)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """mend broken references and log every change"""
+    changes = repair_warehouse(Warehouse(spark, args.warehouse)).groupBy("action").count()
+    log.info("changes in the repair log: %s", dict(changes.collect()))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """merge small fact files"""
+    compact_facts(Warehouse(spark, args.warehouse), args.target_bytes)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
-    """load the runs of one day"""
-    report = ingest.ingest_day(Warehouse(spark, args.warehouse), args.landing, args.date, args.mode)
-    return report.failed_runs > 0
+    """load the runs of one day and quarantine their failed responses"""
+    warehouse, rejects = Warehouse(spark, args.warehouse), args.quarantine or args.warehouse
+    report = ingest.ingest_day(warehouse, args.landing, args.date, args.mode, rejects)
+    return report.failed_runs > 0 or report.all_runs == 0
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
@@ -89,8 +124,11 @@ def _catch_up(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """write the five CSV exports that the dashboard reads"""
-    exports.export_dashboard(spark, args.warehouse, args.output)
+    """write the dashboard's CSVs, the five business questions and the findings"""
+    warehouse = Warehouse(spark, args.warehouse)
+    copy = f"{warehouse.location}/bucketed"
+    star = bucketed_star(warehouse, copy, args.buckets) if args.buckets else warehouse.star()
+    publish_pack(star, args.output, args.first, args.last)
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +175,11 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """run a named report, audit, model or job preview"""
-    result = named_queries()[args.name](spark, args.folder)
+    session = spark.newSession() if args.first or args.last else spark
+    for setting, date in zip(WINDOW_SETTINGS, (args.first, args.last)):
+        if date:
+            session.conf.set(setting, date.isoformat())
+    result = named_queries()[args.name](session, args.folder)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -156,19 +198,30 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return options
 
+    def windowed(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--first", help="leave out the facts before this date", **date)
+        options.add_argument("--last", help="leave out the facts after this date", **date)
+        return options
+
     date = {"type": parse_date, "metavar": "yyyy-MM-dd"}
     options = command("catalog", _catalog, "landing", "output")
     options.add_argument("--per-term", type=int, default=HITS_PER_TERM, help="hits to keep")
     options.add_argument("--date", help="default: today", **date)
     command("setup", _setup, "catalog", "warehouse")
+    command("adopt", _adopt, "source", "warehouse")
     options = command("ingest", _ingest, "landing", "warehouse")
+    options.add_argument("--quarantine", help="folder for failed responses; default: the warehouse")
     options.add_argument("--date", help="default: today", **date)
     options.add_argument("--mode", choices=SOURCE_MODES, default=FEED)
     options = command("backfill", _backfill, "landing", "warehouse")
     options.add_argument("--dates", nargs="+", help="default: all", **date)
     options.add_argument("--mode", choices=SOURCE_MODES, default=FEED)
     command("catch-up", _catch_up, "landing", "warehouse")
-    command("export", _export, "warehouse", "output")
+    options = windowed(command("export", _export, "warehouse", "output"))
+    options.add_argument("--buckets", type=int, help="keep and use a copy bucketed by product")
+    command("repair", _repair, "warehouse")
+    options = command("compact", _compact, "warehouse")
+    options.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file")
     command("sample", _sample, "warehouse", "output")
     command("refresh", _refresh, "landing", "warehouse", "output")
     command("quarantine", _quarantine, "landing", "output")
@@ -181,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         options.add_argument("job", choices=jobs)
         options.add_argument("--every", help="keep running at an interval such as '10 minutes'")
-    options = command("query", _query)
+    options = windowed(command("query", _query))
     options.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     options.add_argument("folder", help="folder with the warehouse and any landed input it needs")
     options.add_argument("--save", help="write the whole result to this new Parquet folder")

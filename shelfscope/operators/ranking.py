@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_BITS = 12
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_per_key(
@@ -33,8 +34,15 @@ def top_per_group(
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) Spark applies the cut in every
-    task before the shuffle, so a hot group sends only ``count`` rows per task.
+    task before the shuffle, so a hot group sends only ``count`` rows per task. A longer list is
+    first cut within slices of each group.
     """
+    settings = rows.sparkSession.conf
+    if count > int(settings.get(_GROUP_LIMIT)):
+        slices = int(settings.get("spark.sql.shuffle.partitions"))
+        own_slice = Window.partitionBy(*groups, F.pmod(F.xxhash64(*rows.columns), slices))
+        rows = rows.withColumn(rank, F.row_number().over(own_slice.orderBy(*order)))
+        rows = rows.where(F.col(rank) <= count).drop(rank)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
@@ -67,3 +75,18 @@ def shuffled_positions(
         .withColumn("position", F.col("_offset") + F.col("position"))
         .select(*rows.columns, "position", "group_size")
     )
+
+
+def positions_in_files(scan: DataFrame, place: Column) -> DataFrame:
+    """Number the rows of a file scan 1..n, by file name and their ``place`` from 0 in that file.
+
+    Adds ``position``. Only one offset per file is broadcast.
+    """
+    rows = scan.withColumn("_file", F.col("_metadata.file_name"))
+    before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = rows.groupBy("_file").count().select("_file", before.alias("_offset"))
+    return (
+        rows.withColumn("position", place)
+        .join(F.broadcast(offsets), "_file")
+        .select(*scan.columns, (F.col("_offset") + F.col("position") + 1).alias("position"))
+    )

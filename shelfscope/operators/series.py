@@ -69,3 +69,8 @@ def dated(dates: Sequence[dt.date]) -> Column:
     """A filter on ``date_id`` that Spark can push into a Parquet scan."""
     literals = ", ".join(f"DATE '{date.isoformat()}'" for date in dates)
     return F.expr(f"date_id IN ({literals})") if dates else F.lit(False)
+
+
+def between(first: dt.date, last: dt.date) -> Column:
+    """Like `dated`, for all days from ``first`` to ``last``."""
+    return F.expr(f"date_id BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}'")

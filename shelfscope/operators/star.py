@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import fits_broadcast, lookup_join
+from shelfscope.operators.joins import fits_broadcast, lookup_join, measured
+from shelfscope.operators.series import between, dated
 from shelfscope.schemas import BRANDS, CATEGORIES, DATES, FACTS, PRODUCTS, Table
 
 
@@ -46,25 +48,64 @@ class Star:
         """This star with other rows in some tables, such as the facts of one year only."""
         return Star(lambda table: tables[table] if table in tables else self.table(table))
 
+    def within(self, first: dt.date | None = None, last: dt.date | None = None) -> Star:
+        """This star with only the facts between two dates, both included; None is an open end."""
+        first, last = first or dt.date.min, last or dt.date.max
+        if first > last:
+            raise ValueError(f"the window begins on {first}, after its end on {last}")
+        return self if (first, last) == (dt.date.min, dt.date.max) else self._between(first, last)
+
+    def facts_on(self, dates: Sequence[dt.date]) -> DataFrame:
+        """The facts of the given days."""
+        return self.facts.where(dated(dates))
+
+    def periods(self, newest_first: bool = False) -> Iterator[DataFrame]:
+        """The facts in successive stretches of days, as many as can be read on their own."""
+        yield self.facts
+
+    def latest_date(self) -> dt.date | None:
+        """The date of the newest fact, from the newest period that has any."""
+        dates = (facts.agg(F.max("date_id")).first()[0] for facts in self.periods(True))
+        return next(filter(None, dates), None)
+
+    def end_dates(self, *, brand: bool = False, category: bool = False) -> list[dt.date]:
+        """The first and last date of the facts that `with_product` keeps; empty if it keeps none.
+
+        Periods are read from either end only until one has such facts.
+        """
+
+        @cache
+        def span(facts: DataFrame) -> list[dt.date]:
+            own = F.min("date_id").alias("first"), F.max("date_id").alias("last")
+            spans = facts.groupBy("product_id").agg(*own)
+            kept = self.with_product(spans, brand=brand, category=category)
+            return [date for date in kept.agg(F.min("first"), F.max("last")).first() if date]
+
+        oldest = next(filter(None, map(span, self.periods())), [])
+        newest = next(filter(None, map(span, self.periods(newest_first=True))), [])
+        return oldest[:1] + newest[1:]
+
+    def described_facts(self, observed: DataFrame | None = None) -> DataFrame:
+        """The facts that `described` keeps, without the joined columns and without a shuffle.
+
+        Where the products are too many to broadcast, the few that lack a description are looked
+        up instead. Any table with a row per ``observed`` product spares the pass that finds those.
+        """
+        if all(map(fits_broadcast, (self.products, self.brands, self.categories))):
+            return self.described(self.facts, "left_semi")
+        observed = self.facts.select("product_id").distinct() if observed is None else observed
+        excluded = measured(self.described(observed.select("product_id"), "left_anti"))
+        return lookup_join(self.facts, excluded, "product_id", "left_anti")
+
     def with_product(
         self, rows: DataFrame, *, brand: bool = False, category: bool = False
     ) -> DataFrame:
         """Add the product's columns to rows with a ``product_id``, and its brand or category."""
-        products, inputs = self.products, [self.products]
-        if brand:
-            products = lookup_join(products, self.brands, "brand_id")
-            inputs.append(self.brands)
-        if category:
-            products = lookup_join(products, self.categories, "category_id")
-            inputs.append(self.categories)
-        # Spark's estimate for a join multiplies its inputs' sizes, but these add no rows.
-        if len(inputs) > 1 and all(map(fits_broadcast, inputs)):
-            products = F.broadcast(products)
-        return rows.join(products, "product_id")
+        return rows.join(self._products_with(brand, category), "product_id")
 
-    def described(self, rows: DataFrame) -> DataFrame:
+    def described(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add product, brand and category to rows with a ``product_id``."""
-        return self.with_product(rows, brand=True, category=True)
+        return rows.join(self._products_with(brand=True, category=True), "product_id", how)
 
     def with_calendar(self, rows: DataFrame) -> DataFrame:
         """Add the stored calendar attributes to rows with a ``date_id``."""
@@ -74,3 +115,19 @@ class Star:
         """Every product with its brand and category names, null where a key matches nothing."""
         branded = lookup_join(self.products, self.brands, "brand_id", "left")
         return lookup_join(branded, self.categories, "category_id", "left")
+
+    def _between(self, first: dt.date, last: dt.date) -> Star:
+        return self.replacing({FACTS: self.facts.where(between(first, last))})
+
+    def _products_with(self, brand: bool, category: bool) -> DataFrame:
+        products, inputs = self.products, [self.products]
+        if brand:
+            products = lookup_join(products, self.brands, "brand_id")
+            inputs.append(self.brands)
+        if category:
+            products = lookup_join(products, self.categories, "category_id")
+            inputs.append(self.categories)
+        # Spark's estimate for a join multiplies its inputs' sizes, but these add no rows.
+        if len(inputs) > 1 and all(map(fits_broadcast, inputs)):
+            products = F.broadcast(products)
+        return products

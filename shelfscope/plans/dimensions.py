@@ -21,12 +21,15 @@ from shelfscope.functions.dates import calendar_attributes
 from shelfscope.operators import dimensions
 from shelfscope.reports.overview import row_counts
 from shelfscope.schemas import BRANDS, CATEGORIES, DATES, PRODUCTS, Table
-from shelfscope.scratch import stage, staged
+from shelfscope.scratch import counted, stage, staged
 from shelfscope.sources import catalog_files
 from shelfscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# So many refused files or runs are named in the log. A job's result lists them all.
+LOGGED_FAILURES = 20
+
 
 @dataclass(frozen=True)
 class CatalogLoad:
@@ -51,9 +54,12 @@ def set_up_warehouse(spark: SparkSession, catalog: str, location: str) -> Setup:
     """
     lines = catalog_files.read_catalog_lines(spark, catalog)
     with staged(catalog_files.check_lines(lines).drop("line"), "records") as checked:
-        refused = stage(catalog_files.refused_files(checked), "refused-files")
-        for file in refused.toLocalIterator():
-            log.warning("refused %s: %d faulty lines, the first with %s", *file)
+        refused, tally = counted(catalog_files.refused_files(checked))
+        refused = stage(refused, "refused-files")
+        if tally.get["rows"]:
+            log.warning("refused %d files", tally.get["rows"])
+            for file in refused.orderBy("file_name").take(LOGGED_FAILURES):
+                log.warning("refused %s: %d faulty lines, the first with %s", *file)
         warehouse = Warehouse(spark, location)
         warehouse.create()
         loaded = load_catalog(warehouse, catalog_files.accepted_rows(checked, refused))

@@ -67,7 +67,12 @@ def read_export(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def export_dashboard(spark: SparkSession, location: str, output: str) -> DashboardSummary:
     """Replace the flat export and the four report CSVs from the warehouse at ``location``."""
-    star = read_star(spark, location)
+    return export_star(read_star(spark, location), output)
+
+
+def export_star(star: Star, output: str) -> DashboardSummary:
+    """Like `export_dashboard`, for any star: a window of the history, say, or a bucketed copy."""
+    spark = star.facts.sparkSession
     _, summary = side_by_side(
         spark, lambda: export_flat_history(star, output), lambda: export_reports(star, output)
     )
@@ -90,12 +95,13 @@ def export_reports(star: Star, output: str) -> DashboardSummary:
         return ranking.take(_HEADLINES)
 
     def export_trend() -> tuple[int, list[Row]]:
-        write_csv(price_trend(star), output, "price_trend")
+        write_csv(price_trend(star, observed=totals), output, "price_trend")
         trend = read_export(spark, output, "price_trend")
         return trend.count(), trend_endpoints(trend).collect()
 
     spark = star.facts.sparkSession
-    with staged(star.described(product_totals(star.facts)), "totals") as products:
+    with staged(star.described(product_totals(star.facts), "left"), "totals") as totals:
+        products = totals.dropna(subset="sku")
         (observations, n_products), (days, endpoints), *heads = side_by_side(
             spark,
             products.agg(F.zeroifnull(F.sum("observations")), F.count("*")).first,

@@ -8,16 +8,22 @@ again in DuckDB SQL, for the tests to compare with.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import money
+from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.runs import FEED, implied_runs
 from shelfscope.operators.series import dated, distinct_dates
 from shelfscope.plans import catalog, dimensions, exports, facts, ingest, maintenance
+from shelfscope.plans.adoption import adopt_warehouse
 from shelfscope.plans.quarantine import quarantine_responses
 from shelfscope.plans.refresh import refresh_all
+from shelfscope.plans.repair import repair_warehouse
+from shelfscope.plans.schedule import ingest_every_day
+from shelfscope.plans.tracking_pack import publish_pack
 from shelfscope.plans.volatility_table import refresh_volatility
 from shelfscope.reports.overview import row_counts
 from shelfscope.reports.totals import fact_totals
@@ -46,6 +52,16 @@ CATALOG_DATE = dt.date(2024, 4, 30)
 
 _READING = ("date_id", "price", "in_stock", "on_sale")
 _LISTING = ("product_name", "brand_name", "category", "subcategory", "list_price", "first_seen")
+_TRACKED_DAYS = 30
+# The columns that stand for each published report as its label, detail and value.
+_DIGESTS = {
+    "q1_latest_snapshot": ("sku", "product_name", "price"),
+    "q2_price_movers": ("sku", "product_name", "abs_change"),
+    "q3_category_pricing": ("category", "subcategory", "pct_observations_on_sale"),
+    "q4_brand_stockout": ("brand_name", "observations", "stockout_rate_pct"),
+    "q5_daily_trend": ("date_id", "NULL", "avg_price"),
+    "findings_summary": ("volatile_sku", "stockout_brand", "drift_pct"),
+}
 
 
 def catalog_from_search(spark: SparkSession, location: str) -> DataFrame:
@@ -63,10 +79,12 @@ def exported_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def tables_after_create(spark: SparkSession, location: str) -> DataFrame:
-    """The size of each table after creating the schema again, which must leave them all intact."""
-    warehouse = Warehouse(spark, location).clone()
-    warehouse.create()
-    return row_counts(warehouse.star(), STAR_TABLES)
+    """Each table's size after creating the schema over the stored tables, and in a new folder."""
+    stored, new = Warehouse(spark, location).clone(), Warehouse(spark, scratch_folder(spark, "new"))
+    for warehouse in (stored, new):
+        warehouse.create()
+    when_new = row_counts(new.star(), STAR_TABLES).withColumnRenamed("n_rows", "n_rows_when_new")
+    return row_counts(stored.star(), STAR_TABLES).join(when_new, "table_name")
 
 
 def warehouse_setup(spark: SparkSession, location: str) -> DataFrame:
@@ -185,7 +203,8 @@ def restart_drill(spark: SparkSession, location: str) -> DataFrame:
 
 def quarantined_responses(spark: SparkSession, location: str) -> DataFrame:
     """Every failed provider response with its reason, from the quarantine table."""
-    return quarantine_responses(spark, location, scratch_folder(spark, "quarantine")).drop("body")
+    rejects = quarantine_responses(spark, location, scratch_folder(spark, "quarantine"))
+    return rejects.drop("body", "run_id")
 
 
 def recovered_products(spark: SparkSession, location: str) -> DataFrame:
@@ -251,6 +270,63 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     return exports.read_export(spark, output, "volatility")
 
 
+def scheduled_days(spark: SparkSession, location: str) -> DataFrame:
+    """What the daily retailer job does on each day, and the exit code that its scheduler sees."""
+    warehouse = Warehouse(spark, location).clone()
+    return ingest_every_day(warehouse, location, RETAILER.name, warehouse.location)
+
+
+def adopted_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Every fact after taking over the warehouse and loading the feed's next day into it."""
+    warehouse = _adopted(spark, location)
+    stored_up_to, latest = warehouse.highest_key(FACTS), warehouse.star().latest_date()
+    runs = read_table(spark, location, RUNS).where(F.col("source_mode") == FEED)
+    later = runs.where(F.col("run_date") > latest) if latest else runs
+    if next_day := later.agg(F.min("run_date")).first()[0]:
+        ingest.ingest_day(warehouse, location, next_day)
+
+    star = warehouse.star()
+    dates = star.dates.select("date_id", F.lit(True).alias("dated"))
+    dated_facts = lookup_join(star.facts, dates, "date_id", "left")
+    return dated_facts.join(star.listed_products(), "product_id", "left").select(
+        "product_id",
+        *_READING,
+        *("sku", "brand_name", "category", "subcategory"),
+        F.isnotnull("dated").alias("has_date_row"),
+        F.when(F.col(FACTS.key) <= stored_up_to, F.col(FACTS.key)).alias("stored_obs_id"),
+    )
+
+
+def repair_log(spark: SparkSession, location: str) -> DataFrame:
+    """Every change that mending the warehouse's broken references makes."""
+    return repair_warehouse(_adopted(spark, location))
+
+
+def tracking_pack(spark: SparkSession, location: str) -> DataFrame:
+    """A digest of each row of the six report CSVs for the last 30 days of the history."""
+    star = read_star(spark, location)
+    last = star.latest_date()
+    first = last and last - dt.timedelta(days=_TRACKED_DAYS - 1)
+    reports = publish_pack(star, scratch_folder(spark, "exports"), first, last).reports
+    digests = (
+        reports[name].selectExpr(
+            f"'{name}' AS report",
+            "position",
+            f"string({label}) AS label",
+            f"string({detail}) AS detail",
+            f"double({value}) AS value",
+        )
+        for name, (label, detail, value) in _DIGESTS.items()
+    )
+    return reduce(DataFrame.union, digests)
+
+
+def _adopted(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    adopt_warehouse(spark, location, warehouse.location)
+    return warehouse
+
+
 def _is_new(table: Table, above: int) -> Column:
     return (F.col(table.key) > above).alias("is_new")
 

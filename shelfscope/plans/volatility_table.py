@@ -1,7 +1,8 @@
 """A stored volatility report that is kept current from the new facts alone.
 
 Each row carries its product's count, sum and squared deviations, which merge without the old
-facts, and the highest fact key it covers, which makes a repeated refresh harmless.
+facts. The table notes the highest fact key it covers, which makes a repeated refresh harmless, and
+only the hash buckets of the products with new facts are rewritten.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from shelfscope.functions.measures import cents
 from shelfscope.reports.totals import mean_price, settled_std
 from shelfscope.schemas import FACTS
-from shelfscope.sources.result_tables import ReplacedTable
+from shelfscope.scratch import counted, staged
+from shelfscope.sources.result_tables import SkuTable
 from shelfscope.sources.warehouse import Warehouse
 
-_REPORT = ("sku", "observations", "mean", "std", "min", "max", "change")
+_REPORT = ("sku", "observations", "mean", "std", "min", "max")
 _SCHEMA = (
     "sku string, observations bigint, mean double, std double, min double, max double, "
-    "change string, price_cents bigint, squared_deviations double, highest_key bigint"
+    "change string, price_cents bigint, squared_deviations double, changed_in bigint"
 )
 
 
@@ -27,13 +29,21 @@ def refresh_volatility(warehouse: Warehouse, output: str) -> DataFrame:
 
     The first call builds the table. ``change`` says what the latest call did to each row.
     """
-    table = ReplacedTable(warehouse.spark, f"{output}/volatility_report", _SCHEMA)
-    version = table.next_version()
-    stored = table.read_before(version)
-    covered = stored.agg(F.max("highest_key")).first()[0]
+    table = SkuTable(warehouse.spark, f"{output}/volatility_report", _SCHEMA)
+    version, covered = table.next_version(), table.progress()
     facts = warehouse.read(FACTS) if covered is None else warehouse.facts_above(covered)
-    table.write(version, _upsert(stored, warehouse.star().with_product(_moments(facts))))
-    return table.read().select(*_REPORT)
+    moments = _moments(facts)
+    added, tally = counted(
+        warehouse.star().with_product(moments).select("sku", *moments.columns),
+        F.collect_set(table.bucket()).alias("buckets"),
+        F.max("highest_key").alias("highest_key"),
+    )
+    with staged(added, "moments") as added:
+        merged = _upsert(table.read_before(version, tally.get["buckets"]), added)
+        covered = tally.get["highest_key"] if tally.get["rows"] else covered
+        table.write(version, merged.withColumn("changed_in", F.lit(version).cast("long")), covered)
+    change = F.when(F.col("changed_in") == version, F.col("change")).otherwise("unchanged")
+    return table.read().select(*_REPORT, change.alias("change"))
 
 
 def _moments(facts: DataFrame) -> DataFrame:
@@ -71,7 +81,6 @@ def _upsert(stored: DataFrame, added: DataFrame) -> DataFrame:
             (total("squared_deviations") + between).alias("squared_deviations"),
             F.least(*both("min")).alias("min"),
             F.greatest(*both("max")).alias("max"),
-            F.greatest(*both("highest_key")).alias("highest_key"),
         )
     )
     std = F.sqrt(F.try_divide("squared_deviations", F.col("observations") - 1)) / 100

@@ -25,9 +25,9 @@ def flat_history(star: Star) -> DataFrame:
 
 def latest_snapshot(star: Star) -> DataFrame:
     """The facts of the history's latest date. A product not observed that day is absent."""
-    latest = star.facts.where(F.col("date_id") == latest_date(star.facts))
+    latest = star.latest_date()
     return (
-        star.described(latest)
+        star.described(star.facts_on([latest] if latest else []))
         .select("sku", "product_name", *_HIERARCHY, *_READING, "date_id")
         .orderBy("category", F.desc("price"), "sku")
     )
@@ -73,13 +73,27 @@ def assortment_churn(star: Star, quiet_days: int = 30) -> DataFrame:
 
 def history_profile(star: Star) -> DataFrame:
     """One row with the exact number of usable facts and of their products and days."""
-    return star.described(star.facts).agg(
+    return star.described_facts().agg(
         F.count("*").alias("observations"),
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("date_id").alias("days"),
     )
 
 
+def monthly_totals(star: Star) -> DataFrame:
+    """Control totals per calendar month over all facts, by which two copies can be compared."""
+    months = star.facts.groupBy(F.trunc("date_id", "month").alias("month_start"))
+    return months.agg(
+        F.count("*").alias("facts"),
+        F.count_distinct("product_id").alias("products"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(date_id))"))).cast("long").alias("days"),
+        F.sum(F.col("price_obs_id").cast("decimal(38,0)")).alias("key_sum"),
+        F.sum("price").alias("price_sum"),
+        F.count_if(~F.col("in_stock")).alias("out_of_stock"),
+        F.count_if("on_sale").alias("on_sale"),
+    )
+
+
 def row_counts(star: Star, tables: Sequence[Table] = (BRANDS, CATEGORIES, PRODUCTS)) -> DataFrame:
     """The number of rows in each table, by default in the three that a catalog fills."""
     counts = (

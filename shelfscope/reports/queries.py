@@ -119,7 +119,7 @@ def price_trend(spark: SparkSession, location: str) -> DataFrame:
 
 def trend_endpoints(spark: SparkSession, location: str) -> DataFrame:
     """The first and the last day of the dashboard's daily series."""
-    return trends.trend_endpoints(price_trend(spark, location))
+    return trends.trend_endpoints(trends.outer_days(read_star(spark, location)))
 
 
 def drift_by_subcategory(spark: SparkSession, location: str) -> DataFrame:

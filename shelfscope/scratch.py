@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.storage import StoragePath
 
+_scope: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder under ``spark.checkpoint.dir``."""
@@ -35,6 +39,19 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """For a block whose DataFrames nothing needs later: afterwards, remove all that it staged."""
+    folders: list[str] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            StoragePath(spark, folder).delete()
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `stage`, for rows that several actions in the block share and nothing needs later."""
@@ -42,6 +59,12 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+def counted(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and a tally of ``rows`` and ``measures`` that writing them fills in passing."""
+    tally = Observation()
+    return rows.observe(tally, F.count("*").alias("rows"), *measures), tally
+
+
 class Stages:
     """The successive states of an iteration on shared storage, of which the latest is kept."""
 
@@ -60,6 +83,8 @@ class Stages:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope.operators.ranking import positions_in_files
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -29,7 +32,18 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. An empty field is '' in a text column and null in any other."""
+    return _scan(spark, folder, name, schema).fillna("")
+
+
+def read_numbered_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Like `read_csv`, with each row's ``position`` from 1 in the order in which it was written."""
+    scan = _scan(spark, folder, name, schema).withColumn("_read", F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("_metadata.file_name").orderBy("_read")) - 1
+    return positions_in_files(scan, place).drop("_read").fillna("")
+
+
+def _scan(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     reader = spark.read.schema(schema).options(
         multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
-    return reader.csv(f"{folder}/{name}").fillna("")
+    return reader.csv(f"{folder}/{name}")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.storage import StoragePath
+
 MONTH = "obs_month"
 
 
@@ -18,4 +20,14 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 def months_of(dates: Sequence[dt.date]) -> list[int]:
     """The partitions in which the given days lie."""
-    return sorted({date.year * 100 + date.month for date in dates})
+    return sorted({month_of(date) for date in dates})
+
+
+def month_of(date: dt.date) -> int:
+    return date.year * 100 + date.month
+
+
+def stored_months(spark: SparkSession, path: str) -> list[int]:
+    """The months that have a folder under ``path``."""
+    names = StoragePath(spark, f"{path}/{MONTH}=*").matching_names()
+    return sorted(int(name.partition("=")[2]) for name in names)

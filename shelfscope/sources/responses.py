@@ -69,7 +69,7 @@ class Provider:
 
     def rejects(self, parsed: DataFrame) -> DataFrame:
         """The failed responses with their reasons, once each, in a shape all providers share."""
-        failed = parsed.where(F.col("failure").isNotNull())
+        failed, no_run = parsed.where(F.col("failure").isNotNull()), F.lit(None).cast("long")
         return failed.select(
             F.lit(self.name).alias("source"),
             "seq",
@@ -77,6 +77,7 @@ class Provider:
             "status",
             F.col("failure").alias("reason"),
             "body",
+            (F.col("run_id") if "run_id" in failed.columns else no_run).alias("run_id"),
         ).distinct()
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.sources.tables import empty_frame
+from shelfscope.sources.tables import empty_frame, read_or_empty
 from shelfscope.storage import StoragePath
 
+# The session setting that gives a new `SkuTable` its number of buckets.
+BUCKETS_SETTING = "spark.shelfscope.skuBuckets"
 _MARKER = "_version_"
 
 
@@ -53,18 +57,88 @@ class ReplacedTable:
         return [int(marker.removeprefix(_MARKER)) for marker in markers]
 
 
+class SkuTable:
+    """A table with a row per SKU, of which each step rewrites only the hash buckets it touches.
+
+    A step writes into a new folder and then a note that says where every bucket now lies. The
+    notes of the last two versions are kept, so a retry starts from what its first attempt saw.
+    Files that this object wrote are removed once neither note names them; those of earlier
+    processes are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._written: set[str] = set()
+        stored = [note["buckets"] for note in self._notes().values()]
+        self._buckets = stored[0] if stored else int(spark.conf.get(BUCKETS_SETTING, "16"))
+
+    def bucket(self) -> Column:
+        """The bucket of a row's ``sku``."""
+        return F.pmod(F.xxhash64("sku"), self._buckets)
+
+    def next_version(self) -> int:
+        """The version after the latest complete one, counting from 0."""
+        return max(self._notes(), default=-1) + 1
+
+    def progress(self) -> int | None:
+        """What the writer of the latest version noted about how far it had come."""
+        return self._note_before(self.next_version()).get("progress")
+
+    def read(self) -> DataFrame:
+        """The latest complete version; no rows before the first."""
+        return self.read_before(self.next_version(), range(self._buckets))
+
+    def read_before(self, version: int, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets, from which ``version`` is to be computed."""
+        stored = self._note_before(version)["folders"]
+        folders = [f"{self._path}/{stored[name]}" for name in map(str, buckets) if name in stored]
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def write(self, version: int, rows: DataFrame, progress: int | None = None) -> None:
+        """Replace the buckets in which ``rows`` lie, and then mark the version complete."""
+        step, folders = f"{version}-{uuid.uuid4().hex}", self._note_before(version)["folders"]
+        placed = rows.select(*self._schema.names, self.bucket().alias("bucket"))
+        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self._path}/{step}")
+        names = StoragePath(self._spark, f"{self._path}/{step}/bucket=*").matching_names()
+        new = {name.removeprefix("bucket="): f"{step}/{name}" for name in names}
+        note = {"version": version, "buckets": self._buckets, "progress": progress}
+        self._note_path(version).write_note(note | {"folders": folders | new})
+        self._written |= {step, *new.values()}
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        named = {folder for note in self._notes().values() for folder in note["folders"].values()}
+        named |= {folder.partition("/")[0] for folder in named}
+        for folder in self._written - named:
+            StoragePath(self._spark, f"{self._path}/{folder}").delete()
+        self._written &= named
+
+    def _note_before(self, version: int) -> dict:
+        note = self._notes().get(version - 1) if version else {"folders": {}}
+        if note is None:
+            raise FileNotFoundError(f"version {version - 1} of {self._path} is missing")
+        return note
+
+    def _notes(self) -> dict[int, dict]:
+        notes = (self._note_path(parity).read_note() for parity in (0, 1))
+        return {note["version"]: note for note in notes if note}
+
+    def _note_path(self, version: int) -> StoragePath:
+        return StoragePath(self._spark, f"{self._path}/_{'odd' if version % 2 else 'even'}")
+
+
 class AppendedTable:
     """A table to which each step adds one ``batch_id`` partition; a retry replaces its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitions: Sequence[str] = ()):
-        self._spark, self._path, self._partitions = spark, path, list(partitions)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that added it."""
-        if not StoragePath(self._spark, self._path).exists():
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path)
+        return read_or_empty(self._spark, self._path, self._schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one step."""
@@ -72,8 +146,7 @@ class AppendedTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one step."""
-        writer = rows.select(*self._schema.names[:-1]).write.partitionBy(self._partitions)
-        writer.mode("overwrite").parquet(self._folder(batch_id))
+        rows.select(*self._schema.names[:-1]).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.schemas import Table
+from shelfscope.storage import StoragePath
 
 
 def table_path(location: str, table: Table) -> str:
@@ -23,3 +24,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that may not have been written yet."""
+    if not StoragePath(spark, path).exists():
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_absent(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Add the rows whose ``keys`` the Parquet table at ``path`` lacks, and return the table."""
+    spark = rows.sparkSession
+    absent = rows.join(read_or_empty(spark, path, rows.schema), keys, "left_anti")
+    absent.select(*rows.columns).write.mode("append").parquet(path)
+    return read_or_empty(spark, path, rows.schema)

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfscope.execution import side_by_side
-from shelfscope.operators.series import dated
+from shelfscope.functions.dates import parse_date
+from shelfscope.operators.series import between, dated
 from shelfscope.operators.star import Star
-from shelfscope.schemas import FACTS, STAR_TABLES, Table
+from shelfscope.schemas import DATES, FACTS, STAR_TABLES, Table
 from shelfscope.scratch import scratch_folder
-from shelfscope.sources.months import MONTH, months_of, with_month
+from shelfscope.sources.fact_files import FactFiles, LayoutError
+from shelfscope.sources.months import MONTH, month_of, months_of, with_month
 from shelfscope.sources.tables import empty_frame, table_path
 from shelfscope.storage import StoragePath
 
+# Session settings, as yyyy-MM-dd, that limit the facts which `read_star` gives.
+WINDOW_SETTINGS = ("spark.shelfscope.firstDate", "spark.shelfscope.lastDate")
 _SHARED_PATHS = "_shared_paths"
 
 
@@ -61,70 +64,66 @@ class Warehouse:
             paths = (StoragePath(self.spark, path) for path in self._paths(table))
             shared = "\n".join(path.absolute() for path in paths if path.exists())
             copy._shared_paths(table).write_text(shared)
+        copy.fact_files().key_note.write_text(self.fact_files().key_note.read_text())
         return copy
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now, with the declared schema. Later appends do not show in them."""
-        return self._scan(table, table.schema)
+        reader = self.spark.read.schema(table.schema)
+        parts = (reader.parquet(path).select(*table.columns) for path in self._paths(table))
+        return reduce(DataFrame.union, parts)
 
     def star(self) -> Star:
         """All five tables, as the reports take them."""
-        return Star(self.read)
+        return _StoredStar(self)
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
         for table in STAR_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def fact_files(self) -> FactFiles:
+        *shared, own = self._paths(FACTS)
+        return FactFiles(self.spark, own, shared)
+
     def facts_on(self, dates: Sequence[dt.date]) -> DataFrame:
         """The facts of the given days. The folders of other months are not even listed."""
-        wanted = {f"{MONTH}={month}" for month in months_of(dates)}
-        return self._facts_in(wanted.intersection).where(dated(dates))
+        months = months_of(dates)
+        return self.fact_files().read(months.__contains__).where(dated(dates)).drop("run_id")
 
     def facts_above(self, key: int) -> DataFrame:
         """The facts added since ``key`` was the highest one, each with its ``run_id``."""
-        return self._scan(FACTS, FACTS.schema.add("run_id", "long")).where(F.col(FACTS.key) > key)
+        return self.fact_files().above(key)
 
     def highest_key(self, table: Table) -> int:
         """The highest key that ``table`` holds or another table points at, and at least 0.
 
         Counting dangling pointers keeps a new row from adopting orphans that are not its own.
         """
-        # The likely maximum goes into a filter, so file statistics skip nearly all the rest.
         if table is FACTS:
-            likely, others = self._facts_in(lambda months: months[-1:]), [FACTS]
-        else:
-            likely = self.read(table)
-            others = [child for child in STAR_TABLES if table in child.parents]
-        highest = max(likely.agg(F.max(table.key)).first()[0] or 0, 0)
-        for other in others:
-            beyond = self.read(other).where(F.col(table.key) > highest)
+            return self.fact_files().highest_key()
+        highest = max(self.read(table).agg(F.max(table.key)).first()[0] or 0, 0)
+        for child in (child for child in STAR_TABLES if table in child.parents):
+            # With this filter, file statistics skip nearly all rows.
+            beyond = self.read(child).where(F.col(table.key) > highest)
             highest = beyond.agg(F.max(table.key)).first()[0] or highest
         return highest
 
+    def prepare_loading(self) -> None:
+        """Raise `LayoutError` unless dates and facts can be appended. Call it before any write."""
+        self.fact_files().prepare_writing()
+        if StoragePath(self.spark, self._path(DATES)).is_file():
+            raise LayoutError(f"{self._path(DATES)} is one file; adopt the warehouse first")
+        if not StoragePath(self.spark, self._path(FACTS)).exists():
+            raise FileNotFoundError(f"no fact table in {self.location}")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add keyed rows to a dimension."""
         rows.select(*table.columns).write.mode("append").parquet(self._path(table))
 
     def append_facts(self, rows: DataFrame, above: int) -> int:
-        """Add new, unique facts under keys greater than ``above``, and return how many.
-
-        Each task sorts its rows and numbers them within a key range of its own while writing, so
-        the keys need no coordination and a retried task hands out the same ones again.
-        """
-        # Once a folder has monthly subfolders, Spark no longer reads the files beside them.
-        if StoragePath(self.spark, f"{self._path(FACTS)}/*.parquet").matching_names():
-            raise ValueError(f"the facts in {self.location} are not stored by month; load a clone")
-        written = Observation()
-        keyed = (
-            with_month(rows)
-            .sortWithinPartitions(MONTH, "date_id", "product_id")
-            .withColumn(FACTS.key, F.monotonically_increasing_id() + F.lit(above + 1))
-            .select(*FACTS.columns, "run_id", MONTH)
-            .observe(written, F.count("*").alias("facts"))
-        )
-        keyed.write.mode("append").partitionBy(MONTH).parquet(self._path(FACTS))
-        return written.get["facts"]
+        """Add new, unique facts under the keys that follow ``above``, and return how many."""
+        return self.fact_files().append(rows, above)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in a rewritten dimension once it is complete, keeping the old one beside it."""
@@ -149,22 +148,43 @@ class Warehouse:
     def _paths(self, table: Table) -> list[str]:
         return [*self._shared_paths(table).read_text().splitlines(), self._path(table)]
 
-    def _scan(self, table: Table, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        parts = (reader.parquet(path).select(*schema.names) for path in self._paths(table))
-        return reduce(DataFrame.union, parts)
 
-    def _facts_in(self, choose: Callable[[list[str]], Iterable[str]]) -> DataFrame:
-        """The facts in some of the monthly folders, and in any files that lie in none."""
-        paths = []
-        for path in self._paths(FACTS):
-            months = StoragePath(self.spark, f"{path}/{MONTH}=*").matching_names()
-            paths += [f"{path}/{month}" for month in choose(months)] if months else [path]
-        if not paths:
-            return empty_frame(self.spark, FACTS.schema)
-        return self.spark.read.schema(FACTS.schema).parquet(*paths)
+class _StoredStar(Star):
+    """A warehouse's star, which reads only the monthly folders that a question needs."""
+
+    def __init__(
+        self, warehouse: Warehouse, first: dt.date = dt.date.min, last: dt.date = dt.date.max
+    ):
+        super().__init__(self._read)
+        self._warehouse, self._window = warehouse, (first, last)
+        self._months = range(month_of(first), month_of(last) + 1)
+
+    def facts_on(self, dates: Sequence[dt.date]) -> DataFrame:
+        first, last = self._window
+        return self._warehouse.facts_on([date for date in dates if first <= date <= last])
+
+    def periods(self, newest_first: bool = False) -> Iterator[DataFrame]:
+        months = self._warehouse.fact_files().months()
+        if not months:
+            yield self.facts
+        for month in sorted(months or [], reverse=newest_first):
+            if month in self._months:
+                yield self._facts_in([month])
+
+    def _between(self, first: dt.date, last: dt.date) -> Star:
+        return _StoredStar(self._warehouse, max(first, self._window[0]), min(last, self._window[1]))
+
+    def _read(self, table: Table) -> DataFrame:
+        if table is FACTS and self._window != (dt.date.min, dt.date.max):
+            return self._facts_in(self._months)
+        return self._warehouse.read(table)
+
+    def _facts_in(self, months: Sequence[int]) -> DataFrame:
+        facts = self._warehouse.fact_files().read(months.__contains__)
+        return facts.where(between(*self._window)).drop("run_id")
 
 
 def read_star(spark: SparkSession, location: str) -> Star:
-    """The star schema stored under ``location``."""
-    return Warehouse(spark, location).star()
+    """The star schema stored under ``location``, within the session's `WINDOW_SETTINGS` if any."""
+    ends = (spark.conf.get(setting, None) for setting in WINDOW_SETTINGS)
+    return Warehouse(spark, location).star().within(*(end and parse_date(end) for end in ends))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +24,27 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def matching_names(self) -> list[str]:
         """The names of the files and folders that this path matches as a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path) or [])
 
+    def matching_sizes(self) -> list[int]:
+        """The sizes in bytes of the files that this path matches as a glob pattern."""
+        return [entry.getLen() for entry in self._fs.globStatus(self._path) or []]
+
+    def read_note(self) -> Any:
+        """What `write_note` stored; None if there is no note or its writing broke off."""
+        try:
+            return json.loads(self.read_text())
+        except json.JSONDecodeError:
+            return None
+
+    def write_note(self, content: dict | list) -> None:
+        self.write_text(json.dumps(content))
+
     def read_text(self) -> str:
         """The content of a small file, or '' if there is none."""
         if not self.exists():
@@ -38,7 +57,9 @@ class StoragePath:
             stream.write(text.encode())
 
     def rename(self, target: str) -> None:
-        if not self._fs.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(target)):
+        destination = self._jvm.org.apache.hadoop.fs.Path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path, destination):
             raise OSError(f"could not rename {self._path} to {target}")
 
     def delete(self) -> None:

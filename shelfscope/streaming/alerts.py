@@ -15,8 +15,8 @@ from shelfscope.execution import side_by_side
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.readings import SKU_DAY, with_settled_flags
 from shelfscope.schemas import PRODUCTS
-from shelfscope.scratch import staged
-from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
+from shelfscope.scratch import counted, staged
+from shelfscope.sources.result_tables import AppendedTable, SkuTable
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.job import ObservationJob
 
@@ -34,7 +34,7 @@ class _FreshReadingsJob(ObservationJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._memory = ReplacedTable(self.spark, f"{output}/last_readings", self.memory_schema)
+        self._memory = SkuTable(self.spark, f"{output}/last_readings", self.memory_schema)
         self._events = AppendedTable(self.spark, f"{output}/events", self.event_schema)
 
     @abstractmethod
@@ -44,10 +44,15 @@ class _FreshReadingsJob(ObservationJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Only a day's first reading can be fresh, which bounds a SKU's window by the calendar.
         firsts = first_per_key(batch, SKU_DAY).join(self.warehouse.read(PRODUCTS), "sku", "semi")
+        firsts, touched = counted(firsts, F.collect_set(self._memory.bucket()).alias("buckets"))
+        with staged(firsts, "firsts") as firsts:
+            remembered = self._memory.read_before(batch_id, touched.get["buckets"])
+            self._advance(firsts.unionByName(remembered, allowMissingColumns=True), batch_id)
+
+    def _advance(self, readings: DataFrame, batch_id: int) -> None:
         earlier = _by_arrival().rowsBetween(Window.unboundedPreceding, -1)
         fresh = (
-            firsts.unionByName(self._memory.read_before(batch_id), allowMissingColumns=True)
-            .withColumn("stale", F.col("date_id") <= F.max("date_id").over(earlier))
+            readings.withColumn("stale", F.col("date_id") <= F.max("date_id").over(earlier))
             .where(~F.col("stale").eqNullSafe(True))
             .withColumn("is_last", F.lead("date_id").over(_by_arrival()).isNull())
         )

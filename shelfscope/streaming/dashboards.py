@@ -10,7 +10,8 @@ from shelfscope.operators.series import distinct_dates
 from shelfscope.reports.totals import TOTALS, fact_totals, stockout_percent, summed_totals
 from shelfscope.reports.trends import daily_figures
 from shelfscope.schemas import BRANDS, PRODUCTS
-from shelfscope.sources.result_tables import ReplacedTable
+from shelfscope.scratch import counted, staged
+from shelfscope.sources.result_tables import ReplacedTable, SkuTable
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.job import ObservationJob
 from shelfscope.streaming.ledger import Ledger
@@ -83,16 +84,20 @@ class CurrentPrices(ObservationJob):
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
         schema = f"sku string, {_VALUES}"
-        self._prices = ReplacedTable(self.spark, f"{output}/current_prices", schema)
+        self._prices = SkuTable(self.spark, f"{output}/current_prices", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._prices.read_before(batch_id)
-        offered = first_priced(batch, self.warehouse.read(PRODUCTS)).select(*stored.columns)
-        rows = stored.withColumn("stored", F.lit(1)).union(offered.withColumn("stored", F.lit(0)))
-        # A later day wins, and on the same day the row that is stored already.
-        precedence = F.unix_date("date_id") * 2 + F.col("stored")
-        latest = (F.max_by(name, precedence).alias(name) for name in stored.drop("sku").columns)
-        self._prices.write(batch_id, rows.groupBy("sku").agg(*latest))
+        def latest(rows: DataFrame) -> DataFrame:
+            """A later day wins, and on the same day the row that is stored already."""
+            precedence = F.unix_date("date_id") * 2 + F.col("stored")
+            values = ("date_id", "price", "in_stock", "on_sale", "stored")
+            return rows.groupBy("sku").agg(*(F.max_by(v, precedence).alias(v) for v in values))
+
+        firsts = first_priced(batch, self.warehouse.read(PRODUCTS)).withColumn("stored", F.lit(0))
+        offered, touched = counted(latest(firsts), F.collect_set(self._prices.bucket()).alias("buckets"))
+        with staged(offered, "offered") as offered:
+            stored = self._prices.read_before(batch_id, touched.get["buckets"])
+            self._prices.write(batch_id, latest(stored.withColumn("stored", F.lit(1)).union(offered)))
 
     def result(self) -> DataFrame:
         return self._prices.read()

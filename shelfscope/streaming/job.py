@@ -9,9 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.operators.readings import READING
 from shelfscope.schemas import OBSERVATIONS, Table
+from shelfscope.scratch import scratch_scope
 from shelfscope.sources.tables import table_path
 from shelfscope.sources.warehouse import Warehouse
 
+# Spark remembers the names of files this much older than the newest one, and ignores older files.
+# By default none is ignored; where files never land late, a shorter age bounds that memory.
+FILE_AGE_SETTING = "spark.shelfscope.maxFileAge"
+
 
 class StreamJob(ABC):
     """Reads ``feeds`` as they land, and keeps its checkpoint and tables together in ``output``.
@@ -41,8 +46,10 @@ class StreamJob(ABC):
         self, landing: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Resume from the checkpoint: every ``interval``, or else until all that landed is done."""
-        # By default Spark ignores a file that was written a week before the newest one it has seen.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        options = {
+            "recursiveFileLookup": True,
+            "maxFileAge": self.spark.conf.get(FILE_AGE_SETTING, "36500d"),
+        }
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         streams = (
@@ -54,12 +61,16 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)
+
     def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:
         """Process what has landed since the last call, and stop."""
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()

@@ -7,25 +7,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.operators.series import dated
 from shelfscope.sources.months import MONTH, months_of, with_month
-from shelfscope.sources.result_tables import AppendedTable
+from shelfscope.sources.tables import empty_frame
+from shelfscope.storage import StoragePath
 
 
 class Ledger:
-    """The first row seen for each key, stored by month so that a batch reads only its own days."""
+    """The first row seen for each key, stored by month so that a batch lists only its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._table = AppendedTable(spark, path, f"{schema}, {MONTH} int", [MONTH])
-        self._keys = list(keys)
+        self._spark, self._path, self._keys = spark, path, list(keys)
+        self._schema = StructType.fromDDL(f"{schema}, {MONTH} int, batch_id bigint")
 
     def admit(self, batch_id: int, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-        """Record and return the ``rows`` that no earlier batch had: one per key, on ``dates``."""
-        earlier = self.read_days(dates).where(F.col("batch_id") < batch_id)
-        self._table.write(batch_id, with_month(rows.join(earlier, self._keys, "left_anti")))
-        return self._table.read_batch(batch_id)
+        """Record and return the ``rows`` that no earlier batch had: one per key, on ``dates``.
+
+        A retried batch adds what its earlier attempt did not get to, and returns the same rows.
+        """
+        absent = rows.join(self.read_days(dates), self._keys, "left_anti")
+        entries = with_month(absent).withColumn("batch_id", F.lit(batch_id))
+        writer = entries.select(*self._schema.names).write.partitionBy(MONTH, "batch_id")
+        writer.mode("append").parquet(self._path)
+        return self.read_days(dates).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read_days(self, dates: Sequence[dt.date]) -> DataFrame:
         """The recorded rows of the given days, each with the ``batch_id`` that brought it."""
-        return self._table.read().where(F.col(MONTH).isin(months_of(dates)) & dated(dates))
+        months = (f"{self._path}/{MONTH}={month}" for month in months_of(dates))
+        folders = [folder for folder in months if StoragePath(self._spark, folder).exists()]
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).where(dated(dates))

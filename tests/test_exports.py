@@ -7,13 +7,19 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from shelfscope.operators.star import Star
 from shelfscope.plans import exports
+from shelfscope.plans.queries import tracking_pack
+from shelfscope.plans.tracking_pack import QUESTIONS, publish_pack
+from shelfscope.registry import read_statement
 from shelfscope.reports import queries as reports
 from shelfscope.reports.overview import flat_history
 from shelfscope.reports.sampling import product_sample
 from shelfscope.sources.warehouse import read_star
-from tests.support import rows, sorted_rows
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, day, duck, large_table_plans, rows, sorted_rows
 
 REPORTS = {
     "volatility": reports.price_volatility,
@@ -43,7 +49,10 @@ def test_the_dashboard_files_hold_the_reports_in_order(spark, awkward, tmp_path)
         header, records = read_parts(tmp_path / name)
         assert header == report.columns
         assert [record[0] for record in records] == [str(row[0]) for row in rows(report)]
-        assert len(rows(exports.read_export(spark, str(tmp_path), name))) == len(records)
+        figures = [float(record[-1]) if record[-1] else None for record in records]
+        assert figures == [row[-1] for row in rows(report)]
+        written = exports.read_export(spark, str(tmp_path), name)
+        assert_same_rows(sorted_rows(written), sorted_rows(report))
 
     flat = reports.flat_history(spark, awkward)
     header, records = read_parts(tmp_path / "flat_export")
@@ -93,3 +102,34 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, awkward):
     drawn = sorted_rows(product_sample(star))
     assert sorted_rows(product_sample(shuffled)) == drawn
     assert sorted_rows(product_sample(star, seed=1)) != drawn
+
+
+def test_a_window_is_published_as_if_there_were_no_other_facts(spark, awkward, tables, tmp_path):
+    stored = awkward_tables()
+    last = max(row[2] for row in stored["fact_price_history"])
+    inside = [row for row in stored["fact_price_history"] if (last - row[2]).days < 30]
+    window = tables(**stored | {"fact_price_history": inside})
+    with large_table_plans(spark):
+        pack = publish_pack(read_star(spark, awkward), str(tmp_path), min(row[2] for row in inside))
+    digests = sorted_rows(tracking_pack(spark, awkward))
+
+    for name, report in QUESTIONS.items():
+        expected = rows(duck(window, read_statement("reports", report.__name__)))
+        numbered = [(*row, position) for position, row in enumerate(expected, 1)]
+        assert_same_rows(rows(pack.reports[name].orderBy("position")), numbered)
+        labels = [str(row[6 if name == "findings_summary" else 0]) for row in expected]
+        assert [row[1:3] for row in digests if row[0] == name] == list(enumerate(labels, 1))
+    profile = pack.summary.observations, pack.summary.products, pack.summary.days
+    assert [profile] == rows(reports.history_profile(spark, window))
+
+
+def test_a_bad_window_writes_nothing_and_an_empty_one_bare_headers(spark, awkward, empty, tmp_path):
+    star = read_star(spark, awkward)
+    for first, last in (("2024-02-30", None), (day(2), day(1))):
+        with pytest.raises(ValueError):
+            publish_pack(star, str(tmp_path), first, last)
+    assert not list(tmp_path.iterdir())
+    pack = publish_pack(star, str(tmp_path), first=day(999))
+    assert all(rows(report) == [] for report in pack.reports.values())
+    assert all(read_parts(folder)[0] for folder in tmp_path.iterdir())
+    assert rows(tracking_pack(spark, empty)) == []

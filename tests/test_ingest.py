@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shelfscope.plans import ingest
 from shelfscope.plans.facts import merge_readings
 from shelfscope.plans.quarantine import TABLE as QUARANTINE
+from shelfscope.plans.schedule import ingest_every_day
 from shelfscope.schemas import DATES, FACTS, OBSERVATIONS
+from shelfscope.sources import fact_files
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.warehouse import Warehouse
 from tests.support import (
@@ -153,8 +155,8 @@ def test_failed_responses_are_set_aside_once_while_the_others_load(spark, tables
     assert prices(warehouse) == {(1, day(1)): 3}
     assert sorted_rows(warehouse.read(DATES).select("date_id")) == [(day(1),), (day(2),)]
     assert sorted_rows(spark.read.parquet(str(tmp_path / QUARANTINE))) == [
-        ("retailer", 2, "k2", 200, "bad_json", sound[:-2]),
-        ("retailer", 3, "k1", 503, "http_error", sound),
+        ("retailer", 2, "k2", 200, "bad_json", sound[:-2], 1),
+        ("retailer", 3, "k1", 503, "http_error", sound, 2),
     ]
 
 
@@ -218,3 +220,46 @@ def test_a_load_over_several_years_does_not_scatter_months_over_files(spark, tab
         merge_readings(warehouse, read_table(spark, landing, OBSERVATIONS))
     assert len(history(warehouse)) == len(readings)
     assert len(list(Path(warehouse.location).glob("fact*/obs_month=*/*.parquet"))) <= 24
+
+
+def test_keys_stay_unique_when_a_write_stops_after_its_range_was_noted(spark, awkward, monkeypatch):
+    warehouse, write = Warehouse(spark, awkward).clone(), fact_files.write_months
+    feed, above = read_table(spark, awkward, OBSERVATIONS), warehouse.highest_key(FACTS)
+
+    def write_half(facts, path, mode):
+        write(facts.where("price_obs_id % 2 = 0"), path, mode)
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), large_table_plans(spark):
+        patch.setattr(fact_files, "write_months", write_half)
+        merge_readings(warehouse, feed)
+    merge_readings(warehouse, feed)
+    keys = [key for (key,) in rows(warehouse.facts_above(above).select(FACTS.key))]
+    assert len(keys) == len(set(keys)) and max(keys) - above <= 1.5 * len(keys) + 1
+
+
+def test_scheduled_days_load_in_date_order_and_a_rerun_adds_nothing(spark, tables, tmp_path):
+    def response(seq, run_id, sku, price, status=200) -> tuple:
+        body = json.dumps({"products": [{"salePrice": price}]})
+        return seq, run_id, sku, day(1), status, body, at(1)
+
+    landing = tables(
+        **SHOP,
+        ingest_runs=[run(run_id, number, "retailer") for run_id, number in enumerate((2, 1, 4, 5), 1)],
+        price_responses=[
+            *(response(1, 1, "k1", 7), response(2, 2, "k1", 8)),
+            *(response(3, 2, "k2", 1, 503), response(4, 2, "k2", 1, None)),
+            *(response(5, 3, "k2", None), response(6, 3, "new", 1, 429)),
+        ],
+    )
+    warehouse = Warehouse(spark, landing).clone()
+    for inserted in (1, 0):
+        assert sorted_rows(ingest_every_day(warehouse, landing, "retailer", str(tmp_path))) == [
+            (day(1), 1, 0, inserted, 0, 1, 0),
+            (day(2), 1, 0, 0, 0, 0, 0),
+            (day(3), 0, 0, 0, 0, 0, 1),
+            (day(4), 1, 1, 0, 0, 1, 1),
+            (day(5), 1, 0, 0, 0, 0, 0),
+        ]
+    assert prices(warehouse) == {(1, day(1)): 8}
+    assert spark.read.parquet(str(tmp_path / QUARANTINE)).count() == 3

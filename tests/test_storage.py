@@ -82,8 +82,10 @@ def test_reading_some_days_opens_no_other_month(spark, tables, tmp_path):
 def test_facts_are_never_appended_where_they_would_hide_stored_ones(spark, awkward, tmp_path):
     for table in STAR_TABLES:
         read_table(spark, awkward, table).write.parquet(table_path(str(tmp_path), table))
+    before = files_in(tmp_path)
     with pytest.raises(ValueError, match="not stored by month"):
         merge_readings(Warehouse(spark, str(tmp_path)), read_table(spark, awkward, OBSERVATIONS))
+    assert files_in(tmp_path) == before
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
