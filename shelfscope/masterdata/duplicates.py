@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.masterdata.listing_terms import brand_key, name_terms, weigh_terms, with_named_brands
+from shelfscope.masterdata.listing_terms import (
+    brand_key,
+    name_terms,
+    weigh_terms,
+    with_named_brands,
+)
 from shelfscope.operators.dimensions import unseen_products
 from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.ranking import first_per_key
@@ -111,7 +116,7 @@ def _similar_wordings(wordings: DataFrame, min_overlap: float) -> DataFrame:
         ["block", "key"],
     )
     added, missing = F.array_except("terms", "theirs"), F.array_except("theirs", "terms")
-    conflict = F.when((F.size(added) > 0) & (F.size(missing) > 0), _IF_WORDS_CONFLICT).otherwise(1.0)
+    conflict = F.when(F.size(added) * F.size(missing) > 0, _IF_WORDS_CONFLICT).otherwise(1.0)
     shared, differing = _weight(F.array_intersect("terms", "theirs")), F.concat(added, missing)
     overlap = conflict * shared / (shared + _weight(added) + _OMISSION * _weight(missing))
     return (
@@ -140,7 +145,9 @@ def _keys(terms: Column, needed: Column) -> Column:
 
         def beginning_with(first: Column) -> Column:
             allowed = spare + terms[first]["weight"]
-            seconds = F.filter(F.sequence(first + 1, F.size(terms)), lambda at: skipped(at) <= allowed)
+            seconds = F.filter(
+                F.sequence(first + 1, F.size(terms)), lambda at: skipped(at) <= allowed
+            )
             return F.transform(
                 seconds, lambda at: F.xxhash64(terms[first]["word"], F.get(terms, at)["word"])
             )

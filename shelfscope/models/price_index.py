@@ -42,8 +42,9 @@ def fixed_effects_index(star: Star) -> DataFrame:
         days, counts, sums = (column.to_numpy() for column in dates.columns)
         index, linked = np.zeros(0), np.zeros(0, bool)
         if len(days):
-            with staged(histories.groupBy(F.col("facts.day").alias("days")).count(), "days") as sets:
-                averaging = _averaging(sets, days)
+            day_sets = histories.groupBy(F.col("facts.day").alias("days")).count()
+            with staged(day_sets, "days") as day_sets:
+                averaging = _averaging(day_sets, days)
                 linked = _linked_to_first(averaging, len(days))
                 effects = _solve(averaging, counts, sums * linked, linked)
             index = 100 * np.exp(effects - effects[0])
@@ -67,7 +68,7 @@ def _averaging(day_sets: DataFrame, days: np.ndarray) -> Averaging:
             return total + known[day - int(days[0])]
 
         weight = F.aggregate("days", F.lit(0.0), add) * F.col("count") / F.size("days")
-        spread = day_sets.withColumn("weight", weight).select("weight", F.explode("days").alias("day"))
+        spread = day_sets.withColumn("weight", weight).withColumn("day", F.explode("days"))
         return spread.groupBy("day").sum("weight").toArrow().sort_by("day")[1].to_numpy()
 
     return apply

@@ -68,7 +68,7 @@ def _regular_prices(facts: DataFrame) -> DataFrame:
     noise = F.median(F.abs(F.log(price / previous))).over(Window.partitionBy("product_id"))
     sound = F.when(F.abs(F.log(price / usual)) > _GLITCH * F.col("noise"), usual).otherwise(price)
     # Every fact is a chance for a false alarm, and few facts give only a rough idea of the noise.
-    count = F.count("*")
+    count, fact = F.count("*"), F.struct("date_id", sound.alias("cents"))
     standard_errors = F.sqrt(2 * F.log(2 * count / _FALSE_ALARM_RATE)) * (1 + 8 / count)
     return (
         facts.where(~F.col("on_sale") & (F.col("price") > 0))
@@ -78,7 +78,7 @@ def _regular_prices(facts: DataFrame) -> DataFrame:
         .withColumn("noise", F.zeroifnull(noise) / _MEDIAN_STEP)
         .groupBy("product_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("date_id", sound.alias("cents")))).alias("history"),
+            F.sort_array(F.collect_list(fact)).alias("history"),
             (F.max("noise") * standard_errors + _ROUNDING).alias("limit"),
         )
     )

@@ -40,7 +40,7 @@ def build_catalog(
     passed over.
     """
     first_seen = parse_date(run_date or dt.date.today())
-    with SEARCH.parse_once(read_search_pages(spark, landing)) as (pages, failed):
+    with SEARCH.kept(read_search_pages(spark, landing)) as (pages, failed):
         hits = search.priced_hits(search.dearest_hits(search.search_hits(pages), per_term))
         listings = search.with_catalog_columns(search.earliest_hits(hits))
         catalog = listings.withColumn("first_seen", F.lit(first_seen))

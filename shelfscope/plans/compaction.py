@@ -47,4 +47,6 @@ def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> dic
 def _wanted_files(files: FactFiles, target_bytes: int) -> dict[int, int]:
     sizes = {month: files.file_sizes(month) for month in files.months()}
     needed = {month: max(1, -(-sum(own) // target_bytes)) for month, own in sizes.items()}
-    return {month: count for month, count in needed.items() if len(sizes[month]) >= _SURPLUS * count}
+    return {
+        month: count for month, count in needed.items() if len(sizes[month]) >= _SURPLUS * count
+    }

@@ -113,12 +113,13 @@ def load_dates(warehouse: Warehouse, dates: Iterable[dt.date]) -> list[dt.date]:
 
 
 def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+    rows, tally = counted(rows)
     with ExitStack() as stack:
         unseen, above = side_by_side(
             warehouse.spark,
             lambda: stack.enter_context(staged(rows, table.name)),
             lambda: warehouse.highest_key(table),
         )
-        if not unseen.isEmpty():
+        if tally.get["rows"]:
             warehouse.append(table, dimensions.with_surrogate_keys(unseen, table, above))
     return above

@@ -20,7 +20,7 @@ _CASES = (0, 1)
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """``seq``, ``file_name`` and ``line`` of each non-empty record; ``seq`` sorts as they are read."""
+    """``seq``, ``file_name`` and ``line`` of each non-empty record, ``seq`` in reading order."""
     lines = stage(_traced_lines(spark, location), "csv-lines")
     case = F.col("case")
     placed = lookup_join(lines, measured(_split_starts(lines)), _SPLIT).select(
@@ -42,7 +42,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _traced_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Per line and case: whether a quote is ``open`` after it, and the split's records ``ended``."""
+    """Per line and case: whether a quote is ``open`` after it, and the records ``ended``."""
     steps = F.array(*(ends_in_quotes(F.col("value"), bool(case)).cast("int") for case in _CASES))
     lines = spark.read.text(location, lineSep="\n").select(
         *(F.col("_metadata")[name].alias(name) for name in _SPLIT),

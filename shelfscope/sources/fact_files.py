@@ -13,7 +13,7 @@ from shelfscope.operators.ranking import positions_in_files
 from shelfscope.schemas import FACTS
 from shelfscope.scratch import counted, staged
 from shelfscope.sources.months import MONTH, stored_months, with_month
-from shelfscope.sources.tables import empty_frame
+from shelfscope.sources.tables import appending, empty_frame
 from shelfscope.storage import StoragePath
 
 # Fact files also record the run that added each row.
@@ -46,7 +46,9 @@ class FactFiles:
             months = filter(wanted, stored_months(self._spark, path))
             folders = [path] if self._is_flat(path) else [f"{path}/{MONTH}={m}" for m in months]
             if folders:
-                parts.append(self._spark.read.schema(STORED).parquet(*folders).select(*STORED.names))
+                parts.append(
+                    self._spark.read.schema(STORED).parquet(*folders).select(*STORED.names)
+                )
         return reduce(DataFrame.union, parts) if parts else empty_frame(self._spark, STORED)
 
     def above(self, key: int) -> DataFrame:
@@ -94,7 +96,7 @@ class FactFiles:
                 self.key_note.write_note(noted | {str(month): above + count for month in months})
                 numbered = positions_in_files(new, F.col("_metadata.row_index"))
                 keyed = numbered.withColumn(FACTS.key, F.col("position") + above)
-                write_months(keyed, self.path, "append")
+                write_months(keyed, self.path)
         return count
 
     def note_highest_key(self) -> None:
@@ -144,9 +146,9 @@ def in_file_order(facts: DataFrame) -> DataFrame:
     return with_month(facts).sortWithinPartitions(MONTH, "date_id", "product_id")
 
 
-def write_months(facts: DataFrame, path: str, mode: str = "error") -> None:
-    """Write keyed facts into monthly folders, one file per task and month."""
-    in_file_order(facts.select(*STORED.names)).write.mode(mode).partitionBy(MONTH).parquet(path)
+def write_months(facts: DataFrame, path: str) -> None:
+    """Add keyed facts to monthly folders, one file per task and month."""
+    appending(in_file_order(facts.select(*STORED.names))).partitionBy(MONTH).parquet(path)
 
 
 def _checksum(facts: DataFrame) -> tuple:

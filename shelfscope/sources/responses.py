@@ -57,11 +57,11 @@ class Provider:
         )
 
     @contextmanager
-    def parse_once(self, responses: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-        """The parsed responses for a job with several passes, and the failures it goes without."""
+    def kept(self, parsed: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+        """Stage parsed responses for a job with several passes, and count their failures."""
         tally = Observation()
         counts = (F.count_if(F.col("failure") == reason).alias(reason) for reason in FAILURES)
-        with staged(self.parse(responses).observe(tally, *counts), self.name) as parsed:
+        with staged(parsed.observe(tally, *counts), self.name) as parsed:
             failed = {reason: count for reason, count in tally.get.items() if count}
             if failed:
                 log.warning("passed over failed %s responses: %s", self.name, failed)
@@ -154,8 +154,8 @@ PRICE_PROVIDERS = {provider.name: provider for provider in (RETAILER, GENERIC)}
 
 
 def read_search_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """The search responses of a landing folder, once each."""
-    return read_table(spark, landing, SEARCH.table).dropDuplicates(["seq"])
+    """The parsed search responses of a landing folder, once each. No body is shuffled for that."""
+    return SEARCH.read(spark, landing).drop("body", "fetched_at").dropDuplicates(["seq"])
 
 
 def read_provider_readings(spark: SparkSession, landing: str) -> DataFrame:

@@ -100,7 +100,8 @@ class SkuTable:
         """Replace the buckets in which ``rows`` lie, and then mark the version complete."""
         step, folders = f"{version}-{uuid.uuid4().hex}", self._note_before(version)["folders"]
         placed = rows.select(*self._schema.names, self.bucket().alias("bucket"))
-        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self._path}/{step}")
+        writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self._path}/{step}")
         names = StoragePath(self._spark, f"{self._path}/{step}/bucket=*").matching_names()
         new = {name.removeprefix("bucket="): f"{step}/{name}" for name in names}
         note = {"version": version, "buckets": self._buckets, "progress": progress}
@@ -146,7 +147,8 @@ class AppendedTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one step."""
-        rows.select(*self._schema.names[:-1]).write.mode("overwrite").parquet(self._folder(batch_id))
+        writer = rows.select(*self._schema.names[:-1]).write.mode("overwrite")
+        writer.parquet(self._folder(batch_id))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +35,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder.
+
+    It works under an attempt number of its own. Otherwise its commit would also publish the files
+    that a killed job left pending in that folder, and so double their rows.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def append_absent(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Add the rows whose ``keys`` the Parquet table at ``path`` lacks, and return the table."""
     spark = rows.sparkSession
     absent = rows.join(read_or_empty(spark, path, rows.schema), keys, "left_anti")
-    absent.select(*rows.columns).write.mode("append").parquet(path)
+    appending(absent.select(*rows.columns)).parquet(path)
     return read_or_empty(spark, path, rows.schema)

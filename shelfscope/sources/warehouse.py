@@ -18,7 +18,7 @@ from shelfscope.schemas import DATES, FACTS, STAR_TABLES, Table
 from shelfscope.scratch import scratch_folder
 from shelfscope.sources.fact_files import FactFiles, LayoutError
 from shelfscope.sources.months import MONTH, month_of, months_of, with_month
-from shelfscope.sources.tables import empty_frame, table_path
+from shelfscope.sources.tables import appending, empty_frame, table_path
 from shelfscope.storage import StoragePath
 
 # Session settings, as yyyy-MM-dd, that limit the facts which `read_star` gives.
@@ -119,7 +119,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add keyed rows to a dimension."""
-        rows.select(*table.columns).write.mode("append").parquet(self._path(table))
+        appending(rows.select(*table.columns)).parquet(self._path(table))
 
     def append_facts(self, rows: DataFrame, above: int) -> int:
         """Add new, unique facts under the keys that follow ``above``, and return how many."""

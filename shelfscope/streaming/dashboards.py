@@ -94,10 +94,14 @@ class CurrentPrices(ObservationJob):
             return rows.groupBy("sku").agg(*(F.max_by(v, precedence).alias(v) for v in values))
 
         firsts = first_priced(batch, self.warehouse.read(PRODUCTS)).withColumn("stored", F.lit(0))
-        offered, touched = counted(latest(firsts), F.collect_set(self._prices.bucket()).alias("buckets"))
+        offered, touched = counted(
+            latest(firsts), F.collect_set(self._prices.bucket()).alias("buckets")
+        )
         with staged(offered, "offered") as offered:
             stored = self._prices.read_before(batch_id, touched.get["buckets"])
-            self._prices.write(batch_id, latest(stored.withColumn("stored", F.lit(1)).union(offered)))
+            self._prices.write(
+                batch_id, latest(stored.withColumn("stored", F.lit(1)).union(offered))
+            )
 
     def result(self) -> DataFrame:
         return self._prices.read()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfscope.operators.series import dated
 from shelfscope.sources.months import MONTH, months_of, with_month
-from shelfscope.sources.tables import empty_frame
+from shelfscope.sources.tables import appending, empty_frame
 from shelfscope.storage import StoragePath
 
 
@@ -29,8 +29,8 @@ class Ledger:
         """
         absent = rows.join(self.read_days(dates), self._keys, "left_anti")
         entries = with_month(absent).withColumn("batch_id", F.lit(batch_id))
-        writer = entries.select(*self._schema.names).write.partitionBy(MONTH, "batch_id")
-        writer.mode("append").parquet(self._path)
+        writer = appending(entries.select(*self._schema.names))
+        writer.partitionBy(MONTH, "batch_id").parquet(self._path)
         return self.read_days(dates).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read_days(self, dates: Sequence[dt.date]) -> DataFrame:

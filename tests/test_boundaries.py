@@ -44,13 +44,17 @@ def sale(key: int, number: int, price: float) -> tuple:
 
 def test_a_rolling_period_holds_thirty_days_and_no_more(answer):
     found = answer(reports.rolling_volatility, [fact(1, 1, 10), fact(1, 30, 30), fact(1, 31, 30)])
-    expected = [(1, 10.0, 10, 10, None), (2, 20.0, 10, 30, 50 * math.sqrt(2)), (2, 30.0, 30, 30, 0.0)]
+    expected = [
+        (1, 10.0, 10, 10, None), (2, 20.0, 10, 30, 50 * math.sqrt(2)), (2, 30.0, 30, 30, 0.0)
+    ]
     assert_same_rows([row[2:] for row in found], expected)
 
 
 def test_guardrails_round_their_positions_up_and_touching_them_is_no_breach(answer):
     baseline = [fact(1, number, number) for number in range(1, 22)]
-    recent = [fact(1, 22, 2), fact(1, 23, 1.99), fact(1, 24, 20), fact(1, 51, 20.01), fact(1, 25, 0)]
+    recent = [
+        fact(1, 22, 2), fact(1, 23, 1.99), fact(1, 24, 20), fact(1, 51, 20.01), fact(1, 25, 0)
+    ]
     assert answer(reports.price_guardrails, baseline + recent) == [("k1", 2, 20, 4, 1, 1)]
 
 
@@ -101,7 +105,9 @@ def test_a_week_ends_on_sunday_and_equal_moves_rank_by_sku(answer):
 
 def test_weekdays_come_from_the_date_dimension(answer):
     facts = [sale(1, 1, 5), fact(2, 1, 5), sale(1, 2, 5), sale(1, 4, 5)]
-    found = answer(reports.weekday_promotions, facts, dim_date=[calendar_row(day(n)) for n in (1, 2)])
+    found = answer(
+        reports.weekday_promotions, facts, dim_date=[calendar_row(day(n)) for n in (1, 2)]
+    )
     assert found == [(*PAIR, None, None, None, None, 50.0, 100.0, None, 100.0, 50.0)]
 
 
@@ -113,7 +119,9 @@ def test_rollups_weigh_facts_and_count_a_product_once_per_period(answer):
     assert ("sku", *PAIR, "k2", 1, 1, 60.0, 0.0, 100.0) in hierarchy
     dates = [calendar_row(day(number)) for number in (31, 32, 33)]
     calendar = answer(reports.calendar_rollup, facts, dim_date=dates)
-    assert [row[3:7] for row in calendar[:4]] == [(1, 3, 1, 1), (2, 4, 2, 3), (1, None, 1, 1), (2, None, 2, 3)]
+    assert [row[3:7] for row in calendar[:4]] == [
+        (1, 3, 1, 1), (2, 4, 2, 3), (1, None, 1, 1), (2, None, 2, 3)
+    ]
     assert calendar[4:] == [("Acme", "year", 2024, None, None, *whole)]
 
 
@@ -140,10 +148,14 @@ def test_exactly_half_or_twice_the_median_is_no_outlier(answer):
 
 
 def test_each_feed_row_falls_into_the_first_class_that_applies(answer):
-    offers = [(None, 1, None), ("k1", 1, None), ("k1", 1, 6), ("k1", 2, 6), ("k1", 2, 7), ("k1", 2, 6)]
+    offers = [
+        (None, 1, None), ("k1", 1, None), ("k1", 1, 6), ("k1", 2, 6), ("k1", 2, 7), ("k1", 2, 6)
+    ]
     feed = [observation(seq, 1, *offer) for seq, offer in enumerate(offers)]
     stored, feed = [fact(1, 1, 5)], [*feed, feed[4]]
-    assert answer(audits.batch_validation, stored, observations=feed) == [(1, 7, 1, 1, 1, 3, 1, True)]
+    assert answer(
+        audits.batch_validation, stored, observations=feed
+    ) == [(1, 7, 1, 1, 1, 3, 1, True)]
     assert answer(audits.replay_conflicts, stored, observations=feed) == [
         ("k1", day(1), 5, True, 1, 6, 6),
         ("k1", day(2), 6, False, 1, 7, 7),
@@ -179,6 +191,8 @@ def test_catalog_drift_compares_first_rows_exactly_and_two_null_prices_are_equal
 
 
 def test_a_product_has_left_after_thirty_quiet_days_and_none_enters_on_the_first(answer):
-    facts = [fact(1, 4, 5), fact(1, 41, 5), fact(2, 5, 5), fact(2, 11, 5), fact(3, 4, 5), fact(3, 12, 5)]
+    facts = [
+        fact(1, 4, 5), fact(1, 41, 5), fact(2, 5, 5), fact(2, 11, 5), fact(3, 4, 5), fact(3, 12, 5)
+    ]
     found = answer(reports.assortment_churn, facts)
     assert found == [("Home", day(4), 1, 0), ("Home", day(11), 0, 1)]

@@ -108,7 +108,9 @@ def test_records_are_the_same_however_their_files_are_split(spark, tmp_path, spl
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         read = catalog_files.read_catalog_lines(spark, str(tmp_path))
-    expected = [(row,) for text in files for row in csv.reader(io.StringIO(text, newline="")) if row]
+    expected = [
+        (row,) for text in files for row in csv.reader(io.StringIO(text, newline="")) if row
+    ]
     assert rows(read.orderBy("seq").select(csv_fields("line"))) == expected
 
 

@@ -72,18 +72,24 @@ def test_an_existing_warehouse_is_adopted_loaded_and_kept_up(spark, tables, tmp_
         **shop(product(1), product(2)),
         fact_price_history=[fact(1, 1, 5), fact(9, 1, 5)],
         ingest_runs=[(1, day(2), "retailer", at(2)), (2, day(4), "retailer", at(4))],
-        price_responses=[(1, 1, "k1", day(2), 200, body, at(2)), (2, 1, "k2", day(2), 503, "", at(2))],
+        price_responses=[
+            (1, 1, "k1", day(2), 200, body, at(2)), (2, 1, "k2", day(2), 503, "", at(2))
+        ],
     )
     before, warehouse = files_in(given), f"--warehouse={tmp_path}/warehouse"
     ingest = ["ingest", f"--landing={given}", "--mode=retailer"]
     assert main([*ingest, f"--warehouse={given}", "--date=2024-03-02"]) == 1
     assert main(["adopt", f"--source={given}", warehouse]) == 0
-    assert [main([*ingest, warehouse, f"--date=2024-03-0{n}"]) for n in (2, 2, 3, 4)] == [0, 0, 1, 0]
+    assert [
+        main([*ingest, warehouse, f"--date=2024-03-0{n}"]) for n in (2, 2, 3, 4)
+    ] == [0, 0, 1, 0]
     rejects = read_quarantine(spark, f"{tmp_path}/warehouse").select("run_id", "request", "reason")
     assert rows(rejects) == [(1, "k2", "http_error")] and files_in(given) == before
 
     assert main(["compact", warehouse]) == main(["repair", warehouse]) == 0
-    assert main(["export", warehouse, f"--output={tmp_path}", "--first=2024-03-02", "--buckets=2"]) == 0
+    assert main(
+        ["export", warehouse, f"--output={tmp_path}", "--first=2024-03-02", "--buckets=2"]
+    ) == 0
     trend = spark.read.csv(f"{tmp_path}/q5_daily_trend", header=True)
     assert rows(trend) == [("2024-03-02", "7.0", "0.0")]
     query = ["query", "reports.daily_trend", f"{tmp_path}/warehouse", "--last=2024-03-01"]

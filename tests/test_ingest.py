@@ -31,6 +31,7 @@ from tests.support import (
     rows,
     shop,
     sorted_rows,
+    write_rows,
 )
 
 SHOP = shop(product(1), product(2))
@@ -226,8 +227,8 @@ def test_keys_stay_unique_when_a_write_stops_after_its_range_was_noted(spark, aw
     warehouse, write = Warehouse(spark, awkward).clone(), fact_files.write_months
     feed, above = read_table(spark, awkward, OBSERVATIONS), warehouse.highest_key(FACTS)
 
-    def write_half(facts, path, mode):
-        write(facts.where("price_obs_id % 2 = 0"), path, mode)
+    def write_half(facts, path):
+        write(facts.where("price_obs_id % 2 = 0"), path)
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError), large_table_plans(spark):
@@ -245,7 +246,9 @@ def test_scheduled_days_load_in_date_order_and_a_rerun_adds_nothing(spark, table
 
     landing = tables(
         **SHOP,
-        ingest_runs=[run(run_id, number, "retailer") for run_id, number in enumerate((2, 1, 4, 5), 1)],
+        ingest_runs=[
+            run(run_id, number, "retailer") for run_id, number in enumerate((2, 1, 4, 5), 1)
+        ],
         price_responses=[
             *(response(1, 1, "k1", 7), response(2, 2, "k1", 8)),
             *(response(3, 2, "k2", 1, 503), response(4, 2, "k2", 1, None)),
@@ -263,3 +266,12 @@ def test_scheduled_days_load_in_date_order_and_a_rerun_adds_nothing(spark, table
         ]
     assert prices(warehouse) == {(1, day(1)): 8}
     assert spark.read.parquet(str(tmp_path / QUARANTINE)).count() == 3
+
+
+def test_files_that_a_killed_load_left_pending_are_not_published(spark, tables, tmp_path):
+    landing = tables(**SHOP, observations=[observation(1, 1, "k1", 1, 5)])
+    warehouse = Warehouse(spark, landing).clone(str(tmp_path / "warehouse"))
+    pending = "_temporary/0/task_202403010800001_0001_m_000000/obs_month=202403/part-0.parquet"
+    write_rows(f"{warehouse.fact_files().path}/{pending}", FACTS, [fact(1, 1, 5)])
+    merge_readings(warehouse, read_table(spark, landing, OBSERVATIONS))
+    assert history(warehouse) == [fact(1, 1, 5)[1:]]

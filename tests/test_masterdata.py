@@ -66,14 +66,18 @@ def test_other_word_forms_units_brand_spellings_and_short_names_match(spark, tab
 
 def test_precision_and_recall_on_planted_rewordings_and_near_misses(spark, tables):
     random = Random(4)
-    kinds, variants = ["Tent", "Bench", "Paddle", "Stove"], ["S", "XL", "200", "350", "Moss", "Dune"]
+    kinds, variants = ["Tent", "Bench", "Paddle", "Stove"], [
+        "S", "XL", "200", "350", "Moss", "Dune"
+    ]
     models = ["".join(random.choices("abdeiklmnortuv", k=9)) for _ in range(40)]
     stored = [[model, random.choice(kinds), own] for model in models for own in variants[::2]]
 
     def reworded(model: str, kind: str, variant: str, *more: str) -> str:
         at = random.randrange(len(model))
         model = random.choice([model, model.upper(), model[:at] + model[at + 1 :]])
-        words = [model, random.choice([kind, f"{kind}s"]), variant, *more, random.choice(["", "Acme"])]
+        words = [
+            model, random.choice([kind, f"{kind}s"]), variant, *more, random.choice(["", "Acme"])
+        ]
         talk = random.choice(["", " - free delivery", " (open box)", " NEW"])
         return random.choice([" ", "/", ", "]).join(random.sample(words, len(words))) + talk
 
@@ -93,8 +97,12 @@ def test_precision_and_recall_on_planted_rewordings_and_near_misses(spark, table
 
 def test_a_light_extra_word_on_either_side_does_not_hide_a_match(spark, tables):
     rare = [[f"{letter * 4}{other * 4}" for letter in "abcd"] for other in "efghijklmnop"]
-    stored = [product(key, name=" ".join([*words, "outdoor"])) for key, words in enumerate(rare[1:])]
-    names = [" ".join(rare[1]), " ".join([*rare[0], "outdoor"]), " ".join(rare[2][2:] + ["outdoor"])]
+    stored = [
+        product(key, name=" ".join([*words, "outdoor"])) for key, words in enumerate(rare[1:])
+    ]
+    names = [
+        " ".join(rare[1]), " ".join([*rare[0], "outdoor"]), " ".join(rare[2][2:] + ["outdoor"])
+    ]
     location = tables(
         **shop(*stored, product(99, name=" ".join(rare[0]))),
         catalog_rows=[listing(seq, f"n{seq}", name) for seq, name in enumerate(names)],

@@ -83,7 +83,9 @@ def test_stockout_risk(spark, folder, sample):
     assert result.metrics["error"] == pytest.approx(error)
     facts = {row[:2]: row[3] for row in known_facts(spark, folder)}
     first_tested = max(date for _, date in facts) - 13 * ONE_DAY
-    trained = [key for key in facts if key[1] < first_tested and (key[0], key[1] - ONE_DAY) in facts]
+    trained = [
+        key for key in facts if key[1] < first_tested and (key[0], key[1] - ONE_DAY) in facts
+    ]
     share = np.mean([not facts[key] for key in trained])
     assert folder != sample or error < 0.6 * np.mean([(share - row[2]) ** 2 for row in found])
 
@@ -261,7 +263,9 @@ def test_close_steps_recent_steps_and_short_histories_give_the_prices_held(spark
         5: [100] * 20 + [1000],
         6: [100],
     }
-    facts = [fact(key, n, price) for key, prices in series.items() for n, price in enumerate(prices)]
+    facts = [
+        fact(key, n, price) for key, prices in series.items() for n, price in enumerate(prices)
+    ]
     star = read_star(spark, tables(**shop(*map(product, series)), fact_price_history=facts))
     assert [row[:4] for row in sorted_rows(regime_shifts(star))] == [
         *(("k1", day(30), 100, 120), ("k1", day(34), 120, 140)),

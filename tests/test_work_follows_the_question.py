@@ -117,7 +117,8 @@ def test_a_batch_with_one_sku_rewrites_one_bucket(spark, tables, tmp_path, kind,
     job = kind(Warehouse(spark, tables(**PRODUCTS)), str(tmp_path / "output"))
     states = []
     for number, keys in enumerate([range(1, 41), [7], [7], [7]], 1):
-        land(tmp_path, OBSERVATIONS, [observation(99 * number + k, 1, f"k{k}", number, 5) for k in keys])
+        batch = [observation(99 * number + key, 1, f"k{key}", number, 5) for key in keys]
+        land(tmp_path, OBSERVATIONS, batch)
         job.catch_up(str(tmp_path))
         states.append(set(tmp_path.glob(f"output/{table}/*/*/*.parquet")))
     assert states[0] < states[1] and len(states[1] - states[0]) == 1
