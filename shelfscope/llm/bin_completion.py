@@ -90,7 +90,7 @@ class _Stock:
             self.counts[size] += 1
 
     def fillings(self, slack: int) -> Iterator[list[int]]:
-        """Undominated fillings around the largest size that waste up to ``slack``, fullest first."""
+        """Undominated fillings around the largest size wasting up to ``slack``, fullest first."""
         largest = self.sizes[-1]
         room = self.capacity - largest
         reach = self._reach(room)

@@ -25,10 +25,11 @@ _CONTAINERS = {"", "html", "body", "main", "article", "section", "div", "td", "f
 # Tags, and words in class, id or role, that usually mark page furniture or the article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    "ad ads adsense adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright disqus foot "
-    "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsense adv advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
+    "byline comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright disqus foot footer login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply share side sidebar "
+    "signup social sponsor sponsored subscribe tags topbar trending".split()
 )
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
@@ -76,7 +77,7 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Block, tuple[int, bool]]:
-    """Each block's path: a number for the tags and names above it, and whether it ends in a link."""
+    """Each block's path: a number for the tags and names above it, and if it ends in a link."""
     numbers, paths = {}, {}
     for element in elements:
         step = (paths.get(element.parent), element.tag, _words(element))
@@ -161,7 +162,8 @@ def _markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Elemen
 
 
 def _words(element: Element) -> frozenset[str]:
-    if not element.attributes:
+    """The words in an element's names, but for a heading's, which tend to repeat its text."""
+    if not element.attributes or element.tag in _HEADINGS:
         return frozenset()
     names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
     return frozenset(re.findall("[a-z]+", _DESCRIPTION.sub("", names)))

@@ -180,9 +180,8 @@ def _candidates(nodes: DataFrame, method: MinHash) -> DataFrame:
 
     tiles = _tiles(nodes, method)
     schema = f"{tiles.select(*_TILE, 'key').schema.toDDL()}, place int, partners array<int>"
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "key").mapInArrow(
-        prune, schema
-    )
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "key")
+    return ordered.mapInArrow(prune, schema)
 
 
 def _surviving_partners(rows: pa.Table, method: MinHash) -> pa.Table:
@@ -215,7 +214,7 @@ def _surviving_partners(rows: pa.Table, method: MinHash) -> pa.Table:
 def _verified(
     documents: DataFrame, nodes: DataFrame, method: MinHash, report: Report, schema: str
 ) -> DataFrame:
-    """What ``report`` makes of each tile's nodes, their linked pairs and these pairs' similarity."""
+    """What ``report`` makes of each tile's nodes, linked pairs and their similarities."""
 
     def verify(tile: pa.Table) -> pa.Table:
         left = pc.list_parent_indices(tile["partners"]).to_numpy()
@@ -240,7 +239,7 @@ def _verified(
 
 
 def _links(documents: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
-    """Per linked node and tile: the rows it ``links`` to, and the ``hub`` of its component there."""
+    """Per linked node and tile: the rows it ``links`` to, and the ``hub`` of its part there."""
     return _verified(documents, nodes, method, _summary, f"key {_KEY}, hub {_KEY}, links long")
 
 
@@ -258,5 +257,5 @@ def _summary(nodes: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """The lowest node of its class, ``root``, for each node ``key`` that is not itself the lowest."""
+    """The lowest node of its class, ``root``, for each node ``key`` but the lowest itself."""
     return connected_components(links.select("key", "hub")).withColumnRenamed("node", "key")

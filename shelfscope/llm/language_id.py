@@ -35,7 +35,9 @@ _UNITS_PER_NAT = 16
 _EXCLUDED = -(2**20)
 _SCRIPT_SHARE = 0.02
 _POOLED_SHARE = 0.01
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = (
+    "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+)
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ def with_site_rates(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     sums = [F.sum(name).alias(f"{name}_sum") for name in measures]
     squares = [F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in measures]
-    paths = stage(rows.groupBy("host", "path").agg(F.count("*").alias("n"), *sums, *squares), "paths")
+    per_path = rows.groupBy("host", "path").agg(F.count("*").alias("n"), *sums, *squares)
+    paths = stage(per_path, "paths")
     host_sums = [F.sum(f"{name}_sum").alias(f"{name}_host_sum") for name in measures]
     hosts = stage(paths.groupBy("host").agg(F.sum("n").alias("host_n"), *host_sums), "hosts")
     sites = stage(paths.join(hosts, "host"), "sites")

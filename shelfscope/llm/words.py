@@ -77,7 +77,7 @@ def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each position that has so many, whichever text they are in."""
+    """A hash of the ``size`` words from each position that has so many, also across texts."""
     count = max(len(hashes) - size + 1, 0)
     grams = hashes[:count].copy()
     for shift in range(1, size):

@@ -38,7 +38,9 @@ def exact(left: str, right: str) -> tuple[float, float, int]:
 def overlapping(words: int) -> list[tuple[str, str]]:
     random = Random(words)
     shared = [prose(random, words * tenths // 10) for tenths in range(11)]
-    return [(f"{text} {prose(random, 9)}", f"{prose(random, words // 2)} {text}") for text in shared]
+    return [
+        (f"{text} {prose(random, 9)}", f"{prose(random, words // 2)} {text}") for text in shared
+    ]
 
 
 def test_small_sets_are_measured_exactly(spark):
@@ -48,7 +50,9 @@ def test_small_sets_are_measured_exactly(spark):
 
 def test_large_sets_are_estimated_within_the_sampling_error(spark):
     pairs = overlapping(9000)[2:]
-    for pair, (resemblance, containment, count) in zip(pairs, estimates(spark, pairs, BottomK(512))):
+    for pair, (resemblance, containment, count) in zip(
+        pairs, estimates(spark, pairs, BottomK(512))
+    ):
         assert (resemblance, containment) == pytest.approx(exact(*pair)[:2], abs=0.07)
         assert count == pytest.approx(exact(*pair)[2], rel=0.15)
 

@@ -13,7 +13,9 @@ from shelfscope.llm.queries import page_texts
 from tests.llm.corpus import stored, with_clashing_columns
 from tests.support import rows, sorted_rows
 
-FIRST = "The river rose overnight, and by morning the lower town was cut off. Boats went out at six."
+FIRST = (
+    "The river rose overnight, and by morning the lower town was cut off. Boats went out at six."
+)
 SECOND = "Nobody was hurt, the mayor said; the bridge, however, will stay closed until next spring."
 BODY = f"<p>{FIRST}</p><h2>Damage</h2><ul><li>Two mills</li></ul><p>{SECOND}</p><p>So.</p>"
 TEXT = f"Flood {FIRST} Damage Two mills {SECOND} So."
@@ -46,14 +48,15 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout):
-    assert main_text(f"<!DOCTYPE html><html><head><title>Daily</title></head>{LAYOUTS[layout]}") == TEXT
+    head = "<!DOCTYPE html><html><head><title>Daily</title></head>"
+    assert main_text(head + LAYOUTS[layout]) == TEXT
 
 
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
         ("<p>A&amp;B &lt;p&gt; &#233;&#xE9;&nbsp; \n&amp;lt;", "A&B <p> éé &lt;"),
-        ("<p>un<b>bro</b>ken, <a href=x title='a>b'>linked</a> words</p>", "unbroken, linked words"),
+        ("<p>un<b>bro</b>ken, <a href=x title='a>b'>linked</a> text</p>", "unbroken, linked text"),
         ("<p>1 < 2 <3</p>", "1 < 2 <3"),
         ('<script>a="</p><p>x"</script><style>p{}</style><!-- <p>y --><p>Kept.', "Kept."),
         ('<p>Kept.<span hidden>x</span></p><p style="display: none">Not this.</p>', "Kept."),
@@ -70,7 +73,9 @@ def test_markup_details(page, expected):
     assert main_text(page) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>a. ", "<b>", "</b>", "<a ", "<!--", '<i x="', "<", "&#1", "1"])
+@pytest.mark.parametrize(
+    "piece", ["<div>a. ", "<b>", "</b>", "<a ", "<!--", '<i x="', "<", "&#1", "1"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text("&#" + piece * 50_000)
@@ -80,9 +85,13 @@ def test_hostile_markup_takes_linear_time(piece):
 def test_odd_rows(spark):
     long = "<article>" + f"<p>{FIRST}</p>" * 20_000
     pages = [(1, None), (2, ""), (None, "<p>A."), (3, "<p>B."), (3, "<p>B."), (4, long)]
-    table = spark.createDataFrame([(*page, "old") for page in pages], "id int, html string, text string")
+    table = spark.createDataFrame(
+        [(*page, "old") for page in pages], "id int, html string, text string"
+    )
     found = rows(extract_main_text(with_clashing_columns(table)).select("text", "row"))
-    assert found == [(text, "kept") for text in ("", "", "A.", "B.", "B.", " ".join([FIRST] * 20_000))]
+    assert found == [
+        (text, "kept") for text in ("", "", "A.", "B.", "B.", " ".join([FIRST] * 20_000))
+    ]
     assert rows(extract_main_text(table.where("id > 9"))) == []
 
 

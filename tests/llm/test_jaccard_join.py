@@ -41,9 +41,13 @@ def classes(documents) -> list[tuple]:
 def planted() -> list[tuple[int, str]]:
     """A crowd of near copies, a chain, exact copies, a shared passage and a pair at just 0.8."""
     random = Random(6)
-    crowd, chain, passage = prose(random, 120).split(), prose(random, 400).split(), prose(random, 60)
+    crowd, chain, passage = prose(
+        random, 120
+    ).split(), prose(random, 400).split(), prose(random, 60)
     texts = [
-        " ".join("changed" if random.random() < 0.012 else word for word in crowd) for _ in range(70)
+        " ".join(
+            "changed" if random.random() < 0.012 else word for word in crowd
+        ) for _ in range(70)
     ]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{passage} {prose(random, random.randrange(5, 40))}" for _ in range(40)]
@@ -69,7 +73,9 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_those_at_half(shared_wor
     random, method = Random(7), MinHash()
     passages = [prose(random, shared_words) for _ in range(1000)]
     texts = [f"{passage} {prose(random, 10)}" for passage in passages for _ in range(2)]
-    signatures, left = method.signatures(method.shingle_sets(pa.array(texts))), np.arange(0, 2000, 2)
+    signatures, left = method.signatures(
+        method.shingle_sets(pa.array(texts))
+    ), np.arange(0, 2000, 2)
     jaccard = (shared_words - 4) / (shared_words + 16)
     agreement = (signatures[left] == signatures[left + 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(jaccard, abs=0.005)

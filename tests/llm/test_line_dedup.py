@@ -48,7 +48,9 @@ def test_odd_rows(spark):
     documents = [*odd_documents(), (1, "same\n" * 100_000)]
     cut = remove_repeated_lines(with_clashing_columns(frame(spark, documents)))
     later_copy = (9005, dict(documents)[9004])
-    expected = [(9005, "") if row == later_copy else row for row in documents[:-1]] + [(1, "same\n")]
+    expected = [
+        (9005, "") if row == later_copy else row for row in documents[:-1]
+    ] + [(1, "same\n")]
     assert sorted_rows(cut.select("doc_id", "text")) == sorted_rows(frame(spark, expected))
     assert set(rows(cut.select("row", "key", "lines"))) == {("kept",) * 3}
     assert rows(remove_repeated_lines(frame(spark, []))) == []

@@ -40,7 +40,9 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
 
 def plain_pieces(documents, capacity: int) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), []
-    encoded = tokenizer.encode_batch([text or "" for _, text in documents], add_special_tokens=False)
+    encoded = tokenizer.encode_batch(
+        [text or "" for _, text in documents], add_special_tokens=False
+    )
     for (doc_id, _), encoding in zip(documents, encoded):
         ids = np.array([*encoding.ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):

@@ -56,7 +56,9 @@ def test_posteriors_beat_both_raw_site_means_and_the_global_mean(spark):
         for path in range(6):
             truth = random.betavariate(20 * rate, 20 * (1 - rate))
             draws = range(random.choice([2, 3, 5, 40]))
-            records += [(f"h{host}", f"p{path}", float(random.random() < truth), truth) for _ in draws]
+            records += [
+                (f"h{host}", f"p{path}", float(random.random() < truth), truth) for _ in draws
+            ]
     _, _, own, truth, _, posterior = map(np.array, zip(*site_rates(spark, records)))
     _, sites, sizes = np.unique(truth, return_inverse=True, return_counts=True)
     others = (np.bincount(sites, own)[sites] - own) / (sizes[sites] - 1)
@@ -79,7 +81,9 @@ def test_the_site_tips_equal_texts_apart_but_does_not_outvote_a_clear_one(spark)
     probes = [(200, good[0][1], "library"), (201, good[0][1], "farm"), (202, None, "farm")]
     documents = spark.createDataFrame(good + junk + probes, "doc_id long, text string, site string")
     labels = spark.createDataFrame([(n, int(n < 60), 0) for n in range(120)], LABELS)
-    scored = score_quality(documents, train_classifiers(documents, labels), F.col("site"), F.lit(""))
+    scored = score_quality(
+        documents, train_classifiers(documents, labels), F.col("site"), F.lit("")
+    )
     quality = dict(rows(scored.select("doc_id", "quality")))
     assert quality[200] > quality[201] > 0.5 > 0.1 > quality[202]
 
@@ -100,5 +104,7 @@ def test_odd_rows(spark, labels):
 
 def test_hosts_and_sections_of_urls(spark):
     urls = ["https://WWW.Example.org/news/1?x=/y/", "http://m.example.org/7#top", "no url", None]
-    parts = frame(spark, enumerate(urls)).select(url_host(F.col("text")), url_section(F.col("text")))
+    parts = frame(spark, enumerate(urls)).select(
+        url_host(F.col("text")), url_section(F.col("text"))
+    )
     assert rows(parts) == [("example.org", "news"), ("m.example.org", ""), *[(None, None)] * 2]

@@ -38,7 +38,9 @@ def test_the_permutation_is_one_to_one_and_can_be_inverted(spark, size):
 def test_numbers_beyond_32_bits_make_the_round_trip(spark):
     permutation = Permutation(10**11 + 3)
     numbers = spark.range(0, permutation.size, 10**9 + 7)
-    assert numbers.where(permutation.invert(permutation.apply(F.col("id"))) != F.col("id")).isEmpty()
+    assert numbers.where(
+        permutation.invert(permutation.apply(F.col("id"))) != F.col("id")
+    ).isEmpty()
 
 
 def test_neighbours_are_scattered(spark):
