@@ -33,33 +33,50 @@ def regime_shifts(star: Star, lasting: int = 7, min_shift_pct: float = 1.0) -> D
     of its own stretch. A stretch of fewer than ``lasting`` facts counts as a step between its
     lasting neighbours or at either end of the history, but not as a dip or spike that passed.
     """
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    later = by_date().rowsBetween(1, Window.unboundedFollowing)
-    level, facts, before = F.col("level"), F.col("facts"), F.col("before")
-    outermost = F.lag(level).over(by_date()).isNull() | F.lead(level).over(by_date()).isNull()
-    around = F.last("anchor", True).over(earlier), F.first("anchor", True).over(later)
+    levels, before, after = F.col("levels"), F.col("before"), F.col("after")
+    successive = F.transform(
+        levels, lambda own, at: F.struct(F.get(levels, at - 1).alias("before"), own.alias("after"))
+    )
+    ratio = after["level"] / before["level"]
     needed = F.greatest(
         F.lit(math.log1p(min_shift_pct / 100) - _ROUNDING),
-        F.col("limit") * F.sqrt(1 / facts + 1 / F.lag(facts).over(by_date())),
-    )
-    shifts = (
-        _stretches(_regular_prices(star.facts))
-        .where(facts >= _FEWEST_FACTS)
-        .withColumn("anchor", F.when((facts >= lasting) | outermost, level))
-        .withColumn("is_step", (level > F.least(*around)) & (level < F.greatest(*around)))
-        .where(F.col("anchor").isNotNull() | F.col("is_step"))
-        .withColumns({"before": F.lag(level).over(by_date()), "needed": needed})
-        .where(F.abs(F.log(level / before)) >= F.col("needed"))
+        F.col("limit") * F.sqrt(1 / before["facts"] + 1 / after["facts"]),
     )
-    return star.with_product(shifts).select(
-        "sku",
-        F.col("date_id").alias("shift_date"),
-        money(before).alias("level_before"),
-        money(level).alias("level_after"),
-        F.round(100 * (level / before - 1), 2).alias("shift_pct"),
+    return (
+        star.with_product(_regular_prices(star.facts))
+        .withColumn("stretches", _stretches(F.col("history"), F.col("limit")))
+        .withColumn("levels", _without_passing(F.col("stretches"), lasting))
+        .select("sku", "limit", F.inline(successive))
+        .where(F.abs(F.log(ratio)) >= needed)
+        .select(
+            "sku",
+            after["date_id"].alias("shift_date"),
+            money(before["level"]).alias("level_before"),
+            money(after["level"]).alias("level_after"),
+            F.round(100 * (ratio - 1), 2).alias("shift_pct"),
+        )
     )
 
 
+def _without_passing(stretches: Column, lasting: int) -> Column:
+    """The lasting and the outermost stretches, and those that lie between two of these in price."""
+    count = F.size(stretches)
+
+    def anchor(stretch: Column, at: Column) -> Column:
+        return F.when(
+            (stretch["facts"] >= lasting) | (at == 0) | (at == count - 1), stretch["level"]
+        )
+
+    def counts(stretch: Column, at: Column) -> Column:
+        anchors, level = F.transform(stretches, anchor), stretch["level"]
+        earlier = F.try_element_at(F.array_compact(F.slice(anchors, 1, at)), F.lit(-1))
+        later = F.get(F.array_compact(F.slice(anchors, at + 2, count)), 0)
+        is_step = (level > F.least(earlier, later)) & (level < F.greatest(earlier, later))
+        return anchor(stretch, at).isNotNull() | is_step
+
+    return F.filter(stretches, counts)
+
+
 def _regular_prices(facts: DataFrame) -> DataFrame:
     """Per product, its ``history`` without glitches and the ``limit`` that a change must exceed."""
     price, previous, following = F.col("cents"), F.col("previous"), F.col("following")
@@ -84,8 +101,8 @@ def _regular_prices(facts: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(products: DataFrame) -> DataFrame:
-    """Per stretch between change points: its first ``date_id``, ``facts`` and median ``level``."""
+def _stretches(history: Column, limit: Column) -> Column:
+    """The stretches between change points: first ``date_id``, ``facts`` and median ``level``."""
 
     @F.arrow_udf("array<struct<first: int, size: int>>")
     def cut(prices: pa.Array, limits: pa.Array) -> pa.Array:
@@ -98,12 +115,12 @@ def _stretches(products: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
 
     def described(span: Column) -> Column:
-        prices = F.sort_array(F.slice("history.cents", span["first"] + 1, span["size"]))
+        prices = F.sort_array(F.slice(history["cents"], span["first"] + 1, span["size"]))
         return F.struct(
-            F.col("history")[span["first"]]["date_id"].alias("date_id"),
+            history[span["first"]]["date_id"].alias("date_id"),
             span["size"].alias("facts"),
             prices[F.shiftright(span["size"], 1)].alias("level"),
         )
 
-    spans = cut("history.cents", "limit")
-    return products.select("product_id", "limit", F.inline(F.transform(spans, described)))
+    spans = F.filter(cut(history["cents"], limit), lambda span: span["size"] >= _FEWEST_FACTS)
+    return F.transform(spans, described)
