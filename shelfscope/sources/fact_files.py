@@ -64,6 +64,8 @@ class FactFiles:
         """The highest key handed out, and at least 0. Only without a note are the files read."""
         if noted := self.key_note.read_note():
             return max(noted.values())
+        if self.months() == []:
+            return 0
         return self.above(0).agg(F.max(FACTS.key)).first()[0] or 0
 
     def file_sizes(self, month: int) -> list[int]:

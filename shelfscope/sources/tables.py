@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import secrets
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfscope.schemas import Table
@@ -28,6 +31,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def schema_only_file(table: Table) -> bytes:
+    """A Parquet file with the table's columns and no rows."""
+    file = pa.BufferOutputStream()
+    pq.ParquetWriter(file, to_arrow_schema(table.schema), store_decimal_as_integer=True).close()
+    return file.getvalue().to_pybytes()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table that may not have been written yet."""
     if not StoragePath(spark, path).exists():

@@ -5,25 +5,27 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.execution import side_by_side
 from shelfscope.functions.dates import parse_date
 from shelfscope.operators.series import between, dated
 from shelfscope.operators.star import Star
 from shelfscope.schemas import DATES, FACTS, STAR_TABLES, Table
 from shelfscope.scratch import scratch_folder
 from shelfscope.sources.fact_files import FactFiles, LayoutError
-from shelfscope.sources.months import MONTH, month_of, months_of, with_month
-from shelfscope.sources.tables import appending, empty_frame, table_path
+from shelfscope.sources.months import month_of, months_of
+from shelfscope.sources.tables import appending, empty_frame, schema_only_file, table_path
 from shelfscope.storage import StoragePath
 
 # Session settings, as yyyy-MM-dd, that limit the facts which `read_star` gives.
 WINDOW_SETTINGS = ("spark.shelfscope.firstDate", "spark.shelfscope.lastDate")
 _SHARED_PATHS = "_shared_paths"
+# The file without rows from which other tools learn a new dimension's columns.
+_SCHEMA_FILE = "schema.parquet"
 
 
 class Warehouse:
@@ -39,15 +41,16 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the tables that are absent, leaving the others as they are."""
-
-        def create_table(table: Table) -> None:
+        for table in STAR_TABLES:
             self.finish_replace(table)
-            rows, partitions = empty_frame(self.spark, table.schema), []
+            if StoragePath(self.spark, self._path(table)).exists():
+                continue
             if table is FACTS:
-                rows, partitions = with_month(rows), [MONTH]
-            rows.write.mode("ignore").partitionBy(partitions).parquet(self._path(table))
-
-        side_by_side(self.spark, *(partial(create_table, table) for table in STAR_TABLES))
+                self.fact_files().note_highest_key()
+            else:
+                file = StoragePath(self.spark, f"{self._path(table)}/_{_SCHEMA_FILE}")
+                file.write_bytes(schema_only_file(table))
+                file.rename(f"{self._path(table)}/{_SCHEMA_FILE}")
 
     def clone(self, location: str | None = None) -> Warehouse:
         """A writable copy, by default in a scratch folder, that shares this warehouse's files.
@@ -69,6 +72,8 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now, with the declared schema. Later appends do not show in them."""
+        if self._is_new(table):
+            return empty_frame(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema)
         parts = (reader.parquet(path).select(*table.columns) for path in self._paths(table))
         return reduce(DataFrame.union, parts)
@@ -102,10 +107,10 @@ class Warehouse:
         """
         if table is FACTS:
             return self.fact_files().highest_key()
-        highest = max(self.read(table).agg(F.max(table.key)).first()[0] or 0, 0)
-        for child in (child for child in STAR_TABLES if table in child.parents):
-            # With this filter, file statistics skip nearly all rows.
-            beyond = self.read(child).where(F.col(table.key) > highest)
+        highest, children = 0, (child for child in STAR_TABLES if table in child.parents)
+        for holder in filterfalse(self._is_new, (table, *children)):
+            # With this filter, file statistics skip nearly all rows of the children.
+            beyond = self.read(holder).where(F.col(table.key) > highest)
             highest = beyond.agg(F.max(table.key)).first()[0] or highest
         return highest
 
@@ -139,6 +144,14 @@ class Warehouse:
             if StoragePath(self.spark, f"{stem}.old").exists():
                 StoragePath(self.spark, f"{stem}.new").rename(self._path(table))
 
+    def _is_new(self, table: Table) -> bool:
+        """Whether a table's folder holds no rows yet, so that no job need read it."""
+        folder = StoragePath(self.spark, self._path(table))
+        if folder.is_file() or not folder.exists() or self._shared_paths(table).exists():
+            return False
+        names = StoragePath(self.spark, f"{self._path(table)}/[!_.]*")
+        return names.count_matches() <= 1 and names.matching_names() in ([], [_SCHEMA_FILE])
+
     def _path(self, table: Table) -> str:
         return table_path(self.location, table)
 

@@ -13,8 +13,8 @@ class StoragePath:
     """A file or folder on any file system the session is configured for."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -31,6 +31,9 @@ class StoragePath:
         """The names of the files and folders that this path matches as a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path) or [])
 
+    def count_matches(self) -> int:
+        return len(self._fs.globStatus(self._path) or [])
+
     def matching_sizes(self) -> list[int]:
         """The sizes in bytes of the files that this path matches as a glob pattern."""
         return [entry.getLen() for entry in self._fs.globStatus(self._path) or []]
@@ -53,11 +56,14 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._fs.create(self._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, target: str) -> None:
-        destination = self._jvm.org.apache.hadoop.fs.Path(target)
+        destination = self._new_path(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path, destination):
             raise OSError(f"could not rename {self._path} to {target}")

@@ -196,3 +196,23 @@ def test_a_product_has_left_after_thirty_quiet_days_and_none_enters_on_the_first
     ]
     found = answer(reports.assortment_churn, facts)
     assert found == [("Home", day(4), 1, 0), ("Home", day(11), 0, 1)]
+
+
+def test_stickiness_compares_regular_prices_across_sales(answer):
+    facts = [fact(1, 1, 10), sale(1, 2, 5), fact(1, 4, 10), fact(1, 5, 12), fact(1, 9, 9)]
+    assert_same_rows(answer(reports.price_stickiness, facts), [(*PAIR, 3, 1, 1, 4.0, 22.5)])
+
+
+def test_only_the_very_next_day_shows_that_a_product_ran_out(answer):
+    facts = [sale(1, 1, 5), fact(1, 2, 5, in_stock=False), sale(1, 3, 5)]
+    facts += [fact(1, 5, 5, in_stock=False), fact(2, 1, 5), fact(2, 2, 5)]
+    facts += [fact(2, 3, 5, in_stock=False)]
+    assert answer(reports.promo_stockouts, facts) == [("Acme", 1, 100.0, 2, 50.0, 2.0)]
+
+
+def test_an_alias_must_point_at_exactly_one_stored_sku(answer):
+    stored = [product(1, "k1"), product(2, "7"), product(3, "07")]
+    skus = [" K1", " K1", "k1", "007", "k2"]
+    feed = [observation(seq, 1, sku, seq, 5) for seq, sku in enumerate(skus)]
+    found = answer(audits.sku_aliases, dim_product=stored, observations=feed)
+    assert found == [(" K1", "k1", 2, day(1))]
