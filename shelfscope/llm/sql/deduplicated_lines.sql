@@ -23,13 +23,27 @@ repeats AS (
 covered AS (
     SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number, true AS removed
     FROM repeats
+),
+spans AS (
+    SELECT doc_id, list(span ORDER BY span) AS spans
+    FROM (
+        SELECT doc_id, {'start': min(number)::INT - 1, 'end': max(number)::INT} AS span
+        FROM (
+            SELECT *, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run
+            FROM covered
+        )
+        GROUP BY doc_id, run
+    )
+    GROUP BY doc_id
 )
 SELECT doc_id,
     CASE WHEN count(line) > 0 THEN
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (removed IS NULL), '')
     END AS text,
-    count(line) AS n_lines, count(removed) AS n_removed
+    count(line) AS n_lines, count(removed) AS n_removed,
+    coalesce(any_value(spans), []) AS removed_spans
 FROM documents
 LEFT JOIN lines USING (doc_id)
 LEFT JOIN covered USING (doc_id, number)
+LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id

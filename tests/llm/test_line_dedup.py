@@ -57,5 +57,5 @@ def test_odd_rows(spark):
 
 
 def test_the_query_matches_its_statement(spark, sample):
-    found = deduplicated_lines(spark, sample).drop("removed_spans")
+    found = deduplicated_lines(spark, sample)
     assert sorted_rows(found) == sorted_rows(stated(sample, "deduplicated_lines"))
