@@ -16,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.llm.batches import bounds_of
 from shelfscope.llm.words import salted
 
 FAN_OUT = 512
-_PACKETS = "shard long, block long, sender long, payload binary"
+_PACKETS = pa.schema(
+    {"shard": pa.int64(), "block": pa.int64(), "sender": pa.int64(), "payload": pa.binary()}
+)
 _REPLIES = "shard long, block long, part long, payload binary"
 
 
@@ -92,7 +95,8 @@ def _level(units: DataFrame, n_blocks: int, count: Counting, use: Using, schema:
                 "block": [block // fan] * len(payloads),
                 "sender": [block] * len(payloads),
                 "payload": list(payloads.values()),
-            }
+            },
+            _PACKETS,
         )
 
     def merge(packets: pa.Table) -> Tally:
@@ -111,9 +115,10 @@ def _level(units: DataFrame, n_blocks: int, count: Counting, use: Using, schema:
 
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
         own, payloads = count(rows), replies.sort_by("part")["payload"].to_pylist()
-        own.counts[:, np.concatenate(routes(own.keys))] = np.hstack(list(map(unpack, payloads)))
+        for route, payload in zip(filter(len, routes(own.keys)), payloads, strict=True):
+            own.counts[:, route] = unpack(payload)
         return use(rows, own)
 
-    packets = grouped.applyInArrow(send, _PACKETS)
+    packets = grouped.applyInArrow(send, from_arrow_schema(_PACKETS))
     replies = _level(packets, -(-n_blocks // fan), merge, answer, _REPLIES)
     return grouped.cogroup(replies.groupBy("shard", "block")).applyInArrow(receive, schema)

@@ -28,7 +28,9 @@ from shelfscope.scratch import stage, staged
 TOKENS_PER_BLOCK = 2**19
 _WORDS_PER_COUNT = 2**22
 _BOUNDARY, _UNKNOWN = 1, 2
-_SCORES = "doc_id long, n_tokens long, in_target boolean, target_loss double, background_loss double"
+_SCORES = (
+    "doc_id long, n_tokens long, in_target boolean, target_loss double, background_loss double"
+)
 
 
 def cross_entropy_difference(
@@ -56,16 +58,19 @@ def cross_entropy_difference(
     symbols = len(vocabulary) + _UNKNOWN
     if order < 1 or (symbols + 1) ** order >= 2**63:
         raise ValueError(f"order {order} is not possible with {symbols} different tokens")
-    members = target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    flagged = _encode(documents, vocabulary).join(members, "doc_id", "left")
-    encoded = stage(flagged.fillna({"in_target": False}), "tokens")
-
-    size, target = F.col("n_tokens"), F.col("in_target")
-    totals = encoded.agg(F.count_if(target), F.count("*"), F.sum(F.when(target, size)), F.sum(size))
-    texts, tokens = np.array([total or 0 for total in totals.first()]).reshape(2, 2)
+    encoded = stage(_encode(documents, vocabulary), "tokens")
+    members = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
+    sizes = (
+        rows.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+        for rows in (encoded.join(members, "doc_id", "left_semi"), encoded)
+    )
+    texts, tokens = np.array(list(sizes)).T
     models = _Models(order, symbols, smoothing, texts, tokens)
+
+    # A target id goes to its document's block as a row without tokens, which spares a join.
     n_blocks = 1 + int(tokens[1]) // TOKENS_PER_BLOCK
-    blocks = encoded.withColumn("block", F.pmod(F.xxhash64("doc_id", "tokens"), n_blocks))
+    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("tokens")))
+    blocks = encoded.unionByName(members, True).withColumn("block", F.pmod(draw, n_blocks))
     scores = with_totals(blocks, n_blocks, models.count, models.score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -114,6 +119,13 @@ def _encode(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")
 
 
+def _documents_of(block: pa.Table) -> pa.Table:
+    """A block's rows with tokens, and whether each is ``in_target``."""
+    is_member = block["tokens"].is_null()
+    documents, members = block.filter(pc.invert(is_member)), block["doc_id"].filter(is_member)
+    return documents.append_column("in_target", pc.is_in(documents["doc_id"], members))
+
+
 @dataclass(frozen=True)
 class _Models:
     """The two models but for their n-gram counts. Pairs hold the target's figure, then all's."""
@@ -126,6 +138,7 @@ class _Models:
 
     def count(self, block: pa.Table) -> Tally:
         """The n-grams that end at each token, order by order, as numbers with a digit per token."""
+        block = _documents_of(block)
         sizes = block["n_tokens"].to_numpy()
         tokens = np.frombuffer(b"".join(block["tokens"].to_pylist()), "<u4").astype(np.int64)
         places, grams = ranges(0, sizes), [tokens]
@@ -136,9 +149,10 @@ class _Models:
         return tally(np.concatenate(grams), np.array([in_target, np.ones_like(in_target)]))
 
     def score(self, block: pa.Table, totals: Tally) -> pa.Table:
+        block = _documents_of(block)
         sizes, in_target = block["n_tokens"].to_numpy(), block["in_target"].to_numpy()
         bounds = bounds_of(sizes)
-        owners, grams = owners_of(bounds), totals.numbers.reshape(self.order, -1)
+        owners, grams = owners_of(bounds), totals.numbers.reshape(self.order, bounds[-1])
         in_own_text = (distinct(numbers * len(block) + owners)[1] for numbers in grams)
         own_counts = [np.bincount(numbers)[numbers] for numbers in in_own_text]
 
