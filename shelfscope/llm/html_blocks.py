@@ -27,6 +27,7 @@ _INLINE = set(
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _SILENT = set("audio button canvas datalist object select svg template video".split())
+_CONTAINERS = {"", "html", "body", "main", "article", "section", "div", "td", "form"}
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -41,7 +42,11 @@ _ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """An element; those inside it are numbered from ``number`` to ``last``."""
+    """An element; those inside it are numbered from ``number`` to ``last``.
+
+    ``container`` is the nearest one that groups blocks, and ``divisions`` counts the ``div``s from
+    the root; both include the element itself.
+    """
 
     tag: str
     attributes: dict[str, str]
@@ -51,6 +56,10 @@ class Element:
     in_link: bool = False
     silent: bool = False
 
+    def __post_init__(self) -> None:
+        self.container = self if self.tag in _CONTAINERS else self.parent.container
+        self.divisions = (self.parent.divisions if self.parent else 0) + (self.tag == "div")
+
 
 @dataclass(eq=False)
 class Block:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from shelfscope.llm.html_blocks import Block, Element, parse_blocks
 
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_CONTAINERS = {"", "html", "body", "main", "article", "section", "div", "td", "form"}
+_PAGE = {"", "html", "body"}
 # Tags, and words in class, id or role, that usually mark page furniture or the article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_WORDS = set(
@@ -77,12 +78,19 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Block, tuple[int, bool]]:
-    """Each block's path: a number for the tags and names above it, and if it ends in a link."""
-    numbers, paths = {}, {}
+    """Each block's path: a number for the tags and classes above it, and if it ends in a link.
+
+    Cells, and divisions with several blocks but no class, are told apart by their place.
+    """
+    held, numbers, paths = Counter(block.element for block in blocks), {}, {}
+    for element in reversed(elements):
+        held[element.parent] += held[element]
     for element in elements:
-        step = (paths.get(element.parent), element.tag, _words(element))
+        placed = element.tag == "td" or (element.tag == "div" and held[element] > 1)
+        name = element.attributes.get("class") or (placed and element.number)
+        step = (paths.get(element.parent), element.tag, name)
         paths[element] = numbers.setdefault(step, len(numbers))
-    return {block: (paths[block.element], _prose_share([block]) < 0.2) for block in blocks}
+    return {block: (paths[block.element], _is_link(block)) for block in blocks}
 
 
 def _fused_ratios(nodes: list[Block]) -> float:
@@ -101,6 +109,10 @@ def _prose_share(nodes: list[Block]) -> float:
     return max(0.0, 1 - links / sum(len(node.text) for node in nodes))
 
 
+def _is_link(block: Block) -> bool:
+    return _prose_share([block]) < 0.2
+
+
 def _affinity(nodes: list[Block], nearby: set[Block]) -> float:
     """How much of the best score a path borrows: all if it is nearby, unless it lists links."""
     prose = 1.0 if nodes[0].element.tag == "p" else min(1.0, 2.5 * _prose_share(nodes))
@@ -108,19 +120,39 @@ def _affinity(nodes: list[Block], nearby: set[Block]) -> float:
 
 
 def _around(best: list[Block], blocks: list[Block]) -> set[Block]:
-    """The blocks in the article or else the container of the best path, and a title just above."""
-    containers, element = [], best[0].element
-    while element:
-        if element.tag in _CONTAINERS and element.last >= best[-1].element.number:
-            containers.append(element)
-        element = element.parent
+    """The blocks that are close to the best path in the tree.
+
+    Those are the blocks of its article or else its container, but for a deeply nested tail such as
+    a discussion; a title just above; and the like parts that stand under the same title.
+    """
+    containers = [each for each in _containers(best[0]) if each.last >= best[-1].element.number]
     scope = next((element for element in containers if element.tag == "article"), containers[0])
     inside = [block for block in blocks if scope.number <= block.element.number <= scope.last]
-    above = blocks[: blocks.index(inside[0])]
+    while inside[-1].element.divisions > best[0].element.divisions + 1:
+        inside.pop()
     if any(block.element.tag == "h1" for block in inside):
         return set(inside)
-    titles = [block for block in above[-3:] if block.element.tag == "h1"]
-    return {*inside, *titles, *(block for block in above[-1:] if block.element.tag in _HEADINGS)}
+
+    above = blocks[: blocks.index(inside[0])]
+    nearby = {*inside, *(block for block in above[-3:] if block.element.tag == "h1")}
+    nearby.update(block for block in above[-1:] if block.element.tag in _HEADINGS)
+    beside = [block for block in blocks if block.element.parent is scope.parent]
+    if any(block.element.tag == "h1" for block in beside) and scope.parent.tag not in _PAGE:
+        nearby.update(block for block in beside if block.element.tag in {"p", *_HEADINGS})
+        if not _words(scope) & _ARTICLE_WORDS:
+            with_links = {b.element.container for b in blocks if _is_link(b)}
+            parts = {b.element.parent for b in blocks if b.element.tag == best[0].element.tag}
+            parts = {part for part in parts - with_links if part and part.parent is scope.parent}
+            nearby.update(block for block in blocks if block.element.parent in parts)
+    return nearby
+
+
+def _containers(block: Block) -> Iterator[Element]:
+    """The containers around a block, innermost first."""
+    element = block.element.container
+    while element:
+        yield element
+        element = element.parent and element.parent.container
 
 
 def _markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
@@ -155,8 +187,11 @@ def _markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Elemen
             weight = 0.0
         elif element.tag in ("article", "main"):
             weight *= 8
-        elif element.tag not in ("", "html", "body"):
+        elif element.tag not in _PAGE:
             weight *= (2 if words & _ARTICLE_WORDS else 1) * (4 if element in beside_title else 1)
+        # What lies two divisions below the title's is as likely a discussion as the article.
+        if element.tag == "div" == element.parent.tag and element.parent.parent in beside_title:
+            weight /= 2
         weights[element] = min(weight, 1024.0)
     return weights | {element: 0.0 for element in in_header if element.tag not in _HEADINGS}
 

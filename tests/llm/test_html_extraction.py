@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import time
+from random import Random
 
 import pytest
 
@@ -35,6 +36,12 @@ LAYOUTS = {
         <div class="zx"><h1>Flood</h1>{BODY}</div>
         <div class="w">{f"<div><b>Sam</b><p>{CHAT * 2}</p></div>" * 20}</div>
         <div class="e">All rights reserved.</div>""",
+    "classless": f"""<div><p>We use cookies.</p></div><div><h1>Flood</h1>{BODY}</div>
+        <div><ul>{LINKS}</ul><p>{CHAT}</p></div><div><p>All rights reserved.</p></div>""",
+    "split": f"""<div><h1>Flood</h1><div class="a"><p>{FIRST}</p></div><div class="ad">{CHAT}</div>
+        <div class="b"><h2>Damage</h2><p>Two mills</p><p>{SECOND}</p><p>So.</p></div>
+        <div class="c"><p>More news.</p><ul>{LINKS}</ul></div></div>""",
+    "discussed": f"<main><h1>Flood</h1>{BODY}<div>{f'<div><p>{CHAT}</p></div>' * 5}</div></main>",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{BODY}<td>Buy now, pay later!
         <tr><td>Imprint.</table>""",
     "form": f"""<form><div class="menu"><ul>{LINKS}</ul></div><div><h1>Flood</h1>{BODY}</div>
@@ -82,6 +89,19 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 20
 
 
+def test_any_tag_soup_gives_its_own_words_in_page_order():
+    random = Random(19)
+    tags = "div p h1 h2 li ul td tr table a b svg form article main header nav body section".split()
+    names = ["", "", ' class="post"', ' class="ad"', ' href="/"', " hidden", "/"]
+    for _ in range(3000):
+        parts = (
+            random.choice([f"<{tag}{random.choice(names)}>", f"</{tag}>", f" {number} "])
+            for number, tag in enumerate(random.choices(tags, k=40))
+        )
+        numbers = [int(word) for word in main_text("".join(parts)).split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows(spark):
     long = "<article>" + f"<p>{FIRST}</p>" * 20_000
     pages = [(1, None), (2, ""), (None, "<p>A."), (3, "<p>B."), (3, "<p>B."), (4, long)]

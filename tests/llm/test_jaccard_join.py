@@ -16,7 +16,7 @@ from shelfscope.llm.minhash import MinHash
 from shelfscope.llm.queries import near_duplicate_classes
 from tests.llm.corpus import frame, odd_documents, prose, stored, with_clashing_columns
 from tests.llm.test_fingerprints import shingles
-from tests.support import large_table_plans, rows, sorted_rows
+from tests.support import configured, large_table_plans, rows, sorted_rows
 
 
 def all_pairs(documents) -> list[tuple[int, int, float]]:
@@ -61,7 +61,8 @@ def test_classes_links_and_pairs_are_exact(spark, planted, monkeypatch, nodes_pe
     monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", nodes_per_block)
     expected = classes(planted)
     named = {row[2] for row in expected}
-    assert sorted_rows(similarity_classes(frame(spark, planted))) == expected
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert sorted_rows(similarity_classes(frame(spark, planted))) == expected
     with large_table_plans(spark):
         pairs = sorted_rows(similar_pairs(frame(spark, planted)))
     assert pairs == [pair for pair in all_pairs(planted) if named.issuperset(pair[:2])]
