@@ -38,6 +38,12 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 
+def text_apart(documents: DataFrame, **working: Column) -> DataFrame:
+    """Like `set_aside`, for work that replaces ``text``: it moves out, so it is carried once."""
+    rows = set_aside(documents, text=F.col("text"), **working)
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
 def restored(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo `set_aside` and add ``results``, each in place of an input column of its name."""
     stored = rows.schema["row"].dataType.names
@@ -51,6 +57,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """For `withColumn`: a later filter reads this column instead of repeating its expression."""
+    return F.explode(F.array(value))
+
+
 def covered_positions(spans: Column) -> Column:
     """The sorted positions inside any of the spans, which run from ``start`` to before ``end``."""
     positions = F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.columns import (
     bind,
+    computed_once,
     covered_positions,
     document_key,
     merged_spans,
     restored,
-    set_aside,
     span,
+    text_apart,
 )
 
 _PADDING = " \t\r"
@@ -40,17 +41,18 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one line")
     lines, removed = F.col("lines"), F.col("removed")
-    rows = set_aside(documents, key=document_key())
+    repeats = _repeats(lines, F.col("firsts"), window)
+    rows = text_apart(documents, key=document_key())
     marked = (
         rows.join(_first_occurrences(documents, window), "key", "left")
-        .withColumn("lines", _lines(F.col("row.text")))
-        .withColumn("removed", covered_positions(_repeats(lines, F.col("firsts"), window)))
+        .withColumn("lines", computed_once(_lines(F.col("text"))))
+        .withColumn("removed", computed_once(covered_positions(repeats)))
     )
     kept = F.array_except(_indexes(F.size(lines)), removed)
     shortened = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     return restored(
         marked,
-        text=F.when(F.size(removed) > 0, shortened).otherwise(F.col("row.text")),
+        text=F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
         n_lines=F.size(lines).cast("long"),
         n_removed=F.size(removed).cast("long"),
         removed_spans=merged_spans(removed),

@@ -53,6 +53,7 @@ def test_odd_rows(spark):
     ] + [(1, "same\n")]
     assert sorted_rows(cut.select("doc_id", "text")) == sorted_rows(frame(spark, expected))
     assert set(rows(cut.select("row", "key", "lines"))) == {("kept",) * 3}
+    assert rows(cut.where("n_removed > 4 AND text != ''").select("doc_id")) == [(1,)]
     assert rows(remove_repeated_lines(frame(spark, []))) == []
 
 
