@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.columns import restored, set_aside
+from shelfscope.llm.columns import restored, text_apart
 from shelfscope.llm.decontamination import drop_contaminated
 from shelfscope.llm.jaccard_join import drop_near_duplicates
 from shelfscope.llm.language_id import drop_unidentified, train_language_model
@@ -37,7 +37,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A document of which nothing is left goes. Texts that came null or empty stay, and rows that
     repeat both id and text are cut alike.
     """
-    cut = remove_repeated_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    cut = remove_repeated_lines(text_apart(docs, doc_id=F.col("doc_id")))
     untouched = F.col("n_removed") == 0
     return restored(
         cut.where(untouched | F.col("text").rlike(r"\S")),
