@@ -41,6 +41,7 @@ class FactFiles:
 
     def read(self, wanted: Callable[[int], bool]) -> DataFrame:
         """The ``wanted`` months and any files outside of months. No other folder is even listed."""
+        self.require_whole()
         parts = []
         for path in self._paths:
             months = filter(wanted, stored_months(self._spark, path))
@@ -78,6 +79,11 @@ class FactFiles:
             raise LayoutError(f"{self.path} is not stored by month; adopt the warehouse first")
         self._finish_rewrite()
 
+    def require_whole(self) -> None:
+        """Raise `LayoutError` in the middle of a `rewrite`, when a month may be missing."""
+        if self._swap_note.read_note():
+            raise LayoutError(f"a rewrite of {self.path} is unfinished; any load completes it")
+
     def require_own_files(self) -> None:
         """Raise `LayoutError` for a clone, which cannot `rewrite` the files that it shares."""
         if len(self._paths) > 1:

@@ -72,6 +72,8 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now, with the declared schema. Later appends do not show in them."""
+        if table is FACTS:
+            self.fact_files().require_whole()
         if self._is_new(table):
             return empty_frame(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema)

@@ -89,6 +89,8 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tables, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         stop_at_rename(patch, stop_at)
         compact_facts(warehouse)
+    with pytest.raises(fact_files.LayoutError, match="unfinished"):
+        warehouse.read(FACTS)
     merge_readings(warehouse, read_table(spark, Path(warehouse.location).parent, OBSERVATIONS))
 
     assert {pair[1] for pair in compact_facts(warehouse).values()} == {1}
