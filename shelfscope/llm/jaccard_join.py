@@ -9,6 +9,10 @@
    keep all other texts, and the nodes that are alone in their bucket, out of these joins.
 
 Pairs exist only as arrays inside a task. Between tasks travel one row per node and tile.
+
+The nodes of very large buckets first go through steps 3 and 4 with one central node, their leader.
+Those close enough to it form a *circle*, within which no pair has to be compared. A crowd of near
+copies of one text so costs one comparison per copy, and only its outliers meet all the others.
 """
 
 from __future__ import annotations
@@ -36,15 +40,15 @@ from shelfscope.llm.batches import (
 from shelfscope.llm.bloom import may_be_in
 from shelfscope.llm.columns import document_key, id_of, keyed_texts, restored, set_aside
 from shelfscope.llm.minhash import SIGNATURE_TYPE, MinHash
+from shelfscope.llm.tiles import TILE, Buckets
 from shelfscope.llm.words import salted
 from shelfscope.operators.graphs import connected_components
+from shelfscope.operators.joins import lookup_join
 from shelfscope.scratch import stage, staged
 
-SHINGLES_PER_BLOCK = 2**19
-NODES_PER_BLOCK = 512
 _PAIRS_PER_STEP = 2**19
 _KEY = "struct<id: long, text_hash: long>"
-_TILE = ["bucket", "band", "low", "high"]
+_LINKS = f"key {_KEY}, hub {_KEY}, links long"
 
 Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
@@ -61,7 +65,8 @@ def similarity_classes(documents: DataFrame, method: MinHash = MinHash()) -> Dat
     columns are ignored.
     """
     signed, nodes = _signed_nodes(documents, method)
-    links = _links(documents, nodes, method)
+    # Jaccard distance is a metric: two sets within half the allowed distance of a third are linked.
+    links = _links(documents, nodes, method, closeness=(1 + method.threshold) / 2)
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
     classes = (
         nodes.join(counts, "key", "left")
@@ -95,7 +100,8 @@ def similar_pairs(documents: DataFrame, method: MinHash = MinHash()) -> DataFram
         return pa.table({"one": keys.take(left), "other": keys.take(right), "jaccard": jaccard})
 
     _, nodes = _signed_nodes(documents, method)
-    pairs = _verified(documents, nodes, method, listed, f"one {_KEY}, other {_KEY}, jaccard double")
+    tiles, schema = Buckets.of(nodes, method).tiles(), f"one {_KEY}, other {_KEY}, jaccard double"
+    pairs = _verified(documents, nodes, tiles, method, listed, schema)
     return pairs.select(
         id_of(F.least("one", "other")).alias("left_id"),
         id_of(F.greatest("one", "other")).alias("right_id"),
@@ -106,7 +112,7 @@ def similar_pairs(documents: DataFrame, method: MinHash = MinHash()) -> DataFram
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One row of each of the `similarity_classes`, that with the lowest id, with all columns."""
     signed, nodes = _signed_nodes(documents, method)
-    outranked = _roots(_links(documents, nodes, method))
+    outranked = _roots(_links(documents, nodes, method, closeness=method.threshold))
     wordless = signed.where("size = 0").select("key")
     kept = nodes.join(outranked, "key", "left_anti").select("key").union(wordless)
     rows = set_aside(documents, key=document_key()).join(kept, "key", "left_semi")
@@ -146,41 +152,15 @@ def _signed_nodes(documents: DataFrame, method: MinHash) -> tuple[DataFrame, Dat
     return signed, stage(nodes, "nodes")
 
 
-def _tiles(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """A row with ``block`` and ``signature`` for each node in each tile that it belongs to."""
-    width, band = method.band_size * SIGNATURE_TYPE.itemsize, F.col("band")
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(method.bands - 1))))
-    entries = banded.select(
-        F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket"),
-        "band",
-        "key",
-        F.greatest("size", F.lit(SHINGLES_PER_BLOCK // NODES_PER_BLOCK)).alias("weight"),
-    )
-    blocks = F.least(F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK), F.count("*"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
-    # Read back from storage, the sizes make a join in which adaptive execution splits hot buckets.
-    shared = stage(sizes.where("nodes > 1").drop("nodes"), "buckets")
-    return (
-        entries.where(may_be_in(shared, "bucket"))
-        .join(shared, "bucket")
-        .join(nodes.select("key", "signature"), "key")
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "key", "signature")
-    )
-
-
-def _candidates(nodes: DataFrame, method: MinHash) -> DataFrame:
+def _candidates(tiles: DataFrame, method: MinHash) -> DataFrame:
     """The nodes of the pairs that survive, with their ``place`` in the tile and their partners'."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, _TILE):
+        for rows in whole_groups(batches, TILE):
             yield from _surviving_partners(rows, method).to_batches()
 
-    tiles = _tiles(nodes, method)
-    schema = f"{tiles.select(*_TILE, 'key').schema.toDDL()}, place int, partners array<int>"
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "key")
+    schema = f"{tiles.select(*TILE, 'key').schema.toDDL()}, place int, partners array<int>"
+    ordered = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "key")
     return ordered.mapInArrow(prune, schema)
 
 
@@ -189,14 +169,17 @@ def _surviving_partners(rows: pa.Table, method: MinHash) -> pa.Table:
     band, low, high, block = (rows[name].to_numpy() for name in ("band", "low", "high", "block"))
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), SIGNATURE_TYPE)
     signatures, own = signatures.reshape(len(rows), -1), np.arange(len(rows))
-    tiles, blocks = group_bounds(rows, _TILE), group_bounds(rows, [*_TILE, "block"])
+    tiles, blocks = group_bounds(rows, TILE), group_bounds(rows, [*TILE, "block"])
     tile_start, tile_end = tiles[:-1][owners_of(tiles)], tiles[1:][owners_of(tiles)]
     first_partner = np.where(low == high, own + 1, blocks[1:][owners_of(blocks)])
     counts = np.where(block == low, tile_end - first_partner, 0)
+    circles, alone = rows["circle"].fill_null(0).to_numpy(), rows["circle"].is_null().to_numpy()
 
     kept, involved, partners = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool), []
     for some in cuts(counts, _PAIRS_PER_STEP):
         left, right = np.repeat(own[some], counts[some]), ranges(first_partner[some], counts[some])
+        apart = alone[left] | (circles[left] != circles[right])
+        left, right = left[apart], right[apart]
         nearby = signatures[some.start : tile_end[some.stop - 1]]
         alive = method.survivors(nearby, left - some.start, right - some.start, band[left])
         left, right = left[alive], right[alive]
@@ -204,7 +187,7 @@ def _surviving_partners(rows: pa.Table, method: MinHash) -> pa.Table:
         involved[left] = involved[right] = True
         partners.append((right - tile_start[right]).astype(np.int32))
     return (
-        rows.select([*_TILE, "key"])
+        rows.select([*TILE, "key"])
         .append_column("place", pa.array(own - tile_start, pa.int32()))
         .append_column("partners", lists(bounds_of(kept), np.concatenate(partners)))
         .filter(involved)
@@ -212,7 +195,12 @@ def _surviving_partners(rows: pa.Table, method: MinHash) -> pa.Table:
 
 
 def _verified(
-    documents: DataFrame, nodes: DataFrame, method: MinHash, report: Report, schema: str
+    documents: DataFrame,
+    nodes: DataFrame,
+    tiles: DataFrame,
+    method: MinHash,
+    report: Report,
+    schema: str,
 ) -> DataFrame:
     """What ``report`` makes of each tile's nodes, linked pairs and their similarities."""
 
@@ -225,22 +213,42 @@ def _verified(
         return report(tile, left[linked], right[linked], jaccard[linked])
 
     def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, _TILE):
-            tiles = (rows[start:end] for start, end in pairwise(group_bounds(rows, _TILE).tolist()))
-            yield from pa.concat_tables(map(verify, tiles)).combine_chunks().to_batches()
+        for rows in whole_groups(batches, TILE):
+            parts = (rows[start:end] for start, end in pairwise(group_bounds(rows, TILE).tolist()))
+            yield from pa.concat_tables(map(verify, parts)).combine_chunks().to_batches()
 
-    with staged(_candidates(nodes, method), "candidates") as candidates:
+    with staged(_candidates(tiles, method), "candidates") as candidates:
         wanted = nodes.select("key", "copies").join(candidates, "key", "left_semi")
         texts = keyed_texts(documents).drop("doc_id").where(may_be_in(candidates, "key"))
         texts = texts.join(wanted, "key").dropDuplicates(["key"])
-        tiles = candidates.join(texts, "key").repartition(*_TILE)
-        reports = tiles.sortWithinPartitions(*_TILE, "place").mapInArrow(verify_all, schema)
+        filled = candidates.join(texts, "key").repartition(*TILE)
+        reports = filled.sortWithinPartitions(*TILE, "place").mapInArrow(verify_all, schema)
         return stage(reports, "verified")
 
 
-def _links(documents: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
-    """Per linked node and tile: the rows it ``links`` to, and the ``hub`` of its part there."""
-    return _verified(documents, nodes, method, _summary, f"key {_KEY}, hub {_KEY}, links long")
+def _links(documents: DataFrame, nodes: DataFrame, method: MinHash, closeness: float) -> DataFrame:
+    """Per linked node and tile or circle: the rows it ``links`` to, and the ``hub`` of its part.
+
+    A circle has the nodes that are at least ``closeness`` similar to their leader, and they all
+    count as linked to each other.
+    """
+    buckets, crowds = Buckets.of(nodes, method).split()
+    if crowds is None:
+        return _verified(documents, nodes, buckets.tiles(), method, _summary, _LINKS)
+
+    def close(tile: pa.Table, leaders: np.ndarray, followers: np.ndarray, jaccard: np.ndarray):
+        members = {name: tile[name].take(followers) for name in ("key", "copies")}
+        led = pa.table({**members, "leader": tile["key"].take(leaders)})
+        return led.filter(jaccard >= closeness)
+
+    schema = f"key {_KEY}, copies long, leader {_KEY}"
+    circles = _verified(documents, nodes, crowds.leader_tiles(), method, close, schema)
+    sizes = stage(circles.groupBy("leader").agg(F.sum("copies").alias("rows")), "circles")
+    within = lookup_join(circles, sizes, "leader").select(
+        "key", F.col("leader").alias("hub"), (F.col("rows") - F.col("copies")).alias("links")
+    )
+    tiles = buckets.tiles(circles).unionByName(crowds.tiles(circles))
+    return _verified(documents, nodes, tiles, method, _summary, _LINKS).unionByName(within)
 
 
 def _summary(nodes: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfscope.llm import jaccard_join
+from shelfscope.llm import jaccard_join, tiles
 from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from shelfscope.llm.minhash import MinHash
 from shelfscope.llm.queries import near_duplicate_classes
@@ -37,17 +37,22 @@ def classes(documents) -> list[tuple]:
     return [(number, roots[number], copies[number], links[number]) for number in sorted(roots)]
 
 
+def edited(random: Random, text: str, changes: int) -> str:
+    words = text.split()
+    for place in random.sample(range(len(words)), changes):
+        words[place] = f"new{random.getrandbits(40)}"
+    return " ".join(words)
+
+
 @pytest.fixture(scope="module")
 def planted() -> list[tuple[int, str]]:
     """A crowd of near copies, a chain, exact copies, a shared passage and a pair at just 0.8."""
     random = Random(6)
-    crowd, chain, passage = prose(
-        random, 120
-    ).split(), prose(random, 400).split(), prose(random, 60)
+    crowd, chain = prose(random, 120).split(), prose(random, 400).split()
+    passage = prose(random, 60)
     texts = [
-        " ".join(
-            "changed" if random.random() < 0.012 else word for word in crowd
-        ) for _ in range(70)
+        " ".join("changed" if random.random() < 0.012 else word for word in crowd)
+        for _ in range(70)
     ]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{passage} {prose(random, random.randrange(5, 40))}" for _ in range(40)]
@@ -58,7 +63,7 @@ def planted() -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize("nodes_per_block", [512, 8])
 def test_classes_links_and_pairs_are_exact(spark, planted, monkeypatch, nodes_per_block):
-    monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", nodes_per_block)
+    monkeypatch.setattr(tiles, "NODES_PER_BLOCK", nodes_per_block)
     expected = classes(planted)
     named = {row[2] for row in expected}
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
@@ -69,14 +74,46 @@ def test_classes_links_and_pairs_are_exact(spark, planted, monkeypatch, nodes_pe
     assert min(jaccard for *_, jaccard in pairs) == 0.8
 
 
+def test_overlapping_crowds_with_outliers_and_copies_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "NODES_PER_BLOCK", 4)
+    random = Random(8)
+    first = prose(random, 150)
+    origins = [first, edited(random, first, 2), edited(random, first, 9), prose(random, 60)]
+    texts = [edited(random, text, random.choice([1, 1, 2, 3, 6])) for text in origins * 70]
+    texts += random.choices(texts, k=60)
+    random.shuffle(texts)
+    documents = list(enumerate(texts))
+    expected = classes(documents)
+    with large_table_plans(spark):
+        assert sorted_rows(similarity_classes(frame(spark, documents))) == expected
+    kept = sorted_rows(drop_near_duplicates(frame(spark, documents)))
+    assert kept == [documents[number] for number in sorted({row[1] for row in expected})]
+
+
+def test_a_tight_crowd_costs_one_comparison_per_copy(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "NODES_PER_BLOCK", 64)
+    random, compared, candidates = Random(9), [], jaccard_join._candidates
+
+    def counting(*arguments):
+        found = candidates(*arguments)
+        compared.extend(len(partners) for (partners,) in rows(found.select("partners")))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_candidates", counting)
+    origin = prose(random, 300)
+    documents = [(number, edited(random, origin, 1)) for number in range(2000)]
+    found = sorted_rows(similarity_classes(frame(spark, documents)))
+    assert found == [(number, 0, number, 1999) for number in range(2000)]
+    assert sum(compared) == 2000
+
+
 @pytest.mark.parametrize(("shared_words", "surviving"), [(84, 1.0), (24, 0.0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_those_at_half(shared_words, surviving):
     random, method = Random(7), MinHash()
     passages = [prose(random, shared_words) for _ in range(1000)]
     texts = [f"{passage} {prose(random, 10)}" for passage in passages for _ in range(2)]
-    signatures, left = method.signatures(
-        method.shingle_sets(pa.array(texts))
-    ), np.arange(0, 2000, 2)
+    signatures = method.signatures(method.shingle_sets(pa.array(texts)))
+    left = np.arange(0, 2000, 2)
     jaccard = (shared_words - 4) / (shared_words + 16)
     agreement = (signatures[left] == signatures[left + 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(jaccard, abs=0.005)
