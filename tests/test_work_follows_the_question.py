@@ -138,8 +138,9 @@ def test_micro_batches_leave_no_scratch_folders(spark, tables, tmp_path):
     warehouse = Warehouse(spark, tables(**PRODUCTS)).clone(str(tmp_path / "warehouse"))
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
-    for number in range(1, 5):
+    numbers = range(1, 21)
+    for number in numbers:
         land(tmp_path, OBSERVATIONS, [observation(number, number, "k1", number, 5)])
     SnapshotLoader(warehouse, str(tmp_path / "output")).catch_up(str(tmp_path), files_per_batch=1)
-    assert sorted_rows(warehouse.read(FACTS).select(FACTS.key)) == [(1,), (2,), (3,), (4,)]
+    assert sorted_rows(warehouse.read(FACTS).select(FACTS.key)) == [(key,) for key in numbers]
     assert set(scratch.iterdir()) == before
