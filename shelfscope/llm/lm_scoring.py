@@ -2,8 +2,8 @@
 
 One n-gram model is counted on the target documents and one on all documents. They share their
 vocabulary, order and smoothing, so a token's two losses differ only by what sets the target apart.
-Every n-gram of the corpus is counted exactly. The counts stay spread over the cluster, and each
-block of documents fetches those that it needs; only the vocabulary is broadcast.
+Every word and n-gram of the corpus is counted, under a 64-bit hash. The vocabulary and the counts
+stay spread over the cluster, and each block of documents gets the part that it needs.
 """
 
 from __future__ import annotations
@@ -12,17 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import binaries, bounds_of, owners_of, ranges, text_slices
+from shelfscope.llm.batches import bounds_of, owners_of, ranges, text_slices
 from shelfscope.llm.columns import keyed_texts
 from shelfscope.llm.count_exchange import Tally, tally, with_totals
-from shelfscope.llm.sharing import share
-from shelfscope.llm.words import distinct, lower_words
+from shelfscope.llm.words import distinct, lower_words, mix, salted
 from shelfscope.scratch import stage, staged
 
 TOKENS_PER_BLOCK = 2**19
@@ -37,7 +35,6 @@ def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    min_share: float = 1e-6,
     smoothing: float = 500.0,
 ) -> DataFrame:
     """Each document's mean loss per token under both models, in bits, and their difference.
@@ -45,84 +42,81 @@ def cross_entropy_difference(
     ``target_ids`` names the target by ``doc_id``; to aim at outside texts, add them to the
     documents. The lower its ``score``, the more a document resembles the target. A document is
     scored without its own counts, so being in the target earns it nothing. Tokens are the words
-    of `shared_vocabulary`, one token for all rarer words, and one that ends the text. Each order
-    backs off to the one below with ``smoothing`` pseudo-counts in the target model, and with
-    proportionally more in the larger background model.
+    that occur at least twice in the corpus, however large it is, one token for all words that
+    occur once, and one that ends the text. Each order backs off to the one below with
+    ``smoothing`` pseudo-counts in the target model, and with proportionally more in the larger
+    background model.
 
     Returns ``doc_id``, ``n_tokens``, ``in_target``, ``target_loss``, ``background_loss`` and
     ``score``. A null or empty text is its end token alone. Every row is counted and scored, also
     if its id is null or repeats. Target ids may repeat or match nothing, and a model without
     documents is uniform. No rows give no rows, and further columns are ignored.
     """
-    vocabulary = shared_vocabulary(documents, min_share)
-    symbols = len(vocabulary) + _UNKNOWN
-    if order < 1 or (symbols + 1) ** order >= 2**63:
-        raise ValueError(f"order {order} is not possible with {symbols} different tokens")
-    encoded = stage(_encode(documents, vocabulary), "tokens")
+    if order < 1:
+        raise ValueError(f"order must be at least 1, not {order}")
+    corpus = keyed_texts(documents).drop("key").fillna("", "text")
     members = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-    sizes = (
-        rows.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
-        for rows in (encoded.join(members, "doc_id", "left_semi"), encoded)
-    )
-    texts, tokens = np.array(list(sizes)).T
-    models = _Models(order, symbols, smoothing, texts, tokens)
-
-    # A target id goes to its document's block as a row without tokens, which spares a join.
+    texts, tokens = _sizes(corpus, members)
     n_blocks = 1 + int(tokens[1]) // TOKENS_PER_BLOCK
-    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("tokens")))
-    blocks = encoded.unionByName(members, True).withColumn("block", F.pmod(draw, n_blocks))
+    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    block = F.pmod(draw, n_blocks)
+
+    words = stage(_word_counts(corpus.select("text", block.alias("block"))), "words")
+    repeated = F.col("count") > 1
+    models = _Models(order, words.where(repeated).count() + _UNKNOWN, smoothing, texts, tokens)
+
+    # A target id, or a word that occurs once, goes to its document's block as a row without text.
+    blocks = corpus.unionByName(members, True).withColumn("block", block)
+    blocks = blocks.unionByName(words.where(~repeated).drop("count"), True)
     scores = with_totals(blocks, n_blocks, models.count, models.score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def shared_vocabulary(documents: DataFrame, min_share: float) -> np.ndarray:
-    """Hashes of the words that occur twice and make up ``min_share`` of all, commonest first.
+def _sizes(corpus: DataFrame, members: DataFrame) -> np.ndarray:
+    """The numbers of texts and of tokens, each in the target and then in the whole corpus."""
+    n_tokens = F.regexp_count("text", F.lit(r"\S+")) + 1
+    with staged(corpus.select("doc_id", n_tokens.alias("n_tokens")), "lengths") as lengths:
+        sizes = [
+            rows.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+            for rows in (lengths.join(members, "doc_id", "left_semi"), lengths)
+        ]
+    return np.array(sizes).T
+
 
-    Words are lower-cased and end at white space. There are at most 1 / ``min_share`` such words.
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The hash of each ``word``, its ``count``, and one ``block`` in which it occurs.
+
+    Words are lower-cased and end at white space.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flushed() -> pa.RecordBatch:
-            words, counts = np.unique(np.concatenate(seen), return_counts=True)
+            hashes, blocks = map(np.concatenate, zip(*seen))
             seen.clear()
-            return pa.record_batch({"word": words.view(np.int64), "count": counts})
+            examples, numbers = distinct(hashes)
+            return pa.record_batch(
+                {"word": hashes[examples], "count": np.bincount(numbers), "block": blocks[examples]}
+            )
 
-        seen: list[np.ndarray] = []
+        seen: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in text_slices(batches):
-            seen.append(lower_words(batch["text"]).hashes)
-            if sum(map(len, seen)) >= _WORDS_PER_COUNT:
+            words = lower_words(batch["text"])
+            blocks = np.repeat(batch["block"].to_numpy(), np.diff(words.bounds))
+            seen.append((words.hashes.view(np.int64), blocks))
+            if sum(len(hashes) for hashes, _ in seen) >= _WORDS_PER_COUNT:
                 yield flushed()
         if seen:
             yield flushed()
 
-    partial = keyed_texts(documents).select("text").mapInArrow(count, "word long, count long")
-    with staged(partial.groupBy("word").agg(F.sum("count").alias("count")), "words") as counts:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        common = counts.where(F.col("count") >= max(2, total * min_share)).toArrow()
-    return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _encode(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the 32-bit ``tokens`` of each row."""
-    index = share(documents.sparkSession, pd.Index(vocabulary))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = lower_words(batch["text"])
-            tokens = index.value.get_indexer(words.hashes.view(np.int64)) + _UNKNOWN + 1
-            tokens = np.insert(tokens.astype("<u4"), words.bounds[1:], _BOUNDARY)
-            sizes = np.diff(words.bounds) + 1
-            packed = binaries(bounds_of(sizes), tokens)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "tokens": packed})
-
-    texts = keyed_texts(documents).drop("key")
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")
+    partial = texts.mapInArrow(count, "word long, count long, block long")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"), F.min("block").alias("block"))
 
 
 def _documents_of(block: pa.Table) -> pa.Table:
-    """A block's rows with tokens, and whether each is ``in_target``."""
-    is_member = block["tokens"].is_null()
-    documents, members = block.filter(pc.invert(is_member)), block["doc_id"].filter(is_member)
+    """A block's rows with text, and whether each is ``in_target``."""
+    is_document = block["text"].is_valid()
+    documents = block.filter(is_document)
+    members = block["doc_id"].filter(pc.invert(is_document)).drop_null()
     return documents.append_column("in_target", pc.is_in(documents["doc_id"], members))
 
 
@@ -137,26 +131,31 @@ class _Models:
     tokens: np.ndarray
 
     def count(self, block: pa.Table) -> Tally:
-        """The n-grams that end at each token, order by order, as numbers with a digit per token."""
-        block = _documents_of(block)
-        sizes = block["n_tokens"].to_numpy()
-        tokens = np.frombuffer(b"".join(block["tokens"].to_pylist()), "<u4").astype(np.int64)
+        """The hashes of the n-grams that end at each token, order by order."""
+        documents = _documents_of(block)
+        words = lower_words(documents["text"])
+        once = np.asarray(pc.is_in(words.hashes.view(np.int64), block["word"].drop_null()))
+        tokens = np.insert(np.where(once, _UNKNOWN, words.hashes), words.bounds[1:], _BOUNDARY)
+        sizes = np.diff(words.bounds) + 1
         places, grams = ranges(0, sizes), [tokens]
         for back in range(1, self.order):
             earlier = np.where(places >= back, np.roll(tokens, back), _BOUNDARY)
-            grams.append(grams[-1] + earlier * (self.symbols + 1) ** back)
-        in_target = np.tile(np.repeat(block["in_target"].to_numpy(), sizes), self.order)
-        return tally(np.concatenate(grams), np.array([in_target, np.ones_like(in_target)]))
+            grams.append(mix(salted(grams[-1], back) + earlier))
+        in_target = np.tile(np.repeat(documents["in_target"].to_numpy(), sizes), self.order)
+        weights = np.array([in_target, np.ones_like(in_target)])
+        return tally(np.concatenate(grams).view(np.int64), weights)
 
     def score(self, block: pa.Table, totals: Tally) -> pa.Table:
         block = _documents_of(block)
-        sizes, in_target = block["n_tokens"].to_numpy(), block["in_target"].to_numpy()
+        tokens = totals.keys[np.split(totals.numbers, self.order)[0]]
+        sizes = np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
+        in_target = block["in_target"].to_numpy()
         bounds = bounds_of(sizes)
         owners, grams = owners_of(bounds), totals.numbers.reshape(self.order, bounds[-1])
         in_own_text = (distinct(numbers * len(block) + owners)[1] for numbers in grams)
         own_counts = [np.bincount(numbers)[numbers] for numbers in in_own_text]
 
-        scored = block.select(["doc_id", "n_tokens", "in_target"])
+        scored = block.select(["doc_id", "in_target"]).add_column(1, "n_tokens", pa.array(sizes))
         for model, (name, counted) in enumerate(
             [("target_loss", in_target), ("background_loss", np.ones_like(in_target))]
         ):

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shelfscope.llm import count_exchange, lm_scoring
-from shelfscope.llm.lm_scoring import cross_entropy_difference, shared_vocabulary
+from shelfscope.llm.lm_scoring import cross_entropy_difference
 from shelfscope.llm.queries import target_likeness
 from tests.llm.corpus import frame, odd_documents, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows, large_table_plans, rows
@@ -81,9 +81,19 @@ def test_no_documents_give_no_rows(spark):
     check(spark, [], set(), order=2)
 
 
-def test_the_vocabulary_is_bounded_by_its_share(spark):
-    documents = frame(spark, [(1, "a " * 90 + "b " * 6 + "c c d d")])
-    assert [len(shared_vocabulary(documents, share)) for share in (0.05, 0.01)] == [2, 4]
+def test_a_word_that_occurs_twice_keeps_its_counts_among_millions(spark):
+    filler = [(number, "a " * 100_000) for number in range(10, 31)]
+    documents = frame(spark, [(1, "twice"), (2, "twice"), (3, "once"), *filler])
+    scored = cross_entropy_difference(documents, frame(spark, [(1, "")]), smoothing=1.0)
+    losses = dict(rows(scored.select("doc_id", "target_loss")))
+    # The target holds two of four tokens, each with a chance of 1/3; the others have 1/6.
+    assert losses[2] == pytest.approx(-math.log2(2 / 3))
+    assert losses[3] == pytest.approx(-math.log2(1 / 12 * 1 / 3) / 2)
+
+
+def test_the_order_is_not_limited_by_the_vocabulary(spark):
+    text = " ".join(f"w{number}" for number in range(2000))
+    check(spark, [(1, text), (2, text), (3, "w1 w2 w3 other")], {1}, order=6)
 
 
 def test_packets_make_an_exact_round_trip():
