@@ -9,23 +9,32 @@ stay spread over the cluster, and each block of documents gets the part that it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import bounds_of, owners_of, ranges, text_slices
 from shelfscope.llm.columns import keyed_texts
-from shelfscope.llm.count_exchange import Tally, tally, with_totals
 from shelfscope.llm.words import distinct, lower_words, mix, salted
 from shelfscope.scratch import stage, staged
 
 TOKENS_PER_BLOCK = 2**19
+BLOCKS_PER_SALT = 512
 _WORDS_PER_COUNT = 2**22
+_HASH_RANGES = [(low, low + 2**61 - 1) for low in range(-(2**63), 2**63, 2**61)]
+_SCORING_TURNS = 2
+_SLOT_BITS = 32
+# Version 2 stores ascending numbers as their differences.
+_COMPACT = {"parquet.writer.version": "v2"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BOUNDARY, _UNKNOWN = 1, 2
+_GRAMS = "gram long, place long, target_count long, count long"
 _SCORES = (
     "doc_id long, n_tokens long, in_target boolean, target_loss double, background_loss double"
 )
@@ -50,7 +59,8 @@ def cross_entropy_difference(
     Returns ``doc_id``, ``n_tokens``, ``in_target``, ``target_loss``, ``background_loss`` and
     ``score``. A null or empty text is its end token alone. Every row is counted and scored, also
     if its id is null or repeats. Target ids may repeat or match nothing, and a model without
-    documents is uniform. No rows give no rows, and further columns are ignored.
+    documents is uniform. No rows give no rows, and further columns are ignored. Both inputs are
+    read several times and must give the same rows each time.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
@@ -61,14 +71,16 @@ def cross_entropy_difference(
     draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     block = F.pmod(draw, n_blocks)
 
-    words = stage(_word_counts(corpus.select("text", block.alias("block"))), "words")
+    with _shuffles_released(documents.sparkSession):
+        words = stage(_word_counts(corpus.select("text", block.alias("block"))), "words")
     repeated = F.col("count") > 1
     models = _Models(order, words.where(repeated).count() + _UNKNOWN, smoothing, texts, tokens)
 
     # A target id, or a word that occurs once, goes to its document's block as a row without text.
     blocks = corpus.unionByName(members, True).withColumn("block", block)
     blocks = blocks.unionByName(words.where(~repeated).drop("count"), True)
-    scores = with_totals(blocks, n_blocks, models.count, models.score, _SCORES)
+    grams = blocks.groupBy("block").applyInArrow(lambda rows: models.count(rows), _GRAMS)
+    scores = _scores(blocks, _counts_elsewhere(grams, n_blocks), models)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -112,6 +124,75 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"), F.min("block").alias("block"))
 
 
+def _counts_elsewhere(grams: DataFrame, n_blocks: int) -> DataFrame:
+    """By ``block`` and ``slot``, how often an n-gram occurs in all other blocks, if it does.
+
+    The ranges of hashes take turns, so that the disks hold the shuffle of only one at a time.
+    """
+    with _shuffles_released(grams.sparkSession), staged(grams, "grams", **_COMPACT) as grams:
+        shares = (grams.where(F.col("gram").between(*ends)) for ends in _HASH_RANGES)
+        parts = [stage(_totals_less_own(rows, n_blocks), "counts", **_COMPACT) for rows in shares]
+    return reduce(DataFrame.union, parts).select(
+        F.shiftright("place", _SLOT_BITS).alias("block"),
+        F.col("place").bitwiseAND(2**_SLOT_BITS - 1).alias("slot"),
+        "target_count",
+        "count",
+    )
+
+
+def _totals_less_own(grams: DataFrame, n_blocks: int) -> DataFrame:
+    """For each ``place`` of an n-gram that is in several blocks, its totals less that block's part.
+
+    A salt spreads a common n-gram, of which each block has a row, over the tasks of the join.
+    Both sides of the join use every column, which lets them share one shuffle.
+    """
+    n_salts, n_tasks = -(-n_blocks // BLOCKS_PER_SALT), -(-n_blocks // len(_HASH_RANGES))
+    salt = F.shiftright("place", _SLOT_BITS) % n_salts
+    grams = grams.withColumn("salt", salt).repartition(n_tasks, "gram", "salt")
+    totals = grams.groupBy("gram", "salt").agg(
+        F.sum("target_count").alias("target_total"),
+        F.sum("count").alias("total"),
+        (F.min("place") < F.max("place")).alias("shared"),
+    )
+    if n_salts > 1:
+        totals = totals.groupBy("gram").agg(
+            F.sum("target_total").alias("target_total"),
+            F.sum("total").alias("total"),
+            (F.bool_or("shared") | (F.count("*") > 1)).alias("shared"),
+            F.explode(F.collect_list("salt")).alias("salt"),
+        )
+    return grams.join(totals.where("shared").hint("shuffle_hash"), ["gram", "salt"]).select(
+        "place",
+        (F.col("target_total") - F.col("target_count")).alias("target_count"),
+        (F.col("total") - F.col("count")).alias("count"),
+    )
+
+
+def _scores(blocks: DataFrame, elsewhere: DataFrame, models: _Models) -> DataFrame:
+    """Both losses of every document. The blocks take turns, which keeps less shuffle on disk."""
+
+    def scored(turn: int) -> DataFrame:
+        is_due = F.col("block") % _SCORING_TURNS == turn
+        own, others = (rows.where(is_due).groupBy("block") for rows in (blocks, elsewhere))
+        paired = own.cogroup(others)
+        return paired.applyInArrow(lambda rows, counts: models.score(rows, counts), _SCORES)
+
+    with _shuffles_released(blocks.sparkSession):
+        parts = [stage(scored(turn), "scores") for turn in range(_SCORING_TURNS)]
+    return reduce(DataFrame.union, parts)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """In this block Spark frees a query's shuffle when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _documents_of(block: pa.Table) -> pa.Table:
     """A block's rows with text, and whether each is ``in_target``."""
     is_document = block["text"].is_valid()
@@ -130,8 +211,14 @@ class _Models:
     texts: np.ndarray
     tokens: np.ndarray
 
-    def count(self, block: pa.Table) -> Tally:
-        """The hashes of the n-grams that end at each token, order by order."""
+    def count(self, block: pa.Table) -> pa.Table:
+        """A row per distinct n-gram. Its ``place`` holds the block and its slot in the tally."""
+        keys, counts, _ = self._tally(block)
+        places = (block["block"][0].as_py() << _SLOT_BITS) + np.arange(len(keys))
+        return pa.table([keys, places, *counts], ["gram", "place", "target_count", "count"])
+
+    def _tally(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted n-gram hashes, their pair of counts, and each token's slot by order."""
         documents = _documents_of(block)
         words = lower_words(documents["text"])
         once = np.asarray(pc.is_in(words.hashes.view(np.int64), block["word"].drop_null()))
@@ -142,16 +229,18 @@ class _Models:
             earlier = np.where(places >= back, np.roll(tokens, back), _BOUNDARY)
             grams.append(mix(salted(grams[-1], back) + earlier))
         in_target = np.tile(np.repeat(documents["in_target"].to_numpy(), sizes), self.order)
-        weights = np.array([in_target, np.ones_like(in_target)])
-        return tally(np.concatenate(grams).view(np.int64), weights)
+        keys, slots = np.unique(np.concatenate(grams).view(np.int64), return_inverse=True)
+        counts = [np.bincount(seen, minlength=len(keys)) for seen in (slots[in_target], slots)]
+        return keys, np.array(counts), slots.reshape(self.order, len(tokens))
 
-    def score(self, block: pa.Table, totals: Tally) -> pa.Table:
+    def score(self, block: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        keys, totals, grams = self._tally(block)
+        for total, name in zip(totals, ("target_count", "count")):
+            total[elsewhere["slot"].to_numpy()] += elsewhere[name].to_numpy()
         block = _documents_of(block)
-        tokens = totals.keys[np.split(totals.numbers, self.order)[0]]
-        sizes = np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
-        in_target = block["in_target"].to_numpy()
-        bounds = bounds_of(sizes)
-        owners, grams = owners_of(bounds), totals.numbers.reshape(self.order, bounds[-1])
+        sizes = np.diff(np.flatnonzero(keys[grams[0]] == _BOUNDARY), prepend=-1)
+        bounds, in_target = bounds_of(sizes), block["in_target"].to_numpy()
+        owners = owners_of(bounds)
         in_own_text = (distinct(numbers * len(block) + owners)[1] for numbers in grams)
         own_counts = [np.bincount(numbers)[numbers] for numbers in in_own_text]
 
@@ -163,7 +252,7 @@ class _Models:
             chance, prior = 1 / self.symbols, scale * self.symbols
             contexts = (self.tokens[model] - counted * sizes)[owners]
             for numbers, own in zip(grams, own_counts):
-                counts = totals.counts[model][numbers] - counted[owners] * own
+                counts = totals[model][numbers] - counted[owners] * own
                 chance = (counts + prior * chance) / (contexts + prior)
                 # The n-gram that ends at one token is the context of the next, one order up.
                 contexts, prior = np.roll(counts, 1), scale * self.smoothing

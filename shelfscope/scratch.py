@@ -31,12 +31,13 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         StoragePath(spark, folder).delete()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, for a result that is still to be used.
 
     This cuts their lineage in a way that outlives any executor, and tells Spark their true size.
+    ``options`` go to the Parquet writer.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label), **options)
 
 
 @contextmanager
@@ -53,10 +54,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, **options: str) -> Iterator[DataFrame]:
     """Like `stage`, for rows that several actions in the block share and nothing needs later."""
     with temporary_folder(rows.sparkSession, label) as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, **options)
 
 
 def counted(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Observation]:
@@ -82,10 +83,10 @@ class Stages:
         return state
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     if (folders := _scope.get()) is not None:
         folders.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfscope.llm import count_exchange, lm_scoring
+from shelfscope.llm import lm_scoring
 from shelfscope.llm.lm_scoring import cross_entropy_difference
 from shelfscope.llm.queries import target_likeness
 from tests.llm.corpus import frame, odd_documents, prose, stored, with_clashing_columns
@@ -59,15 +59,15 @@ def check(spark, documents, target_ids, order: int) -> None:
 
 
 @pytest.mark.parametrize(
-    ("order", "tokens_per_block", "fan_out"), [(1, 2**19, 512), (2, 100, 512), (3, 100, 3)]
+    ("order", "tokens_per_block", "per_salt"), [(1, 2**19, 512), (2, 100, 512), (3, 100, 3)]
 )
-def test_losses_do_not_depend_on_blocks_or_levels(
-    spark, monkeypatch, order, tokens_per_block, fan_out
+def test_losses_do_not_depend_on_blocks_or_salts(
+    spark, monkeypatch, order, tokens_per_block, per_salt
 ):
     random = Random(order)
     documents = [(number, prose(random, random.randrange(50), "aAb")) for number in range(45)]
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", tokens_per_block)
-    monkeypatch.setattr(count_exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(lm_scoring, "BLOCKS_PER_SALT", per_salt)
     with large_table_plans(spark):
         check(spark, documents, set(range(0, 45, 3)), order)
 
@@ -96,9 +96,17 @@ def test_the_order_is_not_limited_by_the_vocabulary(spark):
     check(spark, [(1, text), (2, text), (3, "w1 w2 w3 other")], {1}, order=6)
 
 
-def test_packets_make_an_exact_round_trip():
-    values = np.array([[0, 1, -1, 2**62], [255, 256, 2**32, -(2**63)]])
-    assert np.array_equal(count_exchange.unpack(count_exchange.pack(values)), values)
+@pytest.mark.parametrize("per_salt", [512, 2])
+def test_each_block_gets_the_exact_counts_of_the_others(spark, monkeypatch, per_salt):
+    monkeypatch.setattr(lm_scoring, "BLOCKS_PER_SALT", per_salt)
+    edges = [-(2**63), -(2**62) - 1, -(2**62), -1, 0, 2**62 - 1, 2**62, 2**63 - 1]
+    shared = [(block, slot) for block in range(3) for slot in range(len(edges))]
+    counts = [(edges[slot], block * 2**32 + slot, block, 2**40) for block, slot in shared]
+    grams = spark.createDataFrame([*counts, (77, 8, 1, 1)], lm_scoring._GRAMS)
+    cleanup = spark.conf.get(lm_scoring._SHUFFLE_CLEANUP)
+    found = sorted(rows(lm_scoring._counts_elsewhere(grams, 3)))
+    assert found == [(block, slot, 3 - block, 2**41) for block, slot in shared]
+    assert spark.conf.get(lm_scoring._SHUFFLE_CLEANUP) == cleanup
 
 
 def test_junk_scores_worse_than_good_text_in_the_sample(spark, sample):
