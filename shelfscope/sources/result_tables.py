@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,10 +59,10 @@ class ReplacedTable:
 class SkuTable:
     """A table with a row per SKU, of which each step rewrites only the hash buckets it touches.
 
-    A step writes into a new folder and then a note that says where every bucket now lies. The
-    notes of the last two versions are kept, so a retry starts from what its first attempt saw.
-    Files that this object wrote are removed once neither note names them; those of earlier
-    processes are left alone.
+    It is plain Parquet, partitioned by ``bucket`` and ``batch_id``, and a bucket's rows are those
+    of its latest batch. Spark publishes partitions one by one, so a step counts only once its
+    progress is noted. A partition that this object wrote is removed when no retry can need it any
+    more; those of earlier processes are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -82,7 +81,7 @@ class SkuTable:
 
     def progress(self) -> int | None:
         """What the writer of the latest version noted about how far it had come."""
-        return self._note_before(self.next_version()).get("progress")
+        return self._notes().get(self.next_version() - 1, {}).get("progress")
 
     def read(self) -> DataFrame:
         """The latest complete version; no rows before the first."""
@@ -90,44 +89,59 @@ class SkuTable:
 
     def read_before(self, version: int, buckets: Collection[int]) -> DataFrame:
         """The rows of some buckets, from which ``version`` is to be computed."""
-        stored = self._note_before(version)["folders"]
-        folders = [f"{self._path}/{stored[name]}" for name in map(str, buckets) if name in stored]
+        if version and version - 1 not in self._notes():
+            raise FileNotFoundError(f"version {version - 1} of {self._path} is missing")
+        earlier = (self._partitions_before(version, bucket) for bucket in buckets)
+        folders = [partitions[-1] for partitions in earlier if partitions]
         if not folders:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def write(self, version: int, rows: DataFrame, progress: int | None = None) -> None:
         """Replace the buckets in which ``rows`` lie, and then mark the version complete."""
-        step, folders = f"{version}-{uuid.uuid4().hex}", self._note_before(version)["folders"]
         placed = rows.select(*self._schema.names, self.bucket().alias("bucket"))
-        writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.parquet(f"{self._path}/{step}")
-        names = StoragePath(self._spark, f"{self._path}/{step}/bucket=*").matching_names()
-        new = {name.removeprefix("bucket="): f"{step}/{name}" for name in names}
+        self._undo_failed_attempt(version, placed)
+        writer = placed.hint("rebalance", "bucket").withColumn("batch_id", F.lit(version)).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket", "batch_id").parquet(self._path)
         note = {"version": version, "buckets": self._buckets, "progress": progress}
-        self._note_path(version).write_note(note | {"folders": folders | new})
-        self._written |= {step, *new.values()}
-        self._remove_superseded()
-
-    def _remove_superseded(self) -> None:
-        named = {folder for note in self._notes().values() for folder in note["folders"].values()}
-        named |= {folder.partition("/")[0] for folder in named}
-        for folder in self._written - named:
-            StoragePath(self._spark, f"{self._path}/{folder}").delete()
-        self._written &= named
-
-    def _note_before(self, version: int) -> dict:
-        note = self._notes().get(version - 1) if version else {"folders": {}}
-        if note is None:
-            raise FileNotFoundError(f"version {version - 1} of {self._path} is missing")
-        return note
+        self._note_path(version).write_note(note)
+        for bucket in self._buckets_of(version):
+            self._written.add(self._partition(bucket, version))
+            for folder in self._written.intersection(self._partitions_before(version, bucket)[:-1]):
+                StoragePath(self._spark, folder).delete()
+                self._written.remove(folder)
+
+    def _undo_failed_attempt(self, version: int, placed: DataFrame) -> None:
+        """Give their earlier rows back to the buckets that an attempt wrote and its retry skips."""
+        if attempted := self._buckets_of(version):
+            for bucket in attempted - set(placed.agg(F.collect_set("bucket")).first()[0]):
+                writer = self.read_before(version, [bucket]).write.mode("overwrite")
+                writer.parquet(self._partition(bucket, version))
+
+    def _buckets_of(self, version: int) -> set[int]:
+        return {
+            bucket
+            for bucket in range(self._buckets)
+            if StoragePath(self._spark, self._partition(bucket, version)).exists()
+        }
+
+    def _partitions_before(self, version: int, bucket: int) -> list[str]:
+        """The folders of a bucket's earlier batches, oldest first."""
+        names = StoragePath(self._spark, self._partition(bucket, "*")).matching_names()
+        batches = sorted(int(name.removeprefix("batch_id=")) for name in names)
+        return [self._partition(bucket, batch) for batch in batches if batch < version]
+
+    def _partition(self, bucket: int, batch_id: int | str) -> str:
+        return f"{self._path}/bucket={bucket}/batch_id={batch_id}"
 
     def _notes(self) -> dict[int, dict]:
         notes = (self._note_path(parity).read_note() for parity in (0, 1))
         return {note["version"]: note for note in notes if note}
 
     def _note_path(self, version: int) -> StoragePath:
-        return StoragePath(self._spark, f"{self._path}/_{'odd' if version % 2 else 'even'}")
+        """Two notes take turns, so that one stays whole if writing the other breaks off."""
+        return StoragePath(self._spark, f"{self._path}/_progress_{version % 2}")
 
 
 class AppendedTable:

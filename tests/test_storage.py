@@ -13,7 +13,7 @@ from shelfscope.plans.dimensions import load_dates
 from shelfscope.plans.facts import merge_readings
 from shelfscope.schemas import DATES, OBSERVATIONS, PRODUCTS, STAR_TABLES
 from shelfscope.scratch import Stages, scratch_folder, staged
-from shelfscope.sources.result_tables import AppendedTable, ReplacedTable
+from shelfscope.sources.result_tables import AppendedTable, ReplacedTable, SkuTable
 from shelfscope.sources.tables import read_table, table_path
 from shelfscope.sources.warehouse import Warehouse
 from tests.support import day, files_in, observation, product, rows, shop, sorted_rows
@@ -121,6 +121,35 @@ def test_a_replaced_table_outlives_a_failed_step_and_a_repeated_one(spark, tmp_p
         table.read_before(7)
 
 
+def priced(spark, n_skus: int, price: int):
+    return spark.range(n_skus).selectExpr("concat('k', id) AS sku", f"{price} AS price")
+
+
+def test_a_sku_table_is_plain_parquet_with_one_copy_of_a_repeated_step(spark, tmp_path):
+    table = SkuTable(spark, str(tmp_path), "sku string, price int")
+    for version in (0, 1, 1):
+        table.write(version, priced(spark, 1, 5 + version))
+    stored = spark.read.parquet(str(tmp_path))
+    assert stored.columns == ["sku", "price", "bucket", "batch_id"]
+    assert sorted_rows(stored.drop("bucket")) == [("k0", 5, 0), ("k0", 6, 1)]
+    assert rows(table.read()) == [("k0", 6)]
+    with pytest.raises(FileNotFoundError):
+        table.read_before(7, [0])
+
+
+def test_an_unfinished_step_of_a_sku_table_leaves_no_rows_behind(spark, tmp_path):
+    table = SkuTable(spark, str(tmp_path), "sku string, price int")
+    table.write(0, priced(spark, 2, 5), progress=10)
+    table.write(1, priced(spark, 4, 6), progress=20)
+    (tmp_path / "_progress_1").unlink()
+
+    table = SkuTable(spark, str(tmp_path), "sku string, price int")
+    assert (table.next_version(), table.progress()) == (1, 10)
+    assert sorted_rows(table.read()) == [("k0", 5), ("k1", 5)]
+    table.write(1, priced(spark, 0, 7), progress=10)
+    assert table.next_version() == 2 and sorted_rows(table.read()) == [("k0", 5), ("k1", 5)]
+
+
 def test_an_appended_table_keeps_one_copy_of_a_repeated_step(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path / "table"), "id bigint")
     assert table.read().isEmpty()
