@@ -109,6 +109,45 @@ def test_each_block_gets_the_exact_counts_of_the_others(spark, monkeypatch, per_
     assert spark.conf.get(lm_scoring._SHUFFLE_CLEANUP) == cleanup
 
 
+@pytest.mark.parametrize("limit", [0, 8, 2**21])
+def test_losses_do_not_depend_on_which_totals_are_broadcast(spark, monkeypatch, limit):
+    random, chosen, choose = Random(limit), [], lm_scoring._common_grams
+    documents = [(number, prose(random, random.randrange(50), "aAb")) for number in range(60)]
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", 25)
+    monkeypatch.setattr(lm_scoring, "BROADCAST_GRAMS", limit)
+    monkeypatch.setattr(
+        lm_scoring, "_common_grams", lambda *given: chosen.append(choose(*given)) or chosen[0]
+    )
+    check(spark, documents, set(range(0, 60, 3)), order=2)
+    assert min(limit, 1) <= len(chosen[0]) <= limit
+
+
+def test_grams_that_every_block_has_are_not_shuffled_block_by_block(spark, monkeypatch):
+    shuffled, total = [], lm_scoring._totals_less_own
+
+    def counting(grams, n_blocks):
+        shuffled.append(grams.count())
+        return total(grams, n_blocks)
+
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", 100)
+    monkeypatch.setattr(lm_scoring, "_totals_less_own", counting)
+    shared = " ".join(f"w{number}" for number in range(30))
+    documents = [(number, f"{shared} pair{number // 2}") for number in range(100)]
+    check(spark, documents, set(range(0, 100, 3)), order=2)
+    # The last word of a text makes one unigram and two bigrams.
+    assert 0 < sum(shuffled) <= 3 * len(documents)
+
+
+def test_thousands_of_blocks_are_totalled_in_one_shuffle(spark):
+    totals = lm_scoring._totals_less_own(spark.createDataFrame([], lm_scoring._GRAMS), 5000)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_stably():
+    hashes = np.random.default_rng(0).integers(-20, 20, 500) + np.tile([0, -(2**62)], 250)
+    assert list(lm_scoring._sorting(hashes)) == list(np.argsort(hashes, kind="stable"))
+
+
 def test_junk_scores_worse_than_good_text_in_the_sample(spark, sample):
     scores = dict(rows(target_likeness(spark, sample).select("doc_id", "score")))
     labels = rows(stored(sample, "labels").select(["doc_id", "quality"]))
