@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
-
-from pyspark.sql import DataFrame
 
 from shelfscope.sources.fact_files import FactFiles
 from shelfscope.sources.warehouse import Warehouse
@@ -22,7 +19,7 @@ def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> dic
 
     Every fact keeps its key and values. A month smaller than ``target_bytes`` ends as one file.
     The new files are checked before they replace the old ones, which are kept aside; see
-    `FactFiles.rewrite`. A rerun finishes a stopped compaction and otherwise rewrites nothing.
+    `FactFiles.merge`. A rerun finishes a stopped compaction and otherwise rewrites nothing.
     """
     if target_bytes < 1:
         raise ValueError("the target file size must be positive")
@@ -32,11 +29,7 @@ def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> dic
     before = {month: len(files.file_sizes(month)) for month in files.months()}
     # Merged files compress better, and so may call for fewer files still.
     while wanted := _wanted_files(files, target_bytes):
-        parts = (
-            files.read(month.__eq__).repartitionByRange(count, "date_id", "product_id")
-            for month, count in wanted.items()
-        )
-        files.rewrite(wanted, reduce(DataFrame.union, parts))
+        files.merge(wanted)
 
     counts = {month: (count, len(files.file_sizes(month))) for month, count in before.items()}
     for month, pair in counts.items():

@@ -109,6 +109,18 @@ def test_compaction_aims_at_the_target_size_and_settles_in_one_run(spark, tables
     assert sorted_rows(warehouse.read(FACTS)) == history
 
 
+def test_compaction_streams_each_month_through_a_task_of_its_own(spark, tables):
+    history = [fact(key, number, 5) for key in (3, 1, 2) for number in (1, 2, 40, 41)]
+    warehouse = monthly_warehouse(spark, tables(), history)
+    assert compact_facts(warehouse) == {202403: (2, 1), 202404: (2, 1)}
+
+    merged = list(Path(table_path(warehouse.location, FACTS)).glob("obs_month=*/*.parquet"))
+    # A task gives its file the same name in every folder, and a sort would reorder the products.
+    assert len({path.name for path in merged}) == 2
+    for path in merged:
+        assert pq.read_table(path)["product_id"].to_pylist() == [3, 1, 2] * 2
+
+
 def test_new_files_that_differ_do_not_replace_the_old_ones(spark, tables, monkeypatch):
     warehouse, write = monthly_warehouse(spark, tables(), HISTORY), fact_files.write_months
     monkeypatch.setattr(fact_files, "write_months", lambda facts, path: write(facts.limit(3), path))
