@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.execution import in_small_sorts
 from shelfscope.functions.measures import cents, half_even, half_up, money, percent
-from shelfscope.operators.series import by_date, by_stretch, days_back, endpoint_prices, stretches
+from shelfscope.operators.series import (
+    by_day_number,
+    by_stretch,
+    days_back,
+    endpoint_prices,
+    stretches,
+)
 from shelfscope.operators.star import Star
 from shelfscope.reports.totals import (
     exact_mean_price,
@@ -105,11 +112,12 @@ def discount_depth(star: Star) -> DataFrame:
 
 def promo_claims(star: Star, days: int = 30) -> DataFrame:
     """Per brand, how many sales start below the product's lowest price of the ``days`` before."""
-    follows_regular_price = ~F.lag("on_sale").over(by_date()) & (
-        F.datediff("date_id", F.lag("date_id").over(by_date())) <= days
+    follows_regular_price = ~F.lag("on_sale").over(by_day_number()) & (
+        F.datediff("date_id", F.lag("date_id").over(by_day_number())) <= days
     )
     starts = (
-        star.facts.where(F.col("price") > 0)
+        in_small_sorts(star.facts, "product_id")
+        .where(F.col("price") > 0)
         .select(
             "product_id",
             (F.col("on_sale") & follows_regular_price).alias("starts_sale"),

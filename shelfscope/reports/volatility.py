@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.execution import in_small_sorts
 from shelfscope.functions.measures import cents, money, percent, rounded_volatility
 from shelfscope.operators.series import days_back, latest_date
 from shelfscope.operators.star import Star
@@ -31,7 +32,8 @@ def most_volatile_products(star: Star, count: int = 5) -> DataFrame:
 def rolling_volatility(star: Star, days: int = 30) -> DataFrame:
     """For every fact, the product's price statistics over the ``days`` ending on its date."""
     period = days_back(days - 1)
-    windowed = star.facts.withColumn("cents", cents()).select(
+    facts = in_small_sorts(star.facts, "product_id")
+    windowed = facts.withColumn("cents", cents()).select(
         "product_id",
         "date_id",
         F.count("*").over(period).alias("observations"),

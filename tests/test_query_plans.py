@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from shelfscope import execution
 from shelfscope.registry import named_queries
-from tests.support import configured, large_table_plans
+from shelfscope.schemas import FACTS
+from shelfscope.sources.tables import read_table
+from tests.support import assert_same_rows, configured, large_table_plans, sorted_rows
 
 QUERIES = named_queries()
 FULL_PATHS = {"spark.sql.maxMetadataStringLength": "999"}
@@ -60,6 +63,28 @@ def test_facts_and_products_are_shuffled_once_each(plan, name):
     assert len(re.findall("Exchange hashpartitioning", plan(name))) == 2
 
 
+def test_promo_claims_sort_the_history_once(plan):
+    assert len(re.findall(r"Sort \[product_id[^\]]*, ", plan("reports.promo_claims"))) == 1
+
+
+@pytest.mark.parametrize("name", ["reports.promo_claims", "reports.rolling_volatility"])
+def test_the_tasks_of_a_trailing_window_follow_the_size_of_the_history(
+    spark, awkward, plan, monkeypatch, name
+):
+    expected = sorted_rows(QUERIES[name](spark, awkward))
+    size = execution.estimated_bytes(read_table(spark, awkward, FACTS))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(execution, "STORED_BYTES_PER_SORT", size // tasks)
+    found = re.findall(r"hashpartitioning\(product_id#\w+, (\d+)\)", plan(name))
+    assert max(map(int, found)) >= tasks
+    assert_same_rows(sorted_rows(QUERIES[name](spark, awkward)), expected)
+
+
+def test_rows_of_unknown_size_keep_the_partitions_of_the_session(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "product_id long")
+    assert execution.in_small_sorts(rows, "product_id") is rows
+
+
 @pytest.mark.parametrize("name", ["operators.dearest_hits", "reports.weekly_movers"])
 def test_a_top_list_is_cut_before_its_shuffle(plan, name):
     assert re.search("WindowGroupLimit.*Partial", plan(name))
